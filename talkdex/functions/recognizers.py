@@ -7,11 +7,17 @@ and not once per chunk. There is no default: the caller always names one.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
+from itertools import groupby
+from pathlib import Path
 
 import numpy as np
+from pyspark import SparkFiles
 
 from talkdex.functions.decoders import decode_wav
+from talkdex.functions.pcm import FULL_SCALE
 
 Recognizer = Callable[[bytes], str]
 RecognizerFactory = Callable[[], Recognizer]
@@ -43,6 +49,44 @@ class SphinxRecognizer:
         return hypothesis.hypstr
 
 
+class OnnxRecognizer:
+    """Any CTC speech model in ONNX form that reads raw samples, such as an exported wav2vec 2.0.
+
+    The model maps floats of shape ``[1, samples]`` to scores of shape ``[1, frames, tokens]``.
+    ``vocabulary`` is a JSON object from token to index, in which ``|`` or ``▁`` separates words and
+    bracketed tokens such as ``<pad>`` are silent. Both are paths on the executors, or the names of
+    files sent to them with ``spark-submit --files``. ``standardize`` scales each chunk to zero mean
+    and unit variance, for models that were trained so.
+    """
+
+    def __init__(self, model: str, vocabulary: str, standardize: bool = True) -> None:
+        try:
+            import onnxruntime
+        except ImportError as error:
+            raise RuntimeError("OnnxRecognizer needs the onnxruntime package") from error
+        options = onnxruntime.SessionOptions()
+        # Spark already runs one task per core.
+        options.intra_op_num_threads = 1
+        self._session = onnxruntime.InferenceSession(_executor_file(model), options)
+        self._standardize = standardize
+        self._spelling = {
+            index: "" if re.fullmatch(r"<.+>|\[.+\]", token) else re.sub("[|▁]", " ", token)
+            for token, index in json.loads(_executor_file(vocabulary).read_bytes()).items()
+        }
+
+    def __call__(self, wav: bytes) -> str:
+        signal = _samples(wav).astype(np.float32) / FULL_SCALE
+        if self._standardize:
+            signal = (signal - signal.mean()) / np.sqrt(signal.var() + np.float32(1e-7))
+        scores = self._session.run(None, {self._session.get_inputs()[0].name: signal[None]})[0]
+        best_tokens = (index for index, _ in groupby(scores[0].argmax(axis=-1).tolist()))
+        return " ".join("".join(self._spelling[index] for index in best_tokens).split())
+
+
+def _executor_file(name: str) -> Path:
+    return Path(name) if Path(name).exists() else Path(SparkFiles.get(name))
+
+
 class LevelRecognizer:
     """A stand-in that rehearses the jobs without a speech model.
 

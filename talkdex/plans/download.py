@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from talkdex.operators import storage
 from talkdex.plans.results import StageResult
-from talkdex.plans.updates import set_flags
+from talkdex.plans.updates import set_now
+from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.store import AudioStore
 from talkdex.sources.tables import SavedTable
@@ -50,10 +51,17 @@ def download_missing(catalog: Catalog, store: AudioStore, web: Web) -> StageResu
     backlog = storage.download_backlog(episodes, store.inventory())
     result = copy_audio(backlog, web, store, catalog.log_path("downloads"))
     flags = result.rows.select("episode_id", "downloaded")
-    set_flags(catalog, flags.join(episodes, ["episode_id", "downloaded"], "left_anti"))
+    set_now(catalog, "downloaded", flags.join(episodes, ["episode_id", "downloaded"], "left_anti"))
     return result
 
 
+def logged_attempts(catalog: Catalog) -> DataFrame:
+    """The results of all download runs as patches, which their ``patch_id`` puts in order."""
+    log = SavedTable(catalog.spark, catalog.log_path("downloads"), DOWNLOADS).read()
+    sent_at = F.lit(None).cast("timestamp").alias("sent_at")
+    return log.select(F.col("batch").alias("patch_id"), "episode_id", "downloaded", sent_at)
+
+
 def reconcile(catalog: Catalog, store: AudioStore) -> DataFrame:
     """Save and return where catalog and store disagree, and set the flags that were lost.
 
@@ -61,8 +69,8 @@ def reconcile(catalog: Catalog, store: AudioStore) -> DataFrame:
     """
     table = SavedTable(catalog.spark, catalog.log_path("disagreements"), DISAGREEMENTS)
     found = table.replace(storage.disagreements(catalog.progress(), store.inventory()))
-    lost = found.where(F.col("problem") == "flag_lost")
-    set_flags(catalog, lost.withColumns({"episode_id": lost.audio_id, "downloaded": F.lit(True)}))
+    lost = found.where(F.col("problem") == "flag_lost").withColumnRenamed("audio_id", "episode_id")
+    set_now(catalog, "downloaded", lost.withColumn("downloaded", F.lit(True)))
     return found.drop("batch")
 
 
@@ -73,6 +81,24 @@ def find_bad_audio(catalog: Catalog, store: AudioStore) -> DataFrame:
     return table.replace(storage.bad_audio(catalog.progress(), objects)).drop("batch")
 
 
+def refetch_bad_audio(catalog: Catalog, store: AudioStore, web: Web) -> StageResult:
+    """Fetch the episodes of ``find_bad_audio`` again, and tell which are ``repaired`` now.
+
+    A failed request leaves the old object in place, and a new copy is examined like the old one.
+    """
+    bad = find_bad_audio(catalog, store)
+    copies = copy_audio(bad, web, store, catalog.log_path("downloads")).rows
+    fresh = store.read(copies.where("downloaded").withColumnRenamed("episode_id", "audio_id"))
+    still_bad = storage.bad_audio(bad, fresh).select("episode_id", F.col("problem").alias("again"))
+    error = F.coalesce("error", F.concat(F.lit("the new copy is bad too: "), "again"))
+    outcomes = (
+        bad.join(copies, "episode_id")
+        .join(checkpoint(still_bad), "episode_id", "left")
+        .select("episode_id", "problem", error.isNull().alias("repaired"), error.alias("error"))
+    )
+    return StageResult("refetch", outcomes)
+
+
 def diagnose_urls(backlog: DataFrame, web: Web) -> DataFrame:
     """Per distinct audio URL of a download backlog: where its redirects lead and how it ends."""
     urls = backlog.groupBy(F.col("audio_url").alias("url")).agg(F.count("*").alias("n_episodes"))

@@ -31,6 +31,11 @@ def catch_up(
     return [downloaded, StageResult("repair", repaired), transcribed]
 
 
+def sync_index(catalog: Catalog, index: SearchIndex) -> StageResult:
+    """Index the episodes whose transcript in the catalog is not the one in the index."""
+    return StageResult("index", index.update(catalog.read()).select("episode_id").distinct())
+
+
 def refresh(
     feed_lines: DataFrame,
     snapshot_folder: str,
@@ -44,5 +49,4 @@ def refresh(
     """Poll the feeds that are due, catch up, and bring the search index up to date."""
     polled = poll_feeds(feed_lines, web, snapshot_folder, catalog, now, only_due=True)
     caught_up = catch_up(catalog, store, web, transcriber)
-    indexed = index.update(catalog.read()).select("episode_id").distinct()
-    return [*polled, *caught_up, StageResult("index", indexed)]
+    return [*polled, *caught_up, sync_index(catalog, index)]

@@ -25,6 +25,8 @@ from talkdex.sources.tables import SavedTable
 # Stored audio per task between two saves: a few hours of MP3, which is all that a crash can cost.
 BATCH_BYTES_PER_TASK = 256 << 20
 
+MODES = ("create", "replace", "resume")
+
 _CHUNK_RESULTS = (
     "audio_id STRING, chunk_idx INT, start_ms BIGINT, end_ms BIGINT, "
     "text STRING, ok BOOLEAN, error STRING, recognized_at TIMESTAMP"
@@ -143,7 +145,7 @@ def transcribe_files(
     ``resume`` adds only the files that it lacks.
     """
     table = file_transcript_table(files.sparkSession, output_path)
-    if mode not in ("create", "replace", "resume"):
+    if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
     if mode == "create" and table.exists():
         raise FileExistsError(f"there are file transcripts at {output_path} already")

@@ -30,10 +30,10 @@ def patch_catalog(catalog: Catalog, column: str, patches: DataFrame) -> StageRes
     return StageResult(f"patch_{column}", statuses.drop("batch"))
 
 
-def set_flags(catalog: Catalog, flags: DataFrame) -> DataFrame:
-    """Set ``downloaded`` for each ``episode_id`` as of now, and return the saved patches."""
+def set_now(catalog: Catalog, column: str, values: DataFrame) -> None:
+    """Set ``column`` for each ``episode_id`` of ``values``, by patches sent at this moment."""
     stamp = {"sent_at": F.lit(datetime.now(timezone.utc)), "patch_id": F.lit(0)}
-    return catalog.patch("downloaded", flags.withColumns(stamp))
+    catalog.patch(column, values.withColumns(stamp))
 
 
 def index_transcripts(catalog: Catalog, index: SearchIndex, patches: DataFrame) -> DataFrame:

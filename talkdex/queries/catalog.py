@@ -11,6 +11,7 @@ from talkdex.operators.keyed import look_up
 from talkdex.operators.reissues import reissue_groups
 from talkdex.plans import exchange, ingest, updates
 from talkdex.queries.dataset import NOW, DataSet
+from talkdex.schemas import EPISODE_COLUMNS
 
 
 def poll_feeds_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,12 @@ def episode_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("event_id", *ids).distinct()
 
 
+def episode_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each emitted item as the catalog row it would become: not downloaded, with no transcript."""
+    events = DataSet(spark, data_dir).table("feed_events").distinct()
+    return episodes.as_new_episodes(events).select("event_id", *EPISODE_COLUMNS)
+
+
 def catalog_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved catalog after a create-only merge of the emitted items."""
     data = DataSet(spark, data_dir)
@@ -59,6 +66,16 @@ def catalog_set_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
+def catalog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved catalog after both kinds of patches have been folded into it for good."""
+    data = DataSet(spark, data_dir)
+    catalog = data.catalog()
+    catalog.patch("downloaded", data.table("download_patches"))
+    catalog.patch("transcription", data.table("transcript_patches"))
+    catalog.compact()
+    return catalog.read()
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transcript writes there were, and how many of them failed."""
     data = DataSet(spark, data_dir)

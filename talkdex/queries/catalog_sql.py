@@ -9,6 +9,12 @@ SELECT DISTINCT event_id, {EPISODE_ID} AS episode_id,
 FROM feed_events
 """
 
+EPISODE_DEFAULTS = f"""
+SELECT DISTINCT event_id, {EPISODE_ID} AS episode_id, feed_url, {ITEM_FIELDS},
+    false AS downloaded, CAST(NULL AS TEXT) AS transcription, ingested_at
+FROM feed_events
+"""
+
 CATALOG_INSERT_NEW = f"""
 SELECT *, false AS is_new FROM episodes
 UNION ALL
@@ -21,6 +27,10 @@ CATALOG_MARK_DOWNLOADED = f"SELECT * FROM {patched('downloaded', 'download_patch
 
 CATALOG_SET_TRANSCRIPT = f"SELECT * FROM {patched('transcription', 'transcript_patches')}"
 
+CATALOG_COMPACT = f"""
+SELECT * FROM {patched("downloaded", "download_patches", f"({CATALOG_SET_TRANSCRIPT})")}
+"""
+
 RUN_SUMMARY = """
 SELECT count(*) AS n_writes, count(*) FILTER (failed) AS n_failed,
     count(DISTINCT episode_id) FILTER (NOT failed) AS n_episodes

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkdex.operators import advertising, dashboard
 from talkdex.operators.episodes import published_within
+from talkdex.plans.topics import train_topics
 from talkdex.queries.dataset import NOW, DataSet
 
 BRANDS = ("brumvelo", "tazzorin socks", "nimvora bank", "okkelby", "vélunda")
@@ -67,3 +68,9 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each show's size, rhythm and latest episode over ten years."""
     recent = published_within(DataSet(spark, data_dir).table("episodes"), NOW)
     return advertising.feed_profiles(recent)
+
+
+def transcript_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transcribed episode's subject, one of twelve learned from what is said."""
+    data = DataSet(spark, data_dir)
+    return train_topics(data.spread_table("episodes"), data.output("topics"))

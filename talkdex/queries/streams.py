@@ -10,6 +10,7 @@ from talkdex.plans.transcribe import file_transcript_table
 from talkdex.queries.dataset import RECORDING_PATTERN, STAND_IN, DataSet
 from talkdex.sources.files import select_files
 from talkdex.streaming import ingest, transcripts, updates
+from talkdex.streaming.running import wait_for
 
 
 def stream_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,7 @@ def stream_catalog_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataSet(spark, data_dir)
     catalog = data.catalog()
     streams = data.stream("download_patches"), data.stream("transcript_patches")
-    for query in updates.apply_patches(*streams, catalog, data.schedule()):
-        query.awaitTermination()
+    wait_for(*updates.apply_patches(*streams, catalog, data.schedule()))
     return catalog.read().select("episode_id", "title", "downloaded", "transcription")
 
 

@@ -29,7 +29,7 @@ class Catalog:
         self.spark = spark
         self.path = path.rstrip("/")
         pointer = Location(spark, f"{self.path}/{_SEED_POINTER}")
-        seed = pointer.read_text() if pointer.exists() else None
+        seed = pointer.read().decode() if pointer.exists() else None
         self._episodes = SavedTable(spark, f"{self.path}/episodes", _STAMPED_EPISODES, seed)
         self._patches = {
             column: SavedTable(spark, f"{self.path}/patches/{column}", schema)
@@ -44,7 +44,7 @@ class Catalog:
             raise FileNotFoundError(f"no table of episodes at {episodes_path}")
         if cls(spark, path).exists():
             raise FileExistsError(f"there is a catalog at {path} already")
-        Location(spark, f"{path}/{_SEED_POINTER}").create_text(seed.qualified())
+        Location(spark, f"{path}/{_SEED_POINTER}").create(seed.qualified().encode())
         return cls(spark, path)
 
     def exists(self) -> bool:

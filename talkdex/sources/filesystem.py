@@ -38,15 +38,15 @@ class Location:
         """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Write a small new file. An existing one is never replaced."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
-    def read_text(self) -> str:
+    def read(self) -> bytes:
         """Read a small file."""
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
 
 def open_in_task(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -35,3 +35,14 @@ class Schedule:
             save(rows)
 
         return self.writer(stream, name).outputMode("update").foreachBatch(save_batch).start()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

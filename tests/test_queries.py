@@ -36,6 +36,8 @@ STATED_IN_SQL = {
     feeds.feeds_due: feeds_sql.FEEDS_DUE,
     feeds.feed_poll_gaps: feeds_sql.FEED_POLL_GAPS,
     catalog.episode_fingerprint: catalog_sql.EPISODE_FINGERPRINT,
+    catalog.episode_defaults: catalog_sql.EPISODE_DEFAULTS,
+    catalog.catalog_compact: catalog_sql.CATALOG_COMPACT,
     catalog.catalog_insert_new: catalog_sql.CATALOG_INSERT_NEW,
     catalog.catalog_mark_downloaded: catalog_sql.CATALOG_MARK_DOWNLOADED,
     catalog.catalog_set_transcript: catalog_sql.CATALOG_SET_TRANSCRIPT,
