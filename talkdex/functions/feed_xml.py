@@ -1,7 +1,8 @@
 """Expressions that read RSS and Atom bodies with Spark's built-in XML parser.
 
 ``from_xml`` is more forgiving than XML: it ignores the root's name and whatever follows the root,
-and it matches names in any case. The patterns here close those three gaps.
+matches names in any case, and overlooks a stray ``]]>`` after a tag. The patterns here close those
+gaps. Entities that a DOCTYPE declares are never expanded, so a body that uses one is invalid.
 """
 
 from __future__ import annotations
@@ -44,10 +45,14 @@ _NAMES = (
     "entry|href|name|published|updated|content|summary"
 )
 _MISCASED_NAME = (
-    rf"(<(?:/|(?:enclosure|link)(?:{_ATTRIBUTE})*?\s++)?)"
+    rf"(/|(?:enclosure|link)(?:{_ATTRIBUTE})*?\s++)?"
     rf"(?=[a-z]*+[A-Z]|pubdate)(?!pubDate)((?i:{_NAMES}))(?=[\s/>=])"
 )
-_LITERAL_TEXT = r"(<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>)"
+_HAS_MISCASED_NAME = rf"\A(?:[^<]*+<(?!{_MISCASED_NAME}))*+[^<]*+<"
+_LITERAL_TEXT = r"(!\[CDATA\[.*?\]\]>|!--.*?-->|\?.*?\?>)"
+_NO_STRAY_CDATA_END = (
+    rf"""(?s)\A(?:[^<]*+<(?>{_LITERAL_TEXT}|(?:[^>"']++|{_QUOTED})*+>)(?!\]\]>))*+[^<]*+\z"""
+)
 
 
 def root_name(body: Column) -> Column:
@@ -58,10 +63,15 @@ def root_name(body: Column) -> Column:
 def parse_document(body: Column, root: Column) -> Column:
     """The parsed body; null, at no parsing cost, unless it starts and ends like a feed."""
     # A name in the wrong case is doubled, which makes it one that the schema does not know.
-    renamed = F.regexp_replace(body, f"(?s){_LITERAL_TEXT}|{_MISCASED_NAME}", "$1$2$3$3")
-    exact = F.when(body.rlike(_MISCASED_NAME), renamed).otherwise(body)
+    renamed = F.regexp_replace(body, f"(?s)<(?:{_LITERAL_TEXT}|{_MISCASED_NAME})", "<$1$2$3$3")
+    exact = F.when(body.rlike(_HAS_MISCASED_NAME), renamed).otherwise(body)
     wrapped = F.concat(F.regexp_replace(exact, _PROLOG, "$1<whole-body>"), F.lit("</whole-body>"))
-    looks_whole = root.isin(RSS_ROOT, ATOM_ROOT) & body.rlike(_ROOT_END)
+    ends_plainly = strip_blanks(body).endswith(F.concat(F.lit("</"), root, F.lit(">")))
+    looks_whole = (
+        root.isin(RSS_ROOT, ATOM_ROOT)
+        & (ends_plainly | body.rlike(_ROOT_END))
+        & (~body.contains(">]]>") | body.rlike(_NO_STRAY_CDATA_END))
+    )
     return F.when(looks_whole, F.from_xml(wrapped, _DOCUMENT, _OPTIONS))
 
 

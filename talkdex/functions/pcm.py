@@ -13,24 +13,29 @@ RATE = 16_000
 SAMPLES_PER_MS = RATE // 1_000
 FULL_SCALE = 32_768
 
-# Long recordings are worked through in blocks, so that 64-bit copies of the samples stay small.
-_BLOCK_SAMPLES = 1 << 16
-
 
 def to_mono_16k(frames: np.ndarray, rate: int) -> np.ndarray:
-    """Average the channels and resample linearly, rounding once, with halves to even."""
+    """Average the channels and resample linearly, rounding once, with halves to even.
+
+    Every second has the same positions between frames, so they are worked out once. Going second
+    by second also keeps the 64-bit copies small, however long the recording is.
+    """
     n_frames, channels = frames.shape
+    if frames.dtype != np.int16:
+        raise TypeError(f"a decoder must give 16-bit frames, not {frames.dtype}")
     if channels == 1 and rate == RATE:
         return frames[:, 0]
     samples = np.empty(n_frames * RATE // rate, np.int16)
-    summed = sum(frames[:, channel].astype(np.int32) for channel in range(channels))
-    for start in range(0, len(samples), _BLOCK_SAMPLES):
-        stop = min(start + _BLOCK_SAMPLES, len(samples))
-        position = np.arange(start * rate, stop * rate, rate, dtype=np.int64)
-        left = position // RATE
-        share = position - left * RATE
-        weighted = summed[left] * (RATE - share) + summed.take(left + 1, mode="clip") * share
-        samples[start:stop] = np.rint(weighted / (RATE * channels))
+    position = np.arange(RATE, dtype=np.int64) * rate
+    left = position // RATE
+    right, share = left + 1, (position - left * RATE).astype(np.float64)
+    for second in range(math.ceil(len(samples) / RATE)):
+        source = frames[second * rate : (second + 1) * rate + 1]
+        summed = sum(channel.astype(np.float64) for channel in source.T)
+        before, after = summed.take(left, mode="clip"), summed.take(right, mode="clip")
+        values = np.rint((before * RATE + (after - before) * share) / (RATE * channels))
+        target = samples[second * RATE : (second + 1) * RATE]
+        target[:] = values[: len(target)]
     return samples
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from talkdex.functions.binding import let
+
 # Letters, numbers and underscores, with apostrophes allowed inside a word ("rock'n'roll").
 TERM_PATTERN = r"[\p{L}\p{N}_]++(?:['’]\p{L}++)*+"
 
@@ -33,6 +33,11 @@ def split_query(spark: SparkSession, query: str) -> list[str]:
     return spark.sql("VALUES (1)").select(terms_of(F.lit(query))).first()[0]
 
 
+def term_array(terms: Iterable[str]) -> Column:
+    """The distinct ``terms`` as an array literal."""
+    return F.lit(sorted(set(terms))).cast("array<string>")
+
+
 def occurrences(terms: Column, term: Column | str) -> Column:
     """How often ``term`` is in the array ``terms``."""
     return (F.size(terms) - F.size(F.array_remove(terms, term))).cast("long")
@@ -40,8 +45,11 @@ def occurrences(terms: Column, term: Column | str) -> Column:
 
 def may_hold_any(text: Column | str, wanted: Iterable[str]) -> Column:
     """A cheap substring test that is true of every text holding one of the ``wanted`` terms."""
-    lowered = F.lower(text)
-    return reduce(operator.or_, (lowered.contains(term) for term in wanted), F.lit(False))
+
+    def holds_any(lowered: Column) -> Column:
+        return F.exists(term_array(wanted), lambda term: lowered.contains(term))
+
+    return let(F.lower(text), holds_any)
 
 
 def phrase_starts(terms: Column, phrase: Sequence[str]) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,14 +43,16 @@ _RFC_822 = (
 )
 
 
-def parse_rfc3339(text: Column) -> Column:
+@cache
+def parse_rfc3339(column: str) -> Column:
     """An RFC 3339 text as an instant, to the microsecond; null for anything else."""
-    return let(_rfc3339_fields(text), _instant_of_fields)
+    return let(_rfc3339_fields(F.col(column)), _instant_of_fields)
 
 
-def parse_feed_date(text: Column | str) -> Column:
+@cache
+def parse_feed_date(column: str) -> Column:
     """An RFC 822 or RFC 3339 text as an instant; null without a zone or if it is impossible."""
-    stripped = strip_blanks(text)
+    stripped = strip_blanks(column)
     return let(F.coalesce(_rfc822_fields(stripped), _rfc3339_fields(stripped)), _instant_of_fields)
 
 
@@ -63,7 +66,8 @@ def _rfc822_fields(text: Column) -> Column:
 
 def _fields(text: Column, pattern: str, order: str) -> Column:
     """Year, month, day, hour, minute, second and zone as texts; null unless ``text`` matches."""
-    return F.when(text.rlike(pattern), F.split(F.upper(F.regexp_replace(text, pattern, order)), " "))
+    reordered = F.upper(F.regexp_replace(text, pattern, order))
+    return F.when(text.rlike(pattern), F.split(reordered, " "))
 
 
 def _instant_of_fields(fields: Column) -> Column:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkdex.functions.episodes import finished_transcript, is_pending
-from talkdex.functions.text import occurrences, terms_of
+from talkdex.functions.binding import once
+from talkdex.functions.episodes import is_pending
+from talkdex.functions.text import occurrences, term_array
 from talkdex.functions.times import MICROS_PER_SECOND, utc_date, utc_month
 from talkdex.operators.postings import with_terms
 from talkdex.session import checkpoint, task_count
@@ -33,7 +34,7 @@ def monthly_rollup(episodes: DataFrame) -> DataFrame:
 
 def term_trend(episodes: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Per term and month: how many of the episodes with any talk hold it, and how often."""
-    term = F.explode(F.lit(sorted(set(terms))).cast("array<string>")).alias("term")
+    term = F.explode(term_array(terms)).alias("term")
     spoken = with_terms(episodes).where(F.col("doc_len") > 0)
     return (
         spoken.select(utc_month("published").alias("month"), "terms", term)
@@ -53,31 +54,29 @@ def estimate_cardinalities(episodes: DataFrame) -> DataFrame:
 
     Only sketches are shuffled, and the overall row merges the yearly sketches.
     """
-    values = episodes.select(
-        F.format_string("%04d", F.year(utc_date("published"))).alias("period"),
-        "feed_url",
-        "author",
-        F.posexplode_outer(F.array_distinct(terms_of(finished_transcript()))).alias("pos", "term"),
+    period = F.format_string("%04d", F.year(utc_date("published")))
+    dated = episodes.withColumn("period", once(period))
+    labels = dated.groupBy("period").agg(
+        F.count("*").alias("n_episodes"),
+        _distinct_sketch("feed_url").alias("n_feeds"),
+        _distinct_sketch("author").alias("n_authors"),
     )
-    is_first = F.coalesce("pos", F.lit(0)) == 0
-    counted = {
-        "n_feeds": F.when(is_first, F.col("feed_url")),
-        "n_authors": F.when(is_first, F.col("author")),
-        "n_terms": F.col("term"),
-    }
-    # Values are hashed first, because the sketch would skip an empty text.
-    sketches = [
-        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_LOG_REGISTERS).alias(n)
-        for n, value in counted.items()
-    ]
-    years = values.groupBy("period").agg(F.count_if(is_first).alias("n_episodes"), *sketches)
-    years = checkpoint(years)
+    spoken = with_terms(dated).select("period", F.explode("terms").alias("term"))
+    words = spoken.groupBy("period").agg(_distinct_sketch("term").alias("n_terms"))
+    years = checkpoint(labels.join(words, "period", "left"))
+    counted = "n_feeds", "n_authors", "n_terms"
     overall = years.agg(
         F.lit("all").alias("period"),
         F.coalesce(F.sum("n_episodes"), F.lit(0)).alias("n_episodes"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    return years.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+    estimates = {name: F.coalesce(F.hll_sketch_estimate(name), F.lit(0)) for name in counted}
+    return years.union(overall).withColumns(estimates)
+
+
+def _distinct_sketch(column: str) -> Column:
+    """Values are hashed first, because the sketch would skip an empty text."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_LOG_REGISTERS)
 
 
 def estimate_ingest_lag(

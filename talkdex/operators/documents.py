@@ -46,7 +46,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     )
     flag = F.lower("downloaded")
     typed = fields.withColumns(
-        {name: parse_rfc3339(F.col(name)) for name in _TIMES}
+        {name: parse_rfc3339(name) for name in _TIMES}
         | {
             "feed_url": _filled_string(F.col("feed_url")),
             "downloaded": F.when(flag.isin("true", "false"), flag == "true"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from talkdex.functions import feed_xml
 from talkdex.functions.binding import once
 from talkdex.functions.text import digest, strip_blanks
 from talkdex.functions.times import instant, parse_feed_date
-from talkdex.operators.keyed import first_per_key
+from talkdex.operators.keyed import first_per_key, look_up
 from talkdex.operators.tasks import expand_rows
+from talkdex.session import checkpoint
 
 POLL_INTERVAL_S = 3_600
 
 _BODY_KEY = ("feed_url", "body_digest")
 _ROOT_OF_KIND = {"rss": feed_xml.RSS_ROOT, "atom": feed_xml.ATOM_ROOT}
+# Every poll gets all the items of its body, so a body is hot long before it has many polls.
+_POLLS_PER_TASK = 5_000
 
 
 def registry(lines: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
@@ -63,18 +67,26 @@ def parse_polls(snapshots: DataFrame, only: str | None = None) -> DataFrame:
     Nothing is shuffled, so this works on streams too. With ``only``, bodies that do not start like
     that kind of feed are dropped before they are parsed.
     """
-    body, root, document, reason = map(F.col, ("body", "root", "document", "reason"))
-    polls = snapshots.withColumn("root", once(feed_xml.root_name(body)))
+    polls = snapshots
+    for columns in _parsing_steps():
+        polls = polls.withColumns(columns)
     if only:
-        polls = polls.where(root == _ROOT_OF_KIND[only])
+        polls = polls.where(F.col("root") == _ROOT_OF_KIND[only])
+    return polls.drop("body", "root", "document")
+
+
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """The columns of ``parse_polls``, built once because a stream needs them for every batch."""
+    body, root, document, reason = map(F.col, ("body", "root", "document", "reason"))
     kind = F.when(reason.isNotNull(), "invalid").when(root == feed_xml.RSS_ROOT, "rss")
     items = F.when(reason.isNull(), feed_xml.items_of(document))
-    return (
-        polls.withColumn("document", once(feed_xml.parse_document(body, root)))
-        .withColumn("reason", feed_xml.invalid_reason(body, root, document))
-        .withColumns({"kind": kind.otherwise("atom"), "items": once(items)})
-        .drop("body", "root", "document")
-    )
+    return [
+        {"root": once(feed_xml.root_name(body))},
+        {"document": once(feed_xml.parse_document(body, root))},
+        {"reason": feed_xml.invalid_reason(body, root, document)},
+        {"kind": kind.otherwise("atom"), "items": once(items)},
+    ]
 
 
 def explode_items(parsed: DataFrame) -> DataFrame:
@@ -90,25 +102,26 @@ def explode_items(parsed: DataFrame) -> DataFrame:
     return flat.withColumns({name: parse_feed_date(name) for name in ("published", "updated")})
 
 
-def feed_items(snapshots: DataFrame, only: str | None = None) -> DataFrame:
-    """The items of every distinct poll, RSS and Atom in one schema, or ``only`` those of a kind."""
-    return explode_items(parse_polls(snapshots, only).dropDuplicates(["poll_id"]))
-
-
-def parse_distinct_bodies(snapshots: DataFrame) -> DataFrame:
+def parse_distinct_bodies(snapshots: DataFrame, only: str | None = None) -> DataFrame:
     """Parse each body once per feed, as part of the earliest poll that returned it.
 
     Feeds change far less often than they are polled, and parsing costs much more than hashing.
     """
     polls = _with_digest(snapshots).select(*_BODY_KEY, "poll_id", "fetched_at", "body")
-    return parse_polls(first_per_key(polls, _BODY_KEY, ["fetched_at", "poll_id"]))
+    return parse_polls(first_per_key(polls, _BODY_KEY, ["fetched_at", "poll_id"]), only)
+
+
+def feed_items(snapshots: DataFrame, only: str | None = None) -> DataFrame:
+    """The items of every distinct poll, RSS and Atom in one schema, or ``only`` those of a kind."""
+    bodies = parse_distinct_bodies(snapshots, only).select(*_BODY_KEY, "kind", "items")
+    return explode_items(_per_poll(snapshots, bodies))
 
 
 def classify_polls(snapshots: DataFrame) -> DataFrame:
     """Per distinct poll: its ``kind``, its ``n_items``, and the ``reason`` if it is invalid."""
-    n_items = F.coalesce(F.array_size("items"), F.lit(0))
-    verdicts = parse_polls(snapshots).withColumn("n_items", n_items).drop("items")
-    return _with_fetch_error(verdicts).distinct()
+    n_items = F.coalesce(F.array_size("items"), F.lit(0)).alias("n_items")
+    verdicts = parse_distinct_bodies(snapshots).select(*_BODY_KEY, "kind", n_items, "reason")
+    return _with_fetch_error(_per_poll(snapshots, verdicts))
 
 
 def invalid_polls(snapshots: DataFrame, parsed_bodies: DataFrame) -> DataFrame:
@@ -120,10 +133,11 @@ def invalid_polls(snapshots: DataFrame, parsed_bodies: DataFrame) -> DataFrame:
 
 def date_texts(snapshots: DataFrame) -> DataFrame:
     """Every distinct date text in valid polls, how it is read, and how often it occurs."""
-    texts = F.array_compact(F.concat("items.published", "items.updated"))
-    polls = parse_polls(snapshots).select("poll_id", texts.alias("texts")).distinct()
-    dates = polls.select(F.explode("texts").alias("text"))
-    counts = dates.groupBy(strip_blanks("text").alias("date_text")).agg(F.count("*").alias("n"))
+    polls = _with_digest(snapshots).groupBy(*_BODY_KEY).agg(F.count_distinct("poll_id").alias("n"))
+    texts = F.array_compact(F.concat("items.published", "items.updated")).alias("texts")
+    bodies = parse_distinct_bodies(snapshots).select(*_BODY_KEY, texts).hint("merge")
+    dates = polls.join(bodies, list(_BODY_KEY)).select(F.explode("texts").alias("text"), "n")
+    counts = dates.groupBy(strip_blanks("text").alias("date_text")).agg(F.sum("n").alias("n"))
     return counts.select("date_text", parse_feed_date("date_text").alias("parsed"), "n")
 
 
@@ -131,6 +145,13 @@ def _with_digest(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("body_digest", digest(F.coalesce("body", F.lit(""))))
 
 
+def _per_poll(snapshots: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Every distinct poll, with what was found out about its body in place of the body."""
+    polls = checkpoint(_with_digest(snapshots).drop("body").distinct())
+    found = look_up(polls, bodies, _BODY_KEY, "poll_id", _POLLS_PER_TASK, bulky=True)
+    return found.drop("body_digest")
+
+
 def _with_fetch_error(polls: DataFrame) -> DataFrame:
     """Where no answer came, the network's error says more than "no body"."""
     reason = F.when(F.col("reason").isNotNull(), F.concat_ws(": ", "reason", "error"))

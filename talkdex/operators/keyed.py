@@ -37,16 +37,16 @@ def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], k: int
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def fits_broadcast(rows: DataFrame, column: str) -> bool:
-    """Measure whether one text column of ``rows`` is small enough to send to every executor."""
-    size = rows.agg(F.sum(F.octet_length(column) + _BROADCAST_ROW_OVERHEAD_BYTES)).first()[0]
+def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
+    """Measure whether ``rows``, each of ``row_bytes``, are few enough to send to every executor."""
+    size = rows.agg(F.sum(row_bytes + _BROADCAST_ROW_OVERHEAD_BYTES)).first()[0]
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def keep_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a wide ``table`` whose key is wanted. Few keys leave the table unshuffled."""
     keys = wanted.select(key)
-    strategy = "broadcast" if fits_broadcast(keys, key) else "merge"
+    strategy = "broadcast" if fits_broadcast(keys, F.octet_length(key)) else "merge"
     return table.join(keys.hint(strategy), key, "left_semi")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from talkdex.functions.binding import once
 from talkdex.functions.episodes import is_pending
-from talkdex.functions.text import occurrences, terms_of
+from talkdex.functions.text import occurrences, term_array, terms_of
 
 EPISODE_TERM = ""
 POSTING_COLUMNS = ("term", "episode_id", "tf", "doc_len")
@@ -51,7 +51,7 @@ def postings_for(episodes: DataFrame, wanted: Iterable[str]) -> DataFrame:
         tf = F.when(term == EPISODE_TERM, 1).otherwise(occurrences(terms, term))
         return F.struct(term.alias("term"), tf.alias("tf"))
 
-    held = F.array_intersect(terms, F.lit(sorted(set(wanted))).cast("array<string>"))
+    held = F.array_intersect(terms, term_array(wanted))
     rows = F.inline(F.transform(F.array_append(held, EPISODE_TERM), posting))
     return with_terms(episodes).select("episode_id", "doc_len", rows).select(*POSTING_COLUMNS)
 

@@ -76,7 +76,8 @@ def _merge_components(members: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _priority(end: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
+    """A hash lasts two steps: a hub takes its lowest neighbour's id, then draws in the others."""
+    return F.struct(F.xxhash64(F.lit(step // 2), end).alias("hash"), F.col(end).alias("id"))
 
 
 def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

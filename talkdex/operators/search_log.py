@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkdex.functions import bm25
-from talkdex.functions.text import terms_of
-from talkdex.operators.keyed import keep_keys, top_per_key
+from talkdex.functions.binding import once
+from talkdex.functions.text import digest, terms_of
+from talkdex.operators.keyed import fits_broadcast, keep_keys, top_per_key
 from talkdex.operators.postings import EPISODE_TERM, with_terms
 from talkdex.operators.search import PAGE_SIZE
-from talkdex.session import checkpoint
+from talkdex.session import checkpoint, task_count
 
 # Postings are joined by term and by band of saturation, so a search meets only the bands it needs.
-_SATURATION_BANDS = 64
+_SATURATION_BANDS = 8
+# Searches with more known terms than this match nearly everything, and gain little from pruning.
+_SHORT_SEARCH_TERMS = 8
 # An episode this far below the k-th score can still tie with it once both are rounded.
 _TIE_MARGIN = 2 * 10**-bm25.SCORE_DECIMALS
 # A little under the 32,768 bits of one of Spark's bitmaps.
@@ -27,15 +30,14 @@ _EPISODES_PER_SHARD = 30_000
 def top_hits(requests: DataFrame, postings: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """Per distinct ``q``: its ``k`` best episodes by BM25, with ``rank`` and ``score``.
 
-    Texts with the same terms are answered once. Only episodes that could reach the k-th score are
-    scored, following MaxScore (Turtle and Flood, 1995).
+    Texts with the same terms are answered once. For a short search, only the episodes that could
+    reach its k-th score are scored, following MaxScore (Turtle and Flood, 1995).
     """
     texts = requests.where(F.col("q").isNotNull()).select("q").distinct()
-    texts = checkpoint(texts.withColumn("search", F.array_join(F.sort_array(terms_of("q")), " ")))
-    term = F.explode(F.array_append(F.split("search", " "), EPISODE_TERM))
-    words = texts.select("search").distinct().withColumn("term", term)
-    vocabulary = texts.select(term.alias("term")).distinct()
-    relevant = checkpoint(keep_keys(postings.where(F.col("doc_len") > 0), vocabulary, "term"))
+    texts = checkpoint(texts.withColumn("terms", F.sort_array(terms_of("q"))))
+    texts = texts.withColumn("search", digest(F.array_join("terms", " ")))
+    vocabulary = texts.select(F.explode(F.array_append("terms", EPISODE_TERM)).alias("term"))
+    relevant = checkpoint(keep_keys(postings.where("doc_len > 0"), vocabulary.distinct(), "term"))
 
     corpus = relevant.where(F.col("term") == EPISODE_TERM)
     n_episodes, mean_len = corpus.agg(F.count("*"), F.avg("doc_len")).first()
@@ -44,69 +46,101 @@ def top_hits(requests: DataFrame, postings: DataFrame, k: int = PAGE_SIZE) -> Da
         "term", "episode_id", saturation.alias("saturation")
     )
 
-    words = checkpoint(_with_cutoffs(_weigh(words, earnings, n_episodes, k)))
-    hits = top_per_key(_score(words, earnings, k), "search", [F.desc("score"), "episode_id"], k)
+    words = checkpoint(_with_bounds(_weigh(texts, earnings, n_episodes, k)))
+    is_short = F.col("n_terms") <= _SHORT_SEARCH_TERMS
+    scores = (
+        _score_promising(words.where(is_short), earnings, k)
+        .unionByName(_score_all(words.where(~is_short), earnings))
+        .where(F.col("score") >= F.col("bar"))
+        .select("search", "episode_id", F.round("score", bm25.SCORE_DECIMALS).alias("score"))
+    )
+    hits = top_per_key(scores, "search", [F.desc("score"), "episode_id"], k)
     return texts.join(hits, "search").select("q", "rank", "episode_id", "score")
 
 
-def _weigh(words: DataFrame, earnings: DataFrame, n_episodes: int, k: int) -> DataFrame:
+def _weigh(texts: DataFrame, earnings: DataFrame, n_episodes: int, k: int) -> DataFrame:
     """Per search and known term: its ``weight``, and its ``best`` and ``kth`` saturations."""
     leaders = top_per_key(earnings, "term", [F.desc("saturation")], k).groupBy("term").agg(
         F.max("saturation").alias("best"),
         F.max(F.when(F.col("rank") == k, F.col("saturation")).otherwise(0.0)).alias("kth"),
     )
     terms = leaders.join(earnings.groupBy("term").agg(F.count("*").alias("df")), "term")
+    words = texts.select("search", "terms").distinct().withColumn("term", F.explode("terms"))
     repeated = words.groupBy("search", "term").agg(F.count("*").alias("repeats"))
     weight = F.col("repeats") * bm25.rarity(F.col("df"), n_episodes)
     return repeated.join(terms, "term").withColumn("weight", weight)
 
 
-def _with_cutoffs(words: DataFrame) -> DataFrame:
+def _with_bounds(words: DataFrame) -> DataFrame:
     """Add ``cutoff``, the least saturation at which a term can lead an episode into the top k.
 
     Some k episodes reach ``bar`` on one term alone. An episode whose strongest term is this one
-    earns at most the ``weaker`` terms' ceilings on top of it, so this term must make up the rest.
-    A common word next to a rarer one thus gets a cutoff that none of its postings meets.
+    earns at most the weaker terms' ceilings on top of it, so this term must make up the rest. A
+    common word next to a rarer one thus gets a cutoff that none of its postings meets.
     """
     search = Window.partitionBy("search")
     ceiling = F.col("weight") * F.col("best")
+    weakest_first = search.orderBy(ceiling, "term")
     bar = F.max(F.col("weight") * F.col("kth")).over(search) - _TIE_MARGIN
-    weaker = F.sum(ceiling).over(search.orderBy(ceiling, "term")) - ceiling
-    cutoff = (bar - weaker) / F.col("weight")
-    return words.select("search", "term", "weight", "best", cutoff.alias("cutoff"))
+    weaker = F.sum(ceiling).over(weakest_first) - ceiling
+    return words.withColumns(
+        {
+            "bar": bar,
+            "cutoff": (bar - weaker) / F.col("weight"),
+            "place": F.row_number().over(weakest_first) - 1,
+            "n_terms": F.count("*").over(search),
+        }
+    )
 
 
-def _score(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame:
-    """The exact score of every search and episode in which some term meets its cutoff."""
-    profiles = earnings.groupBy("episode_id").agg(_by_term("saturation").alias("earned"))
-    # Episodes that earn alike tie in every search, so only the first k of them can ever be shown.
-    profiles = checkpoint(top_per_key(profiles, "earned", ["episode_id"], k).drop("rank"))
+def _score_all(words: DataFrame, earnings: DataFrame) -> DataFrame:
+    """The score of every episode that holds a term of the search."""
+    score = F.sum(F.col("weight") * F.col("saturation")).alias("score")
+    return earnings.join(words, "term").groupBy("search", "bar", "episode_id").agg(score)
 
-    bands = F.sequence(_band(F.greatest("cutoff", F.lit(0.0))), _band(F.col("best")))
-    probes = words.where(F.col("cutoff") <= F.col("best")).withColumn("band", F.explode(bands))
-    candidates = (
-        profiles.select("episode_id", F.inline("earned"))
-        .withColumn("band", _band(F.col("saturation")))
-        .join(probes, ["term", "band"])
-        .where(F.col("saturation") >= F.col("cutoff"))
-        .select("search", "episode_id")
-        .distinct()
-    )
 
-    def add(total: Column, word: Column) -> Column:
-        earned = F.try_element_at("earned", word["term"])
-        return total + word["weight"] * F.coalesce(earned, F.lit(0.0))
+def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame:
+    """The score of every episode whose strongest term of the search meets its cutoff.
 
-    score = F.round(F.aggregate("weights", F.lit(0.0), add), bm25.SCORE_DECIMALS)
-    return (
-        candidates.join(profiles.withColumn("earned", F.map_from_entries("earned")), "episode_id")
-        .join(words.groupBy("search").agg(_by_term("weight").alias("weights")), "search")
-        .select("search", "episode_id", score.alias("score"))
+    Each is computed within one row, from the episode's map of what its terms have ``earned``. If
+    the searches fit a broadcast, no pair of search and episode is ever shuffled.
+    """
+    in_order = F.sort_array(
+        F.collect_list(F.struct("place", "term", "weight")).over(Window.partitionBy("search"))
     )
-
-
-def _by_term(value: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("term", value)))
+    bands = F.sequence(_band(F.greatest("cutoff", F.lit(0.0))), _band(F.col("best")))
+    probes = (
+        words.withColumns({"terms": in_order["term"], "weights": in_order["weight"]})
+        .where(F.col("cutoff") <= F.col("best"))
+        .select("search", "bar", "terms", "weights", "term", "place", "cutoff", "best")
+        .withColumn("band", F.explode(bands))
+    )
+    profiles = _profiles(earnings, k)
+    leads = profiles.select("*", F.explode("earned").alias("term", "saturation"))
+    leads = leads.withColumn("band", _band(F.col("saturation")))
+    probe_bytes = 128 + 32 * F.size("terms") + F.octet_length(F.array_join("terms", ""))
+    if fits_broadcast(probes, probe_bytes):
+        pairs = leads.join(F.broadcast(probes), ["term", "band"])
+    else:
+        pairs = leads.drop("earned").join(probes, ["term", "band"]).join(profiles, "episode_id")
+
+    places = range(_SHORT_SEARCH_TERMS)
+    parts = [F.get("weights", i) * F.try_element_at("earned", F.get("terms", i)) for i in places]
+    score = sum(F.coalesce(part, F.lit(0.0)) for part in parts)
+    strongest = F.coalesce(*(F.when(parts[i].isNotNull(), i) for i in reversed(places)))
+    promising = (F.col("saturation") >= F.col("cutoff")) & (F.col("place") == strongest)
+    return pairs.where(promising).select("search", "bar", "episode_id", once(score).alias("score"))
+
+
+def _profiles(earnings: DataFrame, k: int) -> DataFrame:
+    """Per episode, the map ``earned`` from term to saturation.
+
+    Episodes that earn alike tie in every search, so only the first k of them can ever be shown.
+    """
+    earned = F.sort_array(F.collect_list(F.struct("term", "saturation"))).alias("earned")
+    showable = top_per_key(earnings.groupBy("episode_id").agg(earned), "earned", ["episode_id"], k)
+    profiles = showable.select("episode_id", F.map_from_entries("earned").alias("earned"))
+    return profiles.repartition(task_count(earnings.sparkSession), "episode_id")
 
 
 def _band(saturation: Column) -> Column:

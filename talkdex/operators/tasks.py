@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 Step = Callable[..., Iterable[tuple]]
 
 # Results go back to the JVM in batches of about this size, however much a step inflates its input.
-_FLUSH_BYTES = 16 << 20
+_FLUSH_BYTES = 2 << 20
 
 
 def expand_rows(

@@ -33,7 +33,7 @@ def catch_up(
 
 def sync_index(catalog: Catalog, index: SearchIndex) -> StageResult:
     """Index the episodes whose transcript in the catalog is not the one in the index."""
-    return StageResult("index", index.update(catalog.read()).select("episode_id").distinct())
+    return StageResult("index", index.update(catalog.read()).episodes)
 
 
 def refresh(

@@ -95,8 +95,8 @@ def transcribe_backlog(
     n_batches = min(size.n_pending, max(1, math.ceil(size.stored_bytes / batch_bytes)))
     ids = pending.select(F.col("episode_id").alias("audio_id"))
     for batch in range(n_batches):
-        recordings = store.read(ids.where(F.pmod(F.xxhash64("audio_id"), n_batches) == batch))
-        saved = log.append(transcriber.chunk_results(recordings, cuts))
+        share = ids.where(F.pmod(F.xxhash64("audio_id"), n_batches) == batch)
+        saved = log.append(transcriber.chunk_results(store.read(share, spread=True), cuts))
         catalog.patch("transcription", _transcript_patches(saved))
 
     outcomes = _recording_errors(log.read(after=start)).select(

@@ -11,7 +11,7 @@ from talkdex.operators.keyed import keep_keys
 from talkdex.operators.patches import patch_statuses
 from talkdex.plans.results import StageResult
 from talkdex.sources.catalog import Catalog
-from talkdex.sources.index import SearchIndex
+from talkdex.sources.index import IndexUpdate, SearchIndex
 from talkdex.sources.tables import KeyedTable
 
 _STATUSES = "patch_id BIGINT, episode_id STRING, status INT, error STRING"
@@ -36,8 +36,8 @@ def set_now(catalog: Catalog, column: str, values: DataFrame) -> None:
     catalog.patch(column, values.withColumns(stamp))
 
 
-def index_transcripts(catalog: Catalog, index: SearchIndex, patches: DataFrame) -> DataFrame:
-    """Write transcripts into the catalog and the index, and return the postings that changed.
+def index_transcripts(catalog: Catalog, index: SearchIndex, patches: DataFrame) -> IndexUpdate:
+    """Write a batch of transcripts into the catalog and the index.
 
     The index follows the catalog rather than the patches, so a late, older patch changes neither.
     """

@@ -63,22 +63,17 @@ class DataSet:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def spread_table(self, name: str) -> DataFrame:
-        """A whole table for costly work on each row.
-
-        A table of a few small files would be read by as few tasks, so it is spread over the cores.
-        A large one has splits enough and is not shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = Location(self.spark, self.path(name)).usage()
-        rows = self.table(name)
-        if n_files < cores and n_bytes <= _ROW_GROUP_BYTES:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+        """A whole table, for costly work on each row."""
+        return self._spread(name, self.table(name))
 
     def stream(self, name: str) -> DataFrame:
         """A whole table as a stream of several batches."""
         return replay(self.spark, self.path(name), TABLES[name])
 
+    def spread_stream(self, name: str) -> DataFrame:
+        """A whole table as a stream, for costly work on each row."""
+        return self._spread(name, self.stream(name))
+
     def output(self, name: str) -> str:
         """A path in the work folder."""
         return f"{self._work_folder}/{name}"
@@ -104,6 +99,14 @@ class DataSet:
         """The web as the table of responses recorded it."""
         return RecordedWeb(self.table("http_responses"))
 
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """A few small files would be read by as few tasks. A large table is never shuffled."""
+        cores = self.spark.sparkContext.defaultParallelism
+        n_files, n_bytes = Location(self.spark, self.path(name)).usage()
+        if n_files < cores and n_bytes <= _ROW_GROUP_BYTES:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
+
     @cached_property
     def _work_folder(self) -> str:
         return new_work_folder(self.spark, "query")

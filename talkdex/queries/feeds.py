@@ -26,31 +26,31 @@ def feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll as RSS, Atom or invalid, with its number of items."""
     data = DataSet(spark, data_dir)
-    polls = ingest.validate_polls(data.spread_table("feed_snapshots"), data.output("invalid_polls"))
+    polls = ingest.validate_polls(data.table("feed_snapshots"), data.output("invalid_polls"))
     return polls.select("poll_id", "feed_url", "kind", "n_items")
 
 
 def rss_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item of each RSS poll."""
-    snapshots = DataSet(spark, data_dir).spread_table("feed_snapshots")
+    snapshots = DataSet(spark, data_dir).table("feed_snapshots")
     return feeds.feed_items(snapshots, only="rss").drop("kind", "ingested_at", "updated")
 
 
 def atom_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of each Atom poll, as metadata without audio."""
-    snapshots = DataSet(spark, data_dir).spread_table("feed_snapshots")
+    snapshots = DataSet(spark, data_dir).table("feed_snapshots")
     entries = feeds.feed_items(snapshots, only="atom")
     return entries.drop("kind", "ingested_at", "description", "audio_url", "guid")
 
 
 def feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of all polls, RSS and Atom, in one schema."""
-    return feeds.feed_items(DataSet(spark, data_dir).spread_table("feed_snapshots"))
+    return feeds.feed_items(DataSet(spark, data_dir).table("feed_snapshots"))
 
 
 def feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date text that the feeds use, and the instant that it is read as, if any."""
-    return feeds.date_texts(DataSet(spark, data_dir).spread_table("feed_snapshots"))
+    return feeds.date_texts(DataSet(spark, data_dir).table("feed_snapshots"))
 
 
 def feeds_due(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def feed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feeds are broken, never polled, or polled without being listed."""
     data = DataSet(spark, data_dir)
-    polls = feeds.classify_polls(data.spread_table("feed_snapshots"))
+    polls = feeds.classify_polls(data.table("feed_snapshots"))
     return polling.feed_health(feeds.registry(data.table("feed_lines")), polls)

@@ -64,7 +64,7 @@ def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataSet(spark, data_dir)
     catalog, index = data.catalog(), data.index()
     index.update(catalog.read())
-    return updates.index_transcripts(catalog, index, data.table("transcript_patches"))
+    return updates.index_transcripts(catalog, index, data.table("transcript_patches")).changes
 
 
 def feeds_to_search(spark: SparkSession, data_dir: str, query: str = "w3 w7 w11") -> DataFrame:

@@ -16,8 +16,8 @@ from talkdex.streaming.running import wait_for
 def stream_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every landed poll as an event, with its id and starting state."""
     data = DataSet(spark, data_dir)
-    folder = data.output("events")
-    ingest.emit_items(data.stream("feed_snapshots"), folder, data.schedule()).awaitTermination()
+    polls, folder = data.spread_stream("feed_snapshots"), data.output("events")
+    ingest.emit_items(polls, folder, data.schedule()).awaitTermination()
     return spark.read.schema(f"poll_id BIGINT, item_pos INT, {schemas.EPISODES}").parquet(folder)
 
 
@@ -59,7 +59,7 @@ def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transcribe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved result for each matching recording that arrived."""
     data = DataSet(spark, data_dir)
-    files = select_files(data.stream("audio_files"), RECORDING_PATTERN)
+    files = select_files(data.spread_stream("audio_files"), RECORDING_PATTERN)
     path = data.output("file_transcripts")
     transcripts.transcribe_arrivals(files, path, STAND_IN, data.schedule()).awaitTermination()
     return file_transcript_table(spark, path).read().drop("error", "batch")

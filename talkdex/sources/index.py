@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ _POSTINGS = (
 )
 
 
+@dataclass(frozen=True)
+class IndexUpdate:
+    """The ids of the ``episodes`` that were indexed, and the ``changes`` to their postings."""
+
+    episodes: DataFrame
+    changes: DataFrame
+
+
 class SearchIndex:
     """Postings in Parquet files that are sorted by term, so that a search skips most pages.
 
@@ -37,8 +47,8 @@ class SearchIndex:
         updates = self._table.read(after=min(batches))
         return postings.join(_replaced_by(updates), ["episode_id", "batch"], "left_anti")
 
-    def update(self, episodes: DataFrame) -> DataFrame:
-        """Index the current transcripts of ``episodes``, and return the postings that changed.
+    def update(self, episodes: DataFrame) -> IndexUpdate:
+        """Index the current transcripts of ``episodes``; other episodes stay as they are.
 
         Texts that are indexed already are not split again, so a rerun changes nothing.
         """
@@ -56,7 +66,8 @@ class SearchIndex:
         postings = build_postings(changed, notes=["text_hash", "replaces"])
         added = self._table.append(postings.sortWithinPartitions("term"))
         removed = before.join(_replaced_by(added), ["episode_id", "batch"], "left_semi")
-        return posting_changes(removed, added)
+        ids = added.where(F.col("term") == EPISODE_TERM).select("episode_id")
+        return IndexUpdate(ids, posting_changes(removed, added))
 
     def compact(self) -> None:
         """Rewrite the index without replaced postings, each file holding one range of terms."""

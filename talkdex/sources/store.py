@@ -23,7 +23,7 @@ from talkdex.sources.tables import no_rows
 
 
 class AudioStore:
-    """Lists, reads and writes episode audio. Work is spread by shuffling ids, not audio.
+    """Lists, reads and writes episode audio.
 
     ``packed`` adds older objects that are kept as rows of a table instead of as files, in the
     shape that ``stored_objects`` gives. New objects always go to ``folder``.
@@ -43,14 +43,17 @@ class AudioStore:
         listed = files.unionByName(self._packed.drop("content"))
         return listed.select("audio_id", "path", "length", "modified_at")
 
-    def read(self, ids: DataFrame) -> DataFrame:
+    def read(self, ids: DataFrame, spread: bool = False) -> DataFrame:
         """Per ``audio_id``: its ``content``, and the ``outcome`` read, missing or archived.
 
-        An archived object is one that is listed but whose bytes cannot be had.
+        An archived object is one that is listed but whose bytes cannot be had. Files are read
+        evenly by all tasks. Packed objects stay in the task that scans them, unless ``spread``.
         """
         ids = ids.select("audio_id")
         outcome = F.when(F.col("content").isNull(), "archived").otherwise("read")
         packed = keep_keys(self._packed, ids, "audio_id").withColumn("outcome", outcome)
+        if spread:
+            packed = packed.repartition(task_count(self.spark), "audio_id")
         files = self._read_files(ids.join(self._packed.select("audio_id"), "audio_id", "left_anti"))
         return packed.select("audio_id", "outcome", "content").unionByName(files)
 

@@ -101,7 +101,7 @@ class RecordedWeb:
         """See ``Web.get``. Redirects are resolved first, so that bodies join in only once."""
         reached = checkpoint(self._follow(requests, max_redirects))
         answers, urls = self._answers, reached.select("final_url")
-        if fits_broadcast(urls, "final_url"):
+        if fits_broadcast(urls, F.octet_length("final_url")):
             answers = answers.join(F.broadcast(urls), "final_url", "left_semi")
         answered = look_up(reached, answers, ["final_url"], key, _BODIES_PER_TASK, bulky=True)
         error = F.when(F.col("status").isNull(), F.coalesce("error", F.lit("no answer")))

@@ -76,7 +76,7 @@ INVALID_BODIES = [
     rss("<title>&nbsp;</title>"), rss("<other>&</other>"), rss("<title>\x01</title>"),
     rss("<Title>a</title>"), rss() + "junk", rss() + rss(), rss() + atom(), rss() + "<x/>" + rss(),
     " <?xml version='1.0'?>" + rss(), "\ufeff\ufeff" + rss(), rss() + "</rss>",
-    rss() + "junk<!-- </rss> -->", rss() + "<!-- -- -->",
+    rss() + "junk<!-- </rss> -->", rss() + "<!-- -- -->", rss("<title>]]></title>"),
 ]
 
 TALK = wav(tone(1_000, 6_500), pause(2_000), tone(600, 14_500), tone(300, 22_500))

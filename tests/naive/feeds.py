@@ -49,10 +49,18 @@ def read_date(text: str | None) -> datetime | None:
 def parse_body(body: str | None) -> tuple[str, list[dict]]:
     """The kind of a body and its items, with dates as text."""
     builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
-    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
-    parser.CharacterDataHandler = builder.data
+
+    # XML 1.0 has allowed emoji in names since its fifth edition. Expat does not, so it sees a letter.
+    def restored(text: str) -> str:
+        return text.replace("龥", "🎧")
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        builder.start(name, {key: restored(value) for key, value in attributes.items()})
+
+    parser.StartElementHandler, parser.EndElementHandler = start, builder.end
+    parser.CharacterDataHandler = lambda text: builder.data(restored(text))
     try:
-        parser.Parse((body or "").encode(), True)
+        parser.Parse((body or "").replace("🎧", "龥").encode(), True)
     except expat.ExpatError:
         return "invalid", []
     root = builder.close()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import wave
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -14,7 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from talkdex import schemas
 from talkdex.queries.dataset import NOW, TABLES
+from talkdex.sources.catalog import Catalog
+from talkdex.sources.http import Answer
+from talkdex.sources.web import LiveWeb
 
 FEED = "https://feeds.example/a.xml"
 
@@ -131,3 +136,53 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
     return got == wanted and type(got) is type(wanted)
+
+
+class Tally:
+    """Counts calls that happen in Python workers, through a file."""
+
+    def __init__(self, folder: Path):
+        self._path = folder / "tally.txt"
+        self._path.touch()
+
+    def add(self, label: str) -> None:
+        with self._path.open("a") as file:
+            file.write(f"{label}\n")
+
+    def counts(self) -> Counter:
+        return Counter(self._path.read_text().splitlines())
+
+
+def canned_web(bodies: dict[str, bytes], tally: Tally) -> LiveWeb:
+    """A live web whose fetcher answers from a dict, and with 404 otherwise."""
+
+    def fetch(url: str) -> Answer:
+        tally.add(url)
+        return Answer(200, bodies[url]) if url in bodies else Answer(404, b"Not found")
+
+    return LiveWeb(lambda: fetch)
+
+
+def catalog_of(spark, folder: Path, *episodes: dict) -> Catalog:
+    seed = land(folder / "seed.parquet", list(episodes), schemas.EPISODES)
+    return Catalog.adopt(spark, str(folder / "catalog"), seed)
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def patch(patch_id: int, episode_id: str, minutes_ago: int = 0, **value) -> dict:
+    sent_at = ago(minutes=minutes_ago)
+    return {"patch_id": patch_id, "episode_id": episode_id, "sent_at": sent_at} | value
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
