@@ -20,7 +20,7 @@ command = options.Commands()
 
 _STREAM = (
     required("--checkpoint", "the folder in which the stream keeps its progress"),
-    option("--every", "run on, at an interval such as '1 hour', instead of stopping when caught up"),
+    option("--every", "run on at this interval, like '1 hour', instead of ending when caught up"),
     option("--files-per-batch", "the most files to take at a time", type=int),
 )
 _TRANSCRIPTS = required("--transcripts", "the Parquet folder in which transcripts land")
@@ -45,7 +45,8 @@ def stream_episodes(spark: SparkSession, args: Namespace) -> None:
 def stream_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts of emitted items, and of episodes that the catalog lacked at the start."""
     events = watch_landed(spark, args.events, schemas.FEED_EVENTS, args.files_per_batch)
-    known, counts = existing_catalog(spark, args).ids(), ingest.hourly_count_table(spark, args.output)
+    known = existing_catalog(spark, args).ids()
+    counts = ingest.hourly_count_table(spark, args.output)
     wait_for(ingest.count_hourly(events, known, counts, _schedule(args)))
 
 

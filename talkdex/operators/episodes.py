@@ -45,10 +45,9 @@ def first_sightings(items: DataFrame, tie_break: str) -> DataFrame:
 def missed_edits(events: DataFrame, episodes: DataFrame) -> DataFrame:
     """One row per field in which an episode's latest event differs from its catalog row."""
     order = ["ingested_at", F.bitwise_not("item_pos"), F.bitwise_not("event_id")]
-    seen = with_episode_id(events).select(
-        "episode_id", "ingested_at", "item_pos", "event_id", F.struct(*EDITABLE_FIELDS).alias("feed")
-    )
-    latest = last_per_key(seen, ["episode_id"], order)
+    feed = F.struct(*EDITABLE_FIELDS).alias("feed")
+    seen = with_episode_id(events).select("episode_id", "ingested_at", "item_pos", "event_id", feed)
+    latest = last_per_key(seen, ["episode_id"], order).withColumnRenamed("ingested_at", "seen_at")
     comparisons = [
         F.struct(
             F.lit(name).alias("field"),
@@ -59,7 +58,7 @@ def missed_edits(events: DataFrame, episodes: DataFrame) -> DataFrame:
     ]
     return (
         latest.join(episodes.select("episode_id", *EDITABLE_FIELDS), "episode_id")
-        .select("episode_id", F.inline(F.array(*comparisons)), F.col("ingested_at").alias("seen_at"))
+        .select("episode_id", F.inline(F.array(*comparisons)), "seen_at")
         .where(~F.col("catalog_value").eqNullSafe(F.col("feed_value")))
     )
 

@@ -14,7 +14,7 @@ from talkdex.functions import feed_xml
 from talkdex.functions.binding import once
 from talkdex.functions.text import digest, strip_blanks
 from talkdex.functions.times import instant, parse_feed_date
-from talkdex.operators.keyed import first_per_key, look_up
+from talkdex.operators.keyed import first_per_key, fits_broadcast, look_up
 from talkdex.operators.tasks import expand_rows
 from talkdex.session import checkpoint
 
@@ -65,7 +65,7 @@ def parse_polls(snapshots: DataFrame, only: str | None = None) -> DataFrame:
     """Replace ``body`` by ``kind`` (rss, atom or invalid), ``reason`` and an array of ``items``.
 
     Nothing is shuffled, so this works on streams too. With ``only``, bodies that do not start like
-    that kind of feed are dropped before they are parsed.
+    that kind of feed are dropped, by a filter that Spark pushes below the parsing.
     """
     polls = snapshots
     for columns in _parsing_steps():
@@ -127,8 +127,10 @@ def classify_polls(snapshots: DataFrame) -> DataFrame:
 def invalid_polls(snapshots: DataFrame, parsed_bodies: DataFrame) -> DataFrame:
     """Every distinct poll whose body ``parse_distinct_bodies`` found invalid, with the reason."""
     bad_bodies = parsed_bodies.where(F.col("kind") == "invalid").select(*_BODY_KEY, "reason")
-    polls = _with_digest(snapshots).drop("body").join(bad_bodies, list(_BODY_KEY))
-    return _with_fetch_error(polls.drop("body_digest")).distinct()
+    if not fits_broadcast(bad_bodies, sum(map(F.octet_length, bad_bodies.columns))):
+        return _with_fetch_error(_per_poll(snapshots, bad_bodies).dropna(subset="reason"))
+    polls = _with_digest(snapshots).join(F.broadcast(bad_bodies), list(_BODY_KEY))
+    return _with_fetch_error(polls.drop("body", "body_digest")).distinct()
 
 
 def date_texts(snapshots: DataFrame) -> DataFrame:

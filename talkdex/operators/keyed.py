@@ -43,11 +43,16 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def keep_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a wide ``table`` whose key is wanted. Few keys leave the table unshuffled."""
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter to the rows with a ``wanted`` key. If the keys are few, it shuffles nothing."""
     keys = wanted.select(key)
     strategy = "broadcast" if fits_broadcast(keys, F.octet_length(key)) else "merge"
-    return table.join(keys.hint(strategy), key, "left_semi")
+    return lambda table: table.join(keys.hint(strategy), key, "left_semi")
+
+
+def keep_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a wide ``table`` that pass ``key_filter``."""
+    return table.transform(key_filter(wanted, key))
 
 
 def look_up(
@@ -58,9 +63,9 @@ def look_up(
     rows_per_task: int = 250_000,
     bulky: bool = False,
 ) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with one row per key, splitting hot keys over tasks.
+    """Left-join ``rows`` to ``table``, splitting the keys that are hot in ``rows`` over tasks.
 
-    A key with more than ``rows_per_task`` rows is salted by ``spread_by`` and its table row is
+    A key with more than ``rows_per_task`` rows is salted by ``spread_by`` and its table rows are
     copied once per salt. ``rows`` is evaluated twice, first to count its keys. Set ``bulky`` for a
     table of bodies: its size on disk says little about its size in memory, so it must never be
     broadcast.

@@ -45,7 +45,7 @@ def patch_statuses(patches: DataFrame, episodes: DataFrame, column: str) -> Data
     """Per distinct patch: ``status`` 0, or 1 with an ``error`` if it could not be written."""
     sent = patches.select("patch_id", "episode_id", F.col(column).isNull().alias("is_blank"))
     known = episodes.select("episode_id", F.lit(True).alias("is_known"))
-    error = F.when(F.col("is_known").isNull(), "unknown episode").when(F.col("is_blank"), "no value")
+    error = F.when(F.isnull("is_known"), "unknown episode").when(F.col("is_blank"), "no value")
     return look_up(sent.distinct(), known, ["episode_id"], spread_by="patch_id").select(
         "patch_id",
         "episode_id",

@@ -49,10 +49,10 @@ def poll_gaps(snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFr
     return pairs.where(late > 0).withColumn("late_s", late / MICROS_PER_SECOND)
 
 
-def feed_health(registry: DataFrame, classified_polls: DataFrame) -> DataFrame:
+def feed_health(registry: DataFrame, classified: DataFrame) -> DataFrame:
     """Per listed or polled feed: its poll counts, its last valid poll and the failures since."""
     valid = (F.col("kind") != "invalid").alias("valid")
-    polls = checkpoint(classified_polls.select("poll_id", "feed_url", "fetched_at", "status", valid))
+    polls = checkpoint(classified.select("poll_id", "feed_url", "fetched_at", "status", valid))
     last_valid = polls.where("valid").groupBy("feed_url").agg(F.max("fetched_at").alias("last"))
     since_last_valid = F.col("last").isNull() | (F.col("fetched_at") > F.col("last"))
     counts = look_up(polls, last_valid, ["feed_url"], spread_by="poll_id").groupBy("feed_url").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkdex.functions import bm25
@@ -17,7 +17,7 @@ from talkdex.operators.transcripts import best_attempts
 from talkdex.session import checkpoint
 
 PAGE_SIZE = 10
-MAX_PAGE_SIZE = 10_000
+MAX_PAGE_SIZE = 1_000
 
 
 def score_episodes(episodes: DataFrame, query: str) -> DataFrame:
@@ -50,15 +50,19 @@ def score_postings(postings: DataFrame, query: str) -> DataFrame:
 
 
 def result_page(scores: DataFrame, episodes: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """The best hits with their ``rank``, and what a result page shows of each."""
+    """The best hits with their ``rank``, and what a result page shows of each.
+
+    The page's ids become a filter on the catalog's scan, so Parquet skips what cannot hold them.
+    """
     if not 0 < size <= MAX_PAGE_SIZE:
         raise ValueError(f"a result page holds 1 to {MAX_PAGE_SIZE} hits")
-    order = [F.desc("score"), F.asc("episode_id")]
-    rank = F.row_number().over(Window.orderBy(*order))
-    hits = scores.orderBy(*order).limit(size).withColumn("rank", rank)
-    return episodes.join(F.broadcast(hits), "episode_id").select(
-        "rank", "episode_id", "score", "title", "published", "audio_url", "transcription"
-    )
+    hits = scores.orderBy(F.desc("score"), "episode_id").take(size)
+    ids = [hit.episode_id for hit in hits]
+    rank = F.array_position(F.lit(ids).cast("array<string>"), F.col("episode_id")).cast("int")
+    score = F.get(F.lit([hit.score for hit in hits]).cast("array<double>"), rank - 1)
+    shown = "title", "published", "audio_url", "transcription"
+    page = episodes.where(F.col("episode_id").isin(ids))
+    return page.select(rank.alias("rank"), "episode_id", score.alias("score"), *shown)
 
 
 def match_any(episodes: DataFrame, query: str) -> DataFrame:

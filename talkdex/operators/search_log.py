@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from talkdex.functions import bm25
 from talkdex.functions.binding import once
 from talkdex.functions.text import digest, terms_of
-from talkdex.operators.keyed import fits_broadcast, keep_keys, top_per_key
+from talkdex.operators.keyed import fits_broadcast, keep_keys, look_up, top_per_key
 from talkdex.operators.postings import EPISODE_TERM, with_terms
 from talkdex.operators.search import PAGE_SIZE
 from talkdex.session import checkpoint, task_count
@@ -25,6 +25,8 @@ _SHORT_SEARCH_TERMS = 8
 _TIE_MARGIN = 2 * 10**-bm25.SCORE_DECIMALS
 # A little under the 32,768 bits of one of Spark's bitmaps.
 _EPISODES_PER_SHARD = 30_000
+# Every search meets many postings of a term, so a term is hot long before many search for it.
+_SEARCHES_PER_TASK = 100
 
 
 def top_hits(requests: DataFrame, postings: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
@@ -96,7 +98,8 @@ def _with_bounds(words: DataFrame) -> DataFrame:
 def _score_all(words: DataFrame, earnings: DataFrame) -> DataFrame:
     """The score of every episode that holds a term of the search."""
     score = F.sum(F.col("weight") * F.col("saturation")).alias("score")
-    return earnings.join(words, "term").groupBy("search", "bar", "episode_id").agg(score)
+    pairs = _join_by_term(earnings, words.select("search", "bar", "term", "weight"))
+    return pairs.groupBy("search", "bar", "episode_id").agg(score)
 
 
 def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame:
@@ -122,7 +125,8 @@ def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame
     if fits_broadcast(probes, probe_bytes):
         pairs = leads.join(F.broadcast(probes), ["term", "band"])
     else:
-        pairs = leads.drop("earned").join(probes, ["term", "band"]).join(profiles, "episode_id")
+        met = look_up(probes, leads.drop("earned"), ["term", "band"], "search", _SEARCHES_PER_TASK)
+        pairs = met.join(profiles, "episode_id")
 
     places = range(_SHORT_SEARCH_TERMS)
     parts = [F.get("weights", i) * F.try_element_at("earned", F.get("terms", i)) for i in places]
@@ -147,6 +151,13 @@ def _band(saturation: Column) -> Column:
     return F.floor(saturation * _SATURATION_BANDS)
 
 
+def _join_by_term(postings: DataFrame, words: DataFrame) -> DataFrame:
+    """Join without one task getting all pairs of a much-searched term: broadcast, or else salt."""
+    if fits_broadcast(words, 32 + F.octet_length("search") + F.octet_length("term")):
+        return postings.join(F.broadcast(words), "term")
+    return look_up(words, postings, ["term"], "search", _SEARCHES_PER_TASK, bulky=True)
+
+
 def hit_counts(requests: DataFrame, episodes: DataFrame) -> DataFrame:
     """Per distinct set of searched ``terms``: how often it was asked, and how many episodes match.
 
@@ -157,20 +168,20 @@ def hit_counts(requests: DataFrame, episodes: DataFrame) -> DataFrame:
         F.count_distinct("request_id").alias("n"), F.max("requested_at").alias("last")
     )
     terms = F.array_join(F.sort_array(F.array_distinct(terms_of("q"))), " ")
-    searches = per_text.groupBy(terms.alias("terms")).agg(
+    searches = per_text.groupBy(terms.alias("search")).agg(
         F.sum("n").alias("n_requests"), F.max("last").alias("last_requested_at")
     )
-    searches = checkpoint(searches.where(F.col("terms") != ""))
-    words = searches.select("terms", F.explode(F.split("terms", " ")).alias("term"))
+    searches = checkpoint(searches.where(F.col("search") != ""))
+    words = searches.select("search", F.explode(F.split("search", " ")).alias("term"))
     matches = (
-        _episode_bitmaps(episodes, words)
-        .join(words, "term")
-        .groupBy("terms", "shard", "bucket")
+        _join_by_term(_episode_bitmaps(episodes, words), words)
+        .groupBy("search", "shard", "bucket")
         .agg(F.bitmap_count(F.bitmap_or_agg("episodes")).alias("n"))
-        .groupBy("terms")
+        .groupBy("search")
         .agg(F.sum("n").alias("n_episodes"))
     )
-    return searches.join(matches, "terms", "left").fillna(0, "n_episodes")
+    counted = searches.join(matches, "search", "left").fillna(0, "n_episodes")
+    return counted.withColumnRenamed("search", "terms")
 
 
 def _episode_bitmaps(episodes: DataFrame, words: DataFrame) -> DataFrame:

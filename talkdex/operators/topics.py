@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkdex.operators.postings import EPISODE_TERM, with_terms
-from talkdex.session import cached
+from talkdex.session import checkpoint
 
 N_TOPICS = 12
 
@@ -34,27 +34,34 @@ def topic_inputs(episodes: DataFrame) -> DataFrame:
     return spoken.where("doc_len > 0").withColumn("terms", F.array_append("terms", EPISODE_TERM))
 
 
-def learn_topics(inputs: DataFrame, n_topics: int = N_TOPICS) -> PipelineModel | None:
-    """Fit a model to all ``topic_inputs``; None if there is nothing to learn from."""
-    n_texts = inputs.count()
-    if not n_texts:
+def fit_vectorizer(inputs: DataFrame) -> PipelineModel | None:
+    """A model that turns ``terms`` into TF-IDF ``features``; None if there are no texts."""
+    held = inputs.select(F.explode(F.array_distinct("terms")).alias("term"))
+    df = checkpoint(held.groupBy("term").count())
+    n_texts = df.agg(F.max("count")).first()[0]
+    if n_texts is None:
         return None
-    weights = {EPISODE_TERM: _FAINT_WEIGHT} | _term_weights(inputs, n_texts)
-    features = [
-        CountVectorizerModel.from_vocabulary(list(weights), "terms", "counts"),
-        ElementwiseProduct(scalingVec=[*weights.values()], inputCol="counts", outputCol="features"),
-    ]
-    vectors = PipelineModel(features).transform(inputs).select("features")
-    if len(weights) > 1:
-        vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 1)
-    with cached(vectors):
-        return PipelineModel([*features, _cluster(vectors, n_topics)])
-
-
-def label_topics(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Each episode's main ``topic``, which depends on its transcript alone."""
-    labelled = model.transform(inputs) if model else inputs.withColumn("topic", F.lit(None))
-    return labelled.select("episode_id", "feed_url", "doc_len", F.col("topic").cast("int"))
+    telling = F.col("count").between(max(2, _RAREST_SHARE * n_texts), _COMMONEST_SHARE * n_texts)
+    vocabulary = df.where(telling).orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
+    weights = {EPISODE_TERM: _FAINT_WEIGHT} | {t: math.log(n_texts / n) for t, n in vocabulary}
+    count = CountVectorizerModel.from_vocabulary(list(weights), "terms", "tf")
+    weigh = ElementwiseProduct(scalingVec=[*weights.values()], inputCol="tf", outputCol="features")
+    return PipelineModel([count, weigh])
+
+
+def fit_clusters(vectors: DataFrame, n_topics: int = N_TOPICS) -> KMeansModel:
+    """The first clustering of the ``features`` that is not lopsided, or else the least so."""
+    # Texts without any telling term all look alike, and would waste a topic on themselves.
+    telling = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 1)
+    training = vectors if telling.isEmpty() else telling
+    fits = []
+    for seed in _SEEDS:
+        estimator = KMeans(k=n_topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
+        fits.append(estimator.fit(training))
+        sizes = fits[-1].summary.clusterSizes
+        if max(sizes) <= _LOPSIDED_SHARE * sum(sizes):
+            break
+    return min(fits, key=lambda fit: max(fit.summary.clusterSizes))
 
 
 def leading_terms(spark: SparkSession, model: PipelineModel, per_topic: int = 10) -> DataFrame:
@@ -66,23 +73,3 @@ def leading_terms(spark: SparkSession, model: PipelineModel, per_topic: int = 10
         for rank, index in enumerate(np.argsort(-centre[1:])[:per_topic], 1)
     ]
     return spark.createDataFrame(rows, "topic INT, rank INT, term STRING, weight DOUBLE")
-
-
-def _term_weights(inputs: DataFrame, n_texts: int) -> dict[str, float]:
-    """The vocabulary, with each term's inverse document frequency."""
-    df = inputs.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = F.col("count").between(max(2, _RAREST_SHARE * n_texts), _COMMONEST_SHARE * n_texts)
-    commonest = df.where(telling).orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
-    return {term: math.log(n_texts / count) for term, count in commonest}
-
-
-def _cluster(vectors: DataFrame, n_topics: int) -> KMeansModel:
-    """The first fit that is not lopsided, or else the least lopsided one."""
-    fits = []
-    for seed in _SEEDS:
-        estimator = KMeans(k=n_topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
-        fits.append(estimator.fit(vectors))
-        sizes = fits[-1].summary.clusterSizes
-        if max(sizes) <= _LOPSIDED_SHARE * sum(sizes):
-            break
-    return min(fits, key=lambda fit: max(fit.summary.clusterSizes))

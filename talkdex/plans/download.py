@@ -76,9 +76,8 @@ def reconcile(catalog: Catalog, store: AudioStore) -> DataFrame:
 
 def find_bad_audio(catalog: Catalog, store: AudioStore) -> DataFrame:
     """Save and return the episodes to fetch again, because what was stored is not whole audio."""
-    objects = store.read(store.inventory())
     table = SavedTable(catalog.spark, catalog.log_path("bad_audio"), BAD_AUDIO)
-    return table.replace(storage.bad_audio(catalog.progress(), objects)).drop("batch")
+    return table.replace(storage.bad_audio(catalog.progress(), store.read_all())).drop("batch")
 
 
 def refetch_bad_audio(catalog: Catalog, store: AudioStore, web: Web) -> StageResult:

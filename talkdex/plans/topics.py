@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from talkdex.operators import topics
-from talkdex.session import cached
+from talkdex.session import checkpoint
+
+_LABEL_COLUMNS = ("episode_id", "feed_url", "doc_len", "topic")
 
 
 def train_topics(
@@ -14,16 +17,19 @@ def train_topics(
 ) -> DataFrame:
     """Save a new model and its topics' ``leading_terms``, and return the episodes' labels."""
     inputs = topics.topic_inputs(episodes)
-    with cached(inputs.select("terms")) as texts:
-        model = topics.learn_topics(texts, n_topics)
-    if model is not None:
-        model.save(f"{model_folder}/model")
-        terms = topics.leading_terms(episodes.sparkSession, model)
-        terms.write.parquet(f"{model_folder}/leading_terms")
-    return topics.label_topics(inputs, model)
+    vectorizer = topics.fit_vectorizer(inputs)
+    if vectorizer is None:
+        return inputs.withColumn("topic", F.lit(0)).select(*_LABEL_COLUMNS)
+    vectors = checkpoint(vectorizer.transform(inputs).drop("terms", "tf"))
+    clusters = topics.fit_clusters(vectors, n_topics)
+    model = PipelineModel([*vectorizer.stages, clusters])
+    model.save(f"{model_folder}/model")
+    leading_terms = topics.leading_terms(episodes.sparkSession, model)
+    leading_terms.write.parquet(f"{model_folder}/leading_terms")
+    return clusters.transform(vectors).select(*_LABEL_COLUMNS)
 
 
 def apply_topics(episodes: DataFrame, model_folder: str) -> DataFrame:
     """Label episodes, new ones included, with a model that ``train_topics`` saved."""
     model = PipelineModel.load(f"{model_folder}/model")
-    return topics.label_topics(topics.topic_inputs(episodes), model)
+    return model.transform(topics.topic_inputs(episodes)).select(*_LABEL_COLUMNS)

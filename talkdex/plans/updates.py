@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkdex.operators.keyed import keep_keys
 from talkdex.operators.patches import patch_statuses
 from talkdex.plans.results import StageResult
 from talkdex.sources.catalog import Catalog
@@ -41,5 +40,4 @@ def index_transcripts(catalog: Catalog, index: SearchIndex, patches: DataFrame)
 
     The index follows the catalog rather than the patches, so a late, older patch changes neither.
     """
-    patched = catalog.patch("transcription", patches)
-    return index.update(keep_keys(catalog.read(), patched, "episode_id"))
+    return index.update(catalog.read_some(catalog.patch("transcription", patches)))

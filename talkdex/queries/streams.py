@@ -36,7 +36,7 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ingest.hourly_count_table(spark, data.output("counts"))
     events = data.stream("feed_events")
     ingest.count_hourly(events, data.table("episodes"), counts, data.schedule()).awaitTermination()
-    return counts.current()
+    return ingest.hourly_counts(counts)
 
 
 def stream_catalog_patches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from talkdex.queries.dataset import RECORDING_PATTERN, STAND_IN, DataSet
 from talkdex.sources.files import select_files
 
 
-def transcribe_backlog(
-    spark: SparkSession, data_dir: str, transcriber: transcribe.Transcriber = STAND_IN
-) -> DataFrame:
+def transcribe_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the transcription job with the stand-in recognizer."""
+    return backlog_outcomes(DataSet(spark, data_dir), STAND_IN)
+
+
+def backlog_outcomes(data: DataSet, transcriber: transcribe.Transcriber) -> DataFrame:
     """Each pending episode's status after the transcription job, and its saved transcript."""
-    data = DataSet(spark, data_dir)
     catalog = data.catalog()
     outcomes = transcribe.transcribe_backlog(catalog, data.store(), transcriber).rows
     saved = outcomes.join(catalog.read(), "episode_id")

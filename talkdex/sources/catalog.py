@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talkdex import schemas
 from talkdex.functions.episodes import is_pending
+from talkdex.operators.keyed import key_filter
 from talkdex.operators.patches import apply_patches, stamp_schema
 from talkdex.sources.filesystem import Location
 from talkdex.sources.tables import SavedTable
@@ -55,9 +56,13 @@ class Catalog:
         """One row per episode, as of now."""
         return self._patched().select(*schemas.EPISODE_COLUMNS)
 
-    def read_marking_new(self, version: int = 0) -> DataFrame:
-        """``read`` plus ``is_new``: whether the row was saved after ``version`` of the catalog."""
-        is_new = F.coalesce(F.col("batch") > version, F.lit(False))
+    def read_some(self, wanted: DataFrame) -> DataFrame:
+        """``read`` for the ``episode_id`` values of ``wanted``, shuffling no other episode."""
+        return self._patched(key_filter(wanted, "episode_id")).select(*schemas.EPISODE_COLUMNS)
+
+    def read_marking_new(self) -> DataFrame:
+        """``read`` plus ``is_new``: whether the row was inserted since adoption or compaction."""
+        is_new = F.coalesce(F.col("batch") > self._episodes.base_version(), F.lit(False))
         return self._patched().select(*schemas.EPISODE_COLUMNS, is_new.alias("is_new"))
 
     def progress(self) -> DataFrame:
@@ -93,7 +98,7 @@ class Catalog:
 
     def compact(self) -> None:
         """Fold the patches into the episodes, so that reads need no join. Pause writers first."""
-        self._episodes.replace(self._patched())
+        self._episodes.replace(self._patched().sortWithinPartitions("episode_id"))
         for table in self._patches.values():
             if table.exists():
                 table.replace(table.read().limit(0))

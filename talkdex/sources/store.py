@@ -39,8 +39,7 @@ class AudioStore:
 
     def inventory(self) -> DataFrame:
         """Every object's ``audio_id``, path, length and time, without reading any audio."""
-        files = stored_objects(list_folder(self.spark, self.folder), self.folder)
-        listed = files.unionByName(self._packed.drop("content"))
+        listed = self._list_files().unionByName(self._packed.drop("content"))
         return listed.select("audio_id", "path", "length", "modified_at")
 
     def read(self, ids: DataFrame, spread: bool = False) -> DataFrame:
@@ -49,13 +48,15 @@ class AudioStore:
         An archived object is one that is listed but whose bytes cannot be had. Files are read
         evenly by all tasks. Packed objects stay in the task that scans them, unless ``spread``.
         """
-        ids = ids.select("audio_id")
-        outcome = F.when(F.col("content").isNull(), "archived").otherwise("read")
-        packed = keep_keys(self._packed, ids, "audio_id").withColumn("outcome", outcome)
+        packed = keep_keys(self._read_packed(), ids, "audio_id")
         if spread:
             packed = packed.repartition(task_count(self.spark), "audio_id")
-        files = self._read_files(ids.join(self._packed.select("audio_id"), "audio_id", "left_anti"))
-        return packed.select("audio_id", "outcome", "content").unionByName(files)
+        unpacked = ids.join(self._packed.select("audio_id"), "audio_id", "left_anti")
+        return packed.unionByName(self._read_files(unpacked))
+
+    def read_all(self) -> DataFrame:
+        """``read`` for every stored object."""
+        return self._read_packed().unionByName(self._read_files(self._list_files()))
 
     def put(self, objects: DataFrame) -> DataFrame:
         """Store each ``content`` under its ``audio_id``, unless its row has an ``error`` already.
@@ -73,7 +74,15 @@ class AudioStore:
             drops=["content"],
         )
 
-    def _read_files(self, ids: DataFrame) -> DataFrame:
+    def _list_files(self) -> DataFrame:
+        return stored_objects(list_folder(self.spark, self.folder), self.folder)
+
+    def _read_packed(self) -> DataFrame:
+        outcome = F.when(F.col("content").isNull(), "archived").otherwise("read")
+        return self._packed.select("audio_id", outcome.alias("outcome"), "content")
+
+    def _read_files(self, wanted: DataFrame) -> DataFrame:
+        ids = wanted.select("audio_id")
         if not self._location.exists():
             absent = {"outcome": F.lit("missing"), "content": F.lit(None).cast("binary")}
             return ids.withColumns(absent)

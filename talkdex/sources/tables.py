@@ -47,6 +47,11 @@ class SavedTable:
         """The number of the last finished write; 0 before the first."""
         return max(self.live_folders(), default=0)
 
+    def base_version(self) -> int:
+        """The number of the last write that replaced the table; 0 if there was none."""
+        full = (batch for batch, folder in self.live_folders().items() if folder.endswith(_FULL))
+        return next(full, 0)
+
     def read(self, after: int = -1) -> DataFrame:
         """The rows as of now, or only those saved ``after`` a version. Later writes don't show."""
         return self._load([path for batch, path in self.live_folders().items() if batch > after])

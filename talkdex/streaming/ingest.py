@@ -19,8 +19,10 @@ from talkdex.sources.catalog import Catalog
 from talkdex.sources.tables import KeyedTable
 from talkdex.streaming.running import Schedule
 
-_HOURLY_COUNTS = (
-    "feed_url STRING, hour_start TIMESTAMP, n_events BIGINT, n_episodes BIGINT, n_unknown BIGINT"
+_HOUR = ("feed_url", "hour_start")
+_COUNT_INCREMENTS = (
+    "feed_url STRING, hour_start TIMESTAMP, counted_at TIMESTAMP, "
+    "n_events BIGINT, n_episodes BIGINT, n_unknown BIGINT"
 )
 _ALL_ROWS = 2**31 - 1
 
@@ -54,34 +56,46 @@ def add_new_episodes(snapshots: DataFrame, catalog: Catalog, schedule: Schedule)
 
 
 def hourly_count_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``count_hourly`` keeps current."""
-    return KeyedTable(spark, path, _HOURLY_COUNTS, key=["feed_url", "hour_start"])
+    """The table that ``count_hourly`` keeps current. Read it with ``hourly_counts``."""
+    return KeyedTable(spark, path, _COUNT_INCREMENTS, key=[*_HOUR, "counted_at"])
 
 
 def count_hourly(
-    events: DataFrame, episodes: DataFrame, counts: KeyedTable, schedule: Schedule
+    events: DataFrame, episodes: DataFrame, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Count distinct events, episodes and episodes missing from the catalog, per feed and hour.
 
-    Streams cannot count distinct values directly. Each event is split into two facts, its own id
-    and its episode's; one state drops the facts seen before, and a second one counts the rest.
+    Streams cannot count distinct values, so each event is split into two facts: its own id and its
+    episode's. The state tells which facts only the current batch has brought, and the batch saves
+    their number under its own time, which a replay repeats. The state is an aggregation because,
+    unlike ``dropDuplicates``, that merges the copies of a hot fact before they are shuffled.
     """
     facts = F.stack(F.lit(2), "event_id", F.lit(None), F.lit(None), "episode_id")
     hour = floor_time("ingested_at", MICROS_PER_HOUR).alias("hour_start")
-    known = episodes.select(F.col("episode_id").alias("known_id"))
-    is_episode = F.col("episode_id").isNotNull()
-    # An event's own fact joins on its id: the match is ignored, but unlike null the key spreads.
-    join_id = F.coalesce("episode_id", F.col("event_id").cast("string"))
-    totals = (
+    new_facts = (
         with_episode_id(events)
         .select("feed_url", hour, facts.alias("event_id", "episode_id"))
-        .dropDuplicates()
-        .join(known, join_id == F.col("known_id"), "left")
-        .groupBy("feed_url", "hour_start")
-        .agg(
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_HOUR, "event_id", "episode_id")
+        .agg(F.min("batch_time").alias("counted_at"), F.max("batch_time").alias("last_seen_at"))
+        .where(F.col("counted_at") == F.col("last_seen_at"))
+    )
+    known = episodes.select(F.col("episode_id").alias("known_id"))
+    # An event's own fact joins on its id: the match is ignored, but unlike null the key spreads.
+    is_known = F.coalesce("episode_id", F.col("event_id").cast("string")) == F.col("known_id")
+
+    def save(batch: DataFrame) -> None:
+        increments = batch.join(known, is_known, "left").groupBy(*_HOUR, "counted_at").agg(
             F.count("event_id").alias("n_events"),
-            F.count_if(is_episode).alias("n_episodes"),
-            F.count_if(is_episode & F.col("known_id").isNull()).alias("n_unknown"),
+            F.count("episode_id").alias("n_episodes"),
+            F.count_if(F.isnotnull("episode_id") & F.isnull("known_id")).alias("n_unknown"),
         )
-    )
-    return schedule.for_each_batch(totals, "hourly_counts", counts.append)
+        table.append(increments)
+
+    return schedule.for_each_batch(new_facts, "hourly_counts", save)
+
+
+def hourly_counts(table: KeyedTable) -> DataFrame:
+    """Per feed and hour: ``n_events``, ``n_episodes`` and ``n_unknown`` so far."""
+    totals = (F.sum(name).alias(name) for name in ("n_events", "n_episodes", "n_unknown"))
+    return table.current().groupBy(*_HOUR).agg(*totals)

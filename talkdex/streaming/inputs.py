@@ -9,9 +9,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from talkdex.session import new_work_folder
 from talkdex.sources.files import read_landed, read_recordings
+from talkdex.sources.filesystem import Location
 
 # Spark would otherwise skip files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+# Each batch of a copied table gets one more file per this many bytes of the table.
+_REPLAY_BYTES = 32 << 20
 
 
 def watch_landed(
@@ -38,7 +41,9 @@ def replay(spark: SparkSession, table_path: str, schema: str, batches: int = 3)
     table = read_landed(spark, table_path, schema)
     n_files = len(table.inputFiles())
     if n_files < batches:
-        table_path, n_files = new_work_folder(spark, "replay"), batches
+        _, n_bytes = Location(spark, table_path).usage()
+        n_files = batches * (n_bytes // _REPLAY_BYTES + 1)
+        table_path = new_work_folder(spark, "replay")
         table.repartition(n_files).write.parquet(table_path)
     return watch_landed(spark, table_path, schema, math.ceil(n_files / batches))
 

@@ -214,7 +214,7 @@ def _episodes() -> list[dict]:
         for number, text in enumerate(TRANSCRIPTS)
     ]
     stored = [
-        episode(name, downloaded=True, transcription=choose([None, "null"]), audio_url=f"x://{name}")
+        episode(name, downloaded=True, transcription=choose([None, "null"]), audio_url=f"x:{name}")
         for name in [*RECORDINGS, "archived", "emptied", "nested", "never-stored"]
     ]
     names = [row["url"] for row in _responses() if "//media" in row["url"]]

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset, so that any result that depends on it shows up as wrong.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = get_session("local[4]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = get_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

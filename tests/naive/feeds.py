@@ -50,7 +50,7 @@ def parse_body(body: str | None) -> tuple[str, list[dict]]:
     """The kind of a body and its items, with dates as text."""
     builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
 
-    # XML 1.0 has allowed emoji in names since its fifth edition. Expat does not, so it sees a letter.
+    # XML 1.0, fifth edition, allows emoji in names. Expat does not, so it is shown a letter.
     def restored(text: str) -> str:
         return text.replace("龥", "🎧")
 
@@ -136,8 +136,9 @@ def feed_union(data_dir: str) -> list[dict]:
 
 
 def _of_kind(data_dir: str, kind: str, *absent: str) -> list[dict]:
+    dropped = "kind", "ingested_at", *absent
     return [
-        {name: value for name, value in item.items() if name not in ("kind", "ingested_at", *absent)}
+        {name: value for name, value in item.items() if name not in dropped}
         for item in feed_union(data_dir)
         if item["kind"] == kind
     ]

@@ -48,8 +48,8 @@ def site(spark, tmp_path) -> Site:
 
 
 RUN = (
-    "run --feed-list @feeds.txt --snapshots @polls --catalog @catalog --store @audio --index @index "
-    f"--recognizer levels {OFFLINE} --now 2024-01-01 --query W7"
+    "run --feed-list @feeds.txt --snapshots @polls --catalog @catalog --store @audio "
+    f"--index @index --recognizer levels {OFFLINE} --now 2024-01-01 --query W7"
 )
 
 
@@ -102,7 +102,7 @@ def test_mistakes_end_with_a_message(site):
 
 def test_the_service_step_by_step(site):
     stored = "--catalog @catalog --store @audio"
-    assert site.successes("register-feeds --feed-list @feeds.txt --output @feeds") == {"register": 1}
+    assert site.successes("register-feeds --feed-list @feeds.txt --output @feeds")["register"] == 1
     site(f"fetch-feeds --feed-list @feeds.txt --snapshots @polls {OFFLINE}")
     assert site.successes("ingest-snapshots --snapshots @polls --catalog @catalog")["insert"] == 2
     poll = f"poll-feeds --feed-list @feeds.txt --snapshots @polls --catalog @catalog {OFFLINE}"
@@ -112,13 +112,13 @@ def test_the_service_step_by_step(site):
     assert site.successes(download) == {"download": 1}
     assert site(f"reconcile {stored}") == site(f"check-audio {stored}") == []
     speech = "--recognizer levels --decoder wav"
-    assert site.successes(f"transcribe-backlog {stored} {speech} --pause-ms 99") == {"transcribe": 1}
+    assert site.successes(f"transcribe-backlog {stored} {speech} --pause-ms 99")["transcribe"] == 1
     assert not any(site.successes(f"catch-up {stored} {speech} {OFFLINE}").values())
     assert site.successes("update-index --catalog @catalog --index @index") == {"index": 1}
     assert site("compact --catalog @catalog --index @index")
     assert len(site("search w3 --catalog @catalog --index @index")) == 1
 
-    ((export,),) = (line.values() for line in site("export-documents --catalog @catalog --output @x"))
+    export = site("export-documents --catalog @catalog --output @export")[0]["folder"]
     assert site(f"import-documents --catalog @copy --documents {export}") == [{"inserted": 2}]
     assert site("search w3 --catalog @copy") == site("search w3 --catalog @catalog")
 
@@ -126,7 +126,8 @@ def test_the_service_step_by_step(site):
 def test_commands_on_an_adopted_catalog(site):
     awkward.write_data_set(site.folder, awkward.tables())
     site("adopt-episodes --catalog @catalog --episodes @episodes.parquet")
-    assert site.successes("ingest-events --catalog @catalog --events @feed_events.parquet")["insert"]
+    events = "--events @feed_events.parquet"
+    assert site.successes(f"ingest-events --catalog @catalog {events}")["insert"]
     patches = "--column downloaded --patches @download_patches.parquet"
     assert site.successes(f"patch-catalog --catalog @catalog {patches}")["patch_downloaded"]
     learned = site("train-topics --catalog @catalog --model @model --topics 3")

@@ -28,7 +28,8 @@ def test_the_last_line_of_the_last_file_wins_and_bad_lines_are_set_aside(spark,
 
 def test_importing_again_inserts_nothing(spark, tmp_path):
     (tmp_path / "old.json").write_text(document("1", guid="g", transcription="kept"))
-    catalog, lines = Catalog(spark, str(tmp_path / "new")), read_lines(spark, f"{tmp_path}/old.json")
+    catalog = Catalog(spark, str(tmp_path / "new"))
+    lines = read_lines(spark, str(tmp_path / "old.json"))
     actions = [by_key(exchange.import_export(lines, catalog), "old_id", "action") for _ in range(2)]
     assert actions == [{"1": "inserted"}, {"1": "exists"}]
     assert by_key(catalog.read(), "guid", "transcription") == {"g": "kept"}

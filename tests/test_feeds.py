@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from talkdex import schemas
 from talkdex.functions.episodes import episode_id
 from talkdex.functions.times import parse_feed_date
-from talkdex.operators import feeds
+from talkdex.operators import feeds, keyed
 from talkdex.plans import ingest
 from talkdex.queries.dataset import NOW
 from talkdex.sources.catalog import Catalog
@@ -42,7 +42,9 @@ def polls_of(*bodies: str) -> list[dict]:
 
 def damaged(text: str, pieces: list[str], rng: random.Random) -> str:
     """Made-up damage: a piece put in, or a few characters taken out."""
-    at = rng.choice([rng.randrange(len(text) + 1), text.find(">", rng.randrange(len(text) + 1)) + 1])
+    anywhere = rng.randrange(len(text) + 1)
+    after_a_tag = text.find(">", rng.randrange(len(text) + 1)) + 1
+    at = rng.choice([anywhere, after_a_tag])
     return text[:at] + rng.choice(pieces) + text[at + rng.choice([0, 0, 0, 1, 4]) :]
 
 
@@ -125,7 +127,8 @@ def feed_list(spark, tmp_path):
 def test_registering_again_replaces_the_registry(feed_list, tmp_path):
     ingest.register_feeds(feed_list, str(tmp_path / "registry"))
     registry = ingest.register_feeds(feed_list, str(tmp_path / "registry"), interval_s=60)
-    assert by_key(registry, "feed_url", "interval_s") == {FEED: 60, "https://feeds.example/gone": 60}
+    intervals = by_key(registry, "feed_url", "interval_s")
+    assert intervals == {FEED: 60, "https://feeds.example/gone": 60}
 
 
 def test_polling_twice_lands_every_answer_but_inserts_once(spark, feed_list, tmp_path):
@@ -162,3 +165,12 @@ def test_validation_saves_a_reason_for_each_invalid_poll(spark, tmp_path):
         3: "malformed XML",
         4: "rss without a channel",
     }
+
+
+@pytest.mark.parametrize("broadcast_limit", [keyed.BROADCAST_LIMIT_BYTES, -1])
+def test_a_backfill_records_every_invalid_poll_once(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    catalog = Catalog(spark, str(tmp_path))
+    polls = polls_of("<html/>", rss(), "<html/>", None, "") * 2
+    invalid, _ = ingest.ingest_snapshots(frame(spark, polls, schemas.SNAPSHOTS), catalog)
+    assert sorted(row.poll_id for row in invalid.rows.collect()) == [0, 2, 3, 4]

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from talkdex.operators import keyed
 from talkdex.queries import (
     audio,
     catalog,
@@ -199,3 +200,19 @@ def test_estimated_top_terms_hold_all_common_terms_and_no_rare_one(spark, data_d
         assert row["total"] == total
         assert exact[row["term"]] >= total / 2_000
         assert abs(row["n"] - exact[row["term"]]) <= total / 5_000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        store.audio_read_by_key,
+        store.download_missing_audio,
+        search.search_index_update,
+        catalog.poll_feeds_to_catalog,
+    ],
+)
+def test_results_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", -1)
+    sql = STATED_IN_SQL.get(query)
+    expected = run_sql(awkward_dir, sql) if sql else STATED_IN_PYTHON[query](awkward_dir)
+    assert_same_rows(query(spark, awkward_dir), expected)

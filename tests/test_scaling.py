@@ -63,7 +63,8 @@ def test_diagnosing_urls_shuffles_no_bodies(spark, sample_dir, plan_of):
 
 
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
-    assert "EqualTo(transcription,null)" in plan_of(catalog.transcription_backlog(spark, sample_dir))
+    backlog = catalog.transcription_backlog(spark, sample_dir)
+    assert "EqualTo(transcription,null)" in plan_of(backlog)
     assert "GreaterThanOrEqual(published" in plan_of(reports.catalog_rollup(spark, sample_dir))
 
 
@@ -95,7 +96,7 @@ def test_the_best_rows_per_key_are_chosen_before_the_shuffle(spark, plan_of):
 
 
 def test_a_hot_key_is_split_over_tasks_and_loses_no_row(spark):
-    rows = spark.range(9_000).withColumn("key", F.when(F.col("id") < 8_000, 0).otherwise(F.col("id")))
+    rows = spark.range(9_000).withColumn("key", F.expr("if(id < 8000, 0, id)"))
     table = spark.range(8_500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -13,7 +13,7 @@ from talkdex.queries import search as queries
 from talkdex.queries import search_sql
 from talkdex.sources.index import SearchIndex
 from tests import awkward
-from tests.support import ago, assert_same_rows, by_key, episode, frame, records, run_sql
+from tests.support import ago, assert_same_rows, episode, frame, records, run_sql
 
 
 def episodes_saying(spark, **texts: str | None):

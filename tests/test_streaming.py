@@ -56,7 +56,7 @@ def run(start, folder: Path) -> None:
 
 def poll(poll_id: int, *titles: str) -> dict:
     body = rss(*(f"<guid>{title[0]}</guid><title>{title}</title>" for title in titles))
-    return {"poll_id": poll_id, "feed_url": FEED, "fetched_at": ago(days=poll_id * 99), "body": body}
+    return dict(poll_id=poll_id, feed_url=FEED, fetched_at=ago(days=poll_id * 99), body=body)
 
 
 def test_items_are_emitted_once_across_restarts(spark, tmp_path):
@@ -99,8 +99,9 @@ def test_hourly_counts_survive_a_crash_without_counting_twice(spark, tmp_path):
     run_with_a_crash(start, tmp_path)
     land(tmp_path / "in" / "2.parquet", [event(1, 900), event(3, 900)], schemas.FEED_EVENTS)
     run(start, tmp_path)
-    assert by_key(counts.current(), "hour_start", "n_events") == {ago(days=900): 2, ago(days=0): 1}
-    assert set(by_key(counts.current(), "hour_start", "n_unknown").values()) == {1}
+    saved = ingest.hourly_counts(counts)
+    assert by_key(saved, "hour_start", "n_events") == {ago(days=900): 2, ago(days=0): 1}
+    assert set(by_key(saved, "hour_start", "n_unknown").values()) == {1}
 
 
 def test_earlier_chunks_are_remembered_after_a_crash(spark, tmp_path):
@@ -151,7 +152,8 @@ def test_each_recording_is_transcribed_once_however_old(spark, tmp_path):
 
     def start(schedule):
         files = watch_recordings(spark, str(tmp_path / "in"), "show*.wav")
-        return transcripts.transcribe_arrivals(files, output, Transcriber(lambda: recognize), schedule)
+        transcriber = Transcriber(lambda: recognize)
+        return transcripts.transcribe_arrivals(files, output, transcriber, schedule)
 
     write_files(tmp_path / "in", {"show1.wav": wav(tone(99, 2_000)), "show-bad.wav": b"RIFF"})
     run_with_a_crash(start, tmp_path)
