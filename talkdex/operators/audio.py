@@ -6,7 +6,7 @@ do. None shuffles, and a bad recording or chunk becomes a row with an ``error``,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +20,10 @@ from talkdex.schemas import column_names
 
 Cuts = Callable[[np.ndarray], Sequence[tuple[int, int]]]
 
+_CHUNK = "chunk_idx INT, start_ms BIGINT, end_ms BIGINT, peak INT"
+_CHUNK_WITH_AUDIO = f"{_CHUNK}, wav BINARY"
+_RECOGNITION = "text STRING, ok BOOLEAN"
+
 
 def normalize(recordings: DataFrame, decoder: Decoder = decode_any) -> DataFrame:
     """Replace ``content`` by ``wav`` (mono, 16 kHz, 16-bit), its length and its levels."""
@@ -29,7 +33,7 @@ def normalize(recordings: DataFrame, decoder: Decoder = decode_any) -> DataFrame
         yield pcm.to_wav(samples), len(samples), pcm.duration_ms(samples), *levels
 
     columns = "wav BINARY, n_samples BIGINT, duration_ms BIGINT, peak INT, mean_abs DOUBLE"
-    return _per_recording(recordings, decoder, convert, columns)
+    return _replace_content(recordings, lambda: _decoding(decoder, convert, columns), columns)
 
 
 def measure_loudness(
@@ -42,8 +46,9 @@ def measure_loudness(
     def measure(samples: np.ndarray) -> Iterator[tuple]:
         yield pcm.duration_ms(samples), pcm.rms(samples)
 
+    columns = "duration_ms BIGINT, rms INT"
+    measured = _replace_content(recordings, lambda: _decoding(decoder, measure, columns), columns)
     dbfs = F.when(F.col("rms") > 0, 20 * F.log10(F.col("rms") / pcm.FULL_SCALE))
-    measured = _per_recording(recordings, decoder, measure, "duration_ms BIGINT, rms INT")
     return measured.withColumns({"dbfs": dbfs, "threshold_dbfs": dbfs - below_db})
 
 
@@ -52,14 +57,7 @@ def split(recordings: DataFrame, cuts: Cuts, decoder: Decoder = decode_any) -> D
 
     A recording without chunks keeps one row, whose ``chunk_idx`` is null.
     """
-
-    def cut(samples: np.ndarray) -> Iterator[tuple]:
-        for chunk_idx, (start_ms, end_ms) in enumerate(cuts(samples)):
-            chunk = samples[start_ms * pcm.SAMPLES_PER_MS : end_ms * pcm.SAMPLES_PER_MS]
-            yield chunk_idx, start_ms, end_ms, pcm.peak(chunk), pcm.to_wav(chunk)
-
-    columns = "chunk_idx INT, start_ms BIGINT, end_ms BIGINT, peak INT, wav BINARY"
-    return _per_recording(recordings, decoder, cut, columns)
+    return _replace_content(recordings, lambda: _cutting(decoder, cuts), _CHUNK_WITH_AUDIO)
 
 
 def recognize(chunks: DataFrame, recognizer: RecognizerFactory) -> DataFrame:
@@ -70,31 +68,35 @@ def recognize(chunks: DataFrame, recognizer: RecognizerFactory) -> DataFrame:
 
     def make_step() -> Step:
         to_text = recognizer()
+        return lambda wav, error: [_recognition(to_text, wav, error)]
+
+    adds = f"{_RECOGNITION}, error STRING"
+    return expand_rows(chunks, make_step, ["wav", "error"], adds, drops=["wav"])
+
+
+def recognize_in_place(
+    recordings: DataFrame, cuts: Cuts, recognizer: RecognizerFactory, decoder: Decoder = decode_any
+) -> DataFrame:
+    """``split`` and ``recognize`` within one worker, so that only text ever leaves it."""
+
+    def make_step() -> Step:
+        cut, to_text = _cutting(decoder, cuts), recognizer()
 
-        def step(wav: bytes | None, earlier_error: str | None) -> list[tuple]:
-            if wav is None:
-                return [(None, None, earlier_error)]
-            try:
-                text = to_text(wav)
-                if not isinstance(text, str):
-                    raise TypeError(f"the recognizer returned {type(text).__name__}, not text")
-            except Exception as error:
-                return [(None, False, describe(error))]
-            return [(text, True, None)]
+        def step(content: bytes | None) -> Iterator[tuple]:
+            for *chunk, wav, error in cut(content):
+                yield *chunk, *_recognition(to_text, wav, error)
 
         return step
 
-    columns = "text STRING, ok BOOLEAN, error STRING"
-    return expand_rows(chunks, make_step, ["wav", "error"], columns, drops=["wav"])
+    return _replace_content(recordings, make_step, f"{_CHUNK}, {_RECOGNITION}")
 
 
-def _per_recording(
-    recordings: DataFrame,
-    decoder: Decoder,
-    results: Callable[[np.ndarray], Iterable[tuple]],
-    columns: str,
-) -> DataFrame:
-    """Decode and use each recording in one step, so that whole waveforms never leave the worker."""
+def _replace_content(rows: DataFrame, make_step: Callable[[], Step], columns: str) -> DataFrame:
+    return expand_rows(rows, make_step, ["content"], f"{columns}, error STRING", drops=["content"])
+
+
+def _decoding(decoder: Decoder, use: Callable[[np.ndarray], Iterator[tuple]], columns: str) -> Step:
+    """A step that decodes a recording and gives at least one row of ``columns`` and an error."""
     blank = (None,) * len(column_names(columns))
 
     def step(content: bytes | None) -> Iterator[tuple]:
@@ -105,9 +107,30 @@ def _per_recording(
         except Exception as error:
             yield *blank, describe(error)
             return
-        rows = iter(results(samples))
+        rows = use(samples)
         yield *next(rows, blank), None
         yield from ((*row, None) for row in rows)
 
-    adds = f"{columns}, error STRING"
-    return expand_rows(recordings, lambda: step, ["content"], adds, drops=["content"])
+    return step
+
+
+def _cutting(decoder: Decoder, cuts: Cuts) -> Step:
+    def cut(samples: np.ndarray) -> Iterator[tuple]:
+        for chunk_idx, (start_ms, end_ms) in enumerate(cuts(samples)):
+            chunk = samples[start_ms * pcm.SAMPLES_PER_MS : end_ms * pcm.SAMPLES_PER_MS]
+            yield chunk_idx, start_ms, end_ms, pcm.peak(chunk), pcm.to_wav(chunk)
+
+    return _decoding(decoder, cut, _CHUNK_WITH_AUDIO)
+
+
+def _recognition(to_text: Recognizer, wav: bytes | None, decoding_error: str | None) -> tuple:
+    """A chunk's text, whether recognition worked, and the error if it did not."""
+    if wav is None:
+        return None, None, decoding_error
+    try:
+        text = to_text(wav)
+        if not isinstance(text, str):
+            raise TypeError(f"the recognizer returned {type(text).__name__}, not text")
+    except Exception as error:
+        return None, False, describe(error)
+    return text, True, None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from talkdex.functions.binding import once
 from talkdex.functions.episodes import is_pending
-from talkdex.functions.text import occurrences, term_array, terms_of
+from talkdex.functions.text import terms_of
 
 EPISODE_TERM = ""
 POSTING_COLUMNS = ("term", "episode_id", "tf", "doc_len")
@@ -25,35 +25,31 @@ def with_terms(episodes: DataFrame) -> DataFrame:
     return split.drop("transcription").withColumn("doc_len", F.size("terms").cast("long"))
 
 
-def build_postings(episodes: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
-    """All postings. The columns named in ``notes`` are kept on the ``EPISODE_TERM`` rows.
+def build_postings(
+    episodes: DataFrame, only: Iterable[str] | None = None, notes: Sequence[str] = ()
+) -> DataFrame:
+    """All postings, or ``only`` those of a few terms. ``notes`` stay on the ``EPISODE_TERM`` rows.
 
-    The only shuffle moves the texts, which are far smaller than their postings, and it is by
-    episode, so common words cause no skew. Terms are then counted where each text has landed.
+    Each text's terms are sorted within its row, and a term's count is the length of its run. That
+    needs no shuffle, and no hash table that grows with the task's input.
     """
-    texts = episodes.select("episode_id", "transcription", *notes).repartition("episode_id")
-    term = F.explode(F.array_append("terms", EPISODE_TERM)).alias("term")
-    noted = [F.when(F.col("term") == EPISODE_TERM, F.col(name)).alias(name) for name in notes]
-    return (
-        with_terms(texts)
-        .select("episode_id", "doc_len", *notes, term)
-        .groupBy("episode_id", "term", "doc_len", *noted)
-        .agg(F.count("*").alias("tf"))
-        .select(*POSTING_COLUMNS, *notes)
-    )
-
-
-def postings_for(episodes: DataFrame, wanted: Iterable[str]) -> DataFrame:
-    """The postings of a few ``wanted`` terms, counted inside each row without any shuffle."""
     terms = F.col("terms")
+    if only is not None:
+        terms = F.filter(terms, lambda term: term.isin(list(only)))
 
-    def posting(term: Column) -> Column:
-        tf = F.when(term == EPISODE_TERM, 1).otherwise(occurrences(terms, term))
-        return F.struct(term.alias("term"), tf.alias("tf"))
+    def ends_a_run(end: Column) -> Column:
+        return ~F.get("sorted", end - 1).eqNullSafe(F.get("sorted", end))
 
-    held = F.array_intersect(terms, term_array(wanted))
-    rows = F.inline(F.transform(F.array_append(held, EPISODE_TERM), posting))
-    return with_terms(episodes).select("episode_id", "doc_len", rows).select(*POSTING_COLUMNS)
+    term = F.get("sorted", F.col("end") - 1)
+    tf = F.col("end") - F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
+    noted = [F.when(term == EPISODE_TERM, F.col(name)).alias(name) for name in notes]
+    return (
+        with_terms(episodes.select("episode_id", "transcription", *notes))
+        .withColumn("sorted", once(F.sort_array(F.array_append(terms, EPISODE_TERM))))
+        .withColumn("ends", once(F.filter(F.sequence(F.lit(1), F.size("sorted")), ends_a_run)))
+        .select("*", F.posexplode("ends").alias("run", "end"))
+        .select(term.alias("term"), "episode_id", tf.cast("long").alias("tf"), "doc_len", *noted)
+    )
 
 
 def word_postings(postings: DataFrame) -> DataFrame:

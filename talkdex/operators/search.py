@@ -12,7 +12,7 @@ from talkdex.functions import bm25
 from talkdex.functions.binding import once
 from talkdex.functions.text import may_hold_any, phrase_starts, split_query, terms_of
 from talkdex.operators.keyed import look_up
-from talkdex.operators.postings import EPISODE_TERM, postings_for, with_terms
+from talkdex.operators.postings import EPISODE_TERM, build_postings, with_terms
 from talkdex.operators.transcripts import best_attempts
 from talkdex.session import checkpoint
 
@@ -23,7 +23,7 @@ MAX_PAGE_SIZE = 1_000
 def score_episodes(episodes: DataFrame, query: str) -> DataFrame:
     """``score_postings`` without an index, in one pass over the transcripts."""
     terms = split_query(episodes.sparkSession, query)
-    return score_postings(checkpoint(postings_for(episodes, terms)), query)
+    return score_postings(checkpoint(build_postings(episodes, only=terms)), query)
 
 
 def score_postings(postings: DataFrame, query: str) -> DataFrame:

@@ -50,10 +50,13 @@ class Transcriber:
 
     def chunk_results(self, recordings: DataFrame, cuts: audio.Cuts) -> DataFrame:
         """One row per chunk, and one without a ``chunk_idx`` for each recording that has none."""
-        chunks = audio.split(recordings.select("audio_id", "content"), cuts, self.decoder)
+        recordings = recordings.select("audio_id", "content")
         if self.spread_chunks:
-            chunks = chunks.repartition(task_count(chunks.sparkSession), "audio_id", "chunk_idx")
-        results = audio.recognize(chunks, self.recognizer)
+            chunks = audio.split(recordings, cuts, self.decoder)
+            spread = chunks.repartition(task_count(chunks.sparkSession), "audio_id", "chunk_idx")
+            results = audio.recognize(spread, self.recognizer)
+        else:
+            results = audio.recognize_in_place(recordings, cuts, self.recognizer, self.decoder)
         return results.withColumn("recognized_at", F.lit(datetime.now(timezone.utc)))
 
 

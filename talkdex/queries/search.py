@@ -41,7 +41,7 @@ def search_moments(spark: SparkSession, data_dir: str, query: str = "coffee tea"
 def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best episodes for every search in the log."""
     data = DataSet(spark, data_dir)
-    index = postings.build_postings(data.table("episodes"))
+    index = postings.build_postings(data.spread_table("episodes"))
     return search_log.top_hits(data.table("search_requests"), index)
 
 

@@ -38,12 +38,13 @@ WHERE term IN ('tea', 'café', 'null') GROUP BY ALL
 """
 
 SEARCH_PHRASE = f"""
-SELECT episode_id, title, published, len(starts) AS n_matches, starts[1] - 1 AS first_pos
+SELECT episode_id, title, published, count(*) AS n_matches, min(pos) AS first_pos
 FROM (
-    SELECT *, [i FOR i IN range(1, len(terms)) IF terms[i:i + 2] = ['cold', 'brew', 'coffee']]
-        AS starts
+    SELECT episode_id, title, published, unnest(range(len(terms))) AS pos,
+        unnest(terms) AS term, unnest(terms[2:]) AS second_term, unnest(terms[3:]) AS third_term
     FROM {spoken()})
-WHERE len(starts) > 0
+WHERE term = 'cold' AND second_term = 'brew' AND third_term = 'coffee'
+GROUP BY ALL
 """
 
 SEARCH_MOMENTS = f"""

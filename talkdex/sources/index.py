@@ -62,9 +62,10 @@ class SearchIndex:
             .withColumn("text_hash", F.xxhash64("transcription"))
             .join(indexed, "episode_id", "left")
             .where(F.col("text_hash") != F.coalesce("indexed_hash", F.xxhash64(F.lit(""))))
+            .repartition("episode_id")
         )
         postings = build_postings(changed, notes=["text_hash", "replaces"])
-        added = self._table.append(postings.sortWithinPartitions("term"))
+        added = self._table.append(_in_term_order(postings))
         removed = before.join(_replaced_by(added), ["episode_id", "batch"], "left_semi")
         ids = added.where(F.col("term") == EPISODE_TERM).select("episode_id")
         return IndexUpdate(ids, posting_changes(removed, added))
@@ -72,14 +73,19 @@ class SearchIndex:
     def compact(self) -> None:
         """Rewrite the index without replaced postings, each file holding one range of terms."""
         current = self.read().withColumn("replaces", F.lit(None))
-        by_term = current.repartitionByRange("term", "episode_id").sortWithinPartitions("term")
-        self._table.replace(by_term)
+        self._table.replace(_in_term_order(current.repartitionByRange("term", "episode_id")))
 
     def retired_folders(self) -> list[str]:
         """Folders that compaction or a stopped job left behind, and that the owner may delete."""
         return self._table.retired_folders()
 
 
+def _in_term_order(postings: DataFrame) -> DataFrame:
+    """Sort each file by its terms' first bytes. As one number, they sort several times faster."""
+    first_bytes = F.rpad(F.col("term").cast("binary"), 7, F.lit(b"\0"))
+    return postings.sortWithinPartitions(F.conv(F.hex(first_bytes), 16, 10).cast("long"))
+
+
 def _replaced_by(postings: DataFrame) -> DataFrame:
     notes = postings.where((F.col("term") == EPISODE_TERM) & F.col("replaces").isNotNull())
     return notes.select("episode_id", F.col("replaces").alias("batch"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from fractions import Fraction
 
 import pytest
@@ -105,14 +107,27 @@ STATED_IN_PYTHON = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request) -> dict[Callable, Future]:
+    """The rows of the selected queries. Small queries mostly wait, so they run side by side."""
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in reversed(tests))
+
+    def run(query: Callable) -> list[dict]:
+        return records(query(spark, data_dir))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATED_IN_SQL[query]))
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_same_rows(results[query].result(), run_sql(data_dir, STATED_IN_SQL[query]))
 
 
 @pytest.mark.parametrize("query", STATED_IN_PYTHON)
-def test_query_matches_its_naive_version(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), STATED_IN_PYTHON[query](data_dir))
+def test_query_matches_its_naive_version(results, data_dir, query):
+    assert_same_rows(results[query].result(), STATED_IN_PYTHON[query](data_dir))
 
 
 def test_fetch_lands_a_body_or_an_error_for_every_feed(spark, data_dir):

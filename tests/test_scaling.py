@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from talkdex import schemas
 from talkdex.operators import feeds, keyed, postings, reissues, search
 from talkdex.queries import catalog, reports, store
 from talkdex.queries.dataset import DataSet
+from talkdex.sources.index import SearchIndex
 from talkdex.streaming.ingest import item_events
 from tests.support import assert_same_rows, episode, frame
 
@@ -76,18 +78,26 @@ def test_feeds_are_parsed_once_and_inside_the_jvm(spark, sample_dir, plan_of):
     assert columns_shuffled(plan_of(item_events(snapshots))) == []
 
 
-def test_texts_are_split_once_and_their_terms_are_not_shuffled(spark, sample_dir, plan_of):
+def test_texts_are_split_once_and_counted_without_a_shuffle(spark, sample_dir, plan_of):
     episodes = DataSet(spark, sample_dir).table("episodes")
-    shuffles = {
-        postings.build_postings(episodes): [{"episode_id", "transcription"}],
-        postings.postings_for(episodes, ["tea"]): [],
-        search.match_any(episodes, "tea time"): [],
-        search.match_phrase(episodes, "tea time"): [],
-    }
-    for rows, expected in shuffles.items():
+    for rows in (
+        postings.build_postings(episodes),
+        postings.build_postings(episodes, only=["tea"]),
+        search.match_any(episodes, "tea time"),
+        search.match_phrase(episodes, "tea time"),
+    ):
         plan = plan_of(rows)
         assert plan.count("regexp_extract_all(") == 1 and not re.search("Python|Arrow", plan)
-        assert columns_shuffled(plan) == expected
+        assert columns_shuffled(plan) == []
+
+
+def test_index_files_are_in_term_order(spark, sample_dir, tmp_path):
+    SearchIndex(spark, str(tmp_path)).update(DataSet(spark, sample_dir).table("episodes"))
+    files = list(tmp_path.glob("*/*.parquet"))
+    assert files
+    for file in files:
+        starts = [term.encode()[:7] for term in pq.read_table(file)["term"].to_pylist()]
+        assert starts == sorted(starts)
 
 
 def test_the_best_rows_per_key_are_chosen_before_the_shuffle(spark, plan_of):
