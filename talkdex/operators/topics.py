@@ -16,9 +16,10 @@ from talkdex.session import checkpoint
 
 N_TOPICS = 12
 
-# A term tells subjects apart if between these shares of the episodes hold it.
-_RAREST_SHARE = 0.004
-_COMMONEST_SHARE = 0.4
+# A term tells subjects apart if at least this share of the texts holds it,
+_RAREST_SHARE = 0.01
+# and no more of them than this many topics of average size would have.
+_COMMONEST_IN_TOPICS = 1.5
 # This bounds the size of the model, which every executor receives.
 _VOCABULARY_SIZE = 20_000
 # Every text holds EPISODE_TERM at this weight, so a text of unknown words still has a direction.
@@ -30,19 +31,24 @@ _SEEDS = (1, 2, 3)
 
 def topic_inputs(episodes: DataFrame) -> DataFrame:
     """The episodes that have any talk, with ``doc_len`` and the ``terms`` that a model reads."""
-    spoken = with_terms(episodes.select("episode_id", "feed_url", "transcription"))
-    return spoken.where("doc_len > 0").withColumn("terms", F.array_append("terms", EPISODE_TERM))
+    spoken = with_terms(episodes).where(F.col("doc_len") > 0)
+    return spoken.withColumn("terms", F.array_append("terms", EPISODE_TERM))
 
 
-def fit_vectorizer(inputs: DataFrame) -> PipelineModel | None:
-    """A model that turns ``terms`` into TF-IDF ``features``; None if there are no texts."""
-    held = inputs.select(F.explode(F.array_distinct("terms")).alias("term"))
+def fit_vectorizer(episodes: DataFrame, n_topics: int = N_TOPICS) -> PipelineModel | None:
+    """A model that turns ``terms`` into TF-IDF ``features``; None if nothing is said at all.
+
+    Equal transcripts count once, so that a much-copied one does not make its terms look common.
+    """
+    texts = topic_inputs(episodes.select("transcription").distinct())
+    held = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
     df = checkpoint(held.groupBy("term").count())
     n_texts = df.agg(F.max("count")).first()[0]
     if n_texts is None:
         return None
-    telling = F.col("count").between(max(2, _RAREST_SHARE * n_texts), _COMMONEST_SHARE * n_texts)
-    vocabulary = df.where(telling).orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
+    most = min(_COMMONEST_IN_TOPICS * n_texts / n_topics, n_texts - 1)
+    telling = df.where(F.col("count").between(max(2, _RAREST_SHARE * n_texts), most))
+    vocabulary = telling.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
     weights = {EPISODE_TERM: _FAINT_WEIGHT} | {t: math.log(n_texts / n) for t, n in vocabulary}
     count = CountVectorizerModel.from_vocabulary(list(weights), "terms", "tf")
     weigh = ElementwiseProduct(scalingVec=[*weights.values()], inputCol="tf", outputCol="features")
@@ -51,9 +57,10 @@ def fit_vectorizer(inputs: DataFrame) -> PipelineModel | None:
 
 def fit_clusters(vectors: DataFrame, n_topics: int = N_TOPICS) -> KMeansModel:
     """The first clustering of the ``features`` that is not lopsided, or else the least so."""
-    # Texts without any telling term all look alike, and would waste a topic on themselves.
-    telling = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 1)
-    training = vectors if telling.isEmpty() else telling
+    # Texts without a telling term all look alike. Only many of them deserve their own topic.
+    is_telling = F.size(F.unwrap_udt("features")["values"]) > 1
+    blank_share = vectors.agg(F.avg((~is_telling).cast("int"))).first()[0]
+    training = vectors if blank_share > 1 / n_topics else vectors.where(is_telling)
     fits = []
     for seed in _SEEDS:
         estimator = KMeans(k=n_topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")

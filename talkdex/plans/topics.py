@@ -16,8 +16,8 @@ def train_topics(
     episodes: DataFrame, model_folder: str, n_topics: int = topics.N_TOPICS
 ) -> DataFrame:
     """Save a new model and its topics' ``leading_terms``, and return the episodes' labels."""
-    inputs = topics.topic_inputs(episodes)
-    vectorizer = topics.fit_vectorizer(inputs)
+    inputs = topics.topic_inputs(episodes.select("episode_id", "feed_url", "transcription"))
+    vectorizer = topics.fit_vectorizer(episodes, n_topics)
     if vectorizer is None:
         return inputs.withColumn("topic", F.lit(0)).select(*_LABEL_COLUMNS)
     vectors = checkpoint(vectorizer.transform(inputs).drop("terms", "tf"))

@@ -14,6 +14,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows hold whole bodies and transcripts, of which Spark's usual 4,096 can outgrow a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams drop nothing for lateness, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,19 +10,29 @@ import pytest
 from talkdex.session import get_session
 from tests import awkward
 
+# The tests run thousands of tiny, different plans, so these settings trim the cost of each.
+QUICK_START = {
+    "spark.default.parallelism": "2",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        # The tests run thousands of tiny, different plans, so starting fast beats running fast.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+def spark():
+    settings = QUICK_START | {
         # A zone with a half-hour offset, so that any result that depends on it shows up as wrong.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

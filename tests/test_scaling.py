@@ -108,6 +108,7 @@ def test_the_best_rows_per_key_are_chosen_before_the_shuffle(spark, plan_of):
 def test_a_hot_key_is_split_over_tasks_and_loses_no_row(spark):
     rows = spark.range(9_000).withColumn("key", F.expr("if(id < 8000, 0, id)"))
     table = spark.range(8_500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -115,7 +116,7 @@ def test_a_hot_key_is_split_over_tasks_and_loses_no_row(spark):
         assert_same_rows(joined, rows.join(table, "key", "left"))
         largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert largest_task < 3_000
 

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from talkdex.session import checkpoint, new_work_folder, shared_folder
+from talkdex.sources.filesystem import Location
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -17,15 +18,22 @@ def session_without_shared_folder(master: str) -> Mock:
     return spark
 
 
-def test_work_folders_and_checkpoints_lie_in_the_configured_folder(spark):
-    configured = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(new_work_folder(spark, "x")).parent == configured
-    before = set(configured.glob("*/rdd-*"))
+def test_work_folders_and_checkpoints_lie_in_the_shared_folder(spark):
+    shared = Location(spark, shared_folder(spark)).qualified()
+    assert Location(spark, new_work_folder(spark, "x")).qualified().startswith(shared)
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.child_names())
     rows = checkpoint(spark.range(5))
-    assert set(configured.glob("*/rdd-*")) - before
+    assert checkpoints.qualified().startswith(shared) and set(checkpoints.child_names()) - before
     assert rows.count() == 5
 
 
+def test_the_folder_that_a_cluster_names_is_used():
+    spark = session_without_shared_folder("yarn")
+    spark.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert shared_folder(spark) == "hdfs:///shared"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_without_shared_folder("yarn"))
