@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +21,20 @@ from talkdex.operators.reissues import reissue_groups
 from talkdex.operators.topics import N_TOPICS
 from talkdex.operators.transcripts import chunks_to_retry, recognition_quality
 from talkdex.plans import download, service, topics
-from talkdex.plans.transcribe import logged_chunk_texts
+from talkdex.plans.ingest import invalid_poll_table
+from talkdex.plans.transcribe import file_transcript_table, logged_chunk_texts
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.files import read_landed, read_lines
 from talkdex.sources.index import SearchIndex
 from talkdex.sources.store import AudioStore
+from talkdex.sources.tables import SavedTable
+from talkdex.streaming.ingest import hourly_count_table, hourly_counts
+from talkdex.streaming.transcripts import live_transcript_table, live_transcripts
 
 command = options.Commands()
 
+_Table = TypeVar("_Table", bound=SavedTable)
+
 _OPTIONAL_INDEX = option("--index", "a search index, to use instead of reading every transcript")
 _CHUNKS = option("--chunks", "a Parquet folder of chunk results, instead of the catalog's own log")
 
@@ -94,6 +101,15 @@ class _Inputs:
             raise SystemExit(f"there is no search index at {self.args.index}")
         return index.read()
 
+    def table(self, open_table: Callable[[SparkSession, str], _Table]) -> _Table:
+        table = open_table(self.spark, self.need("table"))
+        if not table.exists():
+            raise SystemExit(f"there is no table at {self.args.table}")
+        return table
+
+    def invalid_polls(self) -> DataFrame:
+        return invalid_poll_table(self.spark, self.catalog().log_path("invalid_polls")).current()
+
     def terms(self) -> list[str]:
         return split_query(self.spark, " ".join(self.need("words")))
 
@@ -126,6 +142,10 @@ REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
     ),
     "chunk-retries": lambda i: chunks_to_retry(i.chunks()),
     "recognition-quality": lambda i: recognition_quality(i.chunks(), i.episodes()),
+    "invalid-polls": lambda i: i.invalid_polls(),
+    "file-transcripts": lambda i: i.table(file_transcript_table).read(),
+    "live-transcripts": lambda i: live_transcripts(i.table(live_transcript_table)),
+    "hourly-counts": lambda i: hourly_counts(i.table(hourly_count_table)),
     "search-top-hits": lambda i: search_log.top_hits(i.requests(), i.postings()),
     "search-hit-counts": lambda i: search_log.hit_counts(i.requests(), i.episodes()),
 }
@@ -193,6 +213,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     option("--events", "a Parquet folder of emitted items"),
     option("--requests", "a Parquet folder of logged searches"),
     option("--downloads", "a Parquet folder of download results, instead of the catalog's own log"),
+    option("--table", "the output folder of the job whose results to show"),
     option("--words", "the brands or terms to look for", nargs="+"),
     _CHUNKS,
     _OPTIONAL_INDEX,

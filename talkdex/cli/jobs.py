@@ -129,8 +129,16 @@ def transcribe_backlog(spark: SparkSession, args: Namespace) -> None:
     print_totals(transcribe.transcribe_backlog(catalog, store, transcriber, cuts, args.batch_bytes))
 
 
+@command(*options.RECORDINGS, OUTPUT, options.DECODER)
+def convert_audio(spark: SparkSession, args: Namespace) -> None:
+    """Decode a folder tree of recordings into a new Parquet table of mono 16 kHz WAV."""
+    files = read_recordings(spark, args.folder, args.pattern)
+    print_totals(transcribe.convert_files(files, args.output, args.decoder))
+
+
 @command(
     *options.RECORDINGS,
+    options.CHUNK_MS,
     OUTPUT,
     option("--mode", "what to do if it exists", choices=transcribe.MODES, default="create"),
     *SPEECH,

@@ -106,7 +106,10 @@ NOW = option("--now", "the ISO time to take as now; UTC without a zone", type=_t
 RECORDINGS = (
     required("--folder", "a folder tree of recordings"),
     option("--pattern", "a glob for their file names", default="*"),
-    option("--chunk-ms", "the length of a chunk", type=int, default=FixedCuts.chunk_ms),
+)
+CHUNK_MS = option("--chunk-ms", "the length of a chunk", type=int, default=FixedCuts.chunk_ms)
+DECODER = option(
+    "--decoder", "any, wav, ffmpeg or module:name", type=_plugin(_DECODERS), default="any"
 )
 WEB = (
     option("--fetcher", "http or module:name", type=_plugin({"http": HttpFetcher}), default="http"),
@@ -117,7 +120,7 @@ WEB = (
 SPEECH = (
     required("--recognizer", "sphinx, onnx, levels or module:name", type=_plugin(_RECOGNIZERS)),
     option("--recognizer-setting", "name=value", type=_setting, action="append", default=[]),
-    option("--decoder", "any, wav, ffmpeg or module:name", type=_plugin(_DECODERS), default="any"),
+    DECODER,
     option("--no-chunk-shuffle", "recognize chunks where they were cut", action="store_true"),
 )
 DELIVERY = (

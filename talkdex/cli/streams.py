@@ -71,7 +71,7 @@ def stream_index(spark: SparkSession, args: Namespace) -> None:
     wait_for(updates.keep_searchable(texts, catalog, index, _schedule(args)))
 
 
-@command(*options.RECORDINGS, OUTPUT, *options.SPEECH, *_STREAM)
+@command(*options.RECORDINGS, options.CHUNK_MS, OUTPUT, *options.SPEECH, *_STREAM)
 def stream_files(spark: SparkSession, args: Namespace) -> None:
     """Transcribe each new recording in a folder tree once."""
     files = watch_recordings(spark, args.folder, args.pattern, args.files_per_batch)

@@ -168,3 +168,12 @@ def transcribe_files(
     )
     saved = table.append(results) if mode == "resume" else table.replace(results)
     return StageResult("transcribe_files", saved.drop("batch"))
+
+
+def convert_files(files: DataFrame, output_path: str, decoder: Decoder = decode_any) -> StageResult:
+    """Save recordings in the recognizers' format as a new Parquet table, for use by other tools."""
+    converted = audio.normalize(files, decoder)
+    # Parquet would otherwise gather 100 recordings before it first looks at a page's size.
+    every_row = {f"parquet.page.size.row.check.{bound}": "1" for bound in ("min", "max")}
+    converted.write.options(**every_row).parquet(output_path)
+    return StageResult("convert", files.sparkSession.read.parquet(output_path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from talkdex import schemas
 from talkdex.functions.episodes import is_pending
 from talkdex.operators.keyed import key_filter
-from talkdex.operators.patches import apply_patches, stamp_schema
+from talkdex.operators.patches import apply_patches, latest_patches, stamp_schema
 from talkdex.sources.filesystem import Location
 from talkdex.sources.tables import SavedTable
 
@@ -90,11 +90,13 @@ class Catalog:
         return saved.select(*schemas.EPISODE_COLUMNS)
 
     def patch(self, column: str, patches: DataFrame) -> DataFrame:
-        """Save patches to ``downloaded`` or ``transcription``, and return those with a value.
+        """Save each episode's last patch to ``downloaded`` or ``transcription``, and return those.
 
-        Per episode the patch sent last wins whenever it is saved, so replays are harmless.
+        The patch sent last wins whenever it is saved, so replays are harmless. Patches for unknown
+        ids are dropped, so that they cannot hit an episode that is inserted later.
         """
-        return self._patches[column].append(patches.where(F.col(column).isNotNull())).drop("batch")
+        accepted = latest_patches(patches, column).join(self.ids(), "episode_id")
+        return self._patches[column].append(accepted).drop("batch")
 
     def compact(self) -> None:
         """Fold the patches into the episodes, so that reads need no join. Pause writers first."""

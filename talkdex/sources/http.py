@@ -45,8 +45,10 @@ class HttpFetcher:
         deadline = time.monotonic() + self._time_limit_s
         options = {"allow_redirects": False, "stream": True, "timeout": self._silence_limit_s}
         with self.session.get(url, **options) as response:
-            body = bytearray()
-            for block in response.iter_content(_READ_BYTES):
+            # The session has read a redirect's body already. For the rest, read1 returns whatever
+            # has arrived, so a trickle cannot keep the deadline from being checked.
+            body = bytearray(response.content if response.is_redirect else b"")
+            while block := response.raw.read1(_READ_BYTES, decode_content=True):
                 body += block
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"no whole answer within {self._time_limit_s:g} s")

@@ -17,6 +17,7 @@ from tests import awkward
 from tests.support import FEED, land, patch, rss, write_files
 
 OFFLINE = "--fetcher tests.test_cli:made_up_fetcher"
+JOB_OUTPUTS = {"file-transcripts", "live-transcripts", "hourly-counts"}
 
 
 def made_up_fetcher(status: int = 200):
@@ -75,14 +76,15 @@ def test_other_ways_to_search(served, how):
     assert match["title"] == "A & B"
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", sorted(REPORTS.keys() - JOB_OUTPUTS))
 def test_every_report_runs_on_a_served_site(served, name):
     rows = served(
         f"report {name} --catalog @catalog --store @audio --index @index --feed-list @feeds.txt "
         "--snapshots @feed_snapshots.parquet --events @feed_events.parquet "
         f"--requests @search_requests.parquet --words w3 --now 2024-01-01 {OFFLINE}"
     )
-    assert bool(rows) != (name in ("transcription-backlog", "chunk-retries", "search-top-hits"))
+    nothing_to_show = "transcription-backlog", "chunk-retries", "search-top-hits", "invalid-polls"
+    assert bool(rows) != (name in nothing_to_show)
 
 
 def test_the_dashboard_range_ends_where_it_is_told_to(served, spark):
@@ -135,14 +137,20 @@ def test_commands_on_an_adopted_catalog(site):
     assert learned and sorted(learned, key=str) == sorted(labelled, key=str)
 
 
-def test_loose_files_in_batch_and_as_a_stream(site, spark):
+def test_loose_files_in_batch_and_as_a_stream(site):
     options = "--folder @in --pattern show*.wav --chunk-ms 2000 --recognizer levels --output @out"
     write_files(site.folder / "in", {"show1.wav": awkward.TALK})
     assert site.successes(f"transcribe-files {options}") == {"transcribe_files": 1}
     write_files(site.folder / "in", {"show2.wav": awkward.TALK})
     site(f"stream-files {options} --checkpoint @progress")
-    saved = spark.read.parquet(str(site.folder / "out"), recursiveFileLookup=True)
-    assert [row.n_chunks for row in saved.collect()] == [2, 2]
+    assert [row["n_chunks"] for row in site("report file-transcripts --table @out")] == [2, 2]
+
+
+def test_converting_saves_wav_and_counts_the_failures(site, spark):
+    write_files(site.folder / "in", {"talk.mp3": awkward.TALK, "cut.wav": awkward.TALK[:99]})
+    (totals,) = site("convert-audio --folder @in --output @out")
+    assert (totals["succeeded"], totals["failed"]) == (1, 1)
+    assert spark.read.parquet(f"{site.folder}/out").dropna(subset="wav").first().wav == awkward.TALK
 
 
 def test_streams_stop_when_they_have_caught_up(site):
@@ -163,5 +171,6 @@ def test_streams_stop_when_they_have_caught_up(site):
     ):
         site(f"{command} --checkpoint @progress")
     assert len(site("search streamed --catalog @catalog --index @index")) == 1
-    for output in ("items", "counts", "transcripts"):
-        assert list((site.folder / output).rglob("*.parquet"))
+    assert list((site.folder / "items").glob("*.parquet"))
+    assert sum(row["n_events"] for row in site("report hourly-counts --table @counts")) == 201
+    assert len(site("report live-transcripts --table @transcripts")) == 11

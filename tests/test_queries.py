@@ -110,7 +110,8 @@ STATED_IN_PYTHON = {
 @pytest.fixture(scope="module")
 def results(spark, data_dir, request) -> dict[Callable, Future]:
     """The rows of the selected queries. Small queries mostly wait, so they run side by side."""
-    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    selected = (test for test in request.session.items if test.module is request.module)
+    tests = [test for test in selected if "results" in test.fixturenames]
     queries = dict.fromkeys(test.callspec.params["query"] for test in reversed(tests))
 
     def run(query: Callable) -> list[dict]:
