@@ -33,23 +33,29 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+# Pieces of XML's grammar. What is never closed runs to the end, so that it is scanned only once.
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _ATTRIBUTE = rf"\s++[^\s=<>]++\s*+=\s*+(?:{_QUOTED})"
-_MISCELLANY = r"\s++|<\?.*?\?>|<!--.*?-->"
-_DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|\[.*?\](?=\s*>)|[^>])*+>"
+_REMARK = r"!--.*?(?:-->|\z)|\?.*?(?:\?>|\z)"
+_LITERAL_TEXT = rf"(!\[CDATA\[.*?(?:\]\]>|\z)|{_REMARK})"
+_MISCELLANY = rf"\s++|<(?:{_REMARK})"
+_DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|\[.*?(?:\](?=\s*>)|\z)|[^>])*+>"
+
+# What may stand before the root, and how the root must end the body.
 _PROLOG = rf"(?s)\A\uFEFF?((?:{_MISCELLANY}|{_DOCTYPE})*+)"
 _ROOT_END = rf"(?s)<(?:/rss|/feed|feed(?:{_ATTRIBUTE})*+\s*/)\s*>(?:{_MISCELLANY})*+\z"
 
+# A tag or attribute that is one of the schema's names in all but case.
 _NAMES = (
     "channel|item|title|link|author|pubDate|description|guid|enclosure|url|"
     "entry|href|name|published|updated|content|summary"
 )
 _MISCASED_NAME = (
-    rf"(/|(?:enclosure|link)(?:{_ATTRIBUTE})*?\s++)?"
+    rf"(/|(?:enclosure|link)(?:(?!\s++(?i:url|href)\b){_ATTRIBUTE})*+\s++)?"
     rf"(?=[a-z]*+[A-Z]|pubdate)(?!pubDate)((?i:{_NAMES}))(?=[\s/>=])"
 )
 _HAS_MISCASED_NAME = rf"\A(?:[^<]*+<(?!{_MISCASED_NAME}))*+[^<]*+<"
-_LITERAL_TEXT = r"(!\[CDATA\[.*?\]\]>|!--.*?-->|\?.*?\?>)"
+
 _NO_STRAY_CDATA_END = (
     rf"""(?s)\A(?:[^<]*+<(?>{_LITERAL_TEXT}|(?:[^>"']++|{_QUOTED})*+>)(?!\]\]>))*+[^<]*+\z"""
 )

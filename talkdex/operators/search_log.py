@@ -1,7 +1,8 @@
 """Answering a whole log of searches at once.
 
 Joining every search to every posting of its words would pair all the searches that contain a
-common word with all the episodes. Both operators here avoid that, and both stay exact.
+common word with all the episodes. Ranking prunes those pairs, except for long pasted texts, and
+counting packs them into bitmaps. Both stay exact.
 """
 
 from __future__ import annotations

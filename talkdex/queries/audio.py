@@ -1,4 +1,7 @@
-"""Queries that decode, measure and cut recordings."""
+"""Queries that decode, measure and cut recordings.
+
+They return figures about the audio. The operators behind them also deliver it, as WAV bytes.
+"""
 
 from __future__ import annotations
 

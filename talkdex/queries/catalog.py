@@ -1,4 +1,8 @@
-"""Queries that fill, update, exchange and inspect the episode catalog."""
+"""Queries that fill, update, exchange and inspect the episode catalog.
+
+On files and folders the same jobs run as ``talkdex poll-feeds``, ``ingest-snapshots``,
+``ingest-events``, ``patch-catalog``, ``compact``, ``import-documents`` and ``export-documents``.
+"""
 
 from __future__ import annotations
 

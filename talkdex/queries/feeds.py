@@ -1,4 +1,8 @@
-"""Queries on the feed list and on polled feeds."""
+"""Queries on the feed list and on polled feeds.
+
+The table of lines takes the place of the text file that ``talkdex register-feeds`` and ``talkdex
+fetch-feeds`` read, and the recorded web that of their fetcher.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Queries for the dashboard and for advertisers."""
+"""Queries for the dashboard and for advertisers.
+
+On a saved catalog they run as ``talkdex report`` and ``talkdex train-topics``.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Queries that index and search the transcripts."""
+"""Queries that index and search the transcripts.
+
+On a saved catalog the same work runs as ``talkdex update-index``, ``search`` and ``run``.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Queries on the audio store and the downloads that fill it."""
+"""Queries on the audio store and the downloads that fill it.
+
+On a store of plain files the same jobs run as ``talkdex download-audio``, ``reconcile`` and
+``check-audio``. A real folder tree is scanned by ``talkdex.sources.files.read_recordings``.
+"""
 
 from __future__ import annotations
 

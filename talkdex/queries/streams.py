@@ -1,4 +1,7 @@
-"""Queries that replay a table through a streaming job and return what the job saved."""
+"""Queries that replay a table through a streaming job and return what the job saved.
+
+On folders in which files keep landing, the same jobs run as the ``talkdex stream-*`` commands.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Queries that transcribe recordings and put chunk results together."""
+"""Queries that transcribe recordings and put chunk results together.
+
+With a real decoder and recognizer the same jobs run as ``talkdex transcribe-backlog``,
+``transcribe-files`` and ``catch-up``.
+"""
 
 from __future__ import annotations
 

@@ -110,6 +110,22 @@ def test_a_huge_back_catalog_is_read_whole(spark):
     assert by_key(verdicts, "kind", "n_items") == {"rss": 20_000}
 
 
+def test_hostile_bodies_neither_fail_nor_stall_the_job(spark):
+    # Made-up attacks on the parser and on the patterns around it.
+    many = 200_000
+    nested_entities = "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 9}'>" for n in range(12))
+    polls = polls_of(
+        rss("<a>" * many),
+        rss("<title>" * many),
+        rss("<Title/>" + "<?" * many),
+        rss("<link " + "a='1' " * many + "/>"),
+        "<!DOCTYPE rss " + "[" * many,
+        f"<!DOCTYPE rss [<!ENTITY e0 'ha'>{nested_entities}]>" + rss("<title>&e12;</title>"),
+    )
+    verdicts = feeds.classify_polls(frame(spark, polls, schemas.SNAPSHOTS))
+    assert list(by_key(verdicts, "poll_id", "kind").values()) == ["invalid"] * len(polls)
+
+
 def test_a_feed_cannot_read_the_executors_files(spark, tmp_path):
     (tmp_path / "private").write_text("made-up private text")
     doctype = f"<!DOCTYPE rss [<!ENTITY x SYSTEM '{(tmp_path / 'private').as_uri()}'>]>"
