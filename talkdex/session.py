@@ -7,9 +7,18 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
+_START_UP = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and batched jobs build the same plans again and again. These settings keep generated
+    # code and Python workers between batches, and spare each expression a look at the call stack.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
@@ -28,12 +37,8 @@ def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. SQL settings that the cluster or caller made are left alone."""
-    conf = SparkConf().setAppName("talkdex").set("spark.ui.enabled", "false")
-    conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("talkdex").config(map={**_START_UP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in _SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
