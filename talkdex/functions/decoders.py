@@ -56,4 +56,6 @@ def decode_with_ffmpeg(content: bytes) -> tuple[np.ndarray, int]:
 
 def decode_any(content: bytes) -> tuple[np.ndarray, int]:
     """Choose the decoder by the first bytes, since file names and content types often mislead."""
+    if content[:1] in (b"", b"<"):
+        raise ValueError("this is an empty file or a web page, not audio")
     return decode_wav(content) if content.startswith(b"RIFF") else decode_with_ffmpeg(content)

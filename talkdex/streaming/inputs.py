@@ -7,14 +7,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from talkdex.session import new_work_folder
+from talkdex.session import new_work_folder, task_count
 from talkdex.sources.files import read_landed, read_recordings
 from talkdex.sources.filesystem import Location
 
 # Spark would otherwise skip files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
-# Each batch of a copied table gets one more file per this many bytes of the table.
-_REPLAY_BYTES = 32 << 20
+# Each batch of a copied table gets a file per this many bytes of the table, up to one per task.
+_REPLAY_BYTES = 2 << 20
 
 
 def watch_landed(
@@ -42,7 +42,7 @@ def replay(spark: SparkSession, table_path: str, schema: str, batches: int = 3)
     n_files = len(table.inputFiles())
     if n_files < batches:
         _, n_bytes = Location(spark, table_path).usage()
-        n_files = batches * (n_bytes // _REPLAY_BYTES + 1)
+        n_files = batches * min(n_bytes // _REPLAY_BYTES + 1, task_count(spark))
         table_path = new_work_folder(spark, "replay")
         table.repartition(n_files).write.parquet(table_path)
     return watch_landed(spark, table_path, schema, math.ceil(n_files / batches))

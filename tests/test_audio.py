@@ -135,6 +135,8 @@ def test_other_formats_go_through_ffmpeg(monkeypatch, tmp_path):
     frames, rate = decode_any(b"ID3\x01\x00\xff\xff")
     assert (frames.tolist(), rate) == ([[1], [-1]], 16_000)
     with pytest.raises(ValueError, match="Invalid data"):
+        decode_any(b"junk")
+    with pytest.raises(ValueError, match="web page"):
         decode_any(b"<html>")
 
 
