@@ -21,7 +21,7 @@ _SEED_POINTER = "_adopted_from"
 class Catalog:
     """Episodes in one append-only table, and the changes to each progress column in another.
 
-    A write costs as much as its own rows, never as much as the catalog. Reads join the patches in,
+    A write saves only its own rows and reads only the catalog's ids. Reads join the patches in,
     and ``compact`` folds them in for good. Inserts, flag patches and transcript patches touch
     different folders, so one writer of each can run at the same time.
     """

@@ -16,8 +16,9 @@ from talkdex.functions.decoders import decode_any, decode_wav
 from talkdex.functions.pcm import FixedCuts, SilenceCuts
 from talkdex.functions.recognizers import LevelRecognizer, OnnxRecognizer, SphinxRecognizer
 from talkdex.operators import audio
+from talkdex.sources.models import shipped_onnx_recognizer
 from tests.naive import audio as naive
-from tests.support import Tally, by_key, frame, pause, records, tone, wav
+from tests.support import Tally, by_key, frame, pause, records, tone, wav, write_files
 
 examples = settings(deadline=None, database=None, derandomize=True)
 
@@ -157,6 +158,15 @@ def test_ctc_decoding_merges_repeats_and_drops_blanks(monkeypatch, tmp_path):
     assert signal.std() == pytest.approx(1, abs=1e-3)
 
 
+def test_a_shipped_model_is_found_by_name_where_spark_put_it(spark, monkeypatch, tmp_path):
+    folder = write_files(tmp_path, {"shipped.onnx": b"made-up model", "shipped.json": b"{}"})
+    runtime = Mock()
+    monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
+    shipped_onnx_recognizer(spark, f"{folder}/shipped.onnx", f"{folder}/shipped.json")()
+    loaded = runtime.InferenceSession.call_args.args[0]
+    assert loaded.parent != tmp_path and loaded.read_bytes() == b"made-up model"
+
+
 def test_sphinx_gets_raw_samples_and_fails_without_a_hypothesis(monkeypatch):
     package = Mock()
     decoder = package.Decoder.return_value
