@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +43,15 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def measured(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """``rows`` as a side of a join: broadcast if they are found to fit, else shuffled."""
+    return rows.hint("broadcast" if fits_broadcast(rows, F.lit(row_bytes)) else "merge")
+
+
 def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter to the rows with a ``wanted`` key. If the keys are few, it shuffles nothing."""
-    keys = wanted.select(key)
-    strategy = "broadcast" if fits_broadcast(keys, F.octet_length(key)) else "merge"
-    return lambda table: table.join(keys.hint(strategy), key, "left_semi")
+    keys = measured(wanted.select(key), F.octet_length(key))
+    return lambda table: table.join(keys, key, "left_semi")
 
 
 def keep_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -12,9 +12,9 @@ from talkdex.functions.decoders import decode_wav
 from talkdex.functions.recognizers import LevelRecognizer
 from talkdex.operators.storage import stored_objects
 from talkdex.plans.transcribe import Transcriber
-from talkdex.session import new_work_folder
+from talkdex.session import new_work_folder, with_sql_defaults
 from talkdex.sources.catalog import Catalog
-from talkdex.sources.filesystem import Location
+from talkdex.sources.files import spread_if_small
 from talkdex.sources.index import SearchIndex
 from talkdex.sources.store import AudioStore
 from talkdex.sources.web import RecordedWeb
@@ -44,14 +44,12 @@ RECORDING_PATTERN = "show*.wav"
 # The stand-in recognizer is faster than a shuffle, so its chunks stay where they were cut.
 STAND_IN = Transcriber(LevelRecognizer, decode_wav, spread_chunks=False)
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 class DataSet:
     """Reads the tables in ``data_dir``. Whatever jobs write goes to a new work folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = with_sql_defaults(spark)
         self._data_dir = str(data_dir).rstrip("/")
 
     def path(self, table: str) -> str:
@@ -64,7 +62,7 @@ class DataSet:
 
     def spread_table(self, name: str) -> DataFrame:
         """A whole table, for costly work on each row."""
-        return self._spread(name, self.table(name))
+        return spread_if_small(self.table(name), self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """A whole table as a stream of several batches."""
@@ -72,7 +70,7 @@ class DataSet:
 
     def spread_stream(self, name: str) -> DataFrame:
         """A whole table as a stream, for costly work on each row."""
-        return self._spread(name, self.stream(name))
+        return spread_if_small(self.stream(name), self.path(name))
 
     def output(self, name: str) -> str:
         """A path in the work folder."""
@@ -99,14 +97,6 @@ class DataSet:
         """The web as the table of responses recorded it."""
         return RecordedWeb(self.table("http_responses"))
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """A few small files would be read by as few tasks. A large table is never shuffled."""
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = Location(self.spark, self.path(name)).usage()
-        if n_files < cores and n_bytes <= _ROW_GROUP_BYTES:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
-
     @cached_property
     def _work_folder(self) -> str:
         return new_work_folder(self.spark, "query")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -25,6 +26,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows hold whole bodies and transcripts, of which Spark's usual 4,096 can outgrow a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A batch for a Python worker is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams drop nothing for lateness, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +41,11 @@ def get_session(
 ) -> SparkSession:
     """Start or join a session. SQL settings that the cluster or caller made are left alone."""
     builder = SparkSession.builder.appName("talkdex").config(map={**_START_UP, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    return with_sql_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_sql_defaults(spark: SparkSession) -> SparkSession:
+    """Give any session the SQL settings that the jobs are built for, where it has made none."""
     for name, value in _SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -59,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="talkdex-")
     if context.getCheckpointDir() is None:
@@ -78,6 +85,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that Spark knows its size and can skip columns."""
+    folder = new_work_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the writes of one block. Lost partitions are simply recomputed."""

@@ -14,6 +14,17 @@ from talkdex.sources.tables import no_rows
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a few small files at ``path`` to all cores. A large table stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = Location(rows.sparkSession, path).usage()
+    if n_files < cores and n_bytes <= _ROW_GROUP_BYTES:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder: ``line``, and a ``line_id`` that sorts in reading order.
