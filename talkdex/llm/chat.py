@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkdex.llm.columns import whole_text
@@ -30,8 +30,8 @@ ROLE_ALIASES = {
 }
 
 _FORMATTED = (
-    "n_turns INT, roles ARRAY<STRING>, n_merged INT, n_relabelled INT, n_inserted INT, cost BIGINT, "
-    "text STRING, loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
+    "n_turns INT, roles ARRAY<STRING>, n_merged INT, n_relabelled INT, n_inserted INT, "
+    "cost BIGINT, text STRING, loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
 )
 _UNNUMBERED_PART = (1 << 63) - 1
 _REMEMBERED_SEQUENCES = 256
@@ -71,21 +71,22 @@ def format_chats(
     number = F.col("turn").cast("long")
     aliases = F.create_map(*(F.lit(name) for pair in ROLE_ALIASES.items() for name in pair))
     role = F.lower(F.trim("role"))
+    defused = F.replace(whole_text(), F.lit(template.marker), F.lit(template.defused_marker))
     clean = turns.select(
         F.struct("conv_id").alias("chat"),
         F.coalesce(F.floor(number / part_turns), F.lit(_UNNUMBERED_PART)).alias("part"),
         number.alias("turn"),
         F.coalesce(F.try_element_at(aliases, role), role).alias("role"),
-        F.replace(whole_text(), F.lit(template.marker), F.lit(template.defused_marker)).alias("text"),
+        defused.alias("text"),
     )
     in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
     parts = clean.groupBy("chat", "part").agg(in_order)
-    parts = parts.select("chat", "part", _each("role").alias("given"), _each("text").alias("texts"))
+    parts = parts.selectExpr("chat", "part", "turns.role AS given", "turns.text AS texts")
 
     def make_renderer() -> Step:
         repairs = _remembered(rules)
 
-        def render(given: list, texts: list, entry: str | None, seam: str | None) -> Iterator[tuple]:
+        def render(given: list, texts: list, entry: str | None, seam: str | None) -> Iterator:
             options = repairs(entry or START, tuple(given))
             costs = {state: repair.cost for state, repair in options.items()}
             state = seam or _cheapest_ending(costs, rules)
@@ -110,17 +111,13 @@ def format_chats(
     return formatted.select("chat.conv_id", *formatted.drop("chat").columns)
 
 
-def _each(name: str) -> Column:
-    return F.col("turns")[name]
-
-
 def _remembered(rules: TurnRules) -> Callable[[str, tuple], dict[str, Repair]]:
     """Most conversations have one of a few sequences of roles."""
     return lru_cache(_REMEMBERED_SEQUENCES)(rules.repairs)
 
 
 def _cheapest_ending(costs: dict[str, int], rules: TurnRules) -> str:
-    return min(costs, key=lambda state: costs[state] + rules.insert_cost * len(rules.closing(state)))
+    return min(costs, key=lambda last: costs[last] + rules.insert_cost * len(rules.closing(last)))
 
 
 def _seams(parts: DataFrame, rules: TurnRules) -> DataFrame:
@@ -185,7 +182,8 @@ def _render(
         if merged:
             lead = template.between_merged
         else:
-            lead = template.ending * (continues or bool(pieces)) + template.opening.format(role=role)
+            ending = template.ending if continues or pieces else ""
+            lead = ending + template.opening.format(role=role)
             roles.append(role)
         pieces += [lead, text]
         length += len(lead) + len(text)

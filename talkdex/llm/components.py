@@ -48,7 +48,7 @@ def _priority(end: str, step: int) -> Column:
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Rewrite ``column``. ``moves`` is saved and so shuffled afresh, which lets Spark split hubs."""
+    """Rewrite ``column``. ``moves`` is saved and shuffled afresh, so Spark can split hubs."""
     moved = rows.join(moves.toDF(column, "moved"), column, "left")
     return moved.withColumn(column, F.coalesce("moved", column)).select(*rows.columns)
 

@@ -63,7 +63,8 @@ class KneserNey:
         the texts' n-grams otherwise; both give the same scores. An empty text gets no row.
         """
         texts = texts.select("key", "model", "text")
-        costs = self._look_up(texts) if fits_broadcast(self.entries, F.lit(0)) else self._join(texts)
+        fits = fits_broadcast(self.entries, F.lit(0))
+        costs = self._look_up(texts) if fits else self._join(texts)
         mean = F.sum("bits") / F.sum("n_bytes")
         return costs.where("n_bytes > 0").groupBy("key").agg(mean.alias("bits_per_byte"))
 
@@ -105,7 +106,8 @@ class KneserNey:
                 wanted = found.select("model", "gram", chance.alias("chance"))
         schema = f"key {_key_type(texts)}, model BIGINT, gram BIGINT, n_bytes BIGINT"
         # Both sides are shuffled afresh, which lets Spark split the commonest n-grams.
-        costs = map_slices(texts, list_grams, schema).join(saved(wanted, "chances"), ["model", "gram"])
+        held = map_slices(texts, list_grams, schema)
+        costs = held.join(saved(wanted, "chances"), ["model", "gram"])
         return costs.select("key", (-F.log2("chance") * F.col("n_bytes")).alias("bits"), "n_bytes")
 
 
@@ -154,13 +156,17 @@ def _entries(counts: DataFrame) -> DataFrame:
     discount = F.col("discounts")[F.least(count, F.lit(3)) - 1]
     peers = Window.partitionBy("model", "n", context)
     total = F.sum(count).over(peers)
+
+    def entry(hashed: Column, share: Column) -> Column:
+        return F.struct(hashed.alias("hash"), (share / total).alias("value"))
+
     weighted = counts.join(saved(_discounts(counts), "discounts"), ["model", "n"]).select(
-        F.struct(_hash(n, F.col("gram")).alias("hash"), ((count - discount) / total).alias("value")),
-        F.struct(_hash(-n, context).alias("hash"), (F.sum(discount).over(peers) / total).alias("value")),
-        F.col("gram") == F.min("gram").over(peers),
+        entry(_hash(n, F.col("gram")), count - discount).alias("own"),
+        entry(_hash(-n, context), F.sum(discount).over(peers)).alias("shared"),
+        (F.col("gram") == F.min("gram").over(peers)).alias("is_first"),
     )
-    both = F.when(F.col("is_first"), F.array("gram", "context")).otherwise(F.array("gram"))
-    return weighted.toDF("gram", "context", "is_first").select(F.inline(both))
+    both = F.when(F.col("is_first"), F.array("own", "shared")).otherwise(F.array("own"))
+    return weighted.select(F.inline(both))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:

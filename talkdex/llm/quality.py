@@ -95,9 +95,7 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     share = F.sum("count").over(language.orderBy("bits")) / F.sum("count").over(language)
     lower, upper = (F.min(F.when(F.col("share") >= q, F.col("bits"))) for q in (0.25, 0.75))
     margin = F.greatest(rules.fence * (upper - lower), F.lit(rules.min_margin))
-    bands = (
-        histogram.withColumn("share", share)
-        .groupBy("language")
-        .agg((lower - margin).alias("low"), (upper + margin).alias("high"), F.sum("count").alias("n"))
+    bands = histogram.withColumn("share", share).groupBy("language").agg(
+        (lower - margin).alias("low"), (upper + margin).alias("high"), F.sum("count").alias("n")
     )
     return saved(bands.where(F.col("n") >= rules.min_band_rows).drop("n"), "bands")

@@ -76,8 +76,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    copies = production_mix(sizes).copies(sizes)
-    return copies.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return production_mix(sizes).copies(sizes).select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur more than once."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    kept = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", kept)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def _repeated_edges(texts: DataFrame, k: int) -> DataFrame:
 
     An edge at position ``p`` of the source occurs at ``p + shifts[i]`` of ``owners[i]``. An edge
     that repeats within a slice is grouped there under a salt, and only its first occurrence goes on
-    to meet other slices. So the commonest passage sends no more than one record per slice to a task.
+    to meet other slices. So the commonest passage sends one record per slice to its task.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = bucket_count(texts.sparkSession, n_bytes // _BYTES_PER_WORD)
@@ -83,19 +83,20 @@ def _repeated_edges(texts: DataFrame, k: int) -> DataFrame:
         sent = np.concatenate([np.arange(len(hashes)), witnesses])
         hashes = hashes[sent]
         hashes[recurring] = scramble(hashes[recurring] + scramble(owners[:1]) + GOLDEN)
-        keys = hashes >> np.uint64(32)
-        return pack(_EDGE, hashes, n_buckets, key=keys, owner=owners[sent], position=positions[sent])
+        keys, owners, positions = hashes >> np.uint64(32), owners[sent], positions[sent]
+        return pack(_EDGE, hashes, n_buckets, key=keys, owner=owners, position=positions)
 
     # Sorting makes a task that is run again cut the same slices, and so draw the same salts.
-    edges = map_slices(texts.select("owner", "text").sortWithinPartitions("owner", "text"), send, PARCELS)
+    in_order = texts.select("owner", "text").sortWithinPartitions("owner", "text")
     schema = (
-        "source BIGINT, colour BIGINT, positions ARRAY<INT>, owners ARRAY<BIGINT>, shifts ARRAY<INT>"
+        "source BIGINT, colour BIGINT, positions ARRAY<INT>, "
+        "owners ARRAY<BIGINT>, shifts ARRAY<INT>"
     )
-    return saved(map_buckets(edges, _EDGE, _colour, schema), "edges")
+    return saved(map_buckets(map_slices(in_order, send, PARCELS), _EDGE, _colour, schema), "edges")
 
 
 def _groups_of_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the values that occur more than once, group by group, and the groups' sizes."""
+    """The indices of the repeated values, group by group, and the sizes of the groups."""
     order = values.argsort()
     starts, counts = runs(values[order])
     return order[ranges(starts[counts > 1], counts[counts > 1])], counts[counts > 1]
@@ -123,10 +124,10 @@ def _colour(records: np.ndarray) -> Columns:
 
 
 def nonbranching_paths(edges: DataFrame) -> DataFrame:
-    """Compact edges (``source``, ``colour``, ``position``) into paths from ``first`` to ``last``."""
+    """Compact each colour's edges, by ``position``, into paths from ``first`` to ``last``."""
     path = ["source", "colour"]
-    leaving = edges.select(*path, F.col("position").alias("node"), F.lit(True).alias("leaves"))
-    entering = edges.select(*path, (F.col("position") + 1).alias("node"), F.lit(True).alias("enters"))
+    leaving = edges.selectExpr(*path, "position AS node", "true AS leaves")
+    entering = edges.selectExpr(*path, "position + 1 AS node", "true AS enters")
     nodes = leaving.join(entering, [*path, "node"], "full")
     ends = nodes.where(F.col("leaves").isNull() | F.col("enters").isNull())
     last = F.lead("node").over(Window.partitionBy(*path).orderBy("node")) - 1
@@ -137,13 +138,12 @@ def nonbranching_paths(edges: DataFrame) -> DataFrame:
 def _path_occurrences(edges: DataFrame, k: int) -> DataFrame:
     """The words from ``start`` to before ``end`` of each ``owner`` that some path runs through."""
     paths = nonbranching_paths(edges.withColumn("position", F.explode("positions")))
-    # A colour's occurrences are listed once per bucket. Take those listed with a path's first edge.
+    # Every bucket that has edges of a colour lists the same occurrences for it.
     listed = edges.groupBy("source", "colour").agg(
         F.first(F.arrays_zip("owners", "shifts")).alias("occurrences")
     )
-    return paths.join(listed, ["source", "colour"]).select(
-        "first", "last", F.inline("occurrences")
-    ).select(
+    occurrences = paths.join(listed, ["source", "colour"]).select("*", F.inline("occurrences"))
+    return occurrences.select(
         F.col("owners").alias("owner"),
         (F.col("first") + F.col("shifts")).alias("start"),
         (F.col("last") + F.col("shifts") + k).alias("end"),

@@ -45,7 +45,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = words.counts[short]
     members = ranges(words.firsts[short], lengths)
     placed = words.hash_bytes(words.starts[members], words.ends[members])
-    wholes = np.add.reduceat(scramble(placed ^ scramble(ranges(1, lengths))), offsets_of(lengths)[:-1])
+    placed = scramble(placed ^ scramble(ranges(1, lengths)))
+    wholes = np.add.reduceat(placed, offsets_of(lengths)[:-1])
     places = owners.searchsorted(short)
     owners, hashes = np.insert(owners, places, short), np.insert(hashes, places, wholes)
     hashes = hashes.view(np.int64) & _HASH_MASK
@@ -106,7 +107,8 @@ def count_shingles(docs: DataFrame, width: int, share: Fraction) -> tuple[DataFr
 
     # The variant keeps different texts apart that have the same id.
     named = texts.dropna(subset="doc_id").withColumn("variant", F.hash("text"))
-    shared = map_buckets(map_slices(named, by_shingle, PARCELS), _RECORD, shared_by_document, PARCELS)
+    held = map_slices(named, by_shingle, PARCELS)
+    shared = map_buckets(held, _RECORD, shared_by_document, PARCELS)
     schema = "doc_id BIGINT, n_shingles BIGINT, anchor BIGINT, tokens ARRAY<BIGINT>"
     return sizes, saved(map_buckets(shared, _RECORD, as_sets, schema), "shingle-sets")
 
@@ -119,9 +121,10 @@ def _census(texts: DataFrame, width: int) -> DataFrame:
         hashes.sort()
         starts, counts = runs(hashes)
         frequent = counts >= _HOT_IN_SLICE
+        shingles = pa.array(hashes[starts[frequent]])
         return (
-            pa.concat_arrays([batch["doc_id"], pa.nulls(frequent.sum(), pa.int64())]),
-            pa.concat_arrays([pa.nulls(len(batch), pa.int64()), pa.array(hashes[starts[frequent]])]),
+            pa.concat_arrays([batch["doc_id"], pa.nulls(len(shingles), pa.int64())]),
+            pa.concat_arrays([pa.nulls(len(batch), pa.int64()), shingles]),
             np.concatenate([sizes, counts[frequent]]),
         )
 

@@ -9,7 +9,9 @@ from talkdex.llm.arrays import GOLDEN, piece_numbers, runs
 from talkdex.llm.batches import Columns
 from talkdex.llm.words import Words
 
-STATS = "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT"
+STATS = (
+    "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT"
+)
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WINDOW = 3

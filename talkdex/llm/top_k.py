@@ -120,7 +120,8 @@ class SortedLists:
 def _blocks(rows: DataFrame, block_values: int, at_least: int) -> tuple[DataFrame, int]:
     """One row per block, with its number and its vectors, and how many numbers there are."""
     usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    unique = saved(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).dropna(), "vectors")
+    unique = usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).dropna()
+    unique = saved(unique, "vectors")
     n_values = unique.agg(F.sum(F.size("vector") + _ROW_OVERHEAD_VALUES)).first()[0] or 0
     n_blocks = max(at_least, n_values // block_values + 1)
     by_block = unique.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
