@@ -41,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     text = secret_scan.masked("text")
     changes = {"text": text}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
+        changes["n_chars"] = F.coalesce(F.when(text != F.col("text"), F.length(text)), "n_chars")
     return docs.withColumns(changes)
 
 
