@@ -32,8 +32,6 @@ KNOWN_SHAPES = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-
 # Strings that look random but are harmless.
 ALLOW_LIST = (
     r"[0-9+/_-]+",  # numbers, dates and phone numbers
@@ -48,7 +46,6 @@ ALLOW_LIST = (
 class CharacterClass(NamedTuple):
     """An alphabet of keys, and the ``bits`` per character that a ``window`` of a key reaches."""
 
-    kind: str
     characters: str
     window: int
     bits: float
@@ -59,9 +56,9 @@ class ScanRules:
     """The classes to try, widest first, and patterns for whole strings that are no secrets."""
 
     classes: tuple[CharacterClass, ...] = (
-        CharacterClass("entropy_base64", _KEY_CHARACTER, 20, 3.8),
-        CharacterClass("entropy_base32", "[A-Z2-7]", 20, 3.5),
-        CharacterClass("entropy_hex", "[0-9A-Fa-f]", 20, 3.0),
+        CharacterClass("[A-Za-z0-9+/_-]", window=20, bits=3.8),  # base 64
+        CharacterClass("[A-Z2-7]", window=20, bits=3.5),  # base 32
+        CharacterClass("[0-9A-Fa-f]", window=20, bits=3.0),  # base 16
     )
     allow_list: tuple[str, ...] = ALLOW_LIST
 
@@ -148,7 +145,7 @@ class _Scanner:
             for span in found:
                 covered[span.start : span.end] = b"\1" * (span.end - span.start)
             found += [
-                Span(character_class.kind, *match.span(), match.start())
+                Span("entropy", *match.span(), match.start())
                 for match in stretch.finditer(text)
                 if covered.find(0, *match.span()) >= 0 and self._is_key(match[0], character_class)
             ]
