@@ -11,6 +11,10 @@ from talkdex.session import task_count
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 _BROADCAST_ROW_OVERHEAD_BYTES = 48
+# The 64-bit words of a sieve, which bound its broadcast. Ten million keys let 7% of others pass.
+_SIEVE_WORDS = 1 << 21
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -48,10 +52,20 @@ def measured(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows, F.lit(row_bytes)) else "merge")
 
 
-def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter to the rows with a ``wanted`` key. If the keys are few, it shuffles nothing."""
-    keys = measured(wanted.select(key), F.octet_length(key))
-    return lambda table: table.join(keys, key, "left_semi")
+def sieve(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with a ``wanted`` key, and a few others if the keys are many. No row is shuffled."""
+    rough, _ = _filter_steps(wanted, key)
+    return rough(table)
+
+
+def key_filter(wanted: DataFrame, key: str, slim: Transform = lambda rows: rows) -> Transform:
+    """A filter to exactly the rows with a ``wanted`` key.
+
+    If the keys are few, it shuffles nothing. Otherwise it shuffles what passes the ``sieve``, after
+    ``slim`` has reduced those rows to what is needed of them.
+    """
+    rough, exact = _filter_steps(wanted, key)
+    return lambda table: exact(slim(rough(table)))
 
 
 def keep_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -59,6 +73,21 @@ def keep_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.transform(key_filter(wanted, key))
 
 
+def _filter_steps(wanted: DataFrame, key: str) -> tuple[Transform, Transform]:
+    """Keys that are too many to broadcast are sent as one bit each, in a bitmap of fixed size."""
+    keys = wanted.select(key)
+    if fits_broadcast(keys, F.octet_length(key)):
+        return lambda table: table.join(F.broadcast(keys), key, "left_semi"), lambda table: table
+    word = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
+    bitmap = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
+    return (
+        lambda table: table.join(F.broadcast(bitmap), is_set, "left_semi"),
+        lambda table: table.join(keys.hint("merge"), key, "left_semi"),
+    )
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
