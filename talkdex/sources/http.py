@@ -29,9 +29,14 @@ Fetcher = Callable[[str], Answer]
 
 
 class HttpFetcher:
-    """Fetches over one pooled session, giving up on a silent or endlessly slow server."""
+    """Fetches over one pooled session, giving up on a silent, slow or endless answer."""
 
-    def __init__(self, silence_limit_s: float = 30.0, time_limit_s: float = 900.0):
+    def __init__(
+        self,
+        silence_limit_s: float = 30.0,
+        time_limit_s: float = 900.0,
+        max_body_bytes: int = MAX_BODY_BYTES,
+    ):
         try:
             import requests
         except ImportError as error:
@@ -40,6 +45,7 @@ class HttpFetcher:
         self.session.headers["User-Agent"] = f"talkdex/{__version__}"
         self._silence_limit_s = silence_limit_s
         self._time_limit_s = time_limit_s
+        self._max_body_bytes = max_body_bytes
 
     def __call__(self, url: str) -> Answer:
         deadline = time.monotonic() + self._time_limit_s
@@ -52,8 +58,8 @@ class HttpFetcher:
                 body += block
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"no whole answer within {self._time_limit_s:g} s")
-                if len(body) > MAX_BODY_BYTES:
-                    raise ValueError(f"the body is larger than {MAX_BODY_BYTES} bytes")
+                if len(body) > self._max_body_bytes:
+                    raise ValueError(f"the body is larger than {self._max_body_bytes} bytes")
         location = response.headers.get("Location")
         return Answer(
             status=response.status_code,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 from typing import Protocol
@@ -9,9 +10,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkdex.operators.keyed import fits_broadcast, look_up
+from talkdex.operators.keyed import look_up, sieve
 from talkdex.operators.tasks import describe, expand_rows
-from talkdex.session import checkpoint, task_count
+from talkdex.session import checkpoint, saved, task_count
 from talkdex.sources.http import Fetcher, HttpFetcher
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
@@ -99,27 +100,27 @@ class RecordedWeb:
 
     def get(self, requests: DataFrame, key: str, max_redirects: int = 0) -> DataFrame:
         """See ``Web.get``. Redirects are resolved first, so that bodies join in only once."""
-        reached = checkpoint(self._follow(requests, max_redirects))
-        answers, urls = self._answers, reached.select("final_url")
-        if fits_broadcast(urls, F.octet_length("final_url")):
-            answers = answers.join(F.broadcast(urls), "final_url", "left_semi")
+        reached = self._follow(requests, max_redirects)
+        answers = sieve(self._answers, reached, "final_url")
         answered = look_up(reached, answers, ["final_url"], key, _BODIES_PER_TASK, bulky=True)
         error = F.when(F.col("status").isNull(), F.coalesce("error", F.lit("no answer")))
         return answered.withColumn("error", error)
 
     def _follow(self, requests: DataFrame, max_redirects: int) -> DataFrame:
-        """Follow redirects by pointer doubling: tables of 1, 2, 4, ... hops, one join each."""
+        """Take the first few hops one by one. Only longer chains need a table of longer leaps."""
         walks = requests.withColumns({"final_url": F.col("url"), "hops": F.lit(0)})
-        jumps = self._redirects
-        for bit in range(max_redirects.bit_length()):
-            if bit:
-                jumps = checkpoint(_advance(jumps, jumps))
-            if max_redirects >> bit & 1:
-                walks = _advance(walks, jumps)
-        return walks
-
-
-def _advance(walks: DataFrame, jumps: DataFrame) -> DataFrame:
+        if not max_redirects:
+            return checkpoint(walks)
+        steps, stride = saved(self._redirects, "redirects"), math.isqrt(max_redirects)
+        n_leaps, n_steps = max_redirects // stride - 1, stride + max_redirects % stride
+        walks = checkpoint(_advance(walks, steps, n_steps))
+        if not n_leaps or walks.where(F.col("hops") == n_steps).isEmpty():
+            return walks
+        leaps = saved(_advance(steps, steps, stride - 1), "redirects")
+        return checkpoint(_advance(walks, leaps, n_leaps))
+
+
+def _advance(walks: DataFrame, jumps: DataFrame, times: int) -> DataFrame:
     """Both sides are slim and freshly shuffled, which lets Spark split a much-targeted URL."""
     onward = jumps.select(
         F.col("url").alias("final_url"), F.struct("final_url", "hops").alias("jump")
@@ -128,4 +129,6 @@ def _advance(walks: DataFrame, jumps: DataFrame) -> DataFrame:
         "final_url": F.coalesce("jump.final_url", "final_url"),
         "hops": F.col("hops") + F.coalesce("jump.hops", F.lit(0)),
     }
-    return walks.join(onward, "final_url", "left").withColumns(moved).drop("jump")
+    for _ in range(times):
+        walks = walks.join(onward, "final_url", "left").withColumns(moved).drop("jump")
+    return walks
