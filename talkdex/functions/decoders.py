@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import shutil
+import struct
 import subprocess
 import wave
 from collections.abc import Callable
@@ -18,17 +19,18 @@ from talkdex.functions.pcm import RATE
 
 Decoder = Callable[[bytes], tuple[np.ndarray, int]]
 
-_FFMPEG_TIME_LIMIT_S = 1_800
+FFMPEG_TIME_LIMIT_S = 1_800
 
 
 def decode_wav(content: bytes) -> tuple[np.ndarray, int]:
     """Decode 8- or 16-bit PCM WAV. A file that is shorter than its header says is refused."""
     with wave.open(io.BytesIO(content)) as reader:
         channels, width, rate, n_frames, *_ = reader.getparams()
-        if width not in (1, 2) or rate < 1:
-            raise ValueError(f"unsupported WAV format: {8 * width} bits at {rate} Hz")
+        bits, data_end = _declared(content)
+        if bits not in (8, 16) or rate < 1:
+            raise ValueError(f"unsupported WAV format: {bits} bits at {rate} Hz")
         data = reader.readframes(n_frames)
-    if len(data) < n_frames * channels * width:
+    if len(content) < data_end or len(data) < n_frames * channels * width:
         raise ValueError("WAV data is cut off")
     if width == 1:
         samples = (np.frombuffer(data, np.uint8).astype(np.int16) - 128) * 256
@@ -37,8 +39,26 @@ def decode_wav(content: bytes) -> tuple[np.ndarray, int]:
     return samples.reshape(-1, channels), rate
 
 
-def decode_with_ffmpeg(content: bytes) -> tuple[np.ndarray, int]:
-    """Decode MP3, or any other format that the executor's ``ffmpeg`` can read from a pipe."""
+def _declared(content: bytes) -> tuple[int, int]:
+    """A valid header's bits per sample and end of data, both of which ``wave`` rounds."""
+    offset, bits = len(b"RIFF....WAVE"), 0
+    while True:
+        name, size = struct.unpack_from("<4sI", content, offset)
+        offset += 8
+        if name == b"data":
+            return bits, offset + size
+        if name == b"fmt ":
+            *_, bits = struct.unpack_from("<HHIIHH", content, offset)
+        offset += size + size % 2
+
+
+def decode_with_ffmpeg(
+    content: bytes, time_limit_s: float = FFMPEG_TIME_LIMIT_S
+) -> tuple[np.ndarray, int]:
+    """Decode MP3, or any other format that the executor's ``ffmpeg`` can read from a pipe.
+
+    ``ffmpeg`` skips damaged frames and still ends well, so any error that it reports counts.
+    """
     program = shutil.which("ffmpeg")
     if program is None:
         raise RuntimeError("ffmpeg is not installed on this executor")
@@ -47,15 +67,17 @@ def decode_with_ffmpeg(content: bytes) -> tuple[np.ndarray, int]:
         [program, *arguments.split()],
         input=content,
         capture_output=True,
-        timeout=_FFMPEG_TIME_LIMIT_S,
+        timeout=time_limit_s,
     )
-    if done.returncode or not done.stdout:
+    if done.returncode or done.stderr.strip() or not done.stdout:
         raise ValueError(done.stderr.decode(errors="replace").strip() or "ffmpeg found no audio")
     return np.frombuffer(done.stdout, "<i2").reshape(-1, 1), RATE
 
 
-def decode_any(content: bytes) -> tuple[np.ndarray, int]:
+def decode_any(content: bytes, time_limit_s: float = FFMPEG_TIME_LIMIT_S) -> tuple[np.ndarray, int]:
     """Choose the decoder by the first bytes, since file names and content types often mislead."""
     if content[:1] in (b"", b"<"):
         raise ValueError("this is an empty file or a web page, not audio")
-    return decode_wav(content) if content.startswith(b"RIFF") else decode_with_ffmpeg(content)
+    if content.startswith(b"RIFF"):
+        return decode_wav(content)
+    return decode_with_ffmpeg(content, time_limit_s)

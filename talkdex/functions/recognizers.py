@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from pathlib import Path
 
@@ -17,7 +17,7 @@ import numpy as np
 from pyspark import SparkFiles
 
 from talkdex.functions.decoders import decode_wav
-from talkdex.functions.pcm import FULL_SCALE
+from talkdex.functions.pcm import FULL_SCALE, RATE
 
 Recognizer = Callable[[bytes], str]
 RecognizerFactory = Callable[[], Recognizer]
@@ -57,9 +57,19 @@ class OnnxRecognizer:
     bracketed tokens such as ``<pad>`` are silent. Both are paths on the executors, or the names of
     files sent to them with ``spark-submit --files``. ``standardize`` scales each chunk to zero mean
     and unit variance, for models that were trained so.
+
+    The model never hears more than ``window_s`` seconds at once, plus ``context_s`` on either side
+    whose frames are thrown away, so talk without a pause needs no more memory than any other.
     """
 
-    def __init__(self, model: str, vocabulary: str, standardize: bool = True) -> None:
+    def __init__(
+        self,
+        model: str,
+        vocabulary: str,
+        standardize: bool = True,
+        window_s: int = 30,
+        context_s: int = 2,
+    ) -> None:
         try:
             import onnxruntime
         except ImportError as error:
@@ -69,6 +79,7 @@ class OnnxRecognizer:
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(_executor_file(model), options)
         self._standardize = standardize
+        self._window, self._context = window_s * RATE, context_s * RATE
         self._spelling = {
             index: "" if re.fullmatch(r"<.+>|\[.+\]", token) else re.sub("[|▁]", " ", token)
             for token, index in json.loads(_executor_file(vocabulary).read_bytes()).items()
@@ -78,10 +89,18 @@ class OnnxRecognizer:
         signal = _samples(wav).astype(np.float32) / FULL_SCALE
         if self._standardize:
             signal = (signal - signal.mean()) / np.sqrt(signal.var() + np.float32(1e-7))
-        scores = self._session.run(None, {self._session.get_inputs()[0].name: signal[None]})[0]
-        best_tokens = (index for index, _ in groupby(scores[0].argmax(axis=-1).tolist()))
+        best_tokens = (index for index, _ in groupby(self._best_per_frame(signal)))
         return " ".join("".join(self._spelling[index] for index in best_tokens).split())
 
+    def _best_per_frame(self, signal: np.ndarray) -> Iterator[int]:
+        for start in range(0, len(signal), self._window):
+            lead = min(start, self._context)
+            heard = signal[start - lead : start + self._window + self._context]
+            scores = self._session.run(None, {self._session.get_inputs()[0].name: heard[None]})[0]
+            best = scores[0].argmax(axis=-1).tolist()
+            first, last = (round(at * len(best) / len(heard)) for at in (lead, lead + self._window))
+            yield from best[first:last]
+
 
 def _executor_file(name: str) -> Path:
     return Path(name) if Path(name).exists() else Path(SparkFiles.get(name))

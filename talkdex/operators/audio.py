@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from talkdex.functions import pcm
 from talkdex.functions.decoders import Decoder, decode_any
-from talkdex.functions.recognizers import RecognizerFactory
+from talkdex.functions.recognizers import Recognizer, RecognizerFactory
 from talkdex.operators.tasks import Step, describe, expand_rows
 from talkdex.schemas import column_names
 

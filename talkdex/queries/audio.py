@@ -12,7 +12,7 @@ from talkdex.functions.decoders import decode_any, decode_wav
 from talkdex.functions.pcm import FixedCuts, SilenceCuts
 from talkdex.operators import audio
 from talkdex.operators.storage import stored_objects
-from talkdex.plans.transcribe import chunk_table
+from talkdex.plans.transcribe import chunk_table, convert_files
 from talkdex.queries.dataset import RECORDING_PATTERN, STAND_IN, STORE_ROOT, DataSet
 from talkdex.sources.files import select_files
 
@@ -25,12 +25,13 @@ def audio_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audio_decode_mp3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loose file, MP3 or not, decoded to mono 16 kHz WAV, or the error that prevented it.
+    """Every loose file, MP3 or not, as saved in mono 16 kHz WAV, or the error that prevented it.
 
     MP3 needs ``ffmpeg`` on the executors; without it those files get an error that says so.
     """
-    converted = audio.normalize(DataSet(spark, data_dir).spread_table("audio_files"), decode_any)
-    return converted.select(
+    data = DataSet(spark, data_dir)
+    converted = convert_files(data.spread_table("audio_files"), data.output("wav"), decode_any)
+    return converted.rows.select(
         "path",
         F.col("error").isNull().alias("ok"),
         "duration_ms",

@@ -15,14 +15,23 @@ from talkdex.plans import service, transcribe
 from talkdex.plans.results import StageResult
 from talkdex.queries.dataset import RECORDING_PATTERN, STAND_IN, DataSet
 from talkdex.sources.files import select_files
+from talkdex.sources.models import shipped_onnx_recognizer
 
 
 def transcribe_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the transcription job with the stand-in recognizer."""
-    return backlog_outcomes(DataSet(spark, data_dir), STAND_IN)
+    return _backlog_outcomes(DataSet(spark, data_dir), STAND_IN)
 
 
-def backlog_outcomes(data: DataSet, transcriber: transcribe.Transcriber) -> DataFrame:
+def transcribe_with_model(
+    spark: SparkSession, data_dir: str, model: str, vocabulary: str, standardize: bool = True
+) -> DataFrame:
+    """The outcome of the transcription job with your own ONNX model, from any path Spark reads."""
+    recognizer = shipped_onnx_recognizer(spark, model, vocabulary, standardize)
+    return _backlog_outcomes(DataSet(spark, data_dir), transcribe.Transcriber(recognizer))
+
+
+def _backlog_outcomes(data: DataSet, transcriber: transcribe.Transcriber) -> DataFrame:
     """Each pending episode's status after the transcription job, and its saved transcript."""
     catalog = data.catalog()
     outcomes = transcribe.transcribe_backlog(catalog, data.store(), transcriber).rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import subprocess
 import sys
 from unittest.mock import Mock
 
@@ -127,6 +128,7 @@ def test_other_formats_go_through_ffmpeg(monkeypatch, tmp_path):
         f"#!{sys.executable}\n"
         "import sys\n"
         "data = sys.stdin.buffer.read()\n"
+        "sys.stderr.write('Header missing' if data.endswith(b'??') else '')\n"
         "sys.stdout.buffer.write(data[3:]) if data[:3] == b'ID3' else sys.exit('Invalid data')\n"
     )
     monkeypatch.setenv("PATH", str(tmp_path))
@@ -137,6 +139,10 @@ def test_other_formats_go_through_ffmpeg(monkeypatch, tmp_path):
     assert (frames.tolist(), rate) == ([[1], [-1]], 16_000)
     with pytest.raises(ValueError, match="Invalid data"):
         decode_any(b"junk")
+    with pytest.raises(ValueError, match="Header missing"):
+        decode_any(b"ID3\x01\x00??")
+    with pytest.raises(subprocess.TimeoutExpired):
+        decode_any(b"ID3\x01\x00", time_limit_s=0)
     with pytest.raises(ValueError, match="web page"):
         decode_any(b"<html>")
 
@@ -158,6 +164,24 @@ def test_ctc_decoding_merges_repeats_and_drops_blanks(monkeypatch, tmp_path):
     assert signal.std() == pytest.approx(1, abs=1e-3)
 
 
+def test_a_model_hears_long_talk_in_windows_and_loses_no_frame(monkeypatch, tmp_path):
+    (tmp_path / "tokens.json").write_text(json.dumps({f"w{n}|": n for n in range(9)}))
+    runtime, lengths = Mock(), []
+
+    def level_per_tenth_second(_, inputs):
+        (signal,) = inputs.values()
+        lengths.append(signal.shape[1])
+        return [np.eye(9)[np.rint(signal[:, ::1_600] * 32.768).astype(int)]]
+
+    session = runtime.InferenceSession.return_value
+    session.get_inputs.return_value, session.run = [Mock()], level_per_tenth_second
+    monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
+    recognize = OnnxRecognizer(".", str(tmp_path / "tokens.json"), False, window_s=2, context_s=1)
+    levels = [1, 2, 3, 4, 5, 6, 7] * 5
+    text = recognize(wav(*(tone(300, level * 1_000) for level in levels)))
+    assert text.split() == [f"w{level}" for level in levels] and max(lengths) == 4 * 16_000
+
+
 def test_a_shipped_model_is_found_by_name_where_spark_put_it(spark, monkeypatch, tmp_path):
     folder = write_files(tmp_path, {"shipped.onnx": b"made-up model", "shipped.json": b"{}"})
     runtime = Mock()
