@@ -1,82 +1,85 @@
-"""Subjects learned from the transcripts alone: spherical k-means over TF-IDF vectors, on MLlib."""
+"""Subjects learned from the transcripts alone: spherical k-means over hashed terms, on MLlib.
 
-from __future__ import annotations
+Every term is hashed into one of a fixed number of slots, so the model has a bounded size and no
+term is left out. A slot weighs by how rare it is, and by how much more its occurrences cluster in
+few texts than chance would have it, which is what marks the words of a subject (residual IDF;
+Church and Gale, 1995).
+"""
 
-import math
+from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkdex.operators.postings import EPISODE_TERM, with_terms
-from talkdex.session import checkpoint
+from talkdex.operators.postings import with_terms
 
 N_TOPICS = 12
+N_SLOTS = 1 << 16
 
-# A term tells subjects apart if at least this share of the texts holds it,
-_RAREST_SHARE = 0.01
-# and no more of them than this many topics of average size would have.
-_COMMONEST_IN_TOPICS = 1.5
-# This bounds the size of the model, which every executor receives.
-_VOCABULARY_SIZE = 20_000
-# Every text holds EPISODE_TERM at this weight, so a text of unknown words still has a direction.
-_FAINT_WEIGHT = 1e-6
-# A fit whose largest topic holds more than this share is tried again with the next seed.
-_LOPSIDED_SHARE = 0.45
+# Even a slot that does not cluster weighs a little, so that every text has a direction.
+_LEAST_CLUSTERING = 1e-3
 _SEEDS = (1, 2, 3)
 
 
 def topic_inputs(episodes: DataFrame) -> DataFrame:
     """The episodes that have any talk, with ``doc_len`` and the ``terms`` that a model reads."""
-    spoken = with_terms(episodes).where(F.col("doc_len") > 0)
-    return spoken.withColumn("terms", F.array_append("terms", EPISODE_TERM))
+    return with_terms(episodes).where(F.col("doc_len") > 0)
 
 
-def fit_vectorizer(episodes: DataFrame, n_topics: int = N_TOPICS) -> PipelineModel | None:
-    """A model that turns ``terms`` into TF-IDF ``features``; None if nothing is said at all.
+def distinct_texts(episodes: DataFrame) -> DataFrame:
+    """``topic_inputs`` for each distinct transcript, with the ``weight`` that it has in a fit.
 
-    Equal transcripts count once, so that a much-copied one does not make its terms look common.
+    That is the root of its number of copies: enough for a much-copied text to get a topic of its
+    own instead of swelling another, and too little for it to outweigh the rest.
     """
-    texts = topic_inputs(episodes.select("transcription").distinct())
-    held = texts.select(F.explode(F.array_distinct("terms")).alias("term"))
-    df = checkpoint(held.groupBy("term").count())
-    n_texts = df.agg(F.max("count")).first()[0]
-    if n_texts is None:
-        return None
-    most = min(_COMMONEST_IN_TOPICS * n_texts / n_topics, n_texts - 1)
-    telling = df.where(F.col("count").between(max(2, _RAREST_SHARE * n_texts), most))
-    vocabulary = telling.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
-    weights = {EPISODE_TERM: _FAINT_WEIGHT} | {t: math.log(n_texts / n) for t, n in vocabulary}
-    count = CountVectorizerModel.from_vocabulary(list(weights), "terms", "tf")
-    weigh = ElementwiseProduct(scalingVec=[*weights.values()], inputCol="tf", outputCol="features")
+    texts = episodes.groupBy("transcription").agg(F.sqrt(F.count("*")).alias("weight"))
+    return topic_inputs(texts)
+
+
+def fit_vectorizer(texts: DataFrame, n_slots: int = N_SLOTS) -> PipelineModel:
+    """A model that turns ``terms`` into ``features``, from counts per slot and per text length."""
+    count = HashingTF(numFeatures=n_slots, inputCol="terms", outputCol="tf")
+    tf = F.unwrap_udt("tf")
+    held = count.transform(texts).select(F.inline(F.arrays_zip(tf["indices"], tf["values"])))
+    totals = held.toDF("slot", "tf").groupBy("slot").agg(F.count("*"), F.sum("tf"))
+    slots, holders, occurrences = (column.to_numpy() for column in totals.toArrow().columns)
+    by_length = texts.groupBy(F.round(4 * F.log2("doc_len"))).agg(F.count("*"), F.avg("doc_len"))
+    rates = occurrences / occurrences.sum()
+    lengths = [(n_texts, length) for _, n_texts, length in sorted(by_length.collect())]
+    holders_by_chance = sum(-n_texts * np.expm1(-length * rates) for n_texts, length in lengths)
+
+    clustering, df = np.zeros(n_slots), np.ones(n_slots)
+    clustering[slots], df[slots] = np.log(holders_by_chance / holders) * (holders > 1), holders
+    rarity = np.log((1 + sum(n_texts for n_texts, _ in lengths)) / df)
+    weights = DenseVector(np.maximum(clustering, _LEAST_CLUSTERING) * rarity)
+    weigh = ElementwiseProduct(scalingVec=weights, inputCol="tf", outputCol="features")
     return PipelineModel([count, weigh])
 
 
 def fit_clusters(vectors: DataFrame, n_topics: int = N_TOPICS) -> KMeansModel:
-    """The first clustering of the ``features`` that is not lopsided, or else the least so."""
-    # Texts without a telling term all look alike. Only many of them deserve their own topic.
-    is_telling = F.size(F.unwrap_udt("features")["values"]) > 1
-    blank_share = vectors.agg(F.avg((~is_telling).cast("int"))).first()[0]
-    training = vectors if blank_share > 1 / n_topics else vectors.where(is_telling)
-    fits = []
-    for seed in _SEEDS:
-        estimator = KMeans(k=n_topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
-        fits.append(estimator.fit(training))
-        sizes = fits[-1].summary.clusterSizes
-        if max(sizes) <= _LOPSIDED_SHARE * sum(sizes):
-            break
-    return min(fits, key=lambda fit: max(fit.summary.clusterSizes))
-
-
-def leading_terms(spark: SparkSession, model: PipelineModel, per_topic: int = 10) -> DataFrame:
-    """The terms that weigh most in each topic, by which a reader can name it."""
-    vocabulary = model.stages[0].vocabulary[1:]
-    rows = [
-        (topic, rank, vocabulary[index], float(centre[index + 1]))
+    """Of a few clusterings of the weighted ``features``, the one with the lowest training cost."""
+    estimator = KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic")
+    fits = [estimator.setWeightCol("weight").setSeed(seed).fit(vectors) for seed in _SEEDS]
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
+def leading_terms(texts: DataFrame, model: PipelineModel, per_topic: int = 10) -> DataFrame:
+    """The commonest term of each slot that weighs most in a topic, by which to name the topic."""
+    leaders = [
+        (topic, rank, int(slot), float(centre[slot]))
         for topic, centre in enumerate(model.stages[-1].clusterCenters())
-        for rank, index in enumerate(np.argsort(-centre[1:])[:per_topic], 1)
+        for rank, slot in enumerate(np.argsort(-centre)[:per_topic], 1)
     ]
-    return spark.createDataFrame(rows, "topic INT, rank INT, term STRING, weight DOUBLE")
+    schema = "topic INT, rank INT, slot INT, weight DOUBLE"
+    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    hashed = model.stages[0].transform(terms.withColumn("terms", F.array("term")))
+    names = hashed.groupBy(F.unwrap_udt("tf")["indices"][0].alias("slot")).agg(
+        F.max_by("term", F.struct("count", "term")).alias("term")
+    )
+    named = texts.sparkSession.createDataFrame(leaders, schema).join(names, "slot")
+    return named.select("topic", "rank", "term", "weight")

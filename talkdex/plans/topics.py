@@ -7,26 +7,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkdex.operators import topics
-from talkdex.session import checkpoint
+from talkdex.session import cached, checkpoint, task_count
 
 _LABEL_COLUMNS = ("episode_id", "feed_url", "doc_len", "topic")
 
 
 def train_topics(
-    episodes: DataFrame, model_folder: str, n_topics: int = topics.N_TOPICS
+    episodes: DataFrame,
+    model_folder: str,
+    n_topics: int = topics.N_TOPICS,
+    n_slots: int = topics.N_SLOTS,
 ) -> DataFrame:
     """Save a new model and its topics' ``leading_terms``, and return the episodes' labels."""
     inputs = topics.topic_inputs(episodes.select("episode_id", "feed_url", "transcription"))
-    vectorizer = topics.fit_vectorizer(episodes, n_topics)
-    if vectorizer is None:
+    # A set order keeps the random starts of the fit from depending on how the input is laid out.
+    texts = topics.distinct_texts(episodes).repartition(task_count(episodes.sparkSession), "terms")
+    texts = checkpoint(texts.sortWithinPartitions(F.xxhash64("terms"), "weight"))
+    if texts.isEmpty():
         return inputs.withColumn("topic", F.lit(0)).select(*_LABEL_COLUMNS)
-    vectors = checkpoint(vectorizer.transform(inputs).drop("terms", "tf"))
-    clusters = topics.fit_clusters(vectors, n_topics)
-    model = PipelineModel([*vectorizer.stages, clusters])
+    vectorizer = topics.fit_vectorizer(texts, n_slots)
+    with cached(vectorizer.transform(texts).select("features", "weight")) as vectors:
+        model = PipelineModel([*vectorizer.stages, topics.fit_clusters(vectors, n_topics)])
     model.save(f"{model_folder}/model")
-    leading_terms = topics.leading_terms(episodes.sparkSession, model)
-    leading_terms.write.parquet(f"{model_folder}/leading_terms")
-    return clusters.transform(vectors).select(*_LABEL_COLUMNS)
+    topics.leading_terms(texts, model).write.parquet(f"{model_folder}/leading_terms")
+    return model.transform(inputs).select(*_LABEL_COLUMNS)
 
 
 def apply_topics(episodes: DataFrame, model_folder: str) -> DataFrame:
