@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ _TIMES = ("published", "updated", "ingested_at")
 _SOURCE = ", ".join(
     f"`{field}`: {'VARIANT' if field == 'Feed' else 'STRING'}" for field in _FIELDS.values()
 )
-_LINE = f"ARRAY<STRUCT<_id: VARIANT, _source: STRUCT<{_SOURCE}>, end_of_line: BOOLEAN>>"
+# A field that no line can hold, because its name cannot be guessed.
+_END_OF_LINE = f"end_{uuid.uuid4().hex}"
+_LINE = f"ARRAY<STRUCT<_id: VARIANT, _source: STRUCT<{_SOURCE}>, {_END_OF_LINE}: BOOLEAN>>"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
@@ -33,10 +37,10 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     """Per line: ``old_id`` and the typed episode columns, or the ``reason`` to reject ``line``."""
     # from_json ignores what follows a value, so the line is read as the first of two array
     # elements: the second is reached only if the line is exactly one JSON value.
-    padded = F.concat(F.lit("["), "line", F.lit(', {"end_of_line": true}]'))
+    padded = F.concat(F.lit("["), "line", F.lit(f', {{"{_END_OF_LINE}": true}}]'))
     parsed = lines.withColumn("values", once(F.from_json(padded, _LINE, _READ_OPTIONS)))
     document = F.get("values", 0)
-    is_whole = (F.array_size("values") == 2) & F.get("values", 1)["end_of_line"]
+    is_whole = (F.array_size("values") == 2) & F.get("values", 1)[_END_OF_LINE]
     fields = parsed.select(
         "line_id",
         "line",
@@ -80,8 +84,8 @@ def most_advanced(documents: DataFrame) -> DataFrame:
 
 
 def to_documents(episodes: DataFrame) -> DataFrame:
-    """One JSON ``line`` per episode. Nulls and pending transcripts are left out."""
+    """One JSON ``line`` per ``episode_id``. Nulls and pending transcripts are left out."""
     source = F.struct(*(F.col(name).alias(field) for name, field in _FIELDS.items()))
     document = F.struct(F.col("episode_id").alias("_id"), source.alias("_source"))
     finished = episodes.withColumn("transcription", finished_transcript())
-    return finished.select(F.to_json(document, _WRITE_OPTIONS).alias("line"))
+    return finished.select("episode_id", F.to_json(document, _WRITE_OPTIONS).alias("line"))

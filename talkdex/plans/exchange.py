@@ -10,7 +10,8 @@ from talkdex.operators.episodes import with_episode_id
 from talkdex.operators.keyed import look_up
 from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
-from talkdex.sources.tables import LineTable, SavedTable
+from talkdex.sources.files import read_lines, write_lines
+from talkdex.sources.tables import SavedTable
 
 REJECTED_LINES = "line_id STRING, line STRING, reason STRING"
 ID_MAP = "old_id STRING, episode_id STRING, action STRING"
@@ -46,8 +47,7 @@ def import_export(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return id_map.append(mapped.withColumn("action", action)).drop("batch")
 
 
-def export_documents(episodes: DataFrame, export_path: str) -> LineTable:
-    """Write one JSON line per episode. The new export replaces the last once it is complete."""
-    export = LineTable(episodes.sparkSession, export_path)
-    export.replace(documents.to_documents(episodes))
-    return export
+def export_documents(episodes: DataFrame, export_path: str) -> DataFrame:
+    """Write a folder with one JSON line per episode, in place of the last export, and read it."""
+    write_lines(documents.to_documents(episodes), export_path, "episodes", key="episode_id")
+    return read_lines(episodes.sparkSession, export_path)

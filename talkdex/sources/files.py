@@ -1,15 +1,22 @@
-"""Reading text files, landed Parquet files and folders of recordings."""
+"""Text files, landed Parquet files and folders of recordings."""
 
 from __future__ import annotations
 
 import fnmatch
+import os
+import re
+from collections.abc import Iterator
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from talkdex import schemas
-from talkdex.sources.filesystem import Location
+from talkdex.operators.tasks import expand_rows
+from talkdex.session import task_count
+from talkdex.sources.filesystem import Location, open_in_task, write_whole
 from talkdex.sources.tables import no_rows
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -46,12 +53,58 @@ def read_landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The path, time and length of a folder's files, opening none. A missing folder is empty."""
-    if not Location(spark, folder).exists():
+    """The path, time and length of a folder's files, opening none. A missing folder is empty.
+
+    The names in a mounted folder are streamed out and looked up by all tasks, so no process holds
+    them. Other stores offer tasks no such stream, and are listed by Spark's file source.
+    """
+    location = Location(spark, folder)
+    if not location.exists():
         return no_rows(spark, schemas.FILES).drop("content")
-    # Spark sizes the tasks by the files' bytes, which a listing never reads.
-    files = _binary_files(spark.read, folder, "*").drop("content")
-    return files.coalesce(spark.sparkContext.defaultParallelism)
+    if not (root := location.qualified()).startswith("file:"):
+        # Spark sizes the tasks by the files' bytes, which a listing never reads.
+        files = _binary_files(spark.read, folder, "*").drop("content")
+        return files.coalesce(spark.sparkContext.defaultParallelism)
+    roots = spark.range(0, 1, 1, 1).select(F.lit(root).alias("path"))
+    paths = expand_rows(roots, lambda: _mounted_files, ["path"], "path STRING")
+    spread = paths.hint("rebalance", "path")
+    return expand_rows(spread, lambda: _look_at, ["path"], "modified_at TIMESTAMP, length BIGINT")
+
+
+def _mounted_files(folder: str) -> Iterator[tuple[str]]:
+    with os.scandir(folder.removeprefix("file:")) as entries:
+        yield from ((f"{folder}/{entry.name}",) for entry in entries if entry.is_file())
+
+
+def _look_at(path: str) -> Iterator[tuple[int, int]]:
+    """An unfinished copy may have got its real name since it was listed."""
+    with suppress(FileNotFoundError):
+        status = os.stat(path.removeprefix("file:"))
+        yield status.st_mtime_ns // 1_000, status.st_size
+
+
+def write_lines(lines: DataFrame, folder: str, stem: str, key: str) -> None:
+    """Make ``line`` the whole content of the files ``stem-N.json`` in ``folder``.
+
+    A rerun rewrites every such file and removes nothing. ``key`` decides a line's file, so while
+    the number of files stays the same, even a stopped rerun leaves no line twice.
+    """
+    spark = lines.sparkSession
+    location = Location(spark, folder)
+    earlier = (re.fullmatch(rf"{re.escape(stem)}-(\d+)\.json", n) for n in location.child_names())
+    n_files = max([task_count(spark), *(int(match[1]) + 1 for match in earlier if match)])
+    location.make_folder()
+    target = location.for_tasks()
+
+    def write(file: tuple[pa.Scalar], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = ("".join(batch["text"].to_pylist()).encode() for batch in rows)
+        write_whole(*open_in_task(target), f"{stem}-{file[0].as_py():05d}.json", blocks)
+        yield pa.record_batch({"file": [file[0].as_py()]})
+
+    placed = lines.select(F.pmod(F.xxhash64(key), F.lit(n_files)), F.concat("line", F.lit("\n")))
+    every_file = spark.range(n_files).select(F.col("id").alias("file"), F.lit("").alias("text"))
+    written = every_file.union(placed).groupBy("file").applyInArrow(write, "file BIGINT")
+    written.write.format("noop").mode("append").save()
 
 
 def read_recordings(
@@ -65,6 +118,12 @@ def read_recordings(
     return select_files(files, "*", root=Location(spark, folder).qualified())
 
 
+def recordings_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for rows of audio, of which Parquet would otherwise gather 100 in each page."""
+    every_row = {f"parquet.page.size.row.check.{bound}": "1" for bound in ("min", "max")}
+    return rows.write.options(**every_row)
+
+
 def select_files(files: DataFrame, pattern: str, root: str = "") -> DataFrame:
     """The rows of a table of files that a scan of the folder tree would read.
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterable
+from contextlib import closing, suppress
+from urllib.parse import urlencode
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -12,13 +15,22 @@ class Location:
     """A path as Spark itself sees it, through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(self._settings)
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as file listings spell it."""
         return self._files.makeQualified(self._path).toString().rstrip("/")
 
+    def for_tasks(self) -> str:
+        """The path for ``open_in_task``. An S3 path takes Spark's endpoint and region along."""
+        path = self.qualified()
+        if not path.startswith("s3a://"):
+            return path
+        endpoint, region = (self._settings.get(f"fs.s3a.endpoint{key}") for key in ("", ".region"))
+        return s3_uri(path, endpoint, region)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -27,7 +39,11 @@ class Location:
         """The names directly inside this folder; none if it is missing."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # The names come over as one text, since every call into the JVM is a round trip.
+        statuses = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listed.split("\0") if path]
 
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this path, and their total size in bytes."""
@@ -38,6 +54,10 @@ class Location:
         """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
 
+    def remove_folder(self) -> None:
+        """Remove this folder. Only for one that the caller has just made itself."""
+        self._files.delete(self._path, True)
+
     def create(self, content: bytes) -> None:
         """Write a small new file. An existing one is never replaced."""
         with closing(self._files.create(self._path, False)) as stream:
@@ -48,9 +68,34 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
 
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
+
+
+def s3_uri(hadoop_path: str, endpoint: str | None, region: str | None) -> str:
+    """An ``s3a://`` path as Arrow spells it. Credentials come from the executors' environment."""
+    scheme, _, host = (endpoint or "").rpartition("://")
+    options = {"scheme": scheme, "endpoint_override": host, "region": region}
+    query = urlencode({name: value for name, value in options.items() if value})
+    return f"s3://{hadoop_path.removeprefix('s3a://')}?{query}".removesuffix("?")
+
+
+def open_in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and path by which a Python worker reaches ``Location.for_tasks``."""
+    if path.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(path)
+
 
-def open_in_task(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path by which a Python worker reaches a qualified Hadoop path."""
-    if qualified_path.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), qualified_path.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(qualified_path.replace("s3a://", "s3://", 1))
+def write_whole(files: arrow_fs.FileSystem, root: str, name: str, blocks: Iterable[bytes]) -> None:
+    """Write a file under a hidden name first, so that it shows its old content or all the new."""
+    unfinished = f"{root}/.{uuid.uuid4().hex}.tmp"
+    try:
+        with files.open_output_stream(unfinished) as target:
+            for block in blocks:
+                target.write(block)
+        files.move(unfinished, f"{root}/{name}")
+    except OSError:
+        with suppress(OSError):
+            files.delete_file(unfinished)
+        raise

@@ -1,24 +1,27 @@
 """Saved tables: plain folders to which every write adds one numbered subfolder.
 
-A subfolder counts once Spark has put its ``_SUCCESS`` marker there, so a job that stops midway
-leaves the table as it was. Nothing is overwritten or deleted, so a job can replace the table it is
-reading and a running reader is never disturbed. Each table takes one writer at a time.
+A subfolder counts once it has a ``_SUCCESS`` marker, so a job that stops midway leaves the table
+as it was. No finished write is overwritten or deleted, so a job can replace the table it is reading
+and a running reader is never disturbed. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkdex.operators.keyed import last_per_key
-from talkdex.schemas import column_names
 from talkdex.sources.filesystem import Location
 
 _FULL = "-full"
-_BATCH_FOLDER = re.compile(rf"batch-(\d+)(?:{_FULL})?")
+_BATCH_FOLDER = re.compile(rf"batch-(\d+)(?:{_FULL}|-since-(\d+))?")
+_FOLDERS_PER_MERGE = 16
+# A write without rows leaves one file that holds only the schema, far smaller than this.
+_SURELY_FILLED_BYTES = 8_192
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -26,9 +29,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-class SavedTable:
+class LandedTable:
     """A Parquet table. Its rows come back with ``batch``, the number of the write that saved them.
 
+    Appended rows lie in exactly one file each, so streams and other tools can read the folder too.
     ``seed`` names an existing Parquet table that supplies the first rows. It is read where it lies
     and never changed.
     """
@@ -47,54 +51,43 @@ class SavedTable:
         """The number of the last finished write; 0 before the first."""
         return max(self.live_folders(), default=0)
 
-    def base_version(self) -> int:
-        """The number of the last write that replaced the table; 0 if there was none."""
-        full = (batch for batch, folder in self.live_folders().items() if folder.endswith(_FULL))
-        return next(full, 0)
-
     def read(self, after: int = -1) -> DataFrame:
         """The rows as of now, or only those saved ``after`` a version. Later writes don't show."""
-        return self._load([path for batch, path in self.live_folders().items() if batch > after])
+        rows = self._load([path for batch, path in self.live_folders().items() if batch > after])
+        return rows if after < 0 else rows.where(F.col("batch") > after)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as saved, so that using them recomputes nothing."""
-        return self._write(rows, "")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as saved."""
-        return self._write(rows, _FULL)
+        return self._finish(self._write(rows))
 
     def live_folders(self) -> dict[int, str]:
-        """The folders that make up the table, by batch: the last full write and all after it."""
-        live = {}
+        """The folders that make up the table, by batch, newest first."""
+        live, covered_from = {}, math.inf
         for batch, folder in sorted(self._folders().items(), reverse=True):
-            if Location(self.spark, f"{folder}/_SUCCESS").exists():
-                live[batch] = folder
+            if batch < covered_from and Location(self.spark, f"{folder}/_SUCCESS").exists():
+                live[batch], covered_from = folder, _first_batch(folder)
                 if folder.endswith(_FULL):
                     return live
         return live | {0: self._seed} if self._seed else live
 
-    def retired_folders(self) -> list[str]:
-        """Replaced and abandoned writes, which the owner may delete once no job reads them."""
-        live = self.live_folders()
-        newest = max(live, default=0)
-        folders = sorted(self._folders().items())
-        return [folder for batch, folder in folders if batch < newest and batch not in live]
-
     def _folders(self) -> dict[int, str]:
         matches = map(_BATCH_FOLDER.fullmatch, Location(self.spark, self.path).child_names())
         return {int(match[1]): f"{self.path}/{match[0]}" for match in matches if match}
 
-    def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
+    def _write(self, rows: DataFrame, suffix: str = "", keep_batch: bool = False) -> str:
+        """Fill the next folder, which does not count until it is finished."""
         batch = max(self._folders(), default=0) + 1
         folder = f"{self.path}/batch-{batch:06d}{suffix}"
-        writer = self._writer(rows.select(*column_names(self._schema)), batch)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return self._load([folder])
-
-    def _writer(self, rows: DataFrame, batch: int) -> DataFrameWriter:
         typed = [f"CAST({' AS '.join(column.split())})" for column in self._schema.split(",")]
-        return rows.selectExpr(*typed, f"{batch}L AS batch").write.format("parquet")
+        writer = rows.selectExpr(*typed, "batch" if keep_batch else f"{batch}L AS batch").write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+        return folder
+
+    def _finish(self, folder: str) -> DataFrame:
+        marker = Location(self.spark, f"{folder}/_SUCCESS")
+        if not marker.exists():
+            marker.create(b"")
+        return self._load([folder])
 
     def _load(self, folders: list[str]) -> DataFrame:
         schema = f"{self._schema}, batch BIGINT"
@@ -103,6 +96,42 @@ class SavedTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
+class SavedTable(LandedTable):
+    """A table that can be replaced, and that stays cheap to read however often it is appended to.
+
+    An append without rows adds no folder. Every 16 folders of one generation are copied into one,
+    which supersedes them, so a table has logarithmically many live folders.
+    """
+
+    def base_version(self) -> int:
+        """The number of the last write that replaced the table; 0 if there was none."""
+        full = (batch for batch, folder in self.live_folders().items() if folder.endswith(_FULL))
+        return next(full, 0)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as saved, so that using them recomputes nothing."""
+        while peers := _full_generation(live := self.live_folders()):
+            since = f"-since-{_first_batch(peers[-1]):06d}"
+            self._finish(self._write(self._load(peers), since, keep_batch=True))
+        folder = self._write(rows)
+        made = Location(self.spark, folder)
+        if live and made.usage()[1] < _SURELY_FILLED_BYTES and self._load([folder]).isEmpty():
+            made.remove_folder()
+            return self._load([])
+        return self._finish(folder)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return them as saved."""
+        return self._finish(self._write(rows, _FULL))
+
+    def retired_folders(self) -> list[str]:
+        """Superseded and abandoned writes, which the owner may delete once no job reads them."""
+        live = self.live_folders()
+        newest = max(live, default=0)
+        folders = sorted(self._folders().items())
+        return [folder for batch, folder in folders if batch < newest and batch not in live]
+
+
 class KeyedTable(SavedTable):
     """A table that is upserted by appending: per key, the row that was saved last counts."""
 
@@ -119,16 +148,17 @@ class KeyedTable(SavedTable):
         self.replace(self.current())
 
 
-class LineTable(SavedTable):
-    """A table of text lines, with the single column ``line``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "line STRING")
+def _first_batch(folder: str) -> int:
+    """The number of the earliest write whose rows a folder holds."""
+    batch, since = _BATCH_FOLDER.fullmatch(folder.rpartition("/")[2]).groups()
+    return int(since or batch)
 
-    def _writer(self, rows: DataFrame, batch: int) -> DataFrameWriter:
-        return rows.write.format("text")
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self._schema)
-        return self.spark.read.text(folders).select(F.col("value").alias("line"))
+def _full_generation(live: dict[int, str]) -> list[str]:
+    """The newest folders, if enough of them stand for about equally many writes each."""
+    added = [(batch, path) for batch, path in live.items() if batch and not path.endswith(_FULL)]
+    newest = added[:_FOLDERS_PER_MERGE]
+    spans = (batch - _first_batch(path) + 1 for batch, path in newest)
+    generations = {int(math.log(span, _FOLDERS_PER_MERGE)) for span in spans}
+    is_full = len(newest) == _FOLDERS_PER_MERGE and len(generations) == 1
+    return [path for _, path in newest] if is_full else []

@@ -35,8 +35,12 @@ def test_importing_again_inserts_nothing(spark, tmp_path):
     assert by_key(catalog.read(), "guid", "transcription") == {"g": "kept"}
 
 
-def test_exporting_again_replaces_the_export(spark, tmp_path):
-    episodes = catalog_of(spark, tmp_path, episode("a"), episode("b")).read()
-    exchange.export_documents(episodes, str(tmp_path / "export"))
-    export = exchange.export_documents(episodes, str(tmp_path / "export"))
-    assert sorted(json.loads(row.line)["_id"] for row in export.read().collect()) == ["a", "b"]
+def test_exporting_again_replaces_the_export_and_spares_other_files(spark, tmp_path):
+    episodes = catalog_of(spark, tmp_path, *map(episode, "abcdefgh")).read()
+    earlier = {"_notes.txt": b"kept", "episodes-00007.json": document("gone").encode()}
+    folder = write_files(tmp_path / "export", earlier)
+    for wanted in ("abcdefgh", "abcdefgh", "b"):
+        exchange.export_documents(episodes.where(episodes.episode_id.isin(*wanted)), folder)
+        lines = spark.read.text(folder).collect()
+        assert sorted(json.loads(row.value)["_id"] for row in lines) == list(wanted)
+    assert (tmp_path / "export" / "_notes.txt").read_bytes() == b"kept"
