@@ -41,6 +41,11 @@ def finished_transcript() -> Column:
     return F.nullif("transcription", F.lit(PENDING_TEXT))
 
 
+def transcript_hash() -> Column:
+    """A hash of what is said. A pending transcript says as little as an empty one."""
+    return F.xxhash64(F.coalesce(finished_transcript(), F.lit("")))
+
+
 def audio_host() -> Column:
     """The lower-case host of the audio URL, or an empty text if it names none."""
     return F.coalesce(F.lower(F.regexp_extract("audio_url", "://([^/:?#]*)", 1)), F.lit(""))

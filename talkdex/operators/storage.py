@@ -67,8 +67,21 @@ def disagreements(episodes: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def bad_audio(episodes: DataFrame, objects: DataFrame) -> DataFrame:
-    """The episodes whose stored object is a web page or a cut-off copy. No audio is shuffled."""
+def digested(objects: DataFrame) -> DataFrame:
+    """Replace each object's ``content`` by its ``n_bytes`` and ``sha256``."""
+    measures = {"n_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
+    return objects.withColumns(measures).drop("content")
+
+
+def bad_audio(objects: DataFrame) -> DataFrame:
+    """The ``audio_id``, ``problem`` and ``n_bytes`` of the objects that have a problem."""
+    n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
+    findings = objects.select("audio_id", audio_problem().alias("problem"), n_bytes)
+    return findings.where(F.col("problem").isNotNull())
+
+
+def audio_problem() -> Column:
+    """Whether ``content`` is a web_page or a cut_off WAV file; null if it is neither."""
 
     def byte_range(start: int, length: int) -> Column:
         return F.substring("content", start + 1, length)
@@ -77,11 +90,6 @@ def bad_audio(episodes: DataFrame, objects: DataFrame) -> DataFrame:
     big_endian_size = F.concat(*(byte_range(offset, 1) for offset in (7, 6, 5, 4)))
     declared = _RIFF_HEADER_BYTES + F.conv(F.hex(big_endian_size), 16, 10).cast("long")
     too_short = (n_bytes < _RIFF_HEADER_BYTES) | (n_bytes < declared)
-    problem = F.when(byte_range(0, 1) == F.lit(b"<"), "web_page").when(
+    return F.when(byte_range(0, 1) == F.lit(b"<"), "web_page").when(
         (byte_range(0, 4) == F.lit(b"RIFF")) & too_short, "cut_off"
     )
-    findings = objects.select(
-        F.col("audio_id").alias("episode_id"), problem.alias("problem"), n_bytes.alias("n_bytes")
-    )
-    urls = episodes.select("episode_id", "audio_url")
-    return findings.where(F.col("problem").isNotNull()).join(urls, "episode_id")

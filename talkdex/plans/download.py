@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from talkdex.operators import storage
 from talkdex.plans.results import StageResult
 from talkdex.plans.updates import set_now
-from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.store import AudioStore
 from talkdex.sources.tables import SavedTable
@@ -19,6 +18,7 @@ MAX_REDIRECTS = 30
 DOWNLOADS = "episode_id STRING, downloaded BOOLEAN, n_bytes BIGINT, sha256 STRING, error STRING"
 DISAGREEMENTS = "audio_id STRING, problem STRING, feed_url STRING, length BIGINT"
 BAD_AUDIO = "episode_id STRING, problem STRING, n_bytes BIGINT, audio_url STRING"
+REFETCHES = "episode_id STRING, problem STRING, outcome STRING, error STRING"
 
 
 def copy_audio(wanted: DataFrame, web: Web, store: AudioStore, results_path: str) -> StageResult:
@@ -27,19 +27,24 @@ def copy_audio(wanted: DataFrame, web: Web, store: AudioStore, results_path: str
     Only a non-empty answer with a 2xx status is stored. Bodies go from the request to the store
     within one task.
     """
+    results = store.put(_request_audio(wanted, web)).withColumns(
+        {"episode_id": F.col("audio_id"), "downloaded": F.col("error").isNull()}
+    )
+    saved = SavedTable(store.spark, results_path, DOWNLOADS).append(results)
+    store.note_stored(saved.withColumnRenamed("episode_id", "audio_id"))
+    return StageResult("download", saved.drop("batch"))
+
+
+def _request_audio(wanted: DataFrame, web: Web) -> DataFrame:
+    """Per episode, as ``audio_id``: the ``content`` at its ``audio_url``, or else an ``error``."""
     requests = wanted.select(F.col("episode_id").alias("audio_id"), F.col("audio_url").alias("url"))
     outcome = answer_outcome()
     failure = F.concat_ws(": ", outcome, F.coalesce("error", F.col("status").cast("string")))
-    bodies = web.get(requests, "audio_id", MAX_REDIRECTS).select(
+    return web.get(requests, "audio_id", MAX_REDIRECTS).select(
         "audio_id",
         F.when(outcome == "ok", F.col("body")).alias("content"),
         F.when(outcome != "ok", failure).alias("error"),
     )
-    results = store.put(bodies).withColumns(
-        {"episode_id": F.col("audio_id"), "downloaded": F.col("error").isNull()}
-    )
-    saved = SavedTable(store.spark, results_path, DOWNLOADS).append(results)
-    return StageResult("download", saved.drop("batch"))
 
 
 def download_missing(catalog: Catalog, store: AudioStore, web: Web) -> StageResult:
@@ -77,25 +82,32 @@ def reconcile(catalog: Catalog, store: AudioStore) -> DataFrame:
 def find_bad_audio(catalog: Catalog, store: AudioStore) -> DataFrame:
     """Save and return the episodes to fetch again, because what was stored is not whole audio."""
     table = SavedTable(catalog.spark, catalog.log_path("bad_audio"), BAD_AUDIO)
-    return table.replace(storage.bad_audio(catalog.progress(), store.read_all())).drop("batch")
+    urls = catalog.progress().select("episode_id", "audio_url")
+    findings = store.read_all(storage.bad_audio).withColumnRenamed("audio_id", "episode_id")
+    return table.replace(findings.join(urls, "episode_id")).drop("batch")
 
 
 def refetch_bad_audio(catalog: Catalog, store: AudioStore, web: Web) -> StageResult:
-    """Fetch the episodes of ``find_bad_audio`` again, and tell which are ``repaired`` now.
+    """Fetch the episodes of ``find_bad_audio`` again, and save each one's ``outcome``.
 
-    A failed request leaves the old object in place, and a new copy is examined like the old one.
+    That is failed, still_bad or repaired. A new copy is examined before it is stored, so only a
+    sound one takes the old object's place, and its episode is then flagged as downloaded.
     """
     bad = find_bad_audio(catalog, store)
-    copies = copy_audio(bad, web, store, catalog.log_path("downloads")).rows
-    fresh = store.read(copies.where("downloaded").withColumnRenamed("episode_id", "audio_id"))
-    still_bad = storage.bad_audio(bad, fresh).select("episode_id", F.col("problem").alias("again"))
-    error = F.coalesce("error", F.concat(F.lit("the new copy is bad too: "), "again"))
-    outcomes = (
-        bad.join(copies, "episode_id")
-        .join(checkpoint(still_bad), "episode_id", "left")
-        .select("episode_id", "problem", error.isNull().alias("repaired"), error.alias("error"))
+    fresh = _request_audio(bad.dropna(subset="audio_url"), web)
+    fresh = fresh.withColumn("again", storage.audio_problem())
+    refusal = F.coalesce("error", F.concat(F.lit("the new copy is bad too: "), "again"))
+    copies = store.put(fresh.withColumn("error", refusal))
+    copies = copies.select(F.col("audio_id").alias("episode_id"), "again", "error")
+    error = F.when(F.isnull("audio_url"), "no audio URL").otherwise(F.col("error"))
+    outcome = F.when(error.isNull(), "repaired").when(F.isnull("again"), "failed")
+    outcomes = bad.join(copies, "episode_id", "left").withColumns(
+        {"outcome": outcome.otherwise("still_bad"), "error": error}
     )
-    return StageResult("refetch", outcomes)
+    saved = SavedTable(catalog.spark, catalog.log_path("refetches"), REFETCHES).append(outcomes)
+    repaired = saved.where(F.col("outcome") == "repaired")
+    set_now(catalog, "downloaded", repaired.withColumn("downloaded", F.lit(True)))
+    return StageResult("refetch", saved.drop("batch"))
 
 
 def diagnose_urls(backlog: DataFrame, web: Web) -> DataFrame:

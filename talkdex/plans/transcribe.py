@@ -19,6 +19,7 @@ from talkdex.operators.keyed import keep_keys
 from talkdex.plans.results import StageResult
 from talkdex.session import checkpoint, task_count
 from talkdex.sources.catalog import Catalog
+from talkdex.sources.files import recordings_writer
 from talkdex.sources.store import AudioStore
 from talkdex.sources.tables import SavedTable
 
@@ -90,17 +91,17 @@ def transcribe_backlog(
         # The last run may have stopped between saving its chunks and saving their transcripts.
         waiting = transcription_backlog(catalog.progress())
         unsaved = _transcript_patches(log.read(after=start - 1)).join(waiting, "episode_id", "semi")
-        catalog.patch("transcription", unsaved)
+        catalog.patch("transcription", unsaved, ids_known=True)
 
+    store = store.listed_once()
     pending = checkpoint(storage.pending_audio(catalog.progress(), store.inventory()))
     size = storage.backlog_size(pending).first()
     batch_bytes = batch_bytes or BATCH_BYTES_PER_TASK * task_count(catalog.spark)
     n_batches = min(size.n_pending, max(1, math.ceil(size.stored_bytes / batch_bytes)))
     ids = pending.select(F.col("episode_id").alias("audio_id"))
-    for batch in range(n_batches):
-        share = ids.where(F.pmod(F.xxhash64("audio_id"), n_batches) == batch)
-        saved = log.append(transcriber.chunk_results(store.read(share, spread=True), cuts))
-        catalog.patch("transcription", _transcript_patches(saved))
+    for recordings in store.read_in_batches(ids, n_batches):
+        saved = log.append(transcriber.chunk_results(recordings, cuts))
+        catalog.patch("transcription", _transcript_patches(saved), ids_known=True)
 
     outcomes = _recording_errors(log.read(after=start)).select(
         F.col("audio_id").alias("episode_id"),
@@ -172,8 +173,5 @@ def transcribe_files(
 
 def convert_files(files: DataFrame, output_path: str, decoder: Decoder = decode_any) -> StageResult:
     """Save recordings in the recognizers' format as a new Parquet table, for use by other tools."""
-    converted = audio.normalize(files, decoder)
-    # Parquet would otherwise gather 100 recordings before it first looks at a page's size.
-    every_row = {f"parquet.page.size.row.check.{bound}": "1" for bound in ("min", "max")}
-    converted.write.options(**every_row).parquet(output_path)
+    recordings_writer(audio.normalize(files, decoder)).parquet(output_path)
     return StageResult("convert", files.sparkSession.read.parquet(output_path))

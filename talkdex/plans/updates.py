@@ -30,9 +30,9 @@ def patch_catalog(catalog: Catalog, column: str, patches: DataFrame) -> StageRes
 
 
 def set_now(catalog: Catalog, column: str, values: DataFrame) -> None:
-    """Set ``column`` for each ``episode_id`` of ``values``, by patches sent at this moment."""
+    """Set ``column`` for each catalogued ``episode_id`` of ``values``, by patches sent now."""
     stamp = {"sent_at": F.lit(datetime.now(timezone.utc)), "patch_id": F.lit(0)}
-    catalog.patch(column, values.withColumns(stamp))
+    catalog.patch(column, values.withColumns(stamp), ids_known=True)
 
 
 def index_transcripts(catalog: Catalog, index: SearchIndex, patches: DataFrame) -> IndexUpdate:

@@ -28,6 +28,7 @@ TABLES = {
     "episodes": schemas.EPISODES,
     "index_export": schemas.LINES,
     "http_responses": schemas.HTTP_RESPONSES,
+    "refetch_responses": schemas.HTTP_RESPONSES,
     "audio_objects": schemas.FILES,
     "audio_files": schemas.FILES,
     "chunk_texts": schemas.CHUNK_TEXTS,
@@ -93,9 +94,9 @@ class DataSet:
         packed = stored_objects(self.table("audio_objects"), STORE_ROOT)
         return AudioStore(self.spark, self.output("audio"), packed)
 
-    def web(self) -> RecordedWeb:
-        """The web as the table of responses recorded it."""
-        return RecordedWeb(self.table("http_responses"))
+    def web(self, responses: str = "http_responses") -> RecordedWeb:
+        """The web as a table of responses recorded it."""
+        return RecordedWeb(self.table(responses))
 
     @cached_property
     def _work_folder(self) -> str:

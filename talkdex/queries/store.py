@@ -15,6 +15,7 @@ from talkdex.operators.patches import host_failures
 from talkdex.plans import download
 from talkdex.queries.dataset import RECORDING_PATTERN, DataSet
 from talkdex.sources.files import select_files
+from talkdex.sources.store import AudioStore
 
 
 def audio_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,7 @@ def audio_read_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending episode's recording can be read, and what it holds."""
     data = DataSet(spark, data_dir)
     backlog = transcription_backlog(data.table("episodes"))
-    return data.store().read(backlog.select(F.col("episode_id").alias("audio_id"))).select(
-        F.col("audio_id").alias("episode_id"),
-        "outcome",
-        F.octet_length("content").cast("long").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+    return _stored_digests(data.store(), backlog)
 
 
 def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +88,21 @@ def store_bad_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     return download.find_bad_audio(data.catalog(), data.store())
 
 
+def store_refetch_bad_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fetching each badly stored episode again went, and what the store holds for it now."""
+    data = DataSet(spark, data_dir)
+    store, web = data.store(), data.web("refetch_responses")
+    outcomes = download.refetch_bad_audio(data.catalog(), store, web).rows.drop("error")
+    stored = _stored_digests(store.listed_once(), outcomes).drop("outcome")
+    return outcomes.join(stored, "episode_id")
+
+
 def download_host_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per media host: how often downloads fail, and how many episodes still lack audio."""
     data = DataSet(spark, data_dir)
     return host_failures(data.table("download_patches"), data.table("episodes"))
+
+
+def _stored_digests(store: AudioStore, episodes: DataFrame) -> DataFrame:
+    ids = episodes.select(F.col("episode_id").alias("audio_id"))
+    return store.read(ids, storage.digested).withColumnRenamed("audio_id", "episode_id")

@@ -29,14 +29,16 @@ SELECT count(*) AS n_pending, count(audio_id) AS n_stored,
 FROM {PENDING_EPISODES} LEFT JOIN {STORED_OBJECTS} ON audio_id = episode_id
 """
 
-AUDIO_URL_RESOLVE = f"""
+
+def _resolved(episodes: str, responses: str) -> str:
+    return f"""
 WITH RECURSIVE answers AS (
     SELECT url, status, redirect_url, octet_length(body) AS size,
         status IN (301, 302, 303, 307, 308) AND redirect_url IS NOT NULL AS redirects
-    FROM http_responses
+    FROM {responses}
 ), walk AS (
     SELECT audio_url, count(*) AS n_episodes, 0 AS hops, audio_url AS final_url
-    FROM ({DOWNLOAD_BACKLOG}) GROUP BY audio_url
+    FROM ({episodes}) GROUP BY audio_url
     UNION ALL
     SELECT audio_url, n_episodes, hops + 1, redirect_url
     FROM walk JOIN answers ON url = final_url WHERE redirects AND hops < 30)
@@ -48,6 +50,18 @@ FROM walk LEFT JOIN answers ON url = final_url
 QUALIFY hops = max(hops) OVER (PARTITION BY audio_url)
 """
 
+
+def _problem_of(content: str) -> str:
+    head, n_bytes = f"hex({content})", f"octet_length({content})"
+    return f"""
+    CASE WHEN {head}[1:2] = hex('<') THEN 'web_page'
+        WHEN {head}[1:8] = hex('RIFF') AND ({n_bytes} < 8 OR {n_bytes} < 8 + TRY_CAST(
+            '0x' || {head}[15:16] || {head}[13:14] || {head}[11:12] || {head}[9:10] AS BIGINT))
+        THEN 'cut_off' END"""
+
+
+AUDIO_URL_RESOLVE = _resolved(DOWNLOAD_BACKLOG, "http_responses")
+
 # The wording of a download's error is free, so this states every column but that one.
 DOWNLOADED_OBJECTS = f"""
 SELECT episode_id, outcome = 'ok' AS downloaded,
@@ -74,19 +88,23 @@ WHERE problem IS NOT NULL
 """
 
 STORE_BAD_AUDIO = f"""
-SELECT episode_id,
-    CASE WHEN head[1:2] = hex('<') THEN 'web_page'
-        WHEN head[1:8] = hex('RIFF') AND (n_bytes < 8 OR n_bytes < 8 + TRY_CAST(
-            '0x' || head[15:16] || head[13:14] || head[11:12] || head[9:10] AS BIGINT))
-        THEN 'cut_off' END AS problem,
-    n_bytes, audio_url
-FROM (
-    SELECT audio_id, octet_length(content) AS n_bytes, hex(content)[1:16] AS head
-    FROM {STORED_OBJECTS})
-JOIN episodes ON audio_id = episode_id
+SELECT episode_id, {_problem_of("content")} AS problem, octet_length(content) AS n_bytes, audio_url
+FROM {STORED_OBJECTS} JOIN episodes ON audio_id = episode_id
 WHERE problem IS NOT NULL
 """
 
+REFETCHED_BAD_AUDIO = f"""
+SELECT episode_id, problem, verdict AS outcome, octet_length(kept) AS n_bytes, sha256(kept) sha256
+FROM (
+    SELECT episode_id, problem,
+        CASE WHEN r.outcome IS DISTINCT FROM 'ok' THEN 'failed'
+            WHEN {_problem_of("body")} IS NULL THEN 'repaired' ELSE 'still_bad' END AS verdict,
+        CASE WHEN verdict = 'repaired' THEN body ELSE content END AS kept
+    FROM ({STORE_BAD_AUDIO}) JOIN {STORED_OBJECTS} ON audio_id = episode_id
+    LEFT JOIN ({_resolved(STORE_BAD_AUDIO, "refetch_responses")}) r USING (audio_url)
+    LEFT JOIN refetch_responses ON url = final_url)
+"""
+
 DOWNLOAD_HOST_FAILURES = """
 SELECT lower(coalesce(regexp_extract(audio_url, '://([^/:?#]*)', 1), '')) AS host,
     count(*) AS n_attempts, count(*) FILTER (NOT p.downloaded) AS n_failed,

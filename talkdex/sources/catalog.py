@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkdex import schemas
-from talkdex.functions.episodes import is_pending
-from talkdex.operators.keyed import key_filter
+from talkdex.functions.episodes import is_pending, transcript_hash
+from talkdex.operators.keyed import Transform, key_filter
 from talkdex.operators.patches import apply_patches, latest_patches, stamp_schema
 from talkdex.sources.filesystem import Location
 from talkdex.sources.tables import SavedTable
@@ -68,12 +66,12 @@ class Catalog:
     def progress(self) -> DataFrame:
         """``read`` with finished transcripts blanked, so that finding work shuffles no text."""
         blanked = F.when(is_pending(), F.col("transcription")).otherwise("")
+        return self._with_transcripts_as(blanked).select(*schemas.EPISODE_COLUMNS)
 
-        def blank(rows: DataFrame) -> DataFrame:
-            has_text = "transcription" in rows.columns
-            return rows.withColumn("transcription", blanked) if has_text else rows
-
-        return self._patched(blank).select(*schemas.EPISODE_COLUMNS)
+    def transcript_hashes(self) -> DataFrame:
+        """Each episode's ``text_hash``, so that finding changed transcripts shuffles no text."""
+        hashed = self._with_transcripts_as(transcript_hash().cast("string"))
+        return hashed.select("episode_id", F.col("transcription").cast("long").alias("text_hash"))
 
     def ids(self) -> DataFrame:
         """The ids of all episodes."""
@@ -89,13 +87,16 @@ class Catalog:
         saved = self._episodes.append(unseen.withColumns(dict.fromkeys(stamps, F.lit(None))))
         return saved.select(*schemas.EPISODE_COLUMNS)
 
-    def patch(self, column: str, patches: DataFrame) -> DataFrame:
+    def patch(self, column: str, patches: DataFrame, ids_known: bool = False) -> DataFrame:
         """Save each episode's last patch to ``downloaded`` or ``transcription``, and return those.
 
         The patch sent last wins whenever it is saved, so replays are harmless. Patches for unknown
-        ids are dropped, so that they cannot hit an episode that is inserted later.
+        ids are dropped, so that they cannot hit an episode that is inserted later. A job that took
+        its ids from the catalog says so with ``ids_known``, which spares reading them again.
         """
-        accepted = latest_patches(patches, column).join(self.ids(), "episode_id")
+        accepted = latest_patches(patches, column)
+        if not ids_known:
+            accepted = accepted.join(self.ids(), "episode_id")
         return self._patches[column].append(accepted).drop("batch")
 
     def compact(self) -> None:
@@ -114,7 +115,14 @@ class Catalog:
         """Where jobs keep the side table ``name`` about their work on this catalog."""
         return f"{self.path}/logs/{name}"
 
-    def _patched(self, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _with_transcripts_as(self, stand_in: Column) -> DataFrame:
+        def replace(rows: DataFrame) -> DataFrame:
+            has_text = "transcription" in rows.columns
+            return rows.withColumn("transcription", stand_in) if has_text else rows
+
+        return self._patched(replace)
+
+    def _patched(self, prepare: Transform = lambda rows: rows) -> DataFrame:
         episodes = prepare(self._episodes.read())
         for column, table in self._patches.items():
             if table.exists():

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import re
-import uuid
-from contextlib import suppress
+from collections.abc import Iterator
 from functools import partial
 
 from pyarrow import fs as arrow_fs
@@ -13,50 +13,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkdex import schemas
-from talkdex.operators.keyed import keep_keys
+from talkdex.operators.keyed import Transform, key_filter
 from talkdex.operators.storage import OBJECT_NAME, stored_objects
 from talkdex.operators.tasks import describe, expand_rows
-from talkdex.session import task_count
-from talkdex.sources.files import list_folder
-from talkdex.sources.filesystem import Location, open_in_task
+from talkdex.session import new_work_folder, saved, task_count
+from talkdex.sources.files import list_folder, recordings_writer
+from talkdex.sources.filesystem import Location, open_in_task, write_whole
 from talkdex.sources.tables import no_rows
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class AudioStore:
     """Lists, reads and writes episode audio.
 
     ``packed`` adds older objects that are kept as rows of a table instead of as files, in the
-    shape that ``stored_objects`` gives. New objects always go to ``folder``.
+    shape that ``stored_objects`` gives. New objects always go to ``folder``, where they take the
+    place of a packed one with the same id.
     """
 
     def __init__(self, spark: SparkSession, folder: str, packed: DataFrame | None = None):
         self.spark = spark
         self._location = Location(spark, folder)
         self.folder = self._location.qualified()
+        self._has_packed = packed is not None
         if packed is None:
             packed = stored_objects(no_rows(spark, schemas.FILES), self.folder)
         self._packed = packed
+        self._listing: DataFrame | None = None
+
+    def listed_once(self) -> AudioStore:
+        """This store for one pass of a job: listed now, and then only told what the pass stores."""
+        if self._listing is not None:
+            return self
+        store, listing = copy.copy(self), self._files()
+        store._listing = saved(listing, "listing") if self._location.exists() else listing
+        return store
+
+    def note_stored(self, results: DataFrame) -> None:
+        """Add the saved ``results`` of ``put`` to the listing of ``listed_once``, if any."""
+        if self._listing is not None:
+            stored = results.where(F.col("error").isNull()).select(
+                "audio_id",
+                F.concat(F.lit(f"{self.folder}/"), "audio_id").alias("path"),
+                F.current_timestamp().alias("modified_at"),
+                F.col("n_bytes").alias("length"),
+            )
+            self._listing = self._listing.join(stored, "audio_id", "left_anti").unionByName(stored)
 
     def inventory(self) -> DataFrame:
         """Every object's ``audio_id``, path, length and time, without reading any audio."""
-        listed = self._list_files().unionByName(self._packed.drop("content"))
-        return listed.select("audio_id", "path", "length", "modified_at")
+        files = self._files()
+        packed = self._packed.drop("content").join(files, "audio_id", "left_anti")
+        return files.unionByName(packed).select("audio_id", "path", "length", "modified_at")
 
-    def read(self, ids: DataFrame, spread: bool = False) -> DataFrame:
+    def read(self, ids: DataFrame, examine: Transform = _unchanged) -> DataFrame:
         """Per ``audio_id``: its ``content``, and the ``outcome`` read, missing or archived.
 
-        An archived object is one that is listed but whose bytes cannot be had. Files are read
-        evenly by all tasks. Packed objects stay in the task that scans them, unless ``spread``.
+        An archived object is one that is listed but whose bytes cannot be had. ``examine`` may
+        replace the content by findings about it, which it then does before anything is shuffled.
         """
-        packed = keep_keys(self._read_packed(), ids, "audio_id")
-        if spread:
-            packed = packed.repartition(task_count(self.spark), "audio_id")
-        unpacked = ids.join(self._packed.select("audio_id"), "audio_id", "left_anti")
-        return packed.unionByName(self._read_files(unpacked))
+        packed, loose_ids = self._locate(ids, examine)
+        return packed.unionByName(examine(self._read_files(loose_ids)))
 
-    def read_all(self) -> DataFrame:
+    def read_all(self, examine: Transform = _unchanged) -> DataFrame:
         """``read`` for every stored object."""
-        return self._read_packed().unionByName(self._read_files(self._list_files()))
+        files = self._files()
+        packed = examine(self._read_packed()).join(files, "audio_id", "left_anti")
+        return packed.unionByName(examine(self._read_files(files)))
+
+    def read_in_batches(self, ids: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+        """``read`` in shares, each spread over all tasks, for one scan of the packed objects.
+
+        Several shares are first set aside in the shared folder, where each is read on its own.
+        """
+        if not n_batches:
+            return
+        packed, loose_ids = self._locate(ids, _unchanged)
+        shares = [(packed, loose_ids)]
+        if n_batches > 1:
+            located = packed.unionByName(loose_ids, allowMissingColumns=True)
+            is_loose = F.col("outcome").isNull()
+            set_aside = _set_aside(located, n_batches)
+            shares = ((share.where(~is_loose), share.where(is_loose)) for share in set_aside)
+        for packed, loose_ids in shares:
+            spread = packed.repartition(task_count(self.spark), "audio_id")
+            yield spread.unionByName(self._read_files(loose_ids))
 
     def put(self, objects: DataFrame) -> DataFrame:
         """Store each ``content`` under its ``audio_id``, unless its row has an ``error`` already.
@@ -65,7 +109,7 @@ class AudioStore:
         when the result is computed, so save it. Repeating a copy is harmless.
         """
         self._location.make_folder()
-        folder = self.folder
+        folder = self._location.for_tasks()
         return expand_rows(
             objects,
             lambda: partial(_put_object, *open_in_task(folder)),
@@ -74,9 +118,21 @@ class AudioStore:
             drops=["content"],
         )
 
-    def _list_files(self) -> DataFrame:
+    def _files(self) -> DataFrame:
+        if self._listing is not None:
+            return self._listing
         return stored_objects(list_folder(self.spark, self.folder), self.folder)
 
+    def _locate(self, ids: DataFrame, examine: Transform) -> tuple[DataFrame, DataFrame]:
+        """The wanted objects that are packed, and the ids of the rest."""
+        ids = ids.select("audio_id")
+        if not self._has_packed:
+            return examine(self._read_packed()), ids
+        files = self._files().select("audio_id")
+        only_wanted = key_filter(ids.join(files, "audio_id", "left_anti"), "audio_id", examine)
+        packed_ids = self._packed.select("audio_id").join(files, "audio_id", "left_anti")
+        return only_wanted(self._read_packed()), ids.join(packed_ids, "audio_id", "left_anti")
+
     def _read_packed(self) -> DataFrame:
         outcome = F.when(F.col("content").isNull(), "archived").otherwise("read")
         return self._packed.select("audio_id", outcome.alias("outcome"), "content")
@@ -86,7 +142,7 @@ class AudioStore:
         if not self._location.exists():
             absent = {"outcome": F.lit("missing"), "content": F.lit(None).cast("binary")}
             return ids.withColumns(absent)
-        folder = self.folder
+        folder = self._location.for_tasks()
         return expand_rows(
             ids.repartition(task_count(self.spark), "audio_id"),
             lambda: partial(_read_object, *open_in_task(folder)),
@@ -95,6 +151,15 @@ class AudioStore:
         )
 
 
+def _set_aside(objects: DataFrame, n_shares: int) -> Iterator[DataFrame]:
+    """Write ``objects`` into one folder per share, and give each share as read from its folder."""
+    spark, folder = objects.sparkSession, new_work_folder(objects.sparkSession, "audio")
+    dealt = objects.withColumn("share", F.pmod(F.xxhash64("audio_id"), F.lit(n_shares)))
+    recordings_writer(dealt.hint("rebalance", "share")).partitionBy("share").parquet(folder)
+    shares = spark.read.schema(dealt.schema).parquet(folder)
+    return (shares.where(F.col("share") == number).drop("share") for number in range(n_shares))
+
+
 def _read_object(files: arrow_fs.FileSystem, root: str, name: str) -> list[tuple]:
     path = f"{root}/{name}"
     if not re.fullmatch(OBJECT_NAME, name) or not files.get_file_info(path).size:
@@ -113,13 +178,8 @@ def _put_object(
         return [(None, None, error)]
     if not re.fullmatch(OBJECT_NAME, name):
         return [(None, None, "the id cannot be the name of an object")]
-    unfinished = f"{root}/.{uuid.uuid4().hex}.tmp"
     try:
-        with files.open_output_stream(unfinished) as target:
-            target.write(content)
-        files.move(unfinished, f"{root}/{name}")
+        write_whole(files, root, name, [content])
     except OSError as failure:
-        with suppress(OSError):
-            files.delete_file(unfinished)
         return [(None, None, describe(failure))]
     return [(len(content), hashlib.sha256(content).hexdigest(), None)]

@@ -10,6 +10,7 @@ from talkdex.functions.pcm import FixedCuts
 from talkdex.operators.audio import Cuts
 from talkdex.operators.transcripts import join_sections, running_sections
 from talkdex.plans.transcribe import Transcriber, transcribe_files
+from talkdex.session import cached
 from talkdex.sources.tables import KeyedTable
 from talkdex.streaming.running import Schedule
 
@@ -29,7 +30,8 @@ def transcribe_arrivals(
     """Transcribe each arriving file once. A replayed batch skips the files that were saved."""
 
     def save(arrivals: DataFrame) -> None:
-        transcribe_files(arrivals, output_path, transcriber, cuts, mode="resume")
+        with cached(arrivals):
+            transcribe_files(arrivals, output_path, transcriber, cuts, mode="resume")
 
     return schedule.for_each_batch(files, "file_transcripts", save)
 

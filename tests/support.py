@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from talkdex import schemas
+from talkdex.operators.storage import stored_objects
 from talkdex.queries.dataset import NOW, TABLES
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.http import Answer
@@ -175,6 +176,13 @@ def write_files(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
+def packed_objects(spark, folder: Path, files: dict[str, bytes]) -> DataFrame:
+    """Audio objects that are rows of a Parquet table."""
+    rows = [{"path": f"x/{name}", "length": len(it), "content": it} for name, it in files.items()]
+    table = land(folder / "packed.parquet", rows, schemas.FILES)
+    return stored_objects(spark.read.parquet(table), "x")
+
+
 def patch(patch_id: int, episode_id: str, minutes_ago: int = 0, **value) -> dict:
     sent_at = ago(minutes=minutes_ago)
     return {"patch_id": patch_id, "episode_id": episode_id, "sent_at": sent_at} | value

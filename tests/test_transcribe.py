@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from talkdex import schemas
 from talkdex.functions.recognizers import LevelRecognizer
 from talkdex.plans import service, transcribe, updates
 from talkdex.plans.transcribe import Transcriber
 from talkdex.sources.catalog import Catalog
-from talkdex.sources.files import read_recordings
+from talkdex.sources.files import list_folder, read_recordings
 from talkdex.sources.store import AudioStore
 from tests.support import (
     Stopped,
@@ -19,6 +22,7 @@ from tests.support import (
     catalog_of,
     episode,
     frame,
+    packed_objects,
     records,
     tone,
     wav,
@@ -43,11 +47,11 @@ def stop_at_patch(patcher: pytest.MonkeyPatch, number: int) -> None:
     """Kill the job just before its ``number``-th write to the catalog."""
     real_patch, calls = Catalog.patch, []
 
-    def patch(catalog, column, patches):
+    def patch(catalog, column, patches, **options):
         calls.append(column)
         if len(calls) == number:
             raise Stopped
-        return real_patch(catalog, column, patches)
+        return real_patch(catalog, column, patches, **options)
 
     patcher.setattr(Catalog, "patch", patch)
 
@@ -66,6 +70,37 @@ def test_a_stopped_backlog_run_keeps_its_batches_and_repeats_none(spark, tmp_pat
     assert heard.counts() == dict.fromkeys(WORDS, 1)
 
 
+@pytest.mark.parametrize("batch_bytes", [None, 1])
+def test_packed_audio_is_read_once_however_many_batches(spark, tmp_path, batch_bytes):
+    scans = Tally(tmp_path)
+
+    @F.udf("binary")
+    def counted(name, content):
+        scans.add(name)
+        return content
+
+    *in_table, loose = WORDS
+    packed = packed_objects(spark, tmp_path, {name: WORDS[name] for name in in_table})
+    folder = write_files(tmp_path / "store", {loose: WORDS[loose]})
+    store = AudioStore(spark, folder, packed.withColumn("content", counted("audio_id", "content")))
+    catalog = catalog_of(spark, tmp_path, *(episode(name, downloaded=True) for name in WORDS))
+    speech = Transcriber(LevelRecognizer)
+    transcribe.transcribe_backlog(catalog, store, speech, batch_bytes=batch_bytes)
+    assert by_key(catalog.read(), "episode_id", "transcription") == TRANSCRIPTS
+    assert scans.counts() == dict.fromkeys(in_table, 1)
+
+
+def test_a_pass_lists_the_store_once(spark, tmp_path, monkeypatch):
+    listings = Mock(wraps=list_folder)
+    monkeypatch.setattr("talkdex.sources.store.list_folder", listings)
+    catalog = catalog_of(spark, tmp_path, episode("w1"), episode("w2", audio_url="x://w2"))
+    store = AudioStore(spark, write_files(tmp_path / "store", {"w1": WORDS["w1"]}))
+    web = canned_web({"x://w2": WORDS["w2"]}, Tally(tmp_path))
+    service.catch_up(catalog, store, web, Transcriber(LevelRecognizer))
+    assert by_key(catalog.read(), "episode_id", "transcription") == {"w1": "w1 ", "w2": "w2 "}
+    assert listings.call_count == 1
+
+
 def test_a_transcript_that_was_reset_is_made_again_as_a_second_attempt(spark, tmp_path):
     catalog = catalog_of(spark, tmp_path, episode("w1", downloaded=True))
     store = AudioStore(spark, write_files(tmp_path / "store", WORDS))
