@@ -2,11 +2,17 @@
 
 ``from_xml`` is more forgiving than XML: it ignores the root's name and whatever follows the root,
 matches names in any case, and overlooks a stray ``]]>`` after a tag. The patterns here close those
-gaps. Entities that a DOCTYPE declares are never expanded, so a body that uses one is invalid.
+gaps. It also expands no entities, so the few bodies that declare some go through Expat first.
 """
 
 from __future__ import annotations
 
+import io
+import uuid
+import xml.sax
+from xml.sax.saxutils import XMLGenerator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +21,9 @@ from talkdex.functions.text import strip_blanks
 RSS_ROOT = "rss"
 ATOM_ROOT = "feed"
 
+# A name that no body can hold, because it cannot be guessed.
+_MARK = f"x{uuid.uuid4().hex}"
+
 # Every element is declared as an array, so that the first of several can be taken.
 _RSS_ITEM = """STRUCT<
     title: ARRAY<STRING>, link: ARRAY<STRING>, author: ARRAY<STRING>, pubDate: ARRAY<STRING>,
@@ -66,12 +75,34 @@ def root_name(body: Column) -> Column:
     return F.regexp_extract(body, _PROLOG + r"<([^\s/<>]++)", 2)
 
 
+def with_entities_expanded(body: Column) -> Column:
+    """``body`` with the entities of its own DOCTYPE written out. No other body leaves the JVM."""
+    declares = body.contains("<!ENTITY")
+    return F.coalesce(F.arrow_udf(_rewrite_all, "string")(F.when(declares, body)), body)
+
+
+def _rewrite_all(bodies: pa.Array) -> pa.Array:
+    return pa.array([body and _rewritten(body) for body in bodies.to_pylist()], pa.string())
+
+
+def _rewritten(body: str) -> str | None:
+    """None if it is malformed. Expat reads no outside entity and refuses runaway expansions."""
+    written = io.StringIO()
+    try:
+        xml.sax.parseString(body.removeprefix("\ufeff"), XMLGenerator(written, "utf-8"))
+    except xml.sax.SAXException:
+        return None
+    return written.getvalue().replace("\r", "&#13;")
+
+
 def parse_document(body: Column, root: Column) -> Column:
     """The parsed body; null, at no parsing cost, unless it starts and ends like a feed."""
-    # A name in the wrong case is doubled, which makes it one that the schema does not know.
-    renamed = F.regexp_replace(body, f"(?s)<(?:{_LITERAL_TEXT}|{_MISCASED_NAME})", "<$1$2$3$3")
+    # A name in the wrong case is put between marks, so that the schema does not know it.
+    miscased = f"(?s)<(?:{_LITERAL_TEXT}|{_MISCASED_NAME})"
+    marked = F.regexp_replace(body, miscased, f"<$1$2{_MARK}$3{_MARK}")
+    renamed = F.replace(marked, F.lit(_MARK * 2))
     exact = F.when(body.rlike(_HAS_MISCASED_NAME), renamed).otherwise(body)
-    wrapped = F.concat(F.regexp_replace(exact, _PROLOG, "$1<whole-body>"), F.lit("</whole-body>"))
+    wrapped = F.concat(F.regexp_replace(exact, _PROLOG, f"$1<{_MARK}>"), F.lit(f"</{_MARK}>"))
     ends_plainly = strip_blanks(body).endswith(F.concat(F.lit("</"), root, F.lit(">")))
     looks_whole = (
         root.isin(RSS_ROOT, ATOM_ROOT)

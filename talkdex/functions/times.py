@@ -27,6 +27,7 @@ _ZONE_HOURS = {
     "EST": -5, "EDT": -4, "CST": -6, "CDT": -5, "MST": -7, "MDT": -6, "PST": -8, "PDT": -7,
 }
 
+_WEEKDAY = r"\p{L}[\p{L}\p{M}.]*"
 _YEAR = r"(?!0000)\d{4}"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _SIXTY = r"[0-5]\d"
@@ -38,7 +39,7 @@ _RFC_3339 = (
     rf"(Z|[+-]{_HOUR}:{_SIXTY})\z"
 )
 _RFC_822 = (
-    rf"(?is)\A(?:[a-z]+\s*,\s*)?(\d\d?)\s+({_MONTH_NAME})\s+({_YEAR}|\d\d)\s+"
+    rf"(?is)\A(?:{_WEEKDAY}\s*,\s*)?(\d\d?)\s+({_MONTH_NAME})\s+({_YEAR}|\d\d)\s+"
     rf"({_HOUR}):({_SIXTY})(?::({_SIXTY}))?\s+({_ZONE_NAME}|[+-]{_HOUR}{_SIXTY})(?:\s*\(.*\))?\z"
 )
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkdex import schemas
 from talkdex.functions import feed_xml
 from talkdex.functions.binding import once
+from talkdex.functions.charsets import decoded
 from talkdex.functions.text import digest, strip_blanks
 from talkdex.functions.times import instant, parse_feed_date
 from talkdex.operators.keyed import first_per_key, fits_broadcast, look_up
-from talkdex.operators.tasks import expand_rows
 from talkdex.session import checkpoint
 
 POLL_INTERVAL_S = 3_600
@@ -26,39 +25,32 @@ _ROOT_OF_KIND = {"rss": feed_xml.RSS_ROOT, "atom": feed_xml.ATOM_ROOT}
 _POLLS_PER_TASK = 5_000
 
 
-def registry(lines: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
-    """One polling entry per distinct non-blank ``line`` of a hand-kept feed list."""
+def registry(
+    lines: DataFrame,
+    interval_s: int = POLL_INTERVAL_S,
+    own_intervals: Sequence[tuple[str, int]] = (),
+) -> DataFrame:
+    """One polling entry per distinct non-blank ``line`` of a hand-kept feed list.
+
+    A feed takes the seconds of the first of ``own_intervals`` whose regular expression is found in
+    its URL, and otherwise ``interval_s``.
+    """
     urls = lines.select(strip_blanks("line").alias("feed_url")).where(F.col("feed_url") != "")
-    return urls.distinct().withColumn("interval_s", F.lit(interval_s))
+    own = [F.when(F.col("feed_url").rlike(pattern), seconds) for pattern, seconds in own_intervals]
+    return urls.distinct().withColumn("interval_s", F.coalesce(*own, F.lit(interval_s)))
 
 
 def to_snapshots(answers: DataFrame, fetched_at: datetime) -> DataFrame:
     """The web's answers as snapshots, each body decoded by the charset that its answer names."""
     charset = F.regexp_extract("content_type", r"""(?i)\bcharset\s*=\s*["']?([^\s;"']+)""", 1)
-    polls = answers.select(
+    return answers.select(
         F.xxhash64("url", instant(fetched_at)).alias("poll_id"),
         F.col("url").alias("feed_url"),
         instant(fetched_at).alias("fetched_at"),
         "status",
-        "body",
+        decoded(F.col("body"), charset).alias("body"),
         "error",
-        charset.alias("charset"),
     )
-    decoded = expand_rows(polls, lambda: _decode_body, ["body", "charset"], "body STRING")
-    return decoded.select(*schemas.column_names(schemas.SNAPSHOTS))
-
-
-def _decode_body(body: bytes | None, charset: str | None) -> Iterator[tuple[str | None]]:
-    """Spark's own ``decode`` knows few charsets and fails the job on a bad byte."""
-    if body is None:
-        yield (None,)
-        return
-    try:
-        text = body.decode(charset or "utf-8", errors="replace")
-        text.encode()
-    except (LookupError, ValueError):
-        text = body.decode("utf-8", errors="replace")
-    yield (text.removeprefix("\ufeff"),)
 
 
 def parse_polls(snapshots: DataFrame, only: str | None = None) -> DataFrame:
@@ -83,6 +75,7 @@ def _parsing_steps() -> list[dict[str, Column]]:
     items = F.when(reason.isNull(), feed_xml.items_of(document))
     return [
         {"root": once(feed_xml.root_name(body))},
+        {"body": feed_xml.with_entities_expanded(body)},
         {"document": once(feed_xml.parse_document(body, root))},
         {"reason": feed_xml.invalid_reason(body, root, document)},
         {"kind": kind.otherwise("atom"), "items": once(items)},
@@ -129,7 +122,9 @@ def invalid_polls(snapshots: DataFrame, parsed_bodies: DataFrame) -> DataFrame:
     bad_bodies = parsed_bodies.where(F.col("kind") == "invalid").select(*_BODY_KEY, "reason")
     if not fits_broadcast(bad_bodies, sum(map(F.octet_length, bad_bodies.columns))):
         return _with_fetch_error(_per_poll(snapshots, bad_bodies).dropna(subset="reason"))
-    polls = _with_digest(snapshots).join(F.broadcast(bad_bodies), list(_BODY_KEY))
+    bad_bodies = F.broadcast(bad_bodies)
+    suspects = snapshots.join(bad_bodies, "feed_url", "left_semi")
+    polls = _with_digest(suspects).join(bad_bodies, list(_BODY_KEY))
     return _with_fetch_error(polls.drop("body", "body_digest")).distinct()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkdex.functions.times import MICROS_PER_SECOND, floor_time, instant
@@ -20,9 +20,7 @@ def poll_schedule(registry: DataFrame, snapshots: DataFrame, now: datetime) -> D
     """
     past = snapshots.where(F.col("fetched_at") <= instant(now))
     last = past.groupBy("feed_url").agg(F.max("fetched_at").alias("last_fetched_at"))
-    interval = F.col("interval_s").cast("long") * MICROS_PER_SECOND
-    planned = F.timestamp_micros(F.unix_micros("last_fetched_at") + interval)
-    next_poll = F.greatest(planned, instant(now))
+    next_poll = F.greatest(_interval_after(F.col("last_fetched_at")), instant(now))
     return registry.join(last, "feed_url", "left").select(
         "feed_url",
         "last_fetched_at",
@@ -31,6 +29,25 @@ def poll_schedule(registry: DataFrame, snapshots: DataFrame, now: datetime) -> D
     )
 
 
+def round_report(schedule: DataFrame, snapshots: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Per feed of a round's ``schedule``: whether it was polled, to what end, and its next poll."""
+    n_new = inserted.groupBy("feed_url").agg(F.count("*").alias("n_new"))
+    return schedule.join(snapshots, "feed_url", "left").join(n_new, "feed_url", "left").select(
+        "feed_url",
+        "interval_s",
+        "last_fetched_at",
+        F.col("due").alias("polled"),
+        "status",
+        F.coalesce("n_new", F.lit(0)).alias("n_new"),
+        _interval_after(F.coalesce("fetched_at", "last_fetched_at")).alias("next_poll_at"),
+    )
+
+
+def _interval_after(start: Column) -> Column:
+    interval = F.col("interval_s").cast("long") * MICROS_PER_SECOND
+    return F.timestamp_micros(F.unix_micros(start) + interval)
+
+
 def poll_gaps(snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
     """The polls that came more than ``interval_s`` after their feed's previous one.
 

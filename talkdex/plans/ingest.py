@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from talkdex import schemas
 from talkdex.operators import feeds
 from talkdex.operators.episodes import first_sightings
-from talkdex.operators.polling import poll_schedule
+from talkdex.operators.polling import poll_schedule, round_report
 from talkdex.plans.results import StageResult
 from talkdex.session import cached, checkpoint
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.filesystem import Location
-from talkdex.sources.tables import KeyedTable, SavedTable
+from talkdex.sources.tables import KeyedTable, LandedTable, SavedTable
 from talkdex.sources.web import Web
 
 _INVALID_POLLS = "poll_id BIGINT, feed_url STRING, fetched_at TIMESTAMP, status INT, reason STRING"
@@ -27,18 +28,26 @@ def invalid_poll_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _INVALID_POLLS, key=["poll_id"])
 
 
+def registry_table(spark: SparkSession, path: str) -> SavedTable:
+    """The saved registry: each feed with its own poll interval."""
+    return SavedTable(spark, path, schemas.REGISTRY)
+
+
 def register_feeds(
-    lines: DataFrame, registry_path: str, interval_s: int = feeds.POLL_INTERVAL_S
+    lines: DataFrame,
+    registry_path: str,
+    interval_s: int = feeds.POLL_INTERVAL_S,
+    own_intervals: Sequence[tuple[str, int]] = (),
 ) -> DataFrame:
-    """Save the feed list as the registry table, and return the registry."""
-    table = SavedTable(lines.sparkSession, registry_path, schemas.REGISTRY)
-    return table.replace(feeds.registry(lines, interval_s)).drop("batch")
+    """Save the feed list as the registry table, and return the registry. See ``feeds.registry``."""
+    registry = feeds.registry(lines, interval_s, own_intervals)
+    return registry_table(lines.sparkSession, registry_path).replace(registry).drop("batch")
 
 
 def fetch_feeds(registry: DataFrame, web: Web, snapshot_folder: str, now: datetime) -> StageResult:
     """Request each feed once, and append every answer or failure to the snapshot folder."""
     answers = web.get(registry.select(F.col("feed_url").alias("url")), key="url")
-    table = SavedTable(registry.sparkSession, snapshot_folder, schemas.SNAPSHOTS)
+    table = LandedTable(registry.sparkSession, snapshot_folder, schemas.SNAPSHOTS)
     return StageResult("fetch", table.append(feeds.to_snapshots(answers, now)).drop("batch"))
 
 
@@ -68,21 +77,20 @@ def ingest_events(events: DataFrame, catalog: Catalog) -> StageResult:
 
 
 def poll_feeds(
-    lines: DataFrame,
+    registry: DataFrame,
     web: Web,
     snapshot_folder: str,
     catalog: Catalog,
     now: datetime,
     only_due: bool = False,
 ) -> list[StageResult]:
-    """Poll the listed feeds, or ``only_due`` ones, and add their unseen episodes to the catalog.
+    """Poll the registered feeds, or ``only_due`` ones, and catalog their unseen episodes.
 
     A bookmark beside the catalog tells how far the snapshot folder has been ingested, so polls that
     a stopped run saved are picked up by the next, and finished ones are not parsed again.
     """
     spark = catalog.spark
-    snapshots = SavedTable(spark, snapshot_folder, schemas.SNAPSHOTS)
-    registry = feeds.registry(lines)
+    snapshots = LandedTable(spark, snapshot_folder, schemas.SNAPSHOTS)
     if only_due:
         registry = poll_schedule(registry, snapshots.read(), now).where("due")
     fetched = fetch_feeds(registry, web, snapshot_folder, now)
@@ -95,3 +103,28 @@ def poll_feeds(
     ingested = ingest_snapshots(snapshots.read(after=done).drop("batch"), catalog)
     bookmarks.append(spark.sql("VALUES (1)").withColumns(mark))
     return [fetched, *ingested]
+
+
+def poll_round(
+    registry_path: str,
+    web: Web,
+    snapshot_folder: str,
+    catalog: Catalog,
+    now: datetime,
+    earlier_polls: DataFrame | None = None,
+) -> DataFrame:
+    """Poll the feeds whose saved interval has run out, and report on every registered feed.
+
+    ``earlier_polls`` adds the ``fetched_at`` times of polls that are not in the snapshot folder.
+    """
+    table = registry_table(catalog.spark, registry_path)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no registry at {registry_path}")
+    times = ["feed_url", "fetched_at"]
+    polls = LandedTable(catalog.spark, snapshot_folder, schemas.SNAPSHOTS).read().select(times)
+    if earlier_polls is not None:
+        polls = polls.union(earlier_polls.select(times))
+    registry = table.read().drop("batch")
+    schedule = checkpoint(registry.join(poll_schedule(registry, polls, now), "feed_url"))
+    fetched, _, inserted = poll_feeds(schedule.where("due"), web, snapshot_folder, catalog, now)
+    return round_report(schedule, fetched.rows, inserted.rows)

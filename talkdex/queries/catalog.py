@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkdex.functions.episodes import episode_id, id_source
-from talkdex.operators import episodes, patches
+from talkdex.operators import episodes, feeds, patches
 from talkdex.operators.keyed import look_up
 from talkdex.operators.reissues import reissue_groups
 from talkdex.plans import exchange, ingest, updates
@@ -21,8 +21,8 @@ from talkdex.schemas import EPISODE_COLUMNS
 def poll_feeds_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved catalog after every listed feed has been polled once."""
     data = DataSet(spark, data_dir)
-    catalog = data.catalog()
-    ingest.poll_feeds(data.table("feed_lines"), data.web(), data.output("snapshots"), catalog, NOW)
+    catalog, registry = data.catalog(), feeds.registry(data.table("feed_lines"))
+    ingest.poll_feeds(registry, data.web(), data.output("snapshots"), catalog, NOW)
     return catalog.read_marking_new()
 
 
@@ -106,7 +106,7 @@ def catalog_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON documents of an export of the catalog, as read back from its folder."""
     data = DataSet(spark, data_dir)
-    lines = exchange.export_documents(data.table("episodes"), data.output("export")).read()
+    lines = exchange.export_documents(data.table("episodes"), data.output("export"))
     parts = lines.select("line", F.json_tuple("line", "_id", "_source").alias("id", "source"))
     return parts.select(
         F.col("id").alias("episode_id"),

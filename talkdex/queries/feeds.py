@@ -12,6 +12,9 @@ from talkdex.operators import feeds, polling
 from talkdex.plans import ingest
 from talkdex.queries.dataset import NOW, DataSet
 
+# Feeds whose URL ends in /rss are polled every quarter hour, those with a query every other hour.
+OWN_INTERVALS = ((r"/rss\z", 900), (r"\?", 7_200))
+
 
 def feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved registry: one hourly polling entry per URL of the feed list."""
@@ -64,6 +67,18 @@ def feeds_due(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.poll_schedule(registry, data.table("feed_snapshots"), NOW)
 
 
+def scheduled_poll_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One round by each feed's own saved interval: who was polled, with what result, and when next.
+
+    The table of snapshots tells only when each feed was polled before.
+    """
+    data = DataSet(spark, data_dir)
+    registry, snapshots = data.output("registry"), data.output("snapshots")
+    ingest.register_feeds(data.table("feed_lines"), registry, own_intervals=OWN_INTERVALS)
+    earlier = data.table("feed_snapshots")
+    return ingest.poll_round(registry, data.web(), snapshots, data.catalog(), NOW, earlier)
+
+
 def feed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that started later than the hourly interval allows."""
     return polling.poll_gaps(DataSet(spark, data_dir).table("feed_snapshots"))

@@ -31,6 +31,7 @@ DATE_TEXTS = [
     "2020-10-18T01:00:00", "2020-10-18 01:00:00Z", "2020-13-18T01:00:00Z", "2020-10-18T01:00Z",
     "2020-10-18T01:00:00.Z", "2020-10-18T01:00:00+0200", "0000-01-01T00:00:00Z", "2020-10-18",
     "٢٠٢٠-10-18T01:00:00Z", "junk", "", " ",
+    "Tues., 20 Oct 2020 10:00 GMT", "Mié, 21 Oct 2020 10:00 GMT",
 ]
 
 FULL_ITEM = (
@@ -56,6 +57,9 @@ VALID_BODIES = [
     "<!DOCTYPE rss SYSTEM 'https://dtd.example/rss.dtd'>" + rss("<title>t</title>") + "<!-- x -->",
     "<rss xmlns='urn:a'><item/><channel><item/></channel><channel><item/><item/></channel></rss >",
     "<rss><channel/></rss>",
+    "<!DOCTYPE rss [<!ENTITY nb 'X'>]>" + rss("<title>a&nb;&#13;&lt;<![CDATA[&nb;]]></title>"),
+    "\ufeff<?xml version='1.0' encoding='ISO-8859-1'?><!DOCTYPE feed [<!ENTITY u 'é'>"
+    "<!ENTITY one \"<entry><link href='&u;'/><a:b/></entry>\">]><feed>&one;&one;</feed>",
     "<feed/>",
     "<feed xmlns='urn:atom' />",
     "<feed><author><name>Not inherited</name></author><entry/><a:entry/><Entry/></feed>",
@@ -77,6 +81,8 @@ INVALID_BODIES = [
     rss("<Title>a</title>"), rss() + "junk", rss() + rss(), rss() + atom(), rss() + "<x/>" + rss(),
     " <?xml version='1.0'?>" + rss(), "\ufeff\ufeff" + rss(), rss() + "</rss>",
     rss() + "junk<!-- </rss> -->", rss() + "<!-- -- -->", rss("<title>]]></title>"),
+    rss() + "</whole-body></rss>", rss("<Title>x</TitleTitle>"),
+    "<!DOCTYPE rss [<!ENTITY nb 'X'>]>" + rss("<title>&other;</title>"),
 ]
 
 TALK = wav(tone(1_000, 6_500), pause(2_000), tone(600, 14_500), tone(300, 22_500))
@@ -101,6 +107,8 @@ RECORDINGS = {
     "tagged": b"RIFF" + (len(TALK) + 4).to_bytes(4, "little") + TALK[8:36]
     + b"LIST\x03\x00\x00\x00abc\x00" + TALK[36:],
     "wide": wav(tone(100), width=4),
+    "twelve-bit": TALK[:34] + bytes([12]) + TALK[35:],
+    "overstated": TALK[:40] + (len(TALK) - 43).to_bytes(4, "little") + TALK[44:],
     "cut": TALK[:-1],
     "stub": b"RIFF\x01",
     "page": b"<html>Not found</html>",
@@ -127,6 +135,7 @@ def tables() -> dict[str, list[dict]]:
         "episodes": episodes,
         "index_export": _numbered(_export_lines()),
         "http_responses": _responses(),
+        "refetch_responses": _second_responses(),
         "audio_objects": _objects(),
         "audio_files": _files(),
         "chunk_texts": _chunk_texts(),
@@ -154,6 +163,7 @@ def _with_copies(rows: list[dict]) -> list[dict]:
 
 def _feed_lines() -> list[str]:
     names = ["latin", "wide", "odd-charset", "not-a-charset", "moved", "down", "bodiless", "absent"]
+    names += ["thai", "escaped"]
     listed = [FEED, f" {FEED}\t\r\n", FEED.upper(), "", " \t", "a note", f"\u00a0{FEED}"]
     return listed + [f"https://feeds.example/{name}" for name in names]
 
@@ -235,6 +245,7 @@ def _episodes() -> list[dict]:
     return [
         episode(KNOWN_ID, guid="g1", published=PUBLISHED, title="x", link="", transcription="null"),
         episode("unflagged", downloaded=False),
+        episode("urlless", title="Brew, cold BREW", author="cold", message="<b>cold</b> brew null"),
         episode("flagless", transcription=""),
         episode("alone", feed_url="https://feeds.example/alone", published=PUBLISHED),
         *spoken, *stored, *wanted, *chain,
@@ -263,6 +274,7 @@ def _export_lines() -> list[str]:
         '{"_id": "14", "_source": "text"}', '{"_id": "15"}', '{"_ID": "16", "_source": {}}',
         '{"_id": "17", "_source": [{"Feed": "f"}]}', whole.replace('"', "'"), whole[:-1],
         whole + " junk", whole + "]", f"{whole}, {whole}", f"{whole},", f"[{whole}]", "", "null",
+        whole + ', {"end_of_line":true}] x',
     ]
 
 
@@ -282,6 +294,8 @@ def _responses() -> list[dict]:
         answer(feeds + "wide", 200, fresh.encode("utf-16"), "text/xml;charset=UTF-16;x=y"),
         answer(feeds + "odd-charset", 200, fresh.encode("latin-1"), "text/xml; charset=no-such"),
         answer(feeds + "not-a-charset", 200, b"\xef\xbb\xbf" * 2 + b"\xe2\x82", "a; charset=hex"),
+        answer(feeds + "thai", 200, "กาแฟ".encode("cp874"), "text/xml; charset=Windows-874"),
+        answer(feeds + "escaped", 200, rb"caf\xe9", "text/xml; charset=unicode_escape"),
         answer(feeds + "moved", 301, b"Moved", redirect_url=FEED),
         answer(feeds + "down", None, b"ignored"),
         answer(feeds + "bodiless", 200, None) | {"error": "ignored"},
@@ -303,6 +317,15 @@ def _responses() -> list[dict]:
     ]
 
 
+def _second_responses() -> list[dict]:
+    return [
+        {"url": "x:cut", "status": 302, "redirect_url": "x:whole"},
+        {"url": "x:whole", "status": 200, "body": CLIPPED},
+        {"url": "x:page", "status": 200, "body": TALK[:50]},
+        {"url": "x:stub", "status": 404, "body": TALK},
+    ]
+
+
 def _file(path: str, content: bytes | None) -> dict:
     length = 77 if content is None else len(content)
     return {"path": path, "modified_at": ago(days=len(path)), "length": length, "content": content}
@@ -310,6 +333,7 @@ def _file(path: str, content: bytes | None) -> dict:
 
 def _objects() -> list[dict]:
     extras = {"archived": None, "emptied": b"", "orphan": b"<html>", "unflagged": TALK}
+    extras["urlless"] = b"<html>"
     extras |= dict.fromkeys(["flagless", "old/nested", ".never-stored", "_marker", ""], TALK)
     objects = [_file(f"store://episode-audio/{n}", c) for n, c in (RECORDINGS | extras).items()]
     return [*objects, _file("store://elsewhere/never-stored", TALK)]

@@ -30,7 +30,7 @@ def read_date(text: str | None) -> datetime | None:
     try:
         if re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)", text, re.A):
             return datetime.fromisoformat(text) if text[11:13] != "24" else None
-        bare = re.sub(r"^[A-Z]+\s*,|\(.*\)$", "", text, flags=re.S)
+        bare = re.sub(r"^[^\W\d_](?:[^\W\d_]|\.)*\s*,|\(.*\)$", "", text, flags=re.S)
         day, month, year, clock, zone = bare.split()
         if not re.fullmatch(r"\d\d? (\d\d){1,2} \d\d(:\d\d){1,2}", f"{day} {year} {clock}", re.A):
             return None
@@ -202,8 +202,10 @@ def _decode(answer: dict) -> str | None:
         return None
     headers = Message()
     headers["Content-Type"] = answer["content_type"] or ""
+    charset = headers.get_content_charset("utf-8")
+    codec = {"windows-874": "cp874", "unicode_escape": "utf-8"}.get(charset, charset)
     try:
-        text = answer["body"].decode(headers.get_content_charset("utf-8"), "replace")
+        text = answer["body"].decode(codec, "replace")
     except LookupError:
         text = answer["body"].decode("utf-8", "replace")
     return text.removeprefix("\ufeff")
@@ -233,3 +235,24 @@ def stream_feed_items(data_dir: str) -> list[dict]:
         for poll in read_table(data_dir, "feed_snapshots")
         for item in items_of(poll)
     ]
+
+
+def scheduled_poll_round(data_dir: str) -> list[dict]:
+    polls = [poll for poll in distinct_polls(data_dir) if poll["fetched_at"] <= NOW]
+    new = Counter(row["feed_url"] for row in poll_feeds_to_catalog(data_dir) if row["is_new"])
+    rows = []
+    for answer in feed_fetch(data_dir):
+        url = answer["feed_url"]
+        interval_s = 900 if url.endswith("/rss") else 7_200 if "?" in url else 3_600
+        last = max((poll["fetched_at"] for poll in polls if poll["feed_url"] == url), default=None)
+        polled = last is None or (NOW - last).total_seconds() >= interval_s
+        rows.append({
+            "feed_url": url,
+            "interval_s": interval_s,
+            "last_fetched_at": last,
+            "polled": polled,
+            "status": answer["status"] if polled else None,
+            "n_new": new[url] if polled else 0,
+            "next_poll_at": (NOW if polled else last) + timedelta(seconds=interval_s),
+        })
+    return rows

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talkdex import schemas
+from talkdex.functions import charsets
 from talkdex.functions.episodes import episode_id
 from talkdex.functions.times import parse_feed_date
 from talkdex.operators import feeds, keyed
@@ -147,10 +148,37 @@ def test_registering_again_replaces_the_registry(feed_list, tmp_path):
     assert intervals == {FEED: 60, "https://feeds.example/gone": 60}
 
 
-def test_polling_twice_lands_every_answer_but_inserts_once(spark, feed_list, tmp_path):
+@pytest.fixture
+def registry(feed_list):
+    return feeds.registry(feed_list)
+
+
+def test_rounds_obey_each_feeds_saved_interval(spark, feed_list, tmp_path):
+    saved, folder, requests = str(tmp_path / "registry"), str(tmp_path / "polls"), Tally(tmp_path)
+    ingest.register_feeds(feed_list, saved, own_intervals=[("gone$", 600), ("gone", 1)])
+    web = canned_web({FEED: rss(awkward.FULL_ITEM).encode()}, requests)
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    rounds = [ingest.poll_round(saved, web, folder, catalog, ago(minutes=n)) for n in (10, 0, 0)]
+    polled = [by_key(report.where("polled"), "status", "n_new") for report in rounds]
+    assert polled == [{200: 1, 404: 0}, {404: 0}, {}]
+    assert requests.counts() == {FEED: 1, "https://feeds.example/gone": 2}
+    with pytest.raises(FileNotFoundError):
+        ingest.poll_round(str(tmp_path / "typo"), web, folder, catalog, NOW)
+
+
+def test_only_rare_charsets_reach_python(spark, tmp_path, monkeypatch):
+    seen = Tally(tmp_path)
+    monkeypatch.setattr(charsets, "_decode", lambda body, name: body and seen.add(name))
+    rows = [{"body": b"\xe9", "name": name} for name in (None, "", "UTF-8", "ISO-8859-1", "KOI8-R")]
+    bodies = frame(spark, rows, "body BINARY, name STRING")
+    bodies.select(charsets.decoded(bodies.body, bodies.name)).collect()
+    assert seen.counts() == {"koi8-r": 1}
+
+
+def test_polling_twice_lands_every_answer_but_inserts_once(spark, registry, tmp_path):
     catalog, folder = Catalog(spark, str(tmp_path / "catalog")), str(tmp_path / "snapshots")
     web = canned_web({FEED: rss(awkward.FULL_ITEM).encode()}, Tally(tmp_path))
-    runs = [ingest.poll_feeds(feed_list, web, folder, catalog, now) for now in (ago(hours=1), NOW)]
+    runs = [ingest.poll_feeds(registry, web, folder, catalog, now) for now in (ago(hours=1), NOW)]
     assert [run[-1].totals()["succeeded"] for run in runs] == [1, 0]
     assert by_key(catalog.read(), "episode_id", "ingested_at") == {awkward.KNOWN_ID: ago(hours=1)}
     assert read_landed(spark, folder, schemas.SNAPSHOTS).select("poll_id").distinct().count() == 4
@@ -158,14 +186,14 @@ def test_polling_twice_lands_every_answer_but_inserts_once(spark, feed_list, tmp
     assert records(invalid.select("status", "reason")) == [{"status": 404, "reason": "not XML"}] * 2
 
 
-def test_a_restart_ingests_saved_polls_without_fetching_again(spark, feed_list, tmp_path):
+def test_a_restart_ingests_saved_polls_without_fetching_again(spark, registry, tmp_path):
     catalog, folder = Catalog(spark, str(tmp_path / "catalog")), str(tmp_path / "snapshots")
     requests = Tally(tmp_path)
     web = canned_web({FEED: rss(awkward.FULL_ITEM).encode()}, requests)
     with pytest.MonkeyPatch.context() as patcher, pytest.raises(Stopped):
         patcher.setattr(Catalog, "insert_new", stop)
-        ingest.poll_feeds(feed_list, web, folder, catalog, ago(minutes=5), only_due=True)
-    ingest.poll_feeds(feed_list, web, folder, catalog, NOW, only_due=True)
+        ingest.poll_feeds(registry, web, folder, catalog, ago(minutes=5), only_due=True)
+    ingest.poll_feeds(registry, web, folder, catalog, NOW, only_due=True)
     assert catalog.read().where(F.col("ingested_at") == F.lit(ago(minutes=5))).count() == 1
     assert set(requests.counts().values()) == {1}
 

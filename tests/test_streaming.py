@@ -70,6 +70,21 @@ def test_items_are_emitted_once_across_restarts(spark, tmp_path):
     assert by_key(spark.read.parquet(str(tmp_path / "out")), "poll_id", "title") == {1: "a", 2: "a"}
 
 
+def test_the_echo_prints_every_event_whole_even_twice(spark, tmp_path):
+    long_title = "b" * 99
+    land(tmp_path / "in" / "1.parquet", [poll(1, "a first", long_title)] * 15, schemas.SNAPSHOTS)
+    polls = watch_landed(spark, str(tmp_path / "in"), schemas.SNAPSHOTS)
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    screen = console.out()
+    console.setOutDirect(spark._jvm.java.io.PrintStream(str(tmp_path / "screen.txt")))
+    try:
+        run(lambda schedule: ingest.print_items(polls, schedule), tmp_path)
+    finally:
+        console.setOutDirect(screen)
+    printed = (tmp_path / "screen.txt").read_text()
+    assert printed.count("a first") == printed.count(long_title) == 15
+
+
 def test_a_replayed_batch_adds_no_episode_twice(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path / "catalog"))
 
