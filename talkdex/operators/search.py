@@ -65,6 +65,14 @@ def result_page(scores: DataFrame, episodes: DataFrame, size: int = PAGE_SIZE) -
     return page.select(rank.alias("rank"), "episode_id", score.alias("score"), *shown)
 
 
+def holders(postings: DataFrame, query: str, every_term: bool = False) -> DataFrame:
+    """The ids of the episodes that hold any query term, or every one: all that can match."""
+    wanted = set(split_query(postings.sparkSession, query))
+    held = postings.where(F.col("term").isin(wanted)).groupBy("episode_id").count()
+    enough = F.col("count") >= (len(wanted) if every_term else 1)
+    return checkpoint(held.where(enough).select("episode_id"))
+
+
 def match_any(episodes: DataFrame, query: str) -> DataFrame:
     """Every episode that holds a query term, with how many of them it holds and how often."""
     wanted = set(split_query(episodes.sparkSession, query))

@@ -1,8 +1,8 @@
 """Answering a whole log of searches at once.
 
 Joining every search to every posting of its words would pair all the searches that contain a
-common word with all the episodes. Ranking prunes those pairs, except for long pasted texts, and
-counting packs them into bitmaps. Both stay exact.
+common word with all the episodes. Ranking prunes those pairs, and counting packs them into
+bitmaps. Both stay exact, for searches of any length.
 """
 
 from __future__ import annotations
@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from talkdex.functions import bm25
 from talkdex.functions.binding import once
 from talkdex.functions.text import digest, terms_of
-from talkdex.operators.keyed import fits_broadcast, keep_keys, look_up, top_per_key
-from talkdex.operators.postings import EPISODE_TERM, with_terms
+from talkdex.operators.keyed import fits_broadcast, look_up, sieve, top_per_key
+from talkdex.operators.postings import EPISODE_TERM
 from talkdex.operators.search import PAGE_SIZE
 from talkdex.session import checkpoint, task_count
 
 # Postings are joined by term and by band of saturation, so a search meets only the bands it needs.
 _SATURATION_BANDS = 8
-# Searches with more known terms than this match nearly everything, and gain little from pruning.
-_SHORT_SEARCH_TERMS = 8
 # An episode this far below the k-th score can still tie with it once both are rounded.
 _TIE_MARGIN = 2 * 10**-bm25.SCORE_DECIMALS
 # A little under the 32,768 bits of one of Spark's bitmaps.
@@ -33,14 +31,13 @@ _SEARCHES_PER_TASK = 100
 def top_hits(requests: DataFrame, postings: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """Per distinct ``q``: its ``k`` best episodes by BM25, with ``rank`` and ``score``.
 
-    Texts with the same terms are answered once. For a short search, only the episodes that could
-    reach its k-th score are scored, following MaxScore (Turtle and Flood, 1995).
+    Texts with the same terms are answered once. Only the episodes that could reach a search's
+    k-th score are scored, following MaxScore (Turtle and Flood, 1995).
     """
     texts = requests.where(F.col("q").isNotNull()).select("q").distinct()
     texts = checkpoint(texts.withColumn("terms", F.sort_array(terms_of("q"))))
     texts = texts.withColumn("search", digest(F.array_join("terms", " ")))
-    vocabulary = texts.select(F.explode(F.array_append("terms", EPISODE_TERM)).alias("term"))
-    relevant = checkpoint(keep_keys(postings.where("doc_len > 0"), vocabulary.distinct(), "term"))
+    relevant = searched_postings(postings, texts)
 
     corpus = relevant.where(F.col("term") == EPISODE_TERM)
     n_episodes, mean_len = corpus.agg(F.count("*"), F.avg("doc_len")).first()
@@ -50,10 +47,8 @@ def top_hits(requests: DataFrame, postings: DataFrame, k: int = PAGE_SIZE) -> Da
     )
 
     words = checkpoint(_with_bounds(_weigh(texts, earnings, n_episodes, k)))
-    is_short = F.col("n_terms") <= _SHORT_SEARCH_TERMS
     scores = (
-        _score_promising(words.where(is_short), earnings, k)
-        .unionByName(_score_all(words.where(~is_short), earnings))
+        _score_promising(words, earnings, k)
         .where(F.col("score") >= F.col("bar"))
         .select("search", "episode_id", F.round("score", bm25.SCORE_DECIMALS).alias("score"))
     )
@@ -61,6 +56,15 @@ def top_hits(requests: DataFrame, postings: DataFrame, k: int = PAGE_SIZE) -> Da
     return texts.join(hits, "search").select("q", "rank", "episode_id", "score")
 
 
+def searched_postings(postings: DataFrame, searches: DataFrame) -> DataFrame:
+    """The postings of the searches' ``terms`` and of ``EPISODE_TERM``, and perhaps a few others.
+
+    They are never shuffled by term, which would put all those of a common word into one task.
+    """
+    vocabulary = searches.select(F.explode(F.array_append("terms", EPISODE_TERM)).alias("term"))
+    return checkpoint(sieve(postings.where("doc_len > 0"), vocabulary.distinct(), "term"))
+
+
 def _weigh(texts: DataFrame, earnings: DataFrame, n_episodes: int, k: int) -> DataFrame:
     """Per search and known term: its ``weight``, and its ``best`` and ``kth`` saturations."""
     leaders = top_per_key(earnings, "term", [F.desc("saturation")], k).groupBy("term").agg(
@@ -71,7 +75,8 @@ def _weigh(texts: DataFrame, earnings: DataFrame, n_episodes: int, k: int) -> Da
     words = texts.select("search", "terms").distinct().withColumn("term", F.explode("terms"))
     repeated = words.groupBy("search", "term").agg(F.count("*").alias("repeats"))
     weight = F.col("repeats") * bm25.rarity(F.col("df"), n_episodes)
-    return repeated.join(terms, "term").withColumn("weight", weight)
+    known = look_up(repeated, terms, ["term"], spread_by="search").dropna(subset="df")
+    return known.withColumn("weight", weight)
 
 
 def _with_bounds(words: DataFrame) -> DataFrame:
@@ -91,18 +96,10 @@ def _with_bounds(words: DataFrame) -> DataFrame:
             "bar": bar,
             "cutoff": (bar - weaker) / F.col("weight"),
             "place": F.row_number().over(weakest_first) - 1,
-            "n_terms": F.count("*").over(search),
         }
     )
 
 
-def _score_all(words: DataFrame, earnings: DataFrame) -> DataFrame:
-    """The score of every episode that holds a term of the search."""
-    score = F.sum(F.col("weight") * F.col("saturation")).alias("score")
-    pairs = _join_by_term(earnings, words.select("search", "bar", "term", "weight"))
-    return pairs.groupBy("search", "bar", "episode_id").agg(score)
-
-
 def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame:
     """The score of every episode whose strongest term of the search meets its cutoff.
 
@@ -129,12 +126,15 @@ def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame
         met = look_up(probes, leads.drop("earned"), ["term", "band"], "search", _SEARCHES_PER_TASK)
         pairs = met.join(profiles, "episode_id")
 
-    places = range(_SHORT_SEARCH_TERMS)
-    parts = [F.get("weights", i) * F.try_element_at("earned", F.get("terms", i)) for i in places]
-    score = sum(F.coalesce(part, F.lit(0.0)) for part in parts)
-    strongest = F.coalesce(*(F.when(parts[i].isNotNull(), i) for i in reversed(places)))
-    promising = (F.col("saturation") >= F.col("cutoff")) & (F.col("place") == strongest)
-    return pairs.where(promising).select("search", "bar", "episode_id", once(score).alias("score"))
+    def earned(term: Column, place: Column) -> Column:
+        return F.get("weights", place) * F.coalesce(F.try_element_at("earned", term), F.lit(0.0))
+
+    stronger = F.slice("terms", F.col("place") + 2, F.size("terms"))
+    is_strongest = ~F.arrays_overlap(stronger, F.map_keys("earned"))
+    parts = F.transform(F.slice("terms", 1, F.col("place") + 1), earned)
+    score = once(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)).alias("score")
+    promising = pairs.where((F.col("saturation") >= F.col("cutoff")) & is_strongest)
+    return promising.select("search", "bar", "episode_id", score)
 
 
 def _profiles(earnings: DataFrame, k: int) -> DataFrame:
@@ -159,7 +159,7 @@ def _join_by_term(postings: DataFrame, words: DataFrame) -> DataFrame:
     return look_up(words, postings, ["term"], "search", _SEARCHES_PER_TASK, bulky=True)
 
 
-def hit_counts(requests: DataFrame, episodes: DataFrame) -> DataFrame:
+def hit_counts(requests: DataFrame, postings: DataFrame) -> DataFrame:
     """Per distinct set of searched ``terms``: how often it was asked, and how many episodes match.
 
     Each term's episodes are packed into bitmaps, so a search handles one row per term and shard
@@ -173,9 +173,10 @@ def hit_counts(requests: DataFrame, episodes: DataFrame) -> DataFrame:
         F.sum("n").alias("n_requests"), F.max("last").alias("last_requested_at")
     )
     searches = checkpoint(searches.where(F.col("search") != ""))
-    words = searches.select("search", F.explode(F.split("search", " ")).alias("term"))
+    split = searches.select("search", F.split("search", " ").alias("terms"))
+    words = split.select("search", F.explode("terms").alias("term"))
     matches = (
-        _join_by_term(_episode_bitmaps(episodes, words), words)
+        _join_by_term(_episode_bitmaps(searched_postings(postings, split)), words)
         .groupBy("search", "shard", "bucket")
         .agg(F.bitmap_count(F.bitmap_or_agg("episodes")).alias("n"))
         .groupBy("search")
@@ -185,20 +186,18 @@ def hit_counts(requests: DataFrame, episodes: DataFrame) -> DataFrame:
     return counted.withColumnRenamed("search", "terms")
 
 
-def _episode_bitmaps(episodes: DataFrame, words: DataFrame) -> DataFrame:
-    """Per wanted term, shard and bucket: a bitmap of the episodes that hold the term."""
-    shards = episodes.count() // _EPISODES_PER_SHARD + 1
-    texts = with_terms(episodes).select(
-        "episode_id",
-        F.pmod(F.xxhash64("episode_id"), F.lit(shards)).alias("shard"),
-        F.array_distinct("terms").alias("terms"),
-    )
+def _episode_bitmaps(postings: DataFrame) -> DataFrame:
+    """Per term, shard and bucket: a bitmap of the episodes that hold the term."""
+    is_word = F.col("term") != EPISODE_TERM
+    shards = postings.where(~is_word).count() // _EPISODES_PER_SHARD + 1
     number = F.row_number().over(Window.partitionBy("shard").orderBy("episode_id"))
-    held = texts.withColumn("number", number).select(
-        "shard", "number", F.explode("terms").alias("term")
-    )
     return (
-        keep_keys(held, words.select("term").distinct(), "term")
+        postings.where(is_word)
+        .groupBy("episode_id")
+        .agg(F.collect_list("term").alias("terms"))
+        .withColumn("shard", F.pmod(F.xxhash64("episode_id"), F.lit(shards)))
+        .withColumn("number", number)
+        .select("shard", "number", F.explode("terms").alias("term"))
         .groupBy("term", "shard", F.bitmap_bucket_number("number").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("episodes"))
     )

@@ -25,6 +25,7 @@ def catch_up(
     catalog: Catalog, store: AudioStore, web: Web, transcriber: Transcriber
 ) -> list[StageResult]:
     """Download what is missing, repair lost flags, then transcribe everything pending."""
+    store = store.listed_once()
     downloaded = download_missing(catalog, store, web)
     repaired = reconcile(catalog, store).where(F.col("problem") == "flag_lost")
     transcribed = transcribe_backlog(catalog, store, transcriber)
@@ -33,11 +34,11 @@ def catch_up(
 
 def sync_index(catalog: Catalog, index: SearchIndex) -> StageResult:
     """Index the episodes whose transcript in the catalog is not the one in the index."""
-    return StageResult("index", index.update(catalog.read()).episodes)
+    return StageResult("index", index.follow(catalog).episodes)
 
 
 def refresh(
-    feed_lines: DataFrame,
+    registry: DataFrame,
     snapshot_folder: str,
     catalog: Catalog,
     store: AudioStore,
@@ -47,6 +48,6 @@ def refresh(
     now: datetime,
 ) -> list[StageResult]:
     """Poll the feeds that are due, catch up, and bring the search index up to date."""
-    polled = poll_feeds(feed_lines, web, snapshot_folder, catalog, now, only_due=True)
+    polled = poll_feeds(registry, web, snapshot_folder, catalog, now, only_due=True)
     caught_up = catch_up(catalog, store, web, transcriber)
     return [*polled, *caught_up, sync_index(catalog, index)]

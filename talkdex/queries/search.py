@@ -5,11 +5,15 @@ On a saved catalog the same work runs as ``talkdex update-index``, ``search`` an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from talkdex.operators import postings, search, search_log
+from talkdex.operators import feeds, postings, search, search_log
+from talkdex.operators.field_search import FIELDS, match_fields
 from talkdex.plans import service, updates
 from talkdex.queries.dataset import NOW, STAND_IN, DataSet
+from talkdex.sources.index import FieldIndex
 
 
 def search_results(
@@ -41,6 +45,16 @@ def search_moments(spark: SparkSession, data_dir: str, query: str = "coffee tea"
     return search.match_moments(data.table("chunk_texts"), data.table("episodes"), query)
 
 
+def catalog_search(
+    spark: SparkSession, data_dir: str, query: str = "Cold brew", fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """The titles, authors, show notes and transcripts that hold the words, by a saved index."""
+    data = DataSet(spark, data_dir)
+    index = FieldIndex(spark, data.output("field_index"))
+    index.update(data.table("episodes"))
+    return match_fields(index.read(), data.table("episodes"), query, fields)
+
+
 def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best episodes for every search in the log."""
     data = DataSet(spark, data_dir)
@@ -51,7 +65,8 @@ def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many episodes each logged search finds."""
     data = DataSet(spark, data_dir)
-    return search_log.hit_counts(data.table("search_requests"), data.spread_table("episodes"))
+    index = postings.build_postings(data.spread_table("episodes"))
+    return search_log.hit_counts(data.table("search_requests"), index)
 
 
 def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +81,7 @@ def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that a batch of transcript writes makes to the saved index."""
     data = DataSet(spark, data_dir)
     catalog, index = data.catalog(), data.index()
-    index.update(catalog.read())
+    index.follow(catalog)
     return updates.index_transcripts(catalog, index, data.table("transcript_patches")).changes
 
 
@@ -74,7 +89,7 @@ def feeds_to_search(spark: SparkSession, data_dir: str, query: str = "w3 w7 w11"
     """Every match for the words after one run of the whole service, from feed list to index."""
     data = DataSet(spark, data_dir)
     catalog, index = data.catalog(), data.index()
-    lines, snapshots = data.table("feed_lines"), data.output("snapshots")
-    service.refresh(lines, snapshots, catalog, data.store(), index, data.web(), STAND_IN, NOW)
+    registry, snapshots = feeds.registry(data.table("feed_lines")), data.output("snapshots")
+    service.refresh(registry, snapshots, catalog, data.store(), index, data.web(), STAND_IN, NOW)
     hits = search.score_postings(index.read(), query).join(catalog.read_marking_new(), "episode_id")
     return hits.select("episode_id", "score", "feed_url", "title", "transcription", "is_new")

@@ -75,3 +75,18 @@ FROM {postings()} earlier
 FULL JOIN {postings(patched("transcription", "transcript_patches"))} later USING (term, episode_id)
 WHERE earlier.tf IS DISTINCT FROM later.tf OR earlier.doc_len IS DISTINCT FROM later.doc_len
 """
+
+CATALOG_SEARCH = f"""
+WITH fields AS (
+    SELECT episode_id, unnest(['title', 'author', 'message', 'transcription']) AS field,
+        unnest([title, author, message, nullif(transcription, 'null')]) AS text
+    FROM episodes
+), matches AS (
+    SELECT episode_id, field, count(*) AS n_hits,
+        count(*) FILTER (term = 'cold' AND next_term = 'brew') AS n_phrases
+    FROM (
+        SELECT episode_id, field, unnest(terms) AS term, unnest(terms[2:]) AS next_term
+        FROM (SELECT *, {terms_of("text")} AS terms FROM fields))
+    WHERE term IN ('cold', 'brew') GROUP BY ALL)
+SELECT matches.*, title, published, audio_url FROM matches JOIN episodes USING (episode_id)
+"""

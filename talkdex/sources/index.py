@@ -1,19 +1,22 @@
-"""The saved full-text index of the transcripts."""
+"""Saved full-text indexes: of the transcripts for ranking, and of all fields with positions."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkdex.functions.episodes import finished_transcript
+from talkdex.functions.episodes import finished_transcript, transcript_hash
+from talkdex.operators.field_search import field_postings, field_texts
+from talkdex.operators.keyed import Transform, keep_keys
 from talkdex.operators.postings import EPISODE_TERM, build_postings, posting_changes
+from talkdex.session import checkpoint
+from talkdex.sources.catalog import Catalog
 from talkdex.sources.tables import SavedTable
 
-_POSTINGS = (
-    "term STRING, episode_id STRING, tf BIGINT, doc_len BIGINT, text_hash BIGINT, replaces BIGINT"
-)
+_NOTES = ("text_hash", "replaces")
 
 
 @dataclass(frozen=True)
@@ -24,15 +27,16 @@ class IndexUpdate:
     changes: DataFrame
 
 
-class SearchIndex:
+class TermIndex:
     """Postings in Parquet files that are sorted by term, so that a search skips most pages.
 
-    An update appends the postings of changed transcripts only. Each episode's ``EPISODE_TERM`` row
+    An update appends the postings of changed episodes only. Each episode's ``EPISODE_TERM`` row
     notes the hash of its text and the batch that it replaces; reads leave replaced postings out.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SavedTable(spark, path, _POSTINGS)
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        schema = f"term STRING, episode_id STRING, {columns}, text_hash BIGINT, replaces BIGINT"
+        self._table = SavedTable(spark, path, schema)
 
     def exists(self) -> bool:
         """Whether the index has been built."""
@@ -40,44 +44,84 @@ class SearchIndex:
 
     def read(self) -> DataFrame:
         """The current postings."""
-        postings = self._table.read()
-        batches = self._table.live_folders()
-        if len(batches) <= 1:
+        postings, built = self._table.read(), max(self._table.base_version(), 1)
+        if self._table.version() <= built:
             return postings
-        updates = self._table.read(after=min(batches))
+        updates = self._table.read(after=built)
         return postings.join(_replaced_by(updates), ["episode_id", "batch"], "left_anti")
 
+    def compact(self) -> None:
+        """Rewrite the index without replaced postings, each file holding one range of terms."""
+        current = self.read().withColumn("replaces", F.lit(None))
+        self._table.replace(_in_term_order(current.repartitionByRange("term", "episode_id")))
+
+    def retired_folders(self) -> list[str]:
+        """Folders that compaction or a stopped job left behind, and that the owner may delete."""
+        return self._table.retired_folders()
+
+    def _changed(self, episodes: DataFrame, hashes: DataFrame, fetch: Transform) -> DataFrame:
+        """The episodes with a new ``text_hash``, each with the batch that it ``replaces``.
+
+        Only hashes are compared. ``fetch`` then gives the episodes of some ids, texts included.
+        """
+        if not self.exists():
+            return episodes.withColumn("replaces", F.lit(None)).repartition("episode_id")
+        indexed = self.read().where(F.col("term") == EPISODE_TERM).select(
+            "episode_id", F.col("text_hash").alias("indexed_hash"), F.col("batch").alias("replaces")
+        )
+        differs = F.col("text_hash") != F.coalesce("indexed_hash", F.xxhash64(F.lit("")))
+        stale = hashes.join(indexed, "episode_id", "left").where(differs)
+        stale = checkpoint(stale.select("episode_id", "replaces"))
+        changed = episodes.limit(0) if stale.isEmpty() else fetch(stale)
+        return changed.repartition("episode_id").join(stale, "episode_id")
+
+    def _add(self, postings: DataFrame) -> DataFrame:
+        return self._table.append(_in_term_order(postings))
+
+
+class SearchIndex(TermIndex):
+    """Which terms each transcript holds, and how often."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "tf BIGINT, doc_len BIGINT")
+
     def update(self, episodes: DataFrame) -> IndexUpdate:
         """Index the current transcripts of ``episodes``; other episodes stay as they are.
 
-        Texts that are indexed already are not split again, so a rerun changes nothing.
+        Texts that are indexed already are neither split nor shuffled, so a rerun changes nothing.
         """
+        hashes = episodes.select("episode_id", transcript_hash().alias("text_hash"))
+        fetch = partial(keep_keys, episodes, key="episode_id")
+        return self._index(self._changed(episodes, hashes, fetch))
+
+    def follow(self, catalog: Catalog) -> IndexUpdate:
+        """``update`` for a whole catalog, whose patches are joined in by their hashes too."""
+        hashes = catalog.transcript_hashes()
+        return self._index(self._changed(catalog.read(), hashes, catalog.read_some))
+
+    def _index(self, changed: DataFrame) -> IndexUpdate:
         before = self.read()
-        indexed = before.where(F.col("term") == EPISODE_TERM).select(
-            "episode_id", F.col("text_hash").alias("indexed_hash"), F.col("batch").alias("replaces")
-        )
         text = F.coalesce(finished_transcript(), F.lit(""))
-        changed = (
-            episodes.select("episode_id", text.alias("transcription"))
-            .withColumn("text_hash", F.xxhash64("transcription"))
-            .join(indexed, "episode_id", "left")
-            .where(F.col("text_hash") != F.coalesce("indexed_hash", F.xxhash64(F.lit(""))))
-            .repartition("episode_id")
+        texts = changed.where((text != "") | F.col("replaces").isNotNull()).withColumns(
+            {"transcription": text, "text_hash": transcript_hash()}
         )
-        postings = build_postings(changed, notes=["text_hash", "replaces"])
-        added = self._table.append(_in_term_order(postings))
+        added = self._add(build_postings(texts, notes=_NOTES))
         removed = before.join(_replaced_by(added), ["episode_id", "batch"], "left_semi")
-        ids = added.where(F.col("term") == EPISODE_TERM).select("episode_id")
-        return IndexUpdate(ids, posting_changes(removed, added))
+        return IndexUpdate(_episodes_of(added), posting_changes(removed, added))
 
-    def compact(self) -> None:
-        """Rewrite the index without replaced postings, each file holding one range of terms."""
-        current = self.read().withColumn("replaces", F.lit(None))
-        self._table.replace(_in_term_order(current.repartitionByRange("term", "episode_id")))
 
-    def retired_folders(self) -> list[str]:
-        """Folders that compaction or a stopped job left behind, and that the owner may delete."""
-        return self._table.retired_folders()
+class FieldIndex(TermIndex):
+    """Where each term stands in each episode's title, author, show notes and transcript."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "field STRING, positions ARRAY<INT>")
+
+    def update(self, episodes: DataFrame) -> DataFrame:
+        """Index those of ``episodes`` that are new or changed, and return their ids."""
+        text_hash = F.xxhash64(*field_texts().values()).alias("text_hash")
+        fetch = partial(keep_keys, episodes, key="episode_id")
+        changed = self._changed(episodes, episodes.select("episode_id", text_hash), fetch)
+        return _episodes_of(self._add(field_postings(changed.select("*", text_hash), _NOTES)))
 
 
 def _in_term_order(postings: DataFrame) -> DataFrame:
@@ -86,6 +130,10 @@ def _in_term_order(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions(F.conv(F.hex(first_bytes), 16, 10).cast("long"))
 
 
+def _episodes_of(postings: DataFrame) -> DataFrame:
+    return postings.where(F.col("term") == EPISODE_TERM).select("episode_id")
+
+
 def _replaced_by(postings: DataFrame) -> DataFrame:
     notes = postings.where((F.col("term") == EPISODE_TERM) & F.col("replaces").isNotNull())
     return notes.select("episode_id", F.col("replaces").alias("batch"))

@@ -33,7 +33,7 @@ def keep_searchable(
 
     The index is first brought in line with the catalog, which builds it on the first run.
     """
-    index.update(catalog.read())
+    index.follow(catalog)
     return schedule.for_each_batch(
         transcript_patches, "search_index", lambda rows: index_transcripts(catalog, index, rows)
     )

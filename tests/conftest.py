@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from talkdex.operators import keyed
 from talkdex.session import get_session
 from tests import awkward
 
@@ -39,8 +40,19 @@ def spark():
     return session
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Plans as they would be if no table were small enough to broadcast."""
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

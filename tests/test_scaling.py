@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from talkdex import schemas
-from talkdex.operators import feeds, keyed, postings, reissues, search
+from talkdex.operators import feeds, keyed, postings, reissues, search, search_log
 from talkdex.queries import catalog, reports, store
 from talkdex.queries.dataset import DataSet
+from talkdex.session import checkpoint
 from talkdex.sources.index import SearchIndex
 from talkdex.streaming.ingest import item_events
-from tests.support import assert_same_rows, episode, frame
+from tests.support import assert_same_rows, catalog_of, episode, frame, patch, stop
 
 
 @pytest.fixture
@@ -44,7 +46,7 @@ def test_listing_a_store_reads_no_audio(spark, sample_dir, plan_of):
     objects = "audio_id STRING, content BINARY, error STRING"
     audio.put(frame(spark, [{"audio_id": "a", "content": b"1"}], objects)).collect()
     plan = plan_of(audio.inventory())
-    assert "binaryFile" in plan and "parquet" in plan
+    assert "MapInArrow" in plan and "parquet" in plan
     assert "content" not in columns_read(plan)
 
 
@@ -54,11 +56,58 @@ def test_the_download_backlog_is_an_anti_join_of_slim_columns(spark, sample_dir,
     assert columns_read(plan) == {"episode_id", "audio_url", "downloaded", "path", "length"}
 
 
-def test_reading_by_key_shuffles_no_audio(spark, sample_dir, plan_of):
+@pytest.mark.parametrize("broadcast_limit", [keyed.BROADCAST_LIMIT_BYTES, -1])
+def test_reading_by_key_shuffles_no_audio(spark, sample_dir, plan_of, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     shuffles = columns_shuffled(plan_of(store.audio_read_by_key(spark, sample_dir)))
     assert shuffles and not any("content" in columns for columns in shuffles)
 
 
+def test_too_many_keys_to_broadcast_still_sieve_a_table_in_place(spark, plan_of, no_broadcasts):
+    table = spark.range(50_000).select(F.col("id").cast("string"), F.hash("id").alias("content"))
+    wanted = table.where("int(id) % 100 = 7").select("id")
+    sieved = keyed.sieve(table, wanted, "id")
+    assert not any("content" in columns for columns in columns_shuffled(plan_of(sieved)))
+    assert wanted.join(sieved, "id", "left_anti").isEmpty() and sieved.count() < 510
+
+
+def test_an_index_update_without_changes_moves_no_text(spark, tmp_path, plan_of, monkeypatch):
+    episodes = catalog_of(spark, tmp_path, episode("a", transcription="tea"), episode("b"))
+    sent = frame(spark, [patch(1, "b", transcription="time")], schemas.TRANSCRIPT_PATCHES)
+    episodes.patch("transcription", sent)
+    index, steps = SearchIndex(spark, str(tmp_path / "index")), Mock(wraps=checkpoint)
+    index.follow(episodes)
+    monkeypatch.setattr("talkdex.sources.index.checkpoint", steps)
+    monkeypatch.setattr(episodes, "read_some", stop)
+    assert index.follow(episodes).episodes.isEmpty()
+    plan = plan_of(steps.call_args.args[0])
+    texts = re.findall(r"Scan parquet *\nOutput .*(transcription#\d+)\b", plan)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+    assert len(texts) == 2 and not any(re.search(rf"{text}\b", shuffled) for text in texts)
+    assert len(list((tmp_path / "index").iterdir())) == 1
+
+
+@pytest.fixture
+def many_tasks(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_common_words_postings_never_meet_in_one_task(spark, no_broadcasts, many_tasks):
+    episodes = spark.range(0, 8_000, 1, 16).selectExpr("id episode_id", "'the' transcription")
+    searches = spark.sql("SELECT array('the') AS terms")
+    found = search_log.searched_postings(postings.build_postings(episodes), searches)
+    assert found.count() == 16_000 and largest_task(found) == 1_000
+
+
 def test_diagnosing_urls_shuffles_no_bodies(spark, sample_dir, plan_of):
     shuffles = columns_shuffled(plan_of(store.audio_url_resolve(spark, sample_dir)))
     assert shuffles and not any("body" in columns for columns in shuffles)
@@ -70,11 +119,11 @@ def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     assert "GreaterThanOrEqual(published" in plan_of(reports.catalog_rollup(spark, sample_dir))
 
 
-def test_feeds_are_parsed_once_and_inside_the_jvm(spark, sample_dir, plan_of):
+def test_feeds_are_parsed_once_and_inside_the_jvm(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("talkdex.functions.feed_xml._rewritten", stop)
     snapshots = DataSet(spark, sample_dir).table("feed_snapshots")
     for rows in (item_events(snapshots), feeds.feed_items(snapshots), feeds.date_texts(snapshots)):
-        plan = plan_of(rows)
-        assert plan.count("from_xml(") == 1 and not re.search("Python|Arrow", plan)
+        assert plan_of(rows).count("from_xml(") == 1 and rows.count()
     assert columns_shuffled(plan_of(item_events(snapshots))) == []
 
 
@@ -105,20 +154,12 @@ def test_the_best_rows_per_key_are_chosen_before_the_shuffle(spark, plan_of):
     assert "row_number(), 3, Partial" in plan_of(keyed.top_per_key(rows, "key", ["id"], 3))
 
 
-def test_a_hot_key_is_split_over_tasks_and_loses_no_row(spark):
+def test_a_hot_key_is_split_over_tasks_and_loses_no_row(spark, many_tasks):
     rows = spark.range(9_000).withColumn("key", F.expr("if(id < 8000, 0, id)"))
     table = spark.range(8_500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = keyed.look_up(rows, table, ["key"], "id", rows_per_task=500, bulky=True)
-        assert_same_rows(joined, rows.join(table, "key", "left"))
-        largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert largest_task < 3_000
+    joined = keyed.look_up(rows, table, ["key"], "id", rows_per_task=500, bulky=True)
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert largest_task(joined) < 3_000
 
 
 def test_a_long_sorted_chain_becomes_one_group_in_few_steps(spark, monkeypatch):

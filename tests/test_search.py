@@ -9,9 +9,10 @@ import pytest
 from talkdex import schemas
 from talkdex.functions.text import split_query
 from talkdex.operators import keyed, postings, search
+from talkdex.operators.field_search import match_fields
 from talkdex.queries import search as queries
 from talkdex.queries import search_sql
-from talkdex.sources.index import SearchIndex
+from talkdex.sources.index import FieldIndex, SearchIndex
 from tests import awkward
 from tests.support import ago, assert_same_rows, episode, frame, records, run_sql
 
@@ -70,7 +71,7 @@ def test_batch_search_stays_exact_with_hot_terms_and_copies(
 
     texts = [words(rng.randrange(1, 60)) for _ in range(600)] + [words(9)] * 300
     rng.shuffle(texts)
-    searches = [words(rng.choice([1, 2, 2, 3, 5, 12, 40])) for _ in range(300)]
+    searches = [words(rng.choice([1, 2, 2, 3, 5, 12, 40, 300])) for _ in range(300)]
     tables = {
         "episodes": [episode(f"e{n}", transcription=text) for n, text in enumerate(texts)],
         "search_requests": [
@@ -83,7 +84,8 @@ def test_batch_search_stays_exact_with_hot_terms_and_copies(
     assert_same_rows(queries.search_hit_counts(spark, tmp_path), run_sql(tmp_path, counts))
 
 
-def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
+def test_an_updated_index_equals_a_fresh_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("talkdex.sources.tables._FOLDERS_PER_MERGE", 2)
     index, texts = SearchIndex(spark, str(tmp_path)), {}
 
     def update(**changes: str | None) -> list[str]:
@@ -103,3 +105,30 @@ def test_an_updated_index_equals_a_fresh_one(spark, tmp_path):
         search.score_postings(index.read(), "tea time"),
         search.score_episodes(episodes_saying(spark, **texts), "tea time"),
     )
+
+
+def test_the_index_names_only_the_episodes_that_can_match(shows):
+    index = postings.build_postings(shows)
+    candidates = [search.holders(index, "TEA coffee", every).collect() for every in (False, True)]
+    assert [sorted(row.episode_id for row in each) for each in candidates] == [
+        ["e1", "e2", "e3"],
+        ["e2"],
+    ]
+
+
+def test_fields_are_searched_from_their_saved_index_across_updates(spark, tmp_path):
+    index = FieldIndex(spark, str(tmp_path))
+    rows = [episode("a", title="La la la", author="null", transcription="null"), episode("b")]
+
+    def found(query: str, **options) -> list[tuple]:
+        hits = match_fields(index.read(), frame(spark, rows, schemas.EPISODES), query, **options)
+        return sorted(hits.select("episode_id", "field", "n_hits", "n_phrases").collect())
+
+    index.update(frame(spark, rows, schemas.EPISODES))
+    assert found("la, LA") == [("a", "title", 3, 2)] and found("?!") == []
+    assert found("la null") == [("a", "author", 1, 0), ("a", "title", 3, 0)]
+    rows[0] |= {"title": None, "transcription": "oh la null"}
+    assert index.update(frame(spark, rows, schemas.EPISODES)).collect() == [("a",)]
+    assert found("la null", fields=["title", "transcription"]) == [("a", "transcription", 2, 1)]
+    with pytest.raises(ValueError, match="link"):
+        found("la", fields=["link"])
