@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talkdex.functions.text import may_hold_any, phrase_starts, split_query
 from talkdex.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_time
-from talkdex.operators.keyed import top_per_key
+from talkdex.operators.keyed import look_up, top_per_key
 from talkdex.operators.postings import with_terms
 from talkdex.session import checkpoint
 
@@ -42,14 +42,22 @@ def brand_mentions(episodes: DataFrame, brands: Sequence[str]) -> DataFrame:
     )
 
 
-def feed_keywords(episodes: DataFrame, k: int = KEYWORDS_PER_FEED) -> DataFrame:
-    """Per feed, the ``k`` terms with the highest TF-IDF, taking each feed as one document."""
+def feed_term_scores(episodes: DataFrame) -> DataFrame:
+    """Per feed and term: its count ``n``, the feeds it ``reaches``, and its TF-IDF ``score``.
+
+    Each feed is taken as one document.
+    """
     spoken = with_terms(episodes).select("feed_url", F.explode("terms").alias("term"))
     counts = checkpoint(spoken.groupBy("feed_url", "term").agg(F.count("*").alias("n")))
     n_feeds = counts.agg(F.count_distinct("feed_url")).scalar()
-    reach = counts.groupBy("term").agg(F.count("*").alias("feeds_with_term"))
-    score = F.round(F.col("n") * F.log(n_feeds / F.col("feeds_with_term")), 6)
-    scored = counts.join(reach, "term").withColumn("score", score)
+    reach = counts.groupBy("term").agg(F.count("*").alias("reaches"))
+    score = F.col("n") * F.log(n_feeds / F.col("reaches"))
+    return look_up(counts, reach, ["term"], spread_by="feed_url").withColumn("score", score)
+
+
+def feed_keywords(episodes: DataFrame, k: int = KEYWORDS_PER_FEED) -> DataFrame:
+    """Per feed, the ``k`` terms with the highest TF-IDF."""
+    scored = feed_term_scores(episodes).withColumn("score", F.round("score", 6))
     best = top_per_key(scored, "feed_url", [F.desc("score"), "term"], k)
     return best.select("feed_url", "rank", "term", "n", "score")
 

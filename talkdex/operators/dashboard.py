@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from talkdex.functions.episodes import is_pending
 from talkdex.functions.text import occurrences, term_array
 from talkdex.functions.times import MICROS_PER_SECOND, utc_date, utc_month
 from talkdex.operators.postings import with_terms
+from talkdex.operators.views import View
 from talkdex.session import checkpoint, task_count
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -25,11 +29,44 @@ _TRACKED_TERMS = 49_152
 
 def monthly_rollup(episodes: DataFrame) -> DataFrame:
     """Per feed and month of publication: episodes, downloads and transcripts."""
-    return episodes.groupBy("feed_url", utc_month("published").alias("month")).agg(
+    return episodes.groupBy("feed_url", utc_month("published").alias("month")).agg(*_progress())
+
+
+def panels(episodes: DataFrame, views: Mapping[str, View]) -> DataFrame:
+    """Episodes, downloads and transcripts per view, panel and bucket, all from one scan.
+
+    The panels are month, feed, author and total. A view without episodes still has its total.
+    """
+    spark = episodes.sparkSession
+    month = utc_month("published")
+    buckets = {
+        "month": F.format_string("%04d-%02d", F.year(month), F.month(month)),
+        "feed": F.col("feed_url"),
+        "author": F.coalesce("author", F.lit("")),
+        "total": F.lit("all"),
+    }
+    cells = [part for name, bucket in buckets.items() for part in (F.lit(name), bucket)]
+    shown_in = F.array(*(F.when(view.condition(spark), name) for name, view in views.items()))
+    # Spans and feeds alone are a filter that reaches the scan.
+    in_reach = [replace(view, words=None).condition(spark) for view in views.values()]
+    counts = (
+        episodes.where(reduce(operator.or_, in_reach))
+        .withColumn("view_name", F.explode(F.array_compact(shown_in)))
+        .select("*", F.stack(F.lit(len(buckets)), *cells).alias("panel", "bucket"))
+        .groupBy("view_name", "panel", "bucket")
+        .agg(*_progress())
+    )
+    names = spark.sql("VALUES (1)").select(F.explode(F.lit(list(views))).alias("view_name"))
+    totals = names.withColumns({"panel": F.lit("total"), "bucket": buckets["total"]})
+    return counts.join(totals, totals.columns, "full").fillna(0)
+
+
+def _progress() -> list[Column]:
+    return [
         F.count("*").alias("n_episodes"),
         F.count_if("downloaded").alias("n_downloaded"),
         F.count_if(~is_pending()).alias("n_transcribed"),
-    )
+    ]
 
 
 def term_trend(episodes: DataFrame, terms: Sequence[str]) -> DataFrame:

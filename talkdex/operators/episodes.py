@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import calendar
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkdex.functions.binding import once
 from talkdex.functions.episodes import episode_id, is_pending
-from talkdex.functions.times import as_utc, instant
 from talkdex.operators.keyed import first_per_key, last_per_key
 from talkdex.schemas import EPISODE_COLUMNS
 
-DASHBOARD_YEARS = 10
-
 # The fields that a publisher can edit without changing the episode's id.
 EDITABLE_FIELDS = ("title", "link", "author", "message", "audio_url")
 
@@ -66,11 +60,3 @@ def missed_edits(events: DataFrame, episodes: DataFrame) -> DataFrame:
 def transcription_backlog(episodes: DataFrame) -> DataFrame:
     """The episodes that are downloaded but have no transcript yet."""
     return episodes.where(F.col("downloaded") & is_pending())
-
-
-def published_within(episodes: DataFrame, end: datetime, years: int = DASHBOARD_YEARS) -> DataFrame:
-    """The episodes published in the calendar ``years`` up to ``end``, both ends included."""
-    end = as_utc(end)
-    year = end.year - years
-    start = end.replace(year=year, day=min(end.day, calendar.monthrange(year, end.month)[1]))
-    return episodes.where(F.col("published").between(instant(start), instant(end)))

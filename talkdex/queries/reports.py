@@ -5,45 +5,68 @@ On a saved catalog they run as ``talkdex report`` and ``talkdex train-topics``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from talkdex.operators import advertising, dashboard
-from talkdex.operators.episodes import published_within
+from talkdex.operators.similar_shows import similar_shows
+from talkdex.operators.views import View
+from talkdex.operators.word_errors import word_errors
 from talkdex.plans.topics import train_topics
 from talkdex.queries.dataset import NOW, DataSet
 
 BRANDS = ("brumvelo", "tazzorin socks", "nimvora bank", "okkelby", "vélunda")
 TRENDING_TERMS = ("coffee", "tea", "brumvelo")
 
+LAST_DECADE = View(end=NOW)
+_NETWORK_FEED = "https://feeds.velmora-network.example/all-shows.xml"
+_DRINKS = "Coffee, TEA brumvelo"
+SAVED_VIEWS = {
+    "show": View(datetime(2009, 1, 1), NOW, _NETWORK_FEED),
+    "words": View(datetime(2017, 6, 15), datetime(2023, 6, 15), words=_DRINKS),
+    "both": View(datetime(2014, 1, 1), NOW, _NETWORK_FEED, _DRINKS),
+}
 
-def catalog_time_range(spark: SparkSession, data_dir: str, end: datetime = NOW) -> DataFrame:
+
+def catalog_time_range(spark: SparkSession, data_dir: str, view: View = LAST_DECADE) -> DataFrame:
     """The episodes inside the dashboard's ten-year range."""
-    recent = published_within(DataSet(spark, data_dir).table("episodes"), end)
+    recent = view.of(DataSet(spark, data_dir).table("episodes"))
     return recent.select(
         "episode_id", "feed_url", "title", "author", "published", "audio_url", "downloaded"
     )
 
 
-def catalog_rollup(spark: SparkSession, data_dir: str, end: datetime = NOW) -> DataFrame:
+def catalog_rollup(spark: SparkSession, data_dir: str, view: View = LAST_DECADE) -> DataFrame:
     """Episodes, downloads and transcripts per feed and month over ten years."""
-    recent = published_within(DataSet(spark, data_dir).table("episodes"), end)
+    recent = view.of(DataSet(spark, data_dir).table("episodes"))
     return dashboard.monthly_rollup(recent)
 
 
+def dashboard_drilldown(
+    spark: SparkSession, data_dir: str, views: Mapping[str, View] = SAVED_VIEWS
+) -> DataFrame:
+    """All of the dashboard's panels, for each chosen span, feed and set of words."""
+    return dashboard.panels(DataSet(spark, data_dir).spread_table("episodes"), views)
+
+
 def term_trend(
-    spark: SparkSession, data_dir: str, terms: Sequence[str] = TRENDING_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    terms: Sequence[str] = TRENDING_TERMS,
+    view: View = LAST_DECADE,
 ) -> DataFrame:
     """How much of each month's talk touches the given terms."""
-    recent = published_within(DataSet(spark, data_dir).spread_table("episodes"), NOW)
+    recent = view.of(DataSet(spark, data_dir).spread_table("episodes"))
     return dashboard.term_trend(recent, terms)
 
 
-def approx_catalog_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_catalog_cardinality(
+    spark: SparkSession, data_dir: str, view: View = LAST_DECADE
+) -> DataFrame:
     """Estimated numbers of shows, authors and spoken words, per year and overall."""
-    recent = published_within(DataSet(spark, data_dir).spread_table("episodes"), NOW)
+    recent = view.of(DataSet(spark, data_dir).spread_table("episodes"))
     return dashboard.estimate_cardinalities(recent)
 
 
@@ -67,9 +90,14 @@ def feed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return advertising.feed_keywords(DataSet(spark, data_dir).spread_table("episodes"))
 
 
-def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_similar_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every show, the five whose talk is most like its own."""
+    return similar_shows(DataSet(spark, data_dir).spread_table("episodes"))
+
+
+def feed_profile(spark: SparkSession, data_dir: str, view: View = LAST_DECADE) -> DataFrame:
     """Each show's size, rhythm and latest episode over ten years."""
-    recent = published_within(DataSet(spark, data_dir).table("episodes"), NOW)
+    recent = view.of(DataSet(spark, data_dir).table("episodes"))
     return advertising.feed_profiles(recent)
 
 
@@ -77,3 +105,9 @@ def transcript_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcribed episode's subject, one of twelve learned from what is said."""
     data = DataSet(spark, data_dir)
     return train_topics(data.spread_table("episodes"), data.output("topics"))
+
+
+def transcript_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word error rate of each stored transcript against the text sent to replace it."""
+    data = DataSet(spark, data_dir)
+    return word_errors(data.table("episodes"), data.table("transcript_patches"))

@@ -13,6 +13,28 @@ SELECT feed_url, {month_of("published")} AS month, count(*) AS n_episodes,
 FROM {RECENT_EPISODES} GROUP BY ALL
 """
 
+DASHBOARD_PANELS = f"""
+WITH views(view_name, first_day, last_day, one_feed, with_words) AS (VALUES
+    ('show', '2009-01-01', '2024-01-01', true, false),
+    ('words', '2017-06-15', '2023-06-15', false, true),
+    ('both', '2014-01-01', '2024-01-01', true, true)
+), kept AS (
+    SELECT view_name, episode_id, downloaded, transcription,
+        unnest(['month', 'feed', 'author', 'total']) AS panel,
+        unnest([strftime({month_of("published")}, '%Y-%m'), feed_url, coalesce(author, ''), 'all'])
+            AS bucket
+    FROM episodes, views
+    WHERE epoch_us(published) BETWEEN epoch_us(first_day::DATE) AND epoch_us(last_day::DATE)
+        AND (NOT one_feed OR feed_url = 'https://feeds.velmora-network.example/all-shows.xml')
+        AND (NOT with_words OR episode_id IN (
+            SELECT episode_id FROM {postings()} WHERE term IN ('coffee', 'tea', 'brumvelo')))
+    UNION ALL SELECT view_name, NULL, NULL, NULL, 'total', 'all' FROM views)
+SELECT view_name, panel, bucket, count(episode_id) AS n_episodes,
+    count(*) FILTER (downloaded) AS n_downloaded,
+    count(*) FILTER (transcription <> 'null') AS n_transcribed
+FROM kept GROUP BY ALL
+"""
+
 TERM_TREND = f"""
 SELECT term, month, count(*) AS n_indexed, count(tf) AS n_matching,
     CAST(coalesce(sum(tf), 0) AS BIGINT) AS n_hits, n_matching / n_indexed AS share
@@ -48,6 +70,21 @@ SELECT feed_url,
 FROM scored QUALIFY rank <= 10
 """
 
+ALL_SHOW_SIMILARITIES = f"""
+WITH counts AS (
+    SELECT feed_url, term, sum(tf) AS n
+    FROM {postings()} JOIN episodes USING (episode_id) GROUP BY ALL
+), scored AS (
+    SELECT *, n * ln(
+        (SELECT count(DISTINCT feed_url) FROM counts) / count(*) OVER (PARTITION BY term)) AS score
+    FROM counts QUALIFY score > 0
+), units AS (
+    SELECT *, score / sqrt(sum(score * score) OVER (PARTITION BY feed_url)) AS weight FROM scored)
+SELECT a.feed_url, b.feed_url AS similar_feed_url, sum(a.weight * b.weight) AS similarity
+FROM units a JOIN units b ON a.term = b.term AND a.feed_url <> b.feed_url
+GROUP BY ALL
+"""
+
 FEED_PROFILE = f"""
 WITH gaps AS (
     SELECT feed_url, micros - lag(micros) OVER (PARTITION BY feed_url ORDER BY micros) AS gap

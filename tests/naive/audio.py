@@ -252,3 +252,33 @@ def feeds_to_search(data_dir: str) -> list[dict]:
             columns = "episode_id", "feed_url", "title", "transcription", "is_new"
             rows.append({name: row[name] for name in columns} | {"score": round(sum(parts), 6)})
     return rows
+
+
+def edit_distance(first: list, second: list) -> int:
+    row = list(range(len(second) + 1))
+    for i, ours in enumerate(first, 1):
+        above, row = row, [i]
+        for j, theirs in enumerate(second):
+            row.append(min(above[j] + (ours != theirs), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def transcript_word_errors(data_dir: str) -> list[dict]:
+    sent = read_table(data_dir, "transcript_patches")
+    sent.sort(key=lambda patch: (patch["sent_at"], patch["patch_id"]))
+    winners = {p["episode_id"]: p["transcription"] for p in sent if p["transcription"] is not None}
+    rows = []
+    for episode in read_table(data_dir, "episodes"):
+        texts = episode["transcription"], winners.get(episode["episode_id"])
+        if None not in texts and "null" not in texts:
+            old, new = map(terms, texts)
+            n_errors = edit_distance(old, new)
+            rows.append({
+                "episode_id": episode["episode_id"],
+                "feed_url": episode["feed_url"],
+                "n_old": len(old),
+                "n_new": len(new),
+                "n_errors": n_errors,
+                "error_rate": n_errors / len(new) if new else None,
+            })
+    return rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from fractions import Fraction
@@ -58,6 +59,7 @@ STATED_IN_SQL = {
     store.download_backlog: store_sql.DOWNLOAD_BACKLOG,
     store.download_missing_audio: store_sql.DOWNLOAD_MISSING_AUDIO,
     store.download_host_failures: store_sql.DOWNLOAD_HOST_FAILURES,
+    store.store_refetch_bad_audio: store_sql.REFETCHED_BAD_AUDIO,
     store.store_reconcile: store_sql.STORE_RECONCILE,
     store.store_bad_audio: store_sql.STORE_BAD_AUDIO,
     transcripts.transcript_join: transcripts_sql.TRANSCRIPT_JOIN,
@@ -67,6 +69,7 @@ STATED_IN_SQL = {
     search.search_results: search_sql.SEARCH_RESULTS,
     search.search_postings: search_sql.SEARCH_POSTINGS,
     search.search_match: search_sql.SEARCH_MATCH,
+    search.catalog_search: search_sql.CATALOG_SEARCH,
     search.search_top_k: search_sql.SEARCH_TOP_K,
     search.search_phrase: search_sql.SEARCH_PHRASE,
     search.search_moments: search_sql.SEARCH_MOMENTS,
@@ -74,6 +77,7 @@ STATED_IN_SQL = {
     search.search_index_update: search_sql.SEARCH_INDEX_UPDATE,
     reports.catalog_time_range: reports_sql.CATALOG_TIME_RANGE,
     reports.catalog_rollup: reports_sql.CATALOG_ROLLUP,
+    reports.dashboard_drilldown: reports_sql.DASHBOARD_PANELS,
     reports.term_trend: reports_sql.TERM_TREND,
     reports.brand_mentions: reports_sql.BRAND_MENTIONS,
     reports.feed_keywords: reports_sql.FEED_KEYWORDS,
@@ -91,6 +95,7 @@ STATED_IN_PYTHON = {
     feeds.feed_union: naive_feeds.feed_union,
     feeds.feed_dates: naive_feeds.feed_dates,
     feeds.feed_health: naive_feeds.feed_health,
+    feeds.scheduled_poll_round: naive_feeds.scheduled_poll_round,
     catalog.ingest_snapshots: naive_feeds.ingest_snapshots,
     catalog.poll_feeds_to_catalog: naive_feeds.poll_feeds_to_catalog,
     streams.stream_feed_items: naive_feeds.stream_feed_items,
@@ -103,6 +108,7 @@ STATED_IN_PYTHON = {
     transcripts.transcribe_backlog: naive_audio.transcribe_backlog,
     transcripts.catch_up_run: naive_audio.catch_up_run,
     streams.stream_transcribe_files: naive_audio.stream_transcribe_files,
+    reports.transcript_word_errors: naive_audio.transcript_word_errors,
     search.feeds_to_search: naive_audio.feeds_to_search,
 }
 
@@ -183,6 +189,21 @@ def test_decoding_any_format_agrees_on_wav_and_explains_failures(spark, data_dir
         assert decoded[row["path"]]["wav_bytes"] == 44 + 2 * row["n_samples"]
 
 
+def test_similar_shows_are_nearly_the_best_and_their_cosines_exact(spark, data_dir):
+    exact, found = defaultdict(dict), defaultdict(list)
+    for row in run_sql(data_dir, reports_sql.ALL_SHOW_SIMILARITIES):
+        exact[row["feed_url"]][row["similar_feed_url"]] = row["similarity"]
+    for row in records(reports.feed_similar_shows(spark, data_dir).sort("rank")):
+        assert row["similarity"] == pytest.approx(exact[row["feed_url"]][row["similar_feed_url"]])
+        found[row["feed_url"]].append((-row["similarity"], row["similar_feed_url"]))
+        assert row["rank"] == len(found[row["feed_url"]])
+    best = {feed: sorted(others.values())[-5:] for feed, others in exact.items()}
+    assert {feed: len(each) for feed, each in found.items()} == {f: len(b) for f, b in best.items()}
+    assert all(each == sorted(set(each)) for each in found.values())
+    total = -sum(value for each in found.values() for value, _ in each)
+    assert total >= 0.95 * sum(map(sum, best.values()))
+
+
 def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
     exact = {row["period"]: row for row in run_sql(data_dir, reports_sql.EXACT_CARDINALITIES)}
     estimates = records(reports.approx_catalog_cardinality(spark, data_dir))
@@ -223,7 +244,9 @@ def test_estimated_top_terms_hold_all_common_terms_and_no_rare_one(spark, data_d
     [
         store.audio_read_by_key,
         store.download_missing_audio,
+        store.store_refetch_bad_audio,
         search.search_index_update,
+        reports.transcript_word_errors,
         catalog.poll_feeds_to_catalog,
     ],
 )
