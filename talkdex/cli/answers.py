@@ -14,18 +14,21 @@ from talkdex.cli.options import CATALOG, DELIVERY, NOW, deliver, existing_catalo
 from talkdex.functions.text import split_query
 from talkdex.operators import advertising, dashboard, feeds, polling, search_log, storage
 from talkdex.operators import search as searching
-from talkdex.operators.episodes import missed_edits, published_within, transcription_backlog
+from talkdex.operators.episodes import missed_edits, transcription_backlog
+from talkdex.operators.field_search import FIELDS, match_fields
 from talkdex.operators.patches import host_failures
 from talkdex.operators.postings import build_postings
 from talkdex.operators.reissues import reissue_groups
+from talkdex.operators.similar_shows import similar_shows
 from talkdex.operators.topics import N_TOPICS
 from talkdex.operators.transcripts import chunks_to_retry, recognition_quality
+from talkdex.operators.word_errors import word_errors
 from talkdex.plans import download, service, topics
 from talkdex.plans.ingest import invalid_poll_table
 from talkdex.plans.transcribe import file_transcript_table, logged_chunk_texts
 from talkdex.sources.catalog import Catalog
-from talkdex.sources.files import read_landed, read_lines
-from talkdex.sources.index import SearchIndex
+from talkdex.sources.files import read_landed
+from talkdex.sources.index import FieldIndex, SearchIndex, TermIndex
 from talkdex.sources.store import AudioStore
 from talkdex.sources.tables import SavedTable
 from talkdex.streaming.ingest import hourly_count_table, hourly_counts
@@ -35,6 +38,7 @@ command = options.Commands()
 
 _Table = TypeVar("_Table", bound=SavedTable)
 
+_WAYS_TO_MATCH = ("best", "any", "phrase", "moments", "fields")
 _OPTIONAL_INDEX = option("--index", "a search index, to use instead of reading every transcript")
 _CHUNKS = option("--chunks", "a Parquet folder of chunk results, instead of the catalog's own log")
 
@@ -63,7 +67,18 @@ class _Inputs:
         return self.catalog().progress()
 
     def recent(self) -> DataFrame:
-        return published_within(self.episodes(), self.args.now)
+        return options.view(self.args).of(self.episodes())
+
+    def countable(self) -> DataFrame:
+        """The episodes for a count, with their transcripts only if the view has words."""
+        return self.episodes() if self.args.saying else self.progress()
+
+    def candidates(self, every_term: bool) -> DataFrame:
+        """The episodes that can match the query: with an index, only those that hold its terms."""
+        if not self.args.index:
+            return self.episodes()
+        holders = searching.holders(self.postings(), self.args.query, every_term)
+        return self.catalog().read_some(holders)
 
     def inventory(self) -> DataFrame:
         return AudioStore(self.spark, self.need("store")).inventory()
@@ -72,7 +87,7 @@ class _Inputs:
         return storage.download_backlog(self.progress(), self.inventory()).drop("transcription")
 
     def registry(self) -> DataFrame:
-        return feeds.registry(read_lines(self.spark, self.need("feed_list")))
+        return options.registry(self.spark, self.args)
 
     def snapshots(self) -> DataFrame:
         return self._landed("snapshots", schemas.SNAPSHOTS)
@@ -83,6 +98,9 @@ class _Inputs:
     def requests(self) -> DataFrame:
         return self._landed("requests", schemas.SEARCH_REQUESTS)
 
+    def transcripts(self) -> DataFrame:
+        return self._landed("transcripts", schemas.TRANSCRIPT_PATCHES)
+
     def downloads(self) -> DataFrame:
         if self.args.downloads:
             return self._landed("downloads", schemas.DOWNLOAD_PATCHES)
@@ -96,9 +114,12 @@ class _Inputs:
     def postings(self) -> DataFrame:
         if not self.args.index:
             return build_postings(self.episodes())
-        index = SearchIndex(self.spark, self.args.index)
+        return self.indexed(SearchIndex, "index")
+
+    def indexed(self, kind: Callable[[SparkSession, str], TermIndex], name: str) -> DataFrame:
+        index = kind(self.spark, self.need(name))
         if not index.exists():
-            raise SystemExit(f"there is no search index at {self.args.index}")
+            raise SystemExit(f"there is no search index at {self.need(name)}")
         return index.read()
 
     def table(self, open_table: Callable[[SparkSession, str], _Table]) -> _Table:
@@ -119,13 +140,15 @@ class _Inputs:
 
 REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
     "episodes": lambda i: i.recent().drop("transcription"),
-    "rollup": lambda i: dashboard.monthly_rollup(published_within(i.progress(), i.args.now)),
+    "rollup": lambda i: dashboard.monthly_rollup(options.view(i.args).of(i.countable())),
+    "panels": lambda i: dashboard.panels(i.countable(), {"chosen": options.view(i.args)}),
     "term-trend": lambda i: dashboard.term_trend(i.recent(), i.terms()),
     "cardinalities": lambda i: dashboard.estimate_cardinalities(i.recent()),
     "ingest-lag": lambda i: dashboard.estimate_ingest_lag(i.episodes()),
     "top-terms": lambda i: dashboard.estimate_top_terms(i.episodes()),
     "brand-mentions": lambda i: advertising.brand_mentions(i.episodes(), i.need("words")),
     "feed-keywords": lambda i: advertising.feed_keywords(i.episodes()),
+    "similar-shows": lambda i: similar_shows(i.episodes()),
     "feed-profiles": lambda i: advertising.feed_profiles(i.recent()),
     "reissues": lambda i: reissue_groups(i.episodes()),
     "missed-edits": lambda i: missed_edits(i.events(), i.episodes()),
@@ -142,41 +165,47 @@ REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
     ),
     "chunk-retries": lambda i: chunks_to_retry(i.chunks()),
     "recognition-quality": lambda i: recognition_quality(i.chunks(), i.episodes()),
+    "word-errors": lambda i: word_errors(i.episodes(), i.transcripts()),
     "invalid-polls": lambda i: i.invalid_polls(),
     "file-transcripts": lambda i: i.table(file_transcript_table).read(),
     "live-transcripts": lambda i: live_transcripts(i.table(live_transcript_table)),
     "hourly-counts": lambda i: hourly_counts(i.table(hourly_count_table)),
     "search-top-hits": lambda i: search_log.top_hits(i.requests(), i.postings()),
-    "search-hit-counts": lambda i: search_log.hit_counts(i.requests(), i.episodes()),
+    "search-hit-counts": lambda i: search_log.hit_counts(i.requests(), i.postings()),
 }
 
 
 @command(
     option("query", "the words to search for"),
     CATALOG,
-    option("--how", "how to match", choices=("best", "any", "phrase", "moments"), default="best"),
+    option("--how", "how to match", choices=_WAYS_TO_MATCH, default="best"),
     option("--hits", "how many best hits to give", type=int, default=searching.PAGE_SIZE),
     _OPTIONAL_INDEX,
+    option("--field-index", "the field index's folder, for --how fields"),
+    option("--fields", "the fields to search then", nargs="+", choices=FIELDS, default=FIELDS),
     _CHUNKS,
     *DELIVERY,
 )
 def search(spark: SparkSession, args: Namespace) -> None:
-    """Search the transcripts."""
+    """Search the transcripts, or with --how fields the metadata as well."""
     inputs = _Inputs(spark, args)
     episodes = inputs.episodes()
     if args.how == "any":
-        found = searching.match_any(episodes, args.query)
+        found = searching.match_any(inputs.candidates(every_term=False), args.query)
     elif args.how == "phrase":
-        found = searching.match_phrase(episodes, args.query)
+        found = searching.match_phrase(inputs.candidates(every_term=True), args.query)
     elif args.how == "moments":
         found = searching.match_moments(inputs.chunks(), episodes, args.query)
+    elif args.how == "fields":
+        postings = inputs.indexed(FieldIndex, "field_index")
+        found = match_fields(postings, inputs.progress(), args.query, args.fields)
     else:
         found = _best_hits(inputs, args.hits)
     deliver(found, args)
 
 
 @command(
-    options.FEED_LIST,
+    *options.FEEDS,
     options.SNAPSHOTS,
     CATALOG,
     options.STORE,
@@ -190,7 +219,7 @@ def search(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole service once: poll, download, transcribe, index, and optionally search."""
     results = service.refresh(
-        read_lines(spark, args.feed_list),
+        options.registry(spark, args),
         args.snapshots,
         Catalog(spark, args.catalog),
         AudioStore(spark, args.store),
@@ -208,21 +237,22 @@ def run(spark: SparkSession, args: Namespace) -> None:
     option("name", f"one of {', '.join(REPORTS)}", choices=REPORTS, metavar="name"),
     option("--catalog", "the catalog's folder"),
     option("--store", "the audio store's folder"),
-    option("--feed-list", "a text file with one feed URL per line"),
+    *options.FEEDS,
     option("--snapshots", "the folder of landed polls"),
     option("--events", "a Parquet folder of emitted items"),
     option("--requests", "a Parquet folder of logged searches"),
     option("--downloads", "a Parquet folder of download results, instead of the catalog's own log"),
+    option("--transcripts", "a Parquet folder of transcripts sent to replace the stored ones"),
     option("--table", "the output folder of the job whose results to show"),
     option("--words", "the brands or terms to look for", nargs="+"),
     _CHUNKS,
     _OPTIONAL_INDEX,
-    NOW,
+    *options.VIEW,
     *options.WEB,
     *DELIVERY,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Compute a report. Those for the dashboard cover the ten years up to --now."""
+    """Compute a report. Those for the dashboard obey --start, --end, --feed and --saying."""
     deliver(REPORTS[args.name](_Inputs(spark, args)), args)
 
 

@@ -12,7 +12,7 @@ from talkdex.cli import options
 from talkdex.cli.options import (
     CATALOG,
     DELIVERY,
-    FEED_LIST,
+    FEEDS,
     INDEX,
     NOW,
     OUTPUT,
@@ -31,44 +31,63 @@ from talkdex.plans import download, exchange, ingest, service, transcribe, updat
 from talkdex.plans.results import StageResult
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.files import read_landed, read_lines, read_recordings
-from talkdex.sources.index import SearchIndex
+from talkdex.sources.index import FieldIndex, SearchIndex
 from talkdex.sources.store import AudioStore
 
 command = options.Commands()
 
 
+def _own_interval(text: str) -> tuple[str, int]:
+    pattern, seconds = text.rsplit("=", 1)
+    return pattern, int(seconds)
+
+
 @command(
-    FEED_LIST,
+    required("--feed-list", "a text file with one feed URL per line"),
     OUTPUT,
     option("--interval-s", "seconds between polls", type=int, default=feeds.POLL_INTERVAL_S),
+    option(
+        "--own-interval",
+        "pattern=seconds, for the feeds whose URL holds the regular expression; the first wins",
+        type=_own_interval,
+        action="append",
+        default=[],
+    ),
 )
 def register_feeds(spark: SparkSession, args: Namespace) -> None:
-    """Turn the feed list into a registry table."""
+    """Turn the feed list into a registry table, with a poll interval per feed."""
     lines = read_lines(spark, args.feed_list)
-    registry = ingest.register_feeds(lines, args.output, args.interval_s)
+    registry = ingest.register_feeds(lines, args.output, args.interval_s, args.own_interval)
     print_totals(StageResult("register", registry))
 
 
-@command(FEED_LIST, SNAPSHOTS, NOW, *WEB)
+@command(*FEEDS, SNAPSHOTS, NOW, *WEB)
 def fetch_feeds(spark: SparkSession, args: Namespace) -> None:
     """Poll every listed feed once and land the answers, for a stream or backfill to ingest."""
-    registry = feeds.registry(read_lines(spark, args.feed_list))
-    print_totals(ingest.fetch_feeds(registry, options.web(spark, args), args.snapshots, args.now))
+    registry, web = options.registry(spark, args), options.web(spark, args)
+    print_totals(ingest.fetch_feeds(registry, web, args.snapshots, args.now))
 
 
 @command(
-    FEED_LIST,
+    *FEEDS,
     SNAPSHOTS,
     CATALOG,
-    option("--only-due", "skip feeds that were polled within the last hour", action="store_true"),
+    option("--only-due", "skip feeds whose interval has not run out", action="store_true"),
     NOW,
     *WEB,
 )
 def poll_feeds(spark: SparkSession, args: Namespace) -> None:
     """Poll the listed feeds and add their unseen episodes to the catalog."""
-    lines, catalog = read_lines(spark, args.feed_list), Catalog(spark, args.catalog)
+    listed, catalog = options.registry(spark, args), Catalog(spark, args.catalog)
     web = options.web(spark, args)
-    print_totals(*ingest.poll_feeds(lines, web, args.snapshots, catalog, args.now, args.only_due))
+    print_totals(*ingest.poll_feeds(listed, web, args.snapshots, catalog, args.now, args.only_due))
+
+
+@command(required("--registry", "the saved registry"), SNAPSHOTS, CATALOG, NOW, *WEB, *DELIVERY)
+def poll_round(spark: SparkSession, args: Namespace) -> None:
+    """Poll the feeds whose own interval has run out, and show each feed's result and next poll."""
+    catalog, web = Catalog(spark, args.catalog), options.web(spark, args)
+    options.deliver(ingest.poll_round(args.registry, web, args.snapshots, catalog, args.now), args)
 
 
 @command(SNAPSHOTS, CATALOG)
@@ -129,11 +148,11 @@ def transcribe_backlog(spark: SparkSession, args: Namespace) -> None:
     print_totals(transcribe.transcribe_backlog(catalog, store, transcriber, cuts, args.batch_bytes))
 
 
-@command(*options.RECORDINGS, OUTPUT, options.DECODER)
+@command(*options.RECORDINGS, OUTPUT, *options.DECODING)
 def convert_audio(spark: SparkSession, args: Namespace) -> None:
     """Decode a folder tree of recordings into a new Parquet table of mono 16 kHz WAV."""
     files = read_recordings(spark, args.folder, args.pattern)
-    print_totals(transcribe.convert_files(files, args.output, args.decoder))
+    print_totals(transcribe.convert_files(files, args.output, options.decoder(args)))
 
 
 @command(
@@ -164,6 +183,13 @@ def update_index(spark: SparkSession, args: Namespace) -> None:
     print_totals(service.sync_index(existing_catalog(spark, args), SearchIndex(spark, args.index)))
 
 
+@command(CATALOG, required("--field-index", "the field index's folder"))
+def update_field_index(spark: SparkSession, args: Namespace) -> None:
+    """Index the titles, authors, show notes and transcripts of new and changed episodes."""
+    indexed = FieldIndex(spark, args.field_index).update(existing_catalog(spark, args).read())
+    print_totals(StageResult("field_index", indexed))
+
+
 @command(
     CATALOG,
     required("--column", "the column to update", choices=schemas.PATCHES),
@@ -190,15 +216,20 @@ def import_documents(spark: SparkSession, args: Namespace) -> None:
 
 @command(CATALOG, OUTPUT)
 def export_documents(spark: SparkSession, args: Namespace) -> None:
-    """Write the catalog as JSON lines, and print the folder that holds the new export."""
-    export = exchange.export_documents(existing_catalog(spark, args).read(), args.output)
-    print(json.dumps({"folder": export.live_folders()[export.version()]}))
+    """Write the catalog as a folder of JSON lines, in place of the last export there."""
+    lines = exchange.export_documents(existing_catalog(spark, args).read(), args.output)
+    print_totals(StageResult("export", lines))
 
 
-@command(CATALOG, option("--index", "the search index's folder, to compact it too"))
+@command(
+    CATALOG,
+    option("--index", "the search index's folder, to compact it too"),
+    option("--field-index", "the field index's folder, to compact it too"),
+)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold saved changes in for faster reads, and print the folders that may then be deleted."""
-    indexes = [SearchIndex(spark, args.index)] if args.index else []
+    named = {SearchIndex: args.index, FieldIndex: args.field_index}
+    indexes = [kind(spark, path) for kind, path in named.items() if path]
     for table in (existing_catalog(spark, args), *indexes):
         table.compact()
         for folder in table.retired_folders():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import pkgutil
+import sys
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 from functools import partial
@@ -17,10 +18,13 @@ from talkdex import schemas
 from talkdex.functions import decoders, recognizers
 from talkdex.functions.pcm import FixedCuts
 from talkdex.functions.times import as_utc
+from talkdex.operators import feeds
+from talkdex.operators.views import View
+from talkdex.plans.ingest import registry_table
 from talkdex.plans.results import StageResult
 from talkdex.plans.transcribe import Transcriber
 from talkdex.sources.catalog import Catalog
-from talkdex.sources.files import read_landed
+from talkdex.sources.files import read_landed, read_lines
 from talkdex.sources.http import HttpFetcher
 from talkdex.sources.web import LiveWeb, RecordedWeb, Web
 
@@ -98,18 +102,29 @@ def _time(text: str) -> datetime:
 CATALOG = required("--catalog", "the catalog's folder")
 STORE = required("--store", "the audio store's folder")
 INDEX = required("--index", "the search index's folder")
-FEED_LIST = required("--feed-list", "a text file with one feed URL per line")
+FEEDS = (
+    option("--feed-list", "a text file with one feed URL per line, each to be polled hourly"),
+    option("--registry", "the folder that register-feeds saved, with each feed's own interval"),
+)
 SNAPSHOTS = required("--snapshots", "the folder of landed polls")
 EVENTS = required("--events", "a Parquet folder of emitted items")
 OUTPUT = required("--output", "the folder to write")
 NOW = option("--now", "the ISO time to take as now; UTC without a zone", type=_time, default="now")
+VIEW = (
+    option("--start", "the earliest publication; ten years before the end by default", type=_time),
+    option("--end", "the latest publication; --now by default", type=_time),
+    option("--feed", "the URL of the only feed to show"),
+    option("--saying", "words of which a transcript must hold at least one"),
+    NOW,
+)
 RECORDINGS = (
     required("--folder", "a folder tree of recordings"),
     option("--pattern", "a glob for their file names", default="*"),
 )
 CHUNK_MS = option("--chunk-ms", "the length of a chunk", type=int, default=FixedCuts.chunk_ms)
-DECODER = option(
-    "--decoder", "any, wav, ffmpeg or module:name", type=_plugin(_DECODERS), default="any"
+DECODING = (
+    option("--decoder", "any, wav, ffmpeg or module:name", type=_plugin(_DECODERS), default="any"),
+    option("--decoder-setting", "name=value", type=_setting, action="append", default=[]),
 )
 WEB = (
     option("--fetcher", "http or module:name", type=_plugin({"http": HttpFetcher}), default="http"),
@@ -120,12 +135,12 @@ WEB = (
 SPEECH = (
     required("--recognizer", "sphinx, onnx, levels or module:name", type=_plugin(_RECOGNIZERS)),
     option("--recognizer-setting", "name=value", type=_setting, action="append", default=[]),
-    DECODER,
+    *DECODING,
     option("--no-chunk-shuffle", "recognize chunks where they were cut", action="store_true"),
 )
 DELIVERY = (
     option("--output", "save the whole result in this new Parquet folder instead of printing it"),
-    option("--rows", "how many rows to print", type=int, default=100),
+    option("--rows", "print at most this many rows instead of all", type=int),
 )
 
 
@@ -137,6 +152,23 @@ def existing_catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
     return catalog
 
 
+def registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The feeds and intervals that the ``FEEDS`` options name."""
+    if bool(args.registry) == bool(args.feed_list):
+        raise SystemExit("this needs either --feed-list or --registry")
+    if args.feed_list:
+        return feeds.registry(read_lines(spark, args.feed_list))
+    table = registry_table(spark, args.registry)
+    if not table.exists():
+        raise SystemExit(f"there is no registry at {args.registry}")
+    return table.read().drop("batch")
+
+
+def view(args: argparse.Namespace) -> View:
+    """The view of the dashboard that the ``VIEW`` options describe."""
+    return View(args.start, args.end or args.now, args.feed, args.saying)
+
+
 def web(spark: SparkSession, args: argparse.Namespace) -> Web:
     """The web that the ``WEB`` options describe."""
     if args.recorded_web:
@@ -144,10 +176,15 @@ def web(spark: SparkSession, args: argparse.Namespace) -> Web:
     return LiveWeb(partial(args.fetcher, **dict(args.fetcher_setting)), args.fetch_tasks)
 
 
+def decoder(args: argparse.Namespace) -> decoders.Decoder:
+    """The decoder that the ``DECODING`` options describe."""
+    return partial(args.decoder, **dict(args.decoder_setting))
+
+
 def transcriber(args: argparse.Namespace) -> Transcriber:
     """The transcriber that the ``SPEECH`` options describe."""
     recognizer = partial(args.recognizer, **dict(args.recognizer_setting))
-    return Transcriber(recognizer, args.decoder, spread_chunks=not args.no_chunk_shuffle)
+    return Transcriber(recognizer, decoder(args), spread_chunks=not args.no_chunk_shuffle)
 
 
 def print_totals(*results: StageResult) -> None:
@@ -162,5 +199,10 @@ def deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.write.parquet(args.output)
         return
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    for (line,) in rows.select(as_json).take(args.rows):
-        print(line)
+    lines = rows.select(as_json)
+    fetched = lines.toLocalIterator() if args.rows is None else lines.take(args.rows + 1)
+    for number, (line,) in enumerate(fetched):
+        if number == args.rows:
+            print(f"there are more than these {args.rows} rows", file=sys.stderr)
+        else:
+            print(line)

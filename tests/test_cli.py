@@ -14,10 +14,13 @@ from talkdex import cli, schemas
 from talkdex.cli.answers import REPORTS
 from talkdex.sources.http import Answer
 from tests import awkward
-from tests.support import FEED, land, patch, rss, write_files
+from tests.support import FEED, episode, land, patch, rss, write_files
 
 OFFLINE = "--fetcher tests.test_cli:made_up_fetcher"
 JOB_OUTPUTS = {"file-transcripts", "live-transcripts", "hourly-counts"}
+NOTHING_TO_SHOW = {
+    "transcription-backlog", "chunk-retries", "search-top-hits", "invalid-polls", "similar-shows",
+}
 
 
 def made_up_fetcher(status: int = 200):
@@ -74,6 +77,40 @@ def test_a_second_run_retries_only_the_failure_and_finds_the_same(served):
 def test_other_ways_to_search(served, how):
     (match,) = served(f"search 'w7 w11' --catalog @catalog --how {how}")
     assert match["title"] == "A & B"
+    assert served(f"search 'w7 w11' --catalog @catalog --how {how} --index @index") == [match]
+
+
+def test_metadata_is_searched_through_the_field_index(served):
+    indexed = "--catalog @catalog --field-index @fields"
+    assert served.successes(f"update-field-index {indexed}") == {"field_index": 2}
+    (match,) = served(f"search 'CAFÉ w7' --how fields --fields title author {indexed}")
+    assert (match["title"], match["field"]) == ("Café", "title")
+
+
+def test_a_report_is_narrowed_to_a_span_a_feed_and_words(served):
+    def n_shown(choices: str) -> int:
+        return len(served(f"report episodes --catalog @catalog --now 2024-01-01 {choices}"))
+
+    assert n_shown(f"--start 2020-10-18 --end 2020-10-19 --feed {FEED} --saying 'tea W7'") == 1
+    assert not any(map(n_shown, ["--start 2020-10-19", "--feed other", "--saying tea"]))
+
+
+def test_all_rows_are_printed_unless_fewer_are_asked_for(site, capsys):
+    pending = [episode(str(number), downloaded=True) for number in range(150)]
+    land(site.folder / "episodes.parquet", pending, schemas.EPISODES)
+    site("adopt-episodes --catalog @catalog --episodes @episodes.parquet")
+    assert len(site("report transcription-backlog --catalog @catalog")) == 150
+    assert "more than" not in capsys.readouterr().err
+    assert len(site("report transcription-backlog --catalog @catalog --rows 9")) == 9
+    assert "more than these 9 rows" in capsys.readouterr().err
+
+
+def test_polling_obeys_the_saved_intervals(site):
+    site("register-feeds --feed-list @feeds.txt --output @feeds --own-interval a.xml=60")
+    saved = f"--registry @feeds --snapshots @polls --catalog @catalog {OFFLINE} --now 2024-01-01T00"
+    polls = [site.successes(f"poll-feeds --only-due {saved}:{at}") for at in ("00", "00:59", "01")]
+    assert [poll["fetch"] for poll in polls] == [1, 0, 1]
+    assert [feed["polled"] for feed in site(f"poll-round {saved}:01")] == [False]
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - JOB_OUTPUTS))
@@ -81,10 +118,10 @@ def test_every_report_runs_on_a_served_site(served, name):
     rows = served(
         f"report {name} --catalog @catalog --store @audio --index @index --feed-list @feeds.txt "
         "--snapshots @feed_snapshots.parquet --events @feed_events.parquet "
+        "--transcripts @transcript_patches.parquet "
         f"--requests @search_requests.parquet --words w3 --now 2024-01-01 {OFFLINE}"
     )
-    nothing_to_show = "transcription-backlog", "chunk-retries", "search-top-hits", "invalid-polls"
-    assert bool(rows) != (name in nothing_to_show)
+    assert bool(rows) != (name in NOTHING_TO_SHOW)
 
 
 def test_the_dashboard_range_ends_where_it_is_told_to(served, spark):
@@ -120,8 +157,8 @@ def test_the_service_step_by_step(site):
     assert site("compact --catalog @catalog --index @index")
     assert len(site("search w3 --catalog @catalog --index @index")) == 1
 
-    export = site("export-documents --catalog @catalog --output @export")[0]["folder"]
-    assert site(f"import-documents --catalog @copy --documents {export}") == [{"inserted": 2}]
+    assert site.successes("export-documents --catalog @catalog --output @export") == {"export": 2}
+    assert site("import-documents --catalog @copy --documents @export") == [{"inserted": 2}]
     assert site("search w3 --catalog @copy") == site("search w3 --catalog @catalog")
 
 
