@@ -66,14 +66,16 @@ def format_chats(
 
     No text is dropped or cut, and a null one is empty. Fully repeated rows count once. Turns with
     equal numbers are ordered by role and text, and unnumbered ones form a last part. Roles are read
-    without regard to case or padding. Rows with a null ``conv_id`` are one conversation.
+    without regard to case or padding. A row with a null ``conv_id`` is a conversation of its own.
+    Other columns are ignored, and an empty table gives no rows.
     """
     number = F.col("turn").cast("long")
     aliases = F.create_map(*(F.lit(name) for pair in ROLE_ALIASES.items() for name in pair))
     role = F.lower(F.trim("role"))
     defused = F.replace(whole_text(), F.lit(template.marker), F.lit(template.defused_marker))
+    stray = F.when(F.isnull("conv_id"), F.xxhash64("turn", "role", "text")).alias("stray")
     clean = turns.select(
-        F.struct("conv_id").alias("chat"),
+        F.struct("conv_id", stray).alias("chat"),
         F.coalesce(F.floor(number / part_turns), F.lit(_UNNUMBERED_PART)).alias("part"),
         number.alias("turn"),
         F.coalesce(F.try_element_at(aliases, role), role).alias("role"),

@@ -1,4 +1,4 @@
-"""Role repair against exhaustive search, and rendering. All chat turns are made up for the tests."""
+"""Role repair against exhaustive search, and rendering. All turns are made up for the tests."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def assert_legal(text: str, rules: TurnRules = TurnRules()) -> None:
 def test_every_short_chat_gets_a_cheapest_legal_repair(spark, rules, part_turns):
     chats = [roles for length in (1, 2, 3) for roles in product(ROLES, repeat=length)]
     chats += [tuple(random.Random(seed).choices(ROLES, k=6)) for seed in range(40)]
-    turns = [(n, at, role, f"t{at}") for n, each in enumerate(chats) for at, role in enumerate(each)]
+    turns = [(n, at, role, f"t{at}") for n, it in enumerate(chats) for at, role in enumerate(it)]
     formatted = whole_chats(format_chats(turns_of(spark, *turns), rules, part_turns=part_turns))
     for number, roles in enumerate(chats):
         text, cost = formatted[number]
@@ -69,10 +69,8 @@ def test_every_short_chat_gets_a_cheapest_legal_repair(spark, rules, part_turns)
 
 
 def test_repairs_are_rendered_and_counted(spark):
-    turns = turns_of(
-        spark, (1, 0, " Human", "hi"), (1, 1, "user", "é🎧"), (1, 2, None, "yes"), (1, 3, "user", "k")
-    )
-    (chat,) = records(format_chats(turns))
+    turns = (1, 0, " Human", "hi"), (1, 1, "user", "é🎧"), (1, 2, None, "yes"), (1, 3, "user", "k")
+    (chat,) = records(format_chats(turns_of(spark, *turns)))
     messages = [("user", "hi\n\né🎧"), ("assistant", "yes"), ("user", "k"), ("assistant", "")]
     assert MESSAGE.findall(chat["text"]) == messages
     assert chat["roles"] == [role for role, _ in messages]
@@ -91,13 +89,14 @@ def test_odd_rows_have_a_defined_place(spark):
     turns = turns_of(
         spark,
         *[(1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, "gpt", long)],
-        (None, -5, "narrator", None),
-        (None, 2**62, "assistant", ""),
+        *[(2, -5, "narrator", None), (2, 2**62, "assistant", "")],
+        *[(None, 0, "user", "lost"), (None, 1, "user", "lost")],
     )
     chats = whole_chats(format_chats(with_clashing_columns(turns)))
     assert {key: MESSAGE.findall(text) for key, (text, _) in chats.items()} == {
         1: [("user", "a\n\nb"), ("assistant", long)],
-        None: [("user", ""), ("assistant", "")],
+        2: [("user", ""), ("assistant", "")],
+        None: [("user", "lost"), ("assistant", "")] * 2,
     }
 
 
