@@ -10,8 +10,8 @@ Newton's method finds all tilts at once, with one distributed aggregation per st
 then rounded into whole copies by Pareto order sampling (Rosén, 1997).
 
 Null and empty texts have size 0 and get no copies. A null source is a source of its own. Every
-row counts, and rows that agree in id, source and size get equally many copies. An empty table
-gives an empty mix.
+row counts, and rows that agree in id, source and size get equally many copies. Other columns play
+no part, whatever their names, and an empty table gives an empty mix.
 """
 
 from __future__ import annotations

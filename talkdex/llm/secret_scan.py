@@ -76,7 +76,8 @@ def find_secrets(docs: DataFrame, rules: ScanRules = ScanRules()) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans``, ordered by start and then by kind as listed.
 
     Known shapes are always reported. Entropy adds only what lies in none of them. Each row is
-    scanned whole and on its own, whatever its id, and null and empty texts have no spans.
+    scanned whole and on its own, whatever its id, and null and empty texts have no spans. Other
+    columns are ignored, and an empty table gives no rows.
     """
     scanner = _Scanner(rules)
 

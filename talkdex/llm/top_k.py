@@ -48,7 +48,8 @@ def top_matches(
     Both tables hold ``vec_id`` and a ``quantized`` ``vector``. A query never matches its own id,
     ties go to the smaller id, and with fewer than ``k`` candidates all are returned. Rows with a
     null id or vector take no part; of rows with one id, the greatest vector counts. Shorter
-    vectors are filled up with zeros. A block holds about ``block_values`` components.
+    vectors are filled up with zeros. Other columns are ignored, and if either table is empty there
+    are no matches. A block holds about ``block_values`` components.
     """
     spark = vectors.sparkSession
     blocks, n_blocks = _blocks(vectors, block_values, spark.sparkContext.defaultParallelism)

@@ -29,7 +29,7 @@ _PRE_TOKENIZERS = [
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # Text in the Latin blocks is already composed, and no version of Unicode treats it differently.
-_BEYOND_LATIN = "[^\x00-ɏ]"
+_BEYOND_LATIN = "[^\x00-\u024f]"
 
 
 class Vocabulary:

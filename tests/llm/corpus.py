@@ -56,7 +56,7 @@ def odd_documents() -> list[dict]:
     rng = random.Random(7)
     texts = [
         None, "", " \t\r\n\x0b\x0c", "one", "One", "two words", "two\nwords ", "1234 ?!",
-        "no break em\x1cfile\x85next", "nul\0 nul\0\0 nul", "ÉTÉ été İ ΟΔΟΣ 珈琲 🎧",
+        "no\u00a0break\u2003em\x1cfile\x85next", "nul\0 nul\0\0 nul", "ÉTÉ été İ ΟΔΟΣ 珈琲 🎧",
         "line one\nline one\n\n \n \nline one\r\nline one", "la " * 300, "x" * 70_000,
         prose(rng, 40_000), prose(rng, 80, "bb"),
     ]

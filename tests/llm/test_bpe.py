@@ -39,7 +39,7 @@ def assert_like_the_library(spark, vocabulary: Vocabulary, rows: list[dict]) ->
 def test_odd_rows_and_tricky_texts(spark, vocabulary):
     rng = random.Random(1)
     pieces = [
-        *"aaatthe  !!..''sS\n  \x85\x1f​09²ΣİẞéÉ̸珈🎧\0",
+        *"aaatthe  !!..''sS\n\u00a0\u2028\x85\x1f\u200b09²ΣİẞéE\u0301\u0338珈🎧\0",
         *["'re", "'LL", "ing", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "한"],
     ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3_000)]

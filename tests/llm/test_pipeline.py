@@ -44,7 +44,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     assert ids_of(good) == Counter([*range(120), 202, 203])
     assert ids_of(unique) == ids_of(masked) == Counter(range(120))
     (changed,) = (row for row in masked if row not in unique)
-    assert changed["text"].endswith("passwd=<SECRET>") and changed["n_chars"] == len(changed["text"])
+    assert changed["text"].endswith("passwd=<SECRET>")
+    assert changed["n_chars"] == len(changed["text"])
     words = Counter()
     for row in mixed:
         words[row["source"]] += len(words_of(row["text"]))

@@ -65,7 +65,8 @@ def test_odd_rows_have_a_defined_part(spark):
 
 def test_empty_and_single_tables_give_no_matches(spark):
     none, one = vectors_of(spark, []), vectors_of(spark, [(0, [1.0])])
-    assert not any(top_matches(*sides, 5).count() for sides in [(none, one), (one, none), (one, one)])
+    for asked, vectors in [(none, one), (one, none), (one, one)]:
+        assert top_matches(asked, vectors, 5).count() == 0
 
 
 def test_sample_matches_equal_brute_force(spark, sample_dir):
