@@ -17,7 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkdex.llm.arrays import GOLDEN, as_lists, offsets_of, piece_numbers, ranges, runs, scramble
@@ -39,40 +39,41 @@ def remove_repeats(docs: DataFrame, k: int = 35) -> DataFrame:
     Per row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of word numbers with
     their ends excluded, and ``kept_text``, the other words joined by single spaces. All occurrences
     go, also within one document, so repeated rows of ``k`` words or more lose everything. Shorter
-    texts lose nothing, and null counts as empty. Equal or null ids make no difference.
+    texts lose nothing, and null counts as empty. Equal or null ids make no difference, other
+    columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     texts = docs.select(doc_id(), whole_text())
-    texts = texts.withColumn("owner", F.coalesce("doc_id", F.xxhash64("text")))
-    spans = _verified(_digested(texts, _path_occurrences(_repeated_edges(texts, k), k)))
-    by_owner = spans.groupBy("owner").agg(_listed("start", "end", "row"))
-    own_spans = F.filter("spans", lambda span: span["row"] == F.col("row")).alias("spans")
-    marked = texts.join(by_owner.hint("merge"), "owner", "left").withColumn("row", _row_hash())
+    has_own_ids = F.count_distinct("doc_id") == F.count("*")
+    n_bytes, ids_suffice = texts.agg(F.sum(F.octet_length("text")), has_own_ids).first()
+    # An owner stands for one text. Ids take fewer bytes to shuffle than hashes, if they can serve.
+    owner = F.coalesce("doc_id", F.lit(0)) if ids_suffice else F.xxhash64("doc_id", "text")
+    texts = texts.withColumn("owner", owner)
+    n_buckets = bucket_count(docs.sparkSession, (n_bytes or 0) // _BYTES_PER_WORD)
+    spans = _path_occurrences(_repeated_edges(texts, k, n_buckets), k)
+    marked = texts.join(_by_owner(_verified(_digested(texts, spans))), "owner", "left")
     schema = (
         "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, "
         "removed ARRAY<STRUCT<start: INT, end: INT>>, kept_text STRING"
     )
-    return map_slices(marked.select("doc_id", "text", own_spans), _cut, schema)
+    return map_slices(marked, _cut, schema)
 
 
-def _row_hash() -> Column:
-    return F.xxhash64("doc_id", "text")
+def _by_owner(spans: DataFrame) -> DataFrame:
+    """Always joined by a shuffle, which both joins with the texts then have in common."""
+    listed = F.collect_set(F.struct("start", "end")).alias("spans")
+    return spans.groupBy("owner").agg(listed).hint("merge")
 
 
-def _listed(*fields: str) -> Column:
-    return F.collect_set(F.struct(*fields)).alias("spans")
+def _repeated_edges(texts: DataFrame, k: int, n_buckets: int) -> DataFrame:
+    """Each repeated edge's ``colour`` and first ``position``.
 
-
-def _repeated_edges(texts: DataFrame, k: int) -> DataFrame:
-    """Per ``source`` and ``colour``: some edges' ``positions``, and the occurrences of each.
-
-    An edge at position ``p`` of the source occurs at ``p + shifts[i]`` of ``owners[i]``. An edge
-    that repeats within a slice is grouped there under a salt, and only its first occurrence goes on
-    to meet other slices. So the commonest passage sends one record per slice to its task.
+    It occurs at ``position + shifts[i]`` of ``owners[i]``. Those lists are the same for a whole
+    colour, so only some of its edges have them. An edge that repeats within a slice is grouped
+    there under a salt, and only its first occurrence goes on to meet other slices. So the commonest
+    passage sends one record per slice to its task.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = bucket_count(texts.sparkSession, n_bytes // _BYTES_PER_WORD)
 
     def send(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
@@ -88,11 +89,9 @@ def _repeated_edges(texts: DataFrame, k: int) -> DataFrame:
 
     # Sorting makes a task that is run again cut the same slices, and so draw the same salts.
     in_order = texts.select("owner", "text").sortWithinPartitions("owner", "text")
-    schema = (
-        "source BIGINT, colour BIGINT, positions ARRAY<INT>, "
-        "owners ARRAY<BIGINT>, shifts ARRAY<INT>"
-    )
-    return saved(map_buckets(map_slices(in_order, send, PARCELS), _EDGE, _colour, schema), "edges")
+    schema = "colour BIGINT, position INT, owners ARRAY<BIGINT>, shifts ARRAY<INT>"
+    parcels = map_slices(in_order, send, PARCELS)
+    return saved(map_buckets(parcels, _EDGE, _colour, schema), "edges")
 
 
 def _groups_of_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,39 +109,31 @@ def _colour(records: np.ndarray) -> Columns:
     shifts = positions - np.repeat(positions[firsts], counts)
     occurrences = scramble(scramble(owners) + (shifts + 1).astype(np.uint64) * GOLDEN)
     colours = np.add.reduceat(occurrences, firsts).view(np.int64)
-    by_colour = colours.argsort()
-    starts, n_edges = runs(colours[by_colour])
-    samples = by_colour[starts]
-    members = ranges(firsts[samples], counts[samples])
-    return (
-        owners[firsts[samples]],
-        colours[samples],
-        as_lists(positions[firsts[by_colour]], n_edges),
-        as_lists(owners[members], counts[samples]),
-        as_lists(shifts[members], counts[samples]),
-    )
+    edges = np.lexsort((positions[firsts], colours))
+    listing, _ = runs(colours[edges])
+    n_listed = np.zeros(len(edges), np.int64)
+    n_listed[listing] = counts[edges[listing]]
+    listed = ranges(firsts[edges], n_listed)
+    lists = as_lists(owners[listed], n_listed), as_lists(shifts[listed], n_listed)
+    return colours[edges], positions[firsts[edges]], *lists
 
 
 def nonbranching_paths(edges: DataFrame) -> DataFrame:
     """Compact each colour's edges, by ``position``, into paths from ``first`` to ``last``."""
-    path = ["source", "colour"]
-    leaving = edges.selectExpr(*path, "position AS node", "true AS leaves")
-    entering = edges.selectExpr(*path, "position + 1 AS node", "true AS enters")
-    nodes = leaving.join(entering, [*path, "node"], "full")
+    leaving = edges.selectExpr("colour", "position AS node", "true AS leaves")
+    entering = edges.selectExpr("colour", "position + 1 AS node", "true AS enters")
+    nodes = leaving.join(entering, ["colour", "node"], "full")
     ends = nodes.where(F.col("leaves").isNull() | F.col("enters").isNull())
-    last = F.lead("node").over(Window.partitionBy(*path).orderBy("node")) - 1
-    paths = ends.withColumn("last", last).where("leaves")
-    return paths.select(*path, F.col("node").alias("first"), "last")
+    last = F.lead("node").over(Window.partitionBy("colour").orderBy("node")) - 1
+    paths = ends.withColumn("last", last).where("leaves AND last >= node")
+    return paths.select("colour", F.col("node").alias("first"), "last")
 
 
 def _path_occurrences(edges: DataFrame, k: int) -> DataFrame:
     """The words from ``start`` to before ``end`` of each ``owner`` that some path runs through."""
-    paths = nonbranching_paths(edges.withColumn("position", F.explode("positions")))
-    # Every bucket that has edges of a colour lists the same occurrences for it.
-    listed = edges.groupBy("source", "colour").agg(
-        F.first(F.arrays_zip("owners", "shifts")).alias("occurrences")
-    )
-    occurrences = paths.join(listed, ["source", "colour"]).select("*", F.inline("occurrences"))
+    lists = edges.where(F.size("owners") > 0).groupBy("colour")
+    listed = lists.agg(F.first(F.arrays_zip("owners", "shifts")).alias("listed"))
+    occurrences = nonbranching_paths(edges).join(listed, "colour").select("*", F.inline("listed"))
     return occurrences.select(
         F.col("owners").alias("owner"),
         (F.col("first") + F.col("shifts")).alias("start"),
@@ -151,27 +142,25 @@ def _path_occurrences(edges: DataFrame, k: int) -> DataFrame:
 
 
 def _digested(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each span in each ``row`` of its owner that is long enough, with a digest of its words."""
+    """Each span, once for every row of its owner, with a digest of its words."""
 
     def digest(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
         rows, starts, ends = _flat_spans(batch)
-        rows, starts, ends = (each[ends <= words.counts[rows]] for each in (rows, starts, ends))
         data, offsets = words.single_spaced()
         bounds = zip(offsets[words.firsts[rows] + starts], offsets[words.firsts[rows] + ends])
         digests = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in bounds]
-        return batch["owner"].take(rows), batch["row"].take(rows), starts, ends, digests
+        return batch["owner"].take(rows), starts, ends, digests
 
-    asked = texts.join(spans.groupBy("owner").agg(_listed("start", "end")).hint("merge"), "owner")
-    schema = "owner BIGINT, row BIGINT, start INT, end INT, digest BINARY"
-    return map_slices(asked.withColumn("row", _row_hash()), digest, schema)
+    asked = texts.join(_by_owner(spans), "owner")
+    return map_slices(asked, digest, "owner BIGINT, start INT, end INT, digest BINARY")
 
 
 def _verified(spans: DataFrame) -> DataFrame:
     """The spans whose digest occurs twice. Spans meet under a salt, then one per salt goes on."""
     salt = F.pmod(F.hash("owner"), F.lit(task_count(spans.sparkSession)))
     nearby = Window.partitionBy("digest", "salt")
-    is_first = F.row_number().over(nearby.orderBy("owner", "row", "start")) == 1
+    is_first = F.row_number().over(nearby.orderBy("owner", "start")) == 1
     salted = spans.withColumn("salt", salt).withColumns(
         {"n_nearby": F.count("*").over(nearby), "meets": F.when(~is_first, F.col("salt"))}
     )
