@@ -26,11 +26,12 @@ def bucket_count(spark: SparkSession, n_records: int) -> int:
 
 
 def pack(layout: np.dtype, hashes: np.ndarray, n_buckets: int, **fields: np.ndarray) -> Columns:
-    """The parcels of records with these ``fields``, each in the bucket that its hash decides.
+    """The parcels of records with these ``fields``, each bucket holding one range of hashes.
 
-    Bytes of equal significance are stored together, so that ids and positions compress well.
+    Bytes of equal significance are stored together, so whatever a parcel's records have in common
+    compresses away: the high bytes of ids, of positions, and of the hashes themselves.
     """
-    buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     records = np.empty(len(order), layout)
     for name, values in fields.items():
@@ -46,15 +47,19 @@ def pack(layout: np.dtype, hashes: np.ndarray, n_buckets: int, **fields: np.ndar
 
 
 def map_buckets(
-    parcels: DataFrame, layout: np.dtype, step: Callable[[np.ndarray], Columns], schema: str
+    parcels: DataFrame,
+    n_buckets: int,
+    layout: np.dtype,
+    step: Callable[[np.ndarray], Columns],
+    schema: str,
 ) -> DataFrame:
-    """Turn all records of each bucket, in no set order, into columns with this ``schema``."""
+    """Turn the records of each bucket, in no set order, into columns, in one task per bucket."""
     as_batch = batch_maker(schema)
 
     def run(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_batches([as_batch(step(_unpack(bucket, layout)))])
 
-    return parcels.groupBy("bucket").applyInArrow(run, schema)
+    return parcels.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
 def _unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:

@@ -84,14 +84,14 @@ def _repeated_edges(texts: DataFrame, k: int, n_buckets: int) -> DataFrame:
         sent = np.concatenate([np.arange(len(hashes)), witnesses])
         hashes = hashes[sent]
         hashes[recurring] = scramble(hashes[recurring] + scramble(owners[:1]) + GOLDEN)
-        keys, owners, positions = hashes >> np.uint64(32), owners[sent], positions[sent]
+        keys, owners, positions = hashes.astype(np.uint32), owners[sent], positions[sent]
         return pack(_EDGE, hashes, n_buckets, key=keys, owner=owners, position=positions)
 
     # Sorting makes a task that is run again cut the same slices, and so draw the same salts.
     in_order = texts.select("owner", "text").sortWithinPartitions("owner", "text")
     schema = "colour BIGINT, position INT, owners ARRAY<BIGINT>, shifts ARRAY<INT>"
     parcels = map_slices(in_order, send, PARCELS)
-    return saved(map_buckets(parcels, _EDGE, _colour, schema), "edges")
+    return saved(map_buckets(parcels, n_buckets, _EDGE, _colour, schema), "edges")
 
 
 def _groups_of_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

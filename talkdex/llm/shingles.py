@@ -108,9 +108,9 @@ def count_shingles(docs: DataFrame, width: int, share: Fraction) -> tuple[DataFr
     # The variant keeps different texts apart that have the same id.
     named = texts.dropna(subset="doc_id").withColumn("variant", F.hash("text"))
     held = map_slices(named, by_shingle, PARCELS)
-    shared = map_buckets(held, _RECORD, shared_by_document, PARCELS)
+    shared = map_buckets(held, n_buckets, _RECORD, shared_by_document, PARCELS)
     schema = "doc_id BIGINT, n_shingles BIGINT, anchor BIGINT, tokens ARRAY<BIGINT>"
-    return sizes, saved(map_buckets(shared, _RECORD, as_sets, schema), "shingle-sets")
+    return sizes, saved(map_buckets(shared, n_buckets, _RECORD, as_sets, schema), "shingle-sets")
 
 
 def _census(texts: DataFrame, width: int) -> DataFrame:
