@@ -2,6 +2,9 @@
 
 A Spark row for every shingle would cost several times the corpus in shuffle. So a task packs its
 records into one row, a parcel, per hash bucket, and Spark groups the parcels by bucket.
+
+A corpus of terabytes has so many buckets that a parcel would hold a single record. Records then
+travel in two hops: first to any task of their range of buckets, which packs them afresh.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from talkdex.llm.arrays import runs
@@ -18,6 +22,7 @@ from talkdex.session import task_count
 
 PARCELS = "bucket INT, n_records INT, records BINARY"
 BUCKET_RECORDS = 2_000_000
+PARCELS_PER_SLICE = 4_096
 
 
 def bucket_count(spark: SparkSession, n_records: int) -> int:
@@ -26,24 +31,12 @@ def bucket_count(spark: SparkSession, n_records: int) -> int:
 
 
 def pack(layout: np.dtype, hashes: np.ndarray, n_buckets: int, **fields: np.ndarray) -> Columns:
-    """The parcels of records with these ``fields``, each bucket holding one range of hashes.
-
-    Bytes of equal significance are stored together, so whatever a parcel's records have in common
-    compresses away: the high bytes of ids, of positions, and of the hashes themselves.
-    """
-    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    records = np.empty(len(order), layout)
-    for name, values in fields.items():
-        records[name] = values[order]
-    raw = records.view(np.uint8).reshape(-1, layout.itemsize)
-    starts, lengths = runs(buckets[order])
-    codec = pa.Codec("zstd", 1)
-    packed = [
-        codec.compress(raw[start : start + length].T.tobytes(), asbytes=True)
-        for start, length in zip(starts, lengths)
-    ]
-    return buckets[order[starts]], lengths, packed
+    """The parcels of records with these ``fields``, each bucket holding one range of hashes."""
+    buckets, span = (hashes >> 32) * n_buckets >> 32, _span(n_buckets)
+    if span == 1:
+        return _packed(buckets, layout, fields)
+    stopovers = buckets - buckets % span + TaskContext.get().partitionId() % span
+    return _packed(stopovers, _addressed(layout), fields | {"bucket": buckets})
 
 
 def map_buckets(
@@ -54,15 +47,52 @@ def map_buckets(
     schema: str,
 ) -> DataFrame:
     """Turn the records of each bucket, in no set order, into columns, in one task per bucket."""
+
+    def forward(stopover: pa.Table) -> Columns:
+        records = _unpacked(stopover, _addressed(layout))
+        return _packed(records["bucket"], layout, records)
+
+    if _span(n_buckets) > 1:
+        parcels = _per_bucket(parcels, n_buckets, forward, PARCELS)
+    return _per_bucket(parcels, n_buckets, lambda bucket: step(_unpacked(bucket, layout)), schema)
+
+
+def _span(n_buckets: int) -> int:
+    return -(-n_buckets // PARCELS_PER_SLICE)
+
+
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([*layout.descr, ("bucket", "<u4")])
+
+
+def _per_bucket(
+    parcels: DataFrame, n_buckets: int, step: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
     as_batch = batch_maker(schema)
 
     def run(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(step(_unpack(bucket, layout)))])
+        return pa.Table.from_batches([as_batch(step(bucket))])
 
     return parcels.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
-def _unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
+def _packed(buckets: np.ndarray, layout: np.dtype, fields: dict | np.ndarray) -> Columns:
+    """Bytes of equal significance are stored together, so what records share compresses away."""
+    order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
+    records = np.empty(len(order), layout)
+    for name in layout.names:
+        records[name] = fields[name][order]
+    raw = records.view(np.uint8).reshape(-1, layout.itemsize)
+    starts, lengths = runs(buckets[order])
+    codec = pa.Codec("zstd", 1)
+    packed = [
+        codec.compress(raw[start : start + length].T.tobytes(), asbytes=True)
+        for start, length in zip(starts, lengths)
+    ]
+    return buckets[order[starts]], lengths, packed
+
+
+def _unpacked(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
     lengths = parcels["n_records"].to_pylist()
     raw = np.empty((sum(lengths), layout.itemsize), np.uint8)
     codec, start = pa.Codec("zstd"), 0
