@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +46,16 @@ class LandedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.live_folders())
+        return any(self._newest_first())
 
     def version(self) -> int:
         """The number of the last finished write; 0 before the first."""
-        return max(self.live_folders(), default=0)
+        return next((batch for batch, _ in self._newest_first()), 0)
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows as of now, or only those saved ``after`` a version. Later writes don't show."""
-        rows = self._load([path for batch, path in self.live_folders().items() if batch > after])
+        newer = takewhile(lambda live: live[0] > after, self._newest_first())
+        rows = self._load([folder for _, folder in newer])
         return rows if after < 0 else rows.where(F.col("batch") > after)
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -62,13 +64,19 @@ class LandedTable:
 
     def live_folders(self) -> dict[int, str]:
         """The folders that make up the table, by batch, newest first."""
-        live, covered_from = {}, math.inf
+        return dict(self._newest_first())
+
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        """Each folder is probed only when it is reached, and a superseded one never."""
+        covered_from = math.inf
         for batch, folder in sorted(self._folders().items(), reverse=True):
             if batch < covered_from and Location(self.spark, f"{folder}/_SUCCESS").exists():
-                live[batch], covered_from = folder, _first_batch(folder)
+                yield batch, folder
                 if folder.endswith(_FULL):
-                    return live
-        return live | {0: self._seed} if self._seed else live
+                    return
+                covered_from = _first_batch(folder)
+        if self._seed:
+            yield 0, self._seed
 
     def _folders(self) -> dict[int, str]:
         matches = map(_BATCH_FOLDER.fullmatch, Location(self.spark, self.path).child_names())
