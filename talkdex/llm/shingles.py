@@ -6,6 +6,7 @@ Counting them all once leaves few documents that share enough to be similar to a
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from talkdex.llm.arrays import as_lists, find, offsets_of, piece_numbers, ranges, runs, scramble
 from talkdex.llm.batches import Columns, map_slices
-from talkdex.llm.columns import doc_id, whole_text
+from talkdex.llm.columns import WORD, doc_id, whole_text
 from talkdex.llm.parcels import PARCELS, bucket_count, map_buckets, pack
 from talkdex.llm.words import Words
 from talkdex.session import saved
@@ -29,9 +30,11 @@ _HOT_LEVEL = 64
 # The shingles that recur most within slices are spread over all buckets instead of meeting in one.
 # This decides only where and in which order shingles are handled, never whether.
 _HOT_IN_SLICE = 8
-_HOT_SHINGLES = 250_000
+_HOT_SHINGLES = 1_000_000
 
-_RECORD = np.dtype([("token", "<i8"), ("doc_id", "<i8"), ("n_shingles", "<i4"), ("variant", "<i4")])
+# A set's size travels as one more record, whose token is minus that size and so sorts first. The
+# variant keeps the sets of different texts apart where ids repeat.
+_RECORD = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("token", "<i8")])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,55 +62,54 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def count_shingles(docs: DataFrame, width: int, share: Fraction) -> tuple[DataFrame, DataFrame]:
     """Every row's ``doc_id`` and ``n_shingles``, and the sets that share at least ``share``.
 
-    A set also has its shared ``tokens``, rarest first, and an ``anchor``: the token with the least
-    scrambled value, which similar sets are likely to have in common.
+    A set also has its shared ``tokens``, rarest first, and an ``anchor`` that similar sets tend to
+    have in common: the first token of the highest level that ``share`` of the set reaches.
     """
     texts = docs.select(doc_id(), whole_text())
     census = saved(_census(texts, width), "shingle-census")
     sizes = census.where(F.col("shingle").isNull()).select("doc_id", F.col("n").alias("n_shingles"))
-    n_buckets = bucket_count(docs.sparkSession, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
+    has_repeats = F.count("doc_id") > F.count_distinct("doc_id")
+    n_records, ids_repeat = sizes.agg(F.sum("n_shingles"), has_repeats).first()
+    n_buckets = bucket_count(docs.sparkSession, n_records or 0)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_levels(census))
 
     def by_shingle(batch: pa.RecordBatch) -> Columns:
         hashes, lengths = shingle_sets(batch["text"], width)
-        ids, levels = np.repeat(batch["doc_id"].to_numpy(), lengths), find(*hot.value, hashes, 0)
-        return pack(
-            _RECORD,
-            scramble(np.where(levels > 0, hashes ^ ids, hashes)),
-            n_buckets,
-            token=levels << _HASH_BITS | hashes,
-            doc_id=ids,
-            n_shingles=np.repeat(lengths, lengths),
-            variant=np.repeat(batch["variant"].to_numpy(), lengths),
-        )
+        tokens = np.concatenate([-lengths, find(*hot.value, hashes, 0) << _HASH_BITS | hashes])
+        rows = np.concatenate([np.arange(len(batch)), piece_numbers(lengths)])
+        ids, variants = batch["doc_id"].to_numpy()[rows], batch["variant"].to_numpy()[rows]
+        places = (tokens << 64 - _HASH_BITS).view(np.uint64)
+        spread = np.flatnonzero(tokens >> _HASH_BITS)
+        places[spread] = scramble(tokens[spread] ^ ids[spread])
+        return pack(_RECORD, places, n_buckets, doc_id=ids, variant=variants, token=tokens)
 
     def shared_by_document(records: np.ndarray) -> Columns:
         order = records["token"].argsort()
         _, lengths = runs(records["token"][order])
         counts = np.empty(len(records), np.int64)
         counts[order] = np.repeat(lengths, lengths)
-        is_hot = records["token"] > _HASH_MASK
-        shared = is_hot | (counts > 1)
+        is_counted = records["token"] >> _HASH_BITS == 0
+        shared = (counts > 1) | ~is_counted
         records = records[shared]
-        records["token"] |= np.where(is_hot[shared], 0, _level(counts[shared])) << _HASH_BITS
+        records["token"] |= _level(counts[shared]) * is_counted[shared] << _HASH_BITS
         fields = {name: records[name] for name in _RECORD.names}
         return pack(_RECORD, scramble(records["doc_id"]), n_buckets, **fields)
 
     def as_sets(records: np.ndarray) -> Columns:
-        fields = ("doc_id", "variant", "n_shingles", "token")
-        records = records[np.lexsort([records[name] for name in reversed(fields)])]
-        records = records[runs(*(records[name] for name in fields))[0]]
-        starts, n_shared = runs(*(records[name] for name in fields[:-1]))
-        n_shingles = records["n_shingles"][starts].astype(np.int64)
-        enough = n_shared * share.denominator >= n_shingles * share.numerator
-        tokens, n_shared = records["token"][enough[piece_numbers(n_shared)]], n_shared[enough]
-        anchors = np.minimum.reduceat(scramble(tokens), offsets_of(n_shared)[:-1]).view(np.int64)
-        ids = records["doc_id"][starts[enough]]
-        return ids, n_shingles[enough], anchors, as_lists(tokens, n_shared)
-
-    # The variant keeps different texts apart that have the same id.
-    named = texts.dropna(subset="doc_id").withColumn("variant", F.hash("text"))
-    held = map_slices(named, by_shingle, PARCELS)
+        records = records[np.lexsort([records[name] for name in reversed(_RECORD.names)])]
+        records = records[runs(*(records[name] for name in _RECORD.names))[0]]
+        ids, variants, tokens = (records[name] for name in _RECORD.names)
+        starts, lengths = runs(ids, variants)
+        needed = -(tokens[starts] * share.numerator // share.denominator)
+        starts, lengths, needed = (each[lengths > needed] for each in (starts, lengths, needed))
+        levels, _ = runs(tokens >> _HASH_BITS)
+        anchors = tokens[levels[levels.searchsorted(starts + lengths - needed, "right") - 1]]
+        shared = as_lists(tokens[ranges(starts + 1, lengths - 1)], lengths - 1)
+        return ids[starts], -tokens[starts], anchors, shared
+
+    linkable = texts.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD))
+    linkable = linkable.withColumn("variant", F.hash("text") if ids_repeat else F.lit(0))
+    held = map_slices(linkable, by_shingle, PARCELS)
     shared = map_buckets(held, n_buckets, _RECORD, shared_by_document, PARCELS)
     schema = "doc_id BIGINT, n_shingles BIGINT, anchor BIGINT, tokens ARRAY<BIGINT>"
     return sizes, saved(map_buckets(shared, n_buckets, _RECORD, as_sets, schema), "shingle-sets")
@@ -134,8 +136,12 @@ def _census(texts: DataFrame, width: int) -> DataFrame:
 def _hot_levels(census: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of at most ``_HOT_SHINGLES`` shingles, and their levels."""
     totals = census.dropna(subset="shingle").groupBy("shingle").agg(F.sum("n").alias("n"))
-    hottest = totals.orderBy(F.desc("n"), "shingle").limit(_HOT_SHINGLES)
-    hottest = hottest.toArrow().sort_by("shingle")
+    totals = totals.withColumn("magnitude", F.floor(F.log2("n")))
+    room, lowest = _HOT_SHINGLES, math.inf
+    for magnitude, count in sorted(totals.groupBy("magnitude").count().collect(), reverse=True):
+        if (room := room - count) >= 0:
+            lowest = magnitude
+    hottest = totals.where(F.col("magnitude") >= lowest).toArrow().sort_by("shingle")
     return hottest["shingle"].to_numpy(), _HOT_LEVEL + _level(hottest["n"].to_numpy())
 
 
