@@ -4,11 +4,12 @@ Sets are laid out in blocks of one family and one band of sizes. A tile is a pai
 task compares the sets of a tile: bit counts of hashed bitmaps bound each overlap from above
 (Sandes, Teodoro and Melo, 2020), and sorted arrays are intersected only where the bound suffices.
 
-Two passes choose the tiles, so that a huge group of copies costs no more than its size:
+Up to three passes choose the tiles, so that a huge group of copies costs no more than its size:
 
-1. Sets with the same anchor form a family, whose blocks each meet its first block.
-2. Similar sets share one of their rarest tokens (Bayardo, Ma and Srikant, 2007). Wherever such a
-   token is held by sets that are still apart, their families meet. This leaves out no link.
+1. Sets with the same anchor form a family, whose blocks meet in a chain, each with the next.
+2. Similar sets share one of their rarest tokens (Xiao et al., 2008). Where such a token is held by
+   sets that are still apart, the first blocks of their families meet.
+3. Where that is still so, all blocks that hold the token meet. This leaves out no link.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from talkdex.session import saved
 
 # However small a set is, it weighs this many tokens, which bounds the number of sets in a block.
 _SET_OVERHEAD = 256
+_SET_KEY = ("doc_id", "n_shingles", "anchor")
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,13 @@ class Similarity:
     """
 
     width: int = 5
-    threshold: Fraction = Fraction(3, 4)
+    threshold: Fraction | float = Fraction(3, 4)
     block_tokens: int = 1 << 18
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
+        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator())
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -55,17 +58,25 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     Null and blank texts have no shingles and link with nothing. Neither does a row with a null id,
     whose component is null. Rows with one id are one document that links through any of its texts.
-    Shingles are compared by 56-bit hashes.
+    Other columns are ignored, and an empty table gives no rows. A similarity of exactly the
+    threshold links. Shingles are compared by 56-bit hashes.
     """
     sizes, sets = count_shingles(docs, similarity.width, similarity.threshold)
     # Sets whose bands are not neighbours differ too much in size to link.
     sets = sets.withColumn("band", F.floor(F.log(1.01 / similarity.threshold, "n_shingles")))
-    likely = _compare(_anchor_tiles(sets, similarity), similarity.threshold)
-    components = connected_components(likely)
-    labelled = _with_component(sets, components)
-    remaining = _compare(_prefix_tiles(labelled, similarity), similarity.threshold)
-    groups = _with_component(sizes, connected_components(components.union(remaining)))
-    return groups.withColumnRenamed("component", "component_id")
+    links = _compare(_anchor_tiles(sets, similarity), similarity.threshold)
+    components, holders = connected_components(links), _prefixes(sets, similarity.threshold)
+    for is_seated in (F.col("part") == 0, F.lit(True)):
+        holders = _still_apart(holders, components)
+        if holders.isEmpty():
+            break
+        members = _members(holders, similarity)
+        seats = _seats(holders.join(members.where(is_seated), list(_SET_KEY)))
+        links = _compare(sets.join(measured(seats, 40), list(_SET_KEY)), similarity.threshold)
+        components = connected_components(components.union(links))
+        if members.where(~is_seated).isEmpty():
+            break
+    return _with_component(sizes, components).withColumnRenamed("component", "component_id")
 
 
 def one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -93,7 +104,9 @@ def bitmaps(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def overlap_bounds(signatures: np.ndarray, lengths: np.ndarray, one: int, others: np.ndarray):
+def overlap_bounds(
+    signatures: np.ndarray, lengths: np.ndarray, one: int, others: np.ndarray
+) -> np.ndarray:
     """Each bit in which two bitmaps differ stands for a token that only one of the sets holds."""
     differing = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=np.int64)
     shorter = np.minimum(lengths[one], lengths[others])
@@ -118,57 +131,71 @@ def _in_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _anchor_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets, once for each ``tile`` of the first pass that they are in."""
+    """The sets, once for each ``tile`` at a seam between their block and the one beside it."""
     alone = sets.withColumns({"family": F.col("anchor"), "component": F.col("doc_id")})
-    every_part = F.sequence(F.lit(0), F.col("n_parts") - 1)
-    meets = F.when(F.col("part") == 0, every_part).otherwise(F.array("part"))
-    placed = _in_blocks(alone, similarity).withColumn("meets", F.explode(meets))
-    return placed.withColumn("tile", F.xxhash64("family", "band", "meets"))
-
-
-def _prefix_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets, once for each ``tile`` of the second pass that they are in."""
-    numerator, denominator = similarity.threshold.as_integer_ratio()
-    least_overlap = F.ceil(F.col("n_shingles") * numerator / denominator).cast("int")
-    prefix = F.slice("tokens", 1, F.size("tokens") - least_overlap + 1)
-    holders = sets.withColumn("token", F.explode(prefix)).drop("tokens")
-    apart = (F.min("component") != F.max("component")).alias("apart")
-    open_tokens = saved(holders.groupBy("token").agg(apart).where("apart").drop("apart"), "tokens")
-
-    # A component that fills a block is a family of its own, and never has to meet itself.
-    weights = sets.groupBy("component").agg(F.sum(_weight()).alias("weight"))
-    large = saved(weights.where(F.col("weight") > similarity.block_tokens), "components")
-    holders = holders.join(measured(open_tokens, 8), "token", "left_semi")
-    holders = holders.join(measured(large, 16), "component", "left")
-    is_settled = F.col("weight").isNotNull()
-    family = F.when(is_settled, F.xxhash64("component")).otherwise(F.col("anchor"))
-    holders = saved(holders.withColumns({"family": family, "settled": is_settled}), "holders")
-
-    members = holders.select("doc_id", "n_shingles", "anchor", "family", "band").distinct()
-    members = saved(_in_blocks(members, similarity), "members")
-    tiles = _tiles_of_blocks(holders, members.select("family", "band", "part").distinct())
-    seats = members.join(tiles, ["family", "band", "part"])
-    seats = saved(seats.select("doc_id", "n_shingles", "anchor", "tile"), "seats")
-    return sets.join(measured(seats, 32), ["doc_id", "n_shingles", "anchor"])
-
-
-def _tiles_of_blocks(holders: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Pair the blocks of neighbouring bands whose families hold a token in common."""
-    ours = holders.select("token", "settled", F.struct("family", "band").alias("ours")).distinct()
-    theirs = ours.select("token", F.col("ours").alias("theirs"))
-    our, their = F.col("ours"), F.col("theirs")
+    seams = F.col("part"), F.least(F.col("part") + 1, F.col("n_parts") - 1)
+    inner_seams = F.array_distinct(F.array(*(F.greatest(seam, F.lit(1)) for seam in seams)))
+    placed = _in_blocks(alone, similarity).withColumn("seam", F.explode(inner_seams))
+    return placed.withColumn("tile", F.xxhash64("family", "band", "seam"))
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rarest tokens of each set. Linked sets share one that is ``early`` in the smaller set."""
+
+    def prefix_length(overlap: Fraction) -> Column:
+        needed = F.ceil(F.col("n_shingles") * overlap.numerator / overlap.denominator)
+        return (F.size("tokens") - needed + 1).cast("int")
+
+    tokens = F.posexplode(F.slice("tokens", 1, prefix_length(threshold))).alias("place", "token")
+    n_early = prefix_length(2 * threshold / (1 + threshold))
+    placed = sets.withColumn("n_early", n_early).select(*_SET_KEY, "band", "n_early", tokens)
+    return placed.selectExpr(*_SET_KEY, "band", "token", "place < n_early AS early")
+
+
+def _still_apart(holders: DataFrame, components: DataFrame) -> DataFrame:
+    """The holders of the tokens that could link two components, each with its ``component``.
+
+    Tokens with the same holders would bring about the same meetings, so one stands for them all.
+    """
+    labelled, holder = _with_component(holders.drop("component"), components), (*_SET_KEY, "early")
+    is_open = F.bool_or("early") & (F.min("component") != F.max("component"))
+    held_by = F.struct(F.bit_xor(F.xxhash64(*holder)), F.sum(F.hash(*holder))).alias("held_by")
+    tokens = labelled.groupBy("token").agg(is_open.alias("is_open"), held_by).where("is_open")
+    tokens = tokens.groupBy("held_by").agg(F.min("token").alias("token")).select("token")
+    return saved(labelled.join(measured(saved(tokens, "tokens"), 8), "token", "semi"), "holders")
+
+
+def _members(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's block. A component that fills one is ``settled``: a family that is connected."""
+    sets = holders.select(*_SET_KEY, "band", "component").distinct()
+    is_large = F.sum(_weight()) > similarity.block_tokens
+    large = sets.groupBy("component").agg(is_large.alias("settled")).where("settled")
+    marked = sets.join(measured(saved(large, "components"), 16), "component", "left")
+    family = F.when(F.col("settled"), F.xxhash64("component")).otherwise(F.col("anchor"))
+    placed = _in_blocks(marked.fillna({"settled": False}).withColumn("family", family), similarity)
+    return saved(placed.select(*_SET_KEY, "family", "settled", "part"), "members")
+
+
+def _seats(holders: DataFrame) -> DataFrame:
+    """Each set's tiles: with every block of a neighbouring band that holds a token of its prefix.
+
+    Families are paired before their blocks are, so a settled one never expands into its own pairs.
+    """
+    holders = holders.withColumn("ours", F.struct("family", "band", "settled", "early"))
+    blocks = saved(holders.select("token", "ours", "part").distinct(), "blocks")
+    sides = blocks.select("token", "ours").distinct()
+    ours, theirs = F.col("ours"), F.col("theirs")
     meetings = (
-        ours.join(theirs, "token")
-        .where(F.abs(our["band"] - their["band"]) <= 1)
-        .where((our < their) | ((our == their) & ~F.col("settled")))
-        .select("ours", "theirs")
-        .distinct()
+        sides.join(sides.toDF("token", "theirs"), "token")
+        .where((ours["early"] | theirs["early"]) & (F.abs(ours["band"] - theirs["band"]) <= 1))
+        .where((ours["family"] != theirs["family"]) | ~ours["settled"])
+        .join(blocks.toDF("token", "theirs", "their_part"), ["token", "theirs"])
     )
-    parts = blocks.select(F.struct("family", "band"), F.struct("family", "band", "part"))
-    tiles = meetings.join(parts.toDF("ours", "a"), "ours").join(parts.toDF("theirs", "b"), "theirs")
-    sides = F.explode(F.array_distinct(F.array("a", "b"))).alias("block")
-    tiles = tiles.where("a <= b").select(sides, F.xxhash64("a", "b").alias("tile"))
-    return tiles.select("block.*", "tile")
+    our_block = F.xxhash64(ours["family"], ours["band"], "part")
+    their_block = F.xxhash64(theirs["family"], theirs["band"], "their_part")
+    tile = F.xxhash64(F.least(our_block, their_block), F.greatest(our_block, their_block))
+    seats = holders.join(meetings, ["token", "ours"]).withColumn("tile", tile)
+    return saved(seats.select(*_SET_KEY, "component", "tile").distinct(), "seats")
 
 
 def _compare(placed: DataFrame, threshold: Fraction) -> DataFrame:
