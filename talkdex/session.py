@@ -29,7 +29,7 @@ _SQL_DEFAULTS = {
     # Rows hold whole bodies and transcripts, of which Spark's usual 4,096 can outgrow a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A batch for a Python worker is held several times over, outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     # Streams drop nothing for lateness, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
