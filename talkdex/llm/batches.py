@@ -15,7 +15,7 @@ from talkdex.llm.arrays import offsets_of, runs
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
-SLICE_SIZE = 3 << 20
+SLICE_SIZE = 4 << 20
 SLICE_ROWS = 4096
 
 
@@ -45,7 +45,7 @@ def fold_slices(
     as_batch = batch_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(as_batch, task(_slices(batches, by, size)))
+        yield from map(as_batch, task(slices_of(batches, by, size)))
 
     return rows.mapInArrow(run, schema)
 
@@ -64,7 +64,10 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return as_batch
 
 
-def _slices(batches: Iterator[pa.RecordBatch], by: str, size: int) -> Iterator[pa.RecordBatch]:
+def slices_of(
+    batches: Iterable[pa.RecordBatch], by: str = "text", size: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """The slices of ``map_slices``. Memory that the work on one has freed goes back at once."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
         offsets = offsets_of(measure(batch[by]).to_numpy())
@@ -72,3 +75,4 @@ def _slices(batches: Iterator[pa.RecordBatch], by: str, size: int) -> Iterator[p
         cuts = runs(offsets[:-1] // even_size, np.arange(len(batch)) // SLICE_ROWS)
         for start, length in zip(*cuts):
             yield batch.slice(start, length)
+            pa.default_memory_pool().release_unused()

@@ -23,8 +23,6 @@ from talkdex.llm.columns import doc_id, whole_text
 from talkdex.llm.vocabulary import Vocabulary
 from talkdex.llm.words import flat_bytes
 
-# The more text is indexed together, the more of its words are repeats that cost nothing.
-_INDEXED_BYTES = 10 << 20
 _NOTHING = -1
 
 
@@ -33,20 +31,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Special tokens are recognized in the text, but none is added. Null and blank texts give no ids.
     Each row is encoded on its own, so repeated rows and null ids come out as they went in.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def step(batch: pa.RecordBatch) -> Columns:
-        words = pc.ascii_split_whitespace(batch["text"])
-        word_codes = words.flatten().dictionary_encode()
-        pieces = map(vocabulary.pieces, word_codes.dictionary.to_pylist())
-        pieces = pa.array(pieces, pa.list_(pa.string()))
-        piece_codes = pieces.flatten().dictionary_encode()
-        piece_ids = _encode_pieces(piece_codes.dictionary, vocabulary)
-        word_ids = _joined(piece_ids.take(piece_codes.indices), pieces)
-        return batch["doc_id"], _joined(word_ids.take(word_codes.indices), words)
+        return batch["doc_id"], _encode_texts(batch["text"], vocabulary)
 
-    texts = docs.select(doc_id(), whole_text())
-    return map_slices(texts, step, "doc_id BIGINT, ids ARRAY<INT>", size=_INDEXED_BYTES)
+    return map_slices(docs.select(doc_id(), whole_text()), step, "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -102,6 +93,18 @@ class _PairIndex:
                 yield rank, positions
 
 
+def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Each distinct word is cut into pieces once, and each distinct piece is merged once."""
+    words = pc.ascii_split_whitespace(texts)
+    word_codes = words.flatten().dictionary_encode()
+    pieces = map(vocabulary.pieces, word_codes.dictionary.to_pylist())
+    pieces = pa.array(pieces, pa.list_(pa.string()))
+    piece_codes = pieces.flatten().dictionary_encode()
+    piece_ids = _encode_pieces(piece_codes.dictionary, vocabulary)
+    word_ids = _joined(piece_ids.take(piece_codes.indices), pieces)
+    return _joined(word_ids.take(word_codes.indices), words)
+
+
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each piece. A gap follows each piece, which merges with nothing."""
     data, offsets = flat_bytes(pieces, after=b" ")
