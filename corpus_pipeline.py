@@ -2,16 +2,20 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, learns what it needs from its own ``docs``, and returns
 the input of the next. All but the last keep the columns of the documents.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkdex.llm import bpe, jaccard, mixing, quality, secret_scan
 from talkdex.llm.queries import production_mix, production_vocabulary, read_table
-from talkdex.session import saved, with_sql_defaults
+from talkdex.session import get_session, saved, with_sql_defaults
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the token ids")
+    args = parser.parse_args(argv)
+    run(get_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
