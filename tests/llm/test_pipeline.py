@@ -64,7 +64,8 @@ def test_odd_rows_and_extra_columns_pass_through_each_stage(spark):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     land(tmp_path / "documents.parquet", [], DOCUMENTS)
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).count() == 0
 
 
 def test_the_sample_becomes_tokens_of_distinct_texts(spark, sample_dir):
