@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkdex.llm.arrays import find, runs
-from talkdex.llm.batches import SLICE_ROWS, Columns, fold_slices, map_slices
+from talkdex.llm.batches import SLICE_ROWS, Columns, batch_maker, fold_slices, map_slices, slices_of
 from talkdex.llm.words import eight_bytes_at, flat_bytes
-from talkdex.operators.keyed import fits_broadcast
-from talkdex.session import saved
+from talkdex.session import saved, task_count
 
 MAX_ORDER = 5
+# An entry takes 16 bytes, in each Python worker.
+BROADCAST_ENTRIES = 6_000_000
 
 # Valid UTF-8 never holds this byte, so it can stand before the start of a text.
 _START = 0xFF
@@ -35,6 +36,7 @@ _UNIFORM = 1 / 255
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 _GRAM_BITS = 8 * MAX_ORDER
 _PENDING_COUNTS = 1_000_000
+_BLOCK_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -56,59 +58,65 @@ class KneserNey:
         counts = saved(reduce(DataFrame.unionByName, levels), "ngrams")
         return cls(saved(_entries(counts), "language-model"), order)
 
-    def score(self, texts: DataFrame) -> DataFrame:
+    def score(self, texts: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
         """Per distinct ``key``: the ``bits_per_byte`` of its ``text`` under its ``model``.
 
-        The table goes to every executor as sorted arrays if it is found to fit, and is joined to
-        the texts' n-grams otherwise; both give the same scores. An empty text gets no row.
+        Tasks hold the table as sorted arrays. Up to ``broadcast_entries``, each gets all of it.
+        Beyond, texts are dealt into blocks, and a join gives each block the entries that it needs.
+        The scores are the same either way. An empty text gets no row.
         """
-        texts = texts.select("key", "model", "text")
-        fits = fits_broadcast(self.entries, F.lit(0))
-        costs = self._look_up(texts) if fits else self._join(texts)
+        texts, key = texts.select("key", "model", "text"), texts.schema["key"].dataType
+        schema = f"key {key.simpleString()}, bits DOUBLE, n_bytes BIGINT"
+        fits = self.entries.count() <= broadcast_entries
+        costs = self._by_broadcast(texts, schema) if fits else self._by_block(texts, schema)
         mean = F.sum("bits") / F.sum("n_bytes")
         return costs.where("n_bytes > 0").groupBy("key").agg(mean.alias("bits_per_byte"))
 
-    def _look_up(self, texts: DataFrame) -> DataFrame:
-        table, order = self.entries.toArrow().sort_by("hash"), self.order
-        arrays = table["hash"].to_numpy(), table["value"].to_numpy()
-        arrays = texts.sparkSession.sparkContext.broadcast(arrays)
-
-        def cost(batch: pa.RecordBatch) -> Columns:
-            models, grams, counts, rows = _grams(batch, order)
-            chances = _UNIFORM
-            for n in range(1, order + 1):
-                suffixes = grams & (256**n - 1)
-                discounted = find(*arrays.value, models ^ (_tag(n) | suffixes), 0.0)
-                left_over = find(*arrays.value, models ^ (_tag(-n) | suffixes >> 8), 1.0)
-                chances = discounted + left_over * chances
-            bits = np.bincount(rows, np.repeat(-np.log2(chances), counts), len(batch))
-            return batch["key"], bits, np.bincount(rows, minlength=len(batch))
-
-        return map_slices(texts, cost, f"key {_key_type(texts)}, bits DOUBLE, n_bytes BIGINT")
-
-    def _join(self, texts: DataFrame) -> DataFrame:
+    def _by_broadcast(self, texts: DataFrame, schema: str) -> DataFrame:
+        table = texts.sparkSession.sparkContext.broadcast(_sorted_arrays(self.entries.toArrow()))
         order = self.order
+        return map_slices(texts, lambda batch: _costs(batch, table.value, order), schema)
 
-        def list_grams(batch: pa.RecordBatch) -> Columns:
-            models, grams, counts, rows = _grams(batch, order)
-            models, grams = np.repeat(models, counts), np.repeat(grams, counts)
-            starts, n_bytes = runs(grams, rows)
-            return batch["key"].take(rows[starts]), models[starts], grams[starts], n_bytes
-
-        wanted = _count_grams(texts, order).select("model", "gram", F.lit(_UNIFORM).alias("chance"))
-        for n in range(1, order + 1):
-            suffix = _suffix(F.col("gram"), n)
-            for hashed, chance in (
-                (_hash(-n, F.shiftright(suffix, 8)), F.col("chance") * F.nvl("value", F.lit(1.0))),
-                (_hash(n, suffix), F.col("chance") + F.nvl("value", F.lit(0.0))),
-            ):
-                found = wanted.withColumn("hash", hashed).join(self.entries, "hash", "left")
-                wanted = found.select("model", "gram", chance.alias("chance"))
-        schema = f"key {_key_type(texts)}, model BIGINT, gram BIGINT, n_bytes BIGINT"
-        # Both sides are shuffled afresh, which lets Spark split the commonest n-grams.
-        held = map_slices(texts, list_grams, schema)
-        costs = held.join(saved(wanted, "chances"), ["model", "gram"])
-        return costs.select("key", (-F.log2("chance") * F.col("n_bytes")).alias("bits"), "n_bytes")
+    def _by_block(self, texts: DataFrame, schema: str) -> DataFrame:
+        order, as_batch = self.order, batch_maker(schema)
+
+        def needs(batch: pa.RecordBatch) -> Columns:
+            hashes = np.unique(list(_hashes_by_order(*_grams(batch, order)[:2], order)))
+            return np.full(len(hashes), batch["block"][0].as_py()), hashes
+
+        def score(block: pa.Table, entries: pa.Table) -> pa.Table:
+            table, slices = _sorted_arrays(entries), slices_of(block.to_batches())
+            return pa.Table.from_batches([as_batch(_costs(each, table, order)) for each in slices])
+
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        n_blocks = max(task_count(texts.sparkSession), n_bytes // _BLOCK_BYTES + 1)
+        blocks = texts.withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
+        blocks = blocks.repartitionById(n_blocks, "block")
+        needed = map_slices(blocks, needs, "block INT, hash BIGINT").distinct()
+        entries = needed.join(self.entries, "hash").repartitionById(n_blocks, "block")
+        return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, schema)
+
+
+def _sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    entries = entries.sort_by("hash")
+    return entries["hash"].to_numpy(), entries["value"].to_numpy()
+
+
+def _costs(batch: pa.RecordBatch, table: tuple[np.ndarray, np.ndarray], order: int) -> Columns:
+    """Each row's key, the bits that its text takes, and its number of bytes."""
+    models, grams, counts, rows = _grams(batch, order)
+    chances = _UNIFORM
+    for own, context in _hashes_by_order(models, grams, order):
+        chances = find(*table, own, 0.0) + find(*table, context, 1.0) * chances
+    bits = np.bincount(rows, np.repeat(-np.log2(chances), counts), len(batch))
+    return batch["key"], bits, np.bincount(rows, minlength=len(batch))
+
+
+def _hashes_by_order(models: np.ndarray, grams: np.ndarray, order: int) -> Iterator[tuple]:
+    """From the lowest order up, ``_hash`` of each n-gram's suffix and of that suffix's context."""
+    for n in range(1, order + 1):
+        suffixes = grams & (256**n - 1)
+        yield models ^ (_tag(n) | suffixes), models ^ (_tag(-n) | suffixes >> 8)
 
 
 def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, ...]:
@@ -193,7 +201,3 @@ def _tag(n: int | Column) -> int | Column:
 def _hash(n: int | Column, gram: Column) -> Column:
     """One to one within a model, and keeps its similar n-grams close together when sorted."""
     return F.col("model").bitwiseXOR(gram.bitwiseOR(_tag(n)))
-
-
-def _key_type(texts: DataFrame) -> str:
-    return texts.schema["key"].dataType.simpleString()
