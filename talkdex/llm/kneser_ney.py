@@ -59,18 +59,17 @@ class KneserNey:
         return cls(saved(_entries(counts), "language-model"), order)
 
     def score(self, texts: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
-        """Per distinct ``key``: the ``bits_per_byte`` of its ``text`` under its ``model``.
+        """Per distinct ``key``: the ``bits`` that its ``text`` takes under its ``model``.
 
         Tasks hold the table as sorted arrays. Up to ``broadcast_entries``, each gets all of it.
         Beyond, texts are dealt into blocks, and a join gives each block the entries that it needs.
         The scores are the same either way. An empty text gets no row.
         """
         texts, key = texts.select("key", "model", "text"), texts.schema["key"].dataType
-        schema = f"key {key.simpleString()}, bits DOUBLE, n_bytes BIGINT"
+        schema = f"key {key.simpleString()}, bits DOUBLE"
         fits = self.entries.count() <= broadcast_entries
         costs = self._by_broadcast(texts, schema) if fits else self._by_block(texts, schema)
-        mean = F.sum("bits") / F.sum("n_bytes")
-        return costs.where("n_bytes > 0").groupBy("key").agg(mean.alias("bits_per_byte"))
+        return costs.where("bits > 0").groupBy("key").agg(F.min("bits").alias("bits"))
 
     def _by_broadcast(self, texts: DataFrame, schema: str) -> DataFrame:
         table = texts.sparkSession.sparkContext.broadcast(_sorted_arrays(self.entries.toArrow()))
@@ -103,13 +102,12 @@ def _sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _costs(batch: pa.RecordBatch, table: tuple[np.ndarray, np.ndarray], order: int) -> Columns:
-    """Each row's key, the bits that its text takes, and its number of bytes."""
+    """Each row's key, and the bits that its text takes."""
     models, grams, counts, rows = _grams(batch, order)
     chances = _UNIFORM
     for own, context in _hashes_by_order(models, grams, order):
         chances = find(*table, own, 0.0) + find(*table, context, 1.0) * chances
-    bits = np.bincount(rows, np.repeat(-np.log2(chances), counts), len(batch))
-    return batch["key"], bits, np.bincount(rows, minlength=len(batch))
+    return batch["key"], np.bincount(rows, np.repeat(-np.log2(chances), counts), len(batch))
 
 
 def _hashes_by_order(models: np.ndarray, grams: np.ndarray, order: int) -> Iterator[tuple]:

@@ -3,6 +3,9 @@
 Text far harder to predict than is usual for its language is noise or another language. Text far
 easier to predict is boilerplate or spam. The texts of a language are split into two folds by their
 hash, and each is scored by the model of the other, so no text can vouch for itself or its copies.
+
+The models count every text, so they also learn to expect common kinds of junk, byte by byte.
+Perplexity is therefore taken per spelled word: junk around the words costs bits and adds none.
 """
 
 from __future__ import annotations
@@ -20,23 +23,24 @@ from talkdex.operators.keyed import measured
 from talkdex.session import saved
 
 _BAND_DECIMALS = 3
+_MAX_EXPONENT = 1_023
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A text needs ``min_words``, of which at most ``max_repeat_percent`` may be repeats.
 
-    A language's band reaches ``fence`` interquartile ranges beyond the quartiles of its bits per
-    byte, and at least ``min_margin`` bits. The quartiles cover all its texts that pass the plain
-    rules. With fewer than ``min_band_rows`` of those, a language has no band.
+    Each model's band lies around the quartiles of the bits per word of all distinct texts that it
+    scored and that pass the plain rules. It reaches beyond them by their own ratio to the power
+    ``fence``, and at least by the factor ``min_reach``. Under ``min_band_texts`` there is no band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 4
     fence: float = 3.0
-    min_margin: float = 0.25
-    min_band_rows: int = 20
+    min_reach: float = 1.3
+    min_band_texts: int = 10
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -44,7 +48,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Null and empty texts count 0 everywhere, have no perplexity and fail. A null ``lang`` is a
     language of its own. Repeated rows all count and get the same verdict, whatever their ids. A
-    perplexity on the edge of the band is inside it.
+    perplexity on the edge of the band is inside it. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _verdicts(docs, rules).drop("key")
 
@@ -61,41 +66,51 @@ def _key() -> Column:
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = docs.select(_key(), label_key("lang").alias("language"), whole_text())
-    fold = F.xxhash64("text") < 0
-    models = KneserNey.count(texts.withColumn("model", F.xxhash64("language", fold)), rules.order)
-    scores = models.score(texts.withColumn("model", F.xxhash64("language", ~fold)))
+    language, fold = label_key("lang"), F.xxhash64("text") < 0
+    teaching = docs.select(F.xxhash64(language, fold).alias("model"), whole_text())
+    texts = docs.select(_key(), F.xxhash64(language, ~fold).alias("model"), whole_text())
+    scores = KneserNey.count(teaching, rules.order).score(texts)
     stats = map_slices(
         texts,
-        lambda batch: (batch["key"], batch["language"], *text_stats(batch["text"])),
-        f"key {ROW_KEY}, language STRING, {STATS}",
+        lambda batch: (batch["key"], batch["model"], *text_stats(batch["text"])),
+        f"key {ROW_KEY}, model BIGINT, {STATS}",
     )
-    n_words, bits = F.col("n_words"), F.col("bits_per_byte")
+    n_words, bits = F.col("n_words"), F.col("bits_per_word")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     stats = stats.withColumn("base_failed", (n_words < rules.min_words) | repetitive)
-    scored = saved(stats.join(scores, "key", "left"), "quality")
-    bands = measured(_bands(scored, rules), F.octet_length("language") + 16)
+    per_word = F.col("bits") / F.greatest("n_spelled_words", F.lit(1))
+    scored = stats.join(scores, "key", "left").withColumn("bits_per_word", per_word)
+    scored = saved(scored, "quality")
+    bands = measured(_bands(scored, rules), 24)
     in_band = F.coalesce(bits.between(F.col("low"), F.col("high")), F.lit(True))
-    return scored.join(bands, "language", "left").select(
+    return scored.join(bands, "model", "left").select(
         "key.doc_id",
-        *stats.drop("key", "language").columns,
+        *stats.drop("key", "model").columns,
         (~F.col("base_failed") & in_band).alias("kept"),
-        F.pow(2, bits).alias("perplexity"),
-        F.pow(2, "low").alias("min_perplexity"),
-        F.pow(2, "high").alias("max_perplexity"),
+        _perplexity("bits_per_word").alias("perplexity"),
+        _perplexity("low").alias("min_perplexity"),
+        _perplexity("high").alias("max_perplexity"),
         "key",
     )
 
 
+def _perplexity(bits: str) -> Column:
+    """For display, so it stays finite even if a text is one endless word."""
+    return F.pow(2, F.when(F.col(bits) > _MAX_EXPONENT, _MAX_EXPONENT).otherwise(F.col(bits)))
+
+
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """``low`` and ``high`` per language, from a histogram of some thousand steps at most."""
-    bits = F.round("bits_per_byte", _BAND_DECIMALS).alias("bits")
-    histogram = scored.where(~F.col("base_failed")).groupBy("language", bits).count().dropna()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("bits")) / F.sum("count").over(language)
-    lower, upper = (F.min(F.when(F.col("share") >= q, F.col("bits"))) for q in (0.25, 0.75))
-    margin = F.greatest(rules.fence * (upper - lower), F.lit(rules.min_margin))
-    bands = histogram.withColumn("share", share).groupBy("language").agg(
-        (lower - margin).alias("low"), (upper + margin).alias("high"), F.sum("count").alias("n")
+    """``low`` and ``high`` per model, from a histogram of some thousand logarithmic steps."""
+    step = F.round(F.log("bits_per_word"), _BAND_DECIMALS).alias("step")
+    passing = scored.where(~F.col("base_failed")).select("model", "key.content", step).dropna()
+    histogram = passing.distinct().groupBy("model", "step").count()
+    model = Window.partitionBy("model")
+    share = F.sum("count").over(model.orderBy("step")) / F.sum("count").over(model)
+    lower, upper = (F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (0.25, 0.75))
+    reach = F.greatest(rules.fence * (upper - lower), F.log(F.lit(rules.min_reach)))
+    bands = histogram.withColumn("share", share).groupBy("model").agg(
+        F.exp(lower - reach).alias("low"),
+        F.exp(upper + reach).alias("high"),
+        F.sum("count").alias("n_texts"),
     )
-    return saved(bands.where(F.col("n") >= rules.min_band_rows).drop("n"), "bands")
+    return saved(bands.where(F.col("n_texts") >= rules.min_band_texts).drop("n_texts"), "bands")

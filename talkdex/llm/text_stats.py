@@ -10,10 +10,12 @@ from talkdex.llm.batches import Columns
 from talkdex.llm.words import Words
 
 STATS = (
-    "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT"
+    "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
+    "n_repeat_words BIGINT, n_spelled_words BIGINT"
 )
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_SPELLS = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _REPEAT_WINDOW = 3
 
 
@@ -21,7 +23,8 @@ def text_stats(texts: pa.Array) -> Columns:
     """The columns of ``STATS`` for each text.
 
     They count words, code points in words, symbols, lines with a word that equal an earlier line,
-    and words within any three consecutive words that the text holds more than once.
+    words within any three consecutive words that the text holds more than once, and words that are
+    more than ASCII punctuation.
     """
     words = Words(texts)
 
@@ -30,7 +33,13 @@ def text_stats(texts: pa.Array) -> Columns:
 
     word_chars = per_text(~words.is_blank & (words.data & 0xC0 != 0x80))
     n_symbols = per_text(_IS_SYMBOL[words.data])
-    return words.counts, word_chars, n_symbols, _repeated_lines(words), _repeated_words(words)
+    is_spelled = np.logical_or.reduceat(_SPELLS[words.data], words.starts)
+    repeats = _repeated_lines(words), _count_words(words, _in_repeats(words))
+    return words.counts, word_chars, n_symbols, *repeats, _count_words(words, is_spelled)
+
+
+def _count_words(words: Words, is_counted: np.ndarray) -> np.ndarray:
+    return np.bincount(piece_numbers(words.counts)[is_counted], minlength=len(words.counts))
 
 
 def _repeated_lines(words: Words) -> np.ndarray:
@@ -44,7 +53,7 @@ def _repeated_lines(words: Words) -> np.ndarray:
     return np.bincount(np.delete(owners, firsts), minlength=len(words.counts))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _in_repeats(words: Words) -> np.ndarray:
     owners, first_words, hashes = words.windows(_REPEAT_WINDOW)
     keys = hashes ^ (owners.astype(np.uint64) * GOLDEN)
     order = keys.argsort()
@@ -52,4 +61,4 @@ def _repeated_words(words: Words) -> np.ndarray:
     repeated = first_words[order[np.repeat(counts > 1, counts)]]
     is_covered = np.zeros(len(words.starts), bool)
     is_covered[repeated[:, None] + np.arange(_REPEAT_WINDOW)] = True
-    return np.bincount(piece_numbers(words.counts)[is_covered], minlength=len(words.counts))
+    return is_covered
