@@ -22,6 +22,7 @@ from talkdex.llm.arrays import offsets_of, piece_numbers, ranges
 from talkdex.llm.batches import Columns, map_slices
 from talkdex.llm.columns import doc_id, whole_text
 from talkdex.llm.suffix_automaton import PADDING, build_automaton, count_phrases
+from talkdex.llm.totals import as_fraction
 from talkdex.llm.words import flat_bytes
 from talkdex.operators.keyed import fits_broadcast, measured, top_per_key
 from talkdex.session import saved
@@ -48,15 +49,13 @@ def learn_languages(
     """Build one automaton per ``lang``, each in a task, from a bounded and repeatable sample.
 
     The sample is the ``sample_rows`` distinct texts of lowest hash, which give passages in turn
-    until there are ``sample_bytes``. Rows with no label or no letter teach nothing. An automaton
-    takes at most 27 times ``sample_bytes``; it is an error if together they are too large to send
-    to every executor.
+    until there are ``sample_bytes``. Rows with no label or no letter teach nothing, and an empty
+    table gives no language. An automaton takes at most 27 times ``sample_bytes``; it is an error if
+    together they are too large to send to every executor.
     """
     usable = labelled.select(F.col("lang").cast("string"), whole_text()).dropna()
     usable = usable.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
-    draws = top_per_key(usable.select("lang", "draw").distinct(), "lang", ["draw"], sample_rows)
-    draws = measured(saved(draws.drop("rank"), "sample"), F.octet_length("lang") + 8)
-    sample = usable.join(draws, ["lang", "draw"], "left_semi").distinct()
+    sample = usable.join(_lowest_draws(usable, sample_rows), ["lang", "draw"], "semi").distinct()
 
     def learn(rows: pa.Table) -> pa.Table:
         text = _passages_in_turn(rows.sort_by("draw")["text"].combine_chunks())[:sample_bytes]
@@ -76,7 +75,7 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     Only the text decides, all of it. The score is the winner's share of the odds, which halve for
     every phrase more that a language needs. Ties go to the language listed first. A text that is
     null or has no letter is ``und`` with score 0, as is every text if no language is known.
-    Repeated rows and null ids come out as they went in.
+    Repeated rows and null ids come out as they went in, and other columns are ignored.
     """
     labels = np.array([*(language.lang for language in languages), UNDETERMINED], object)
     phrase_bits = np.array([math.log2(language.n_bytes + 256) for language in languages])
@@ -98,6 +97,16 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     return map_slices(docs.select(doc_id(), whole_text()), identify, schema)
 
 
+def _lowest_draws(usable: DataFrame, count: int) -> DataFrame:
+    """Per language, the lowest distinct draws. Only about twice as many meet in one task."""
+    row_bytes = F.octet_length("lang") + 8
+    draws = saved(usable.select("lang", "draw").distinct(), "draws")
+    counted = draws.join(measured(draws.groupBy("lang").count(), row_bytes), "lang")
+    likely = counted.where(as_fraction(F.col("draw")) * F.col("count") < 2 * count + 64)
+    lowest = top_per_key(likely, "lang", ["draw"], count).select("lang", "draw")
+    return measured(saved(lowest, "sample"), row_bytes)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and lengths of the lower-cased texts, with one space for each run of other ASCII.
 
