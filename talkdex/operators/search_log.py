@@ -106,25 +106,23 @@ def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame
     Each is computed within one row, from the episode's map of what its terms have ``earned``. If
     the searches fit a broadcast, no pair of search and episode is ever shuffled.
     """
-    in_order = F.sort_array(
-        F.collect_list(F.struct("place", "term", "weight")).over(Window.partitionBy("search"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term", "weight")))
+    searches = words.groupBy("search", "bar").agg(
+        in_order["term"].alias("terms"), in_order["weight"].alias("weights")
     )
     bands = F.sequence(_band(F.greatest("cutoff", F.lit(0.0))), _band(F.col("best")))
-    probes = (
-        words.withColumns({"terms": in_order["term"], "weights": in_order["weight"]})
-        .where(F.col("cutoff") <= F.col("best"))
-        .select("search", "bar", "terms", "weights", "term", "place", "cutoff", "best")
-        .withColumn("band", F.explode(bands))
+    probes = words.where(F.col("cutoff") <= F.col("best")).select(
+        "search", "term", "place", "cutoff", F.explode(bands).alias("band")
     )
     profiles = _profiles(earnings, k)
     leads = profiles.select("*", F.explode("earned").alias("term", "saturation"))
     leads = leads.withColumn("band", _band(F.col("saturation")))
-    probe_bytes = 128 + 32 * F.size("terms") + F.octet_length(F.array_join("terms", ""))
-    if fits_broadcast(probes, probe_bytes):
-        pairs = leads.join(F.broadcast(probes), ["term", "band"])
+    if fits_broadcast(words, (_SATURATION_BANDS + 1) * (96 + F.octet_length("term"))):
+        met = leads.join(F.broadcast(probes), ["term", "band"])
+        pairs = met.join(F.broadcast(searches), "search")
     else:
         met = look_up(probes, leads.drop("earned"), ["term", "band"], "search", _SEARCHES_PER_TASK)
-        pairs = met.join(profiles, "episode_id")
+        pairs = met.join(profiles, "episode_id").join(checkpoint(searches), "search")
 
     def earned(term: Column, place: Column) -> Column:
         return F.get("weights", place) * F.coalesce(F.try_element_at("earned", term), F.lit(0.0))
