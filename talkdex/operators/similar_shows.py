@@ -72,7 +72,8 @@ def _nominees(terms: DataFrame, champions: DataFrame, per_feed: int) -> DataFram
 
 def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Each pair's cosine, in both directions. Only the shorter vector of a pair is walked."""
-    sizes = weights.groupBy("feed_url").agg(F.struct(F.count("*").alias("n"), "feed_url"))
+    size = F.struct(F.count("*").alias("n"), "feed_url").alias("size")
+    sizes = saved(weights.groupBy("feed_url").agg(size), "vector-sizes")
     sized = pairs.join(sizes.toDF("feed_url", "a"), "feed_url")
     sized = sized.join(sizes.toDF("other", "b"), "other")
     ordered = sized.select(F.least("a", "b")["feed_url"], F.greatest("a", "b")["feed_url"])

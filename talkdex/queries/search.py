@@ -51,7 +51,7 @@ def catalog_search(
     """The titles, authors, show notes and transcripts that hold the words, by a saved index."""
     data = DataSet(spark, data_dir)
     index = FieldIndex(spark, data.output("field_index"))
-    index.update(data.table("episodes"))
+    index.update(data.spread_table("episodes"))
     return match_fields(index.read(), data.table("episodes"), query, fields)
 
 
@@ -73,7 +73,7 @@ def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved full-text index: which terms each episode holds, and how often."""
     data = DataSet(spark, data_dir)
     index = data.index()
-    index.update(data.table("episodes"))
+    index.update(data.spread_table("episodes"))
     return postings.word_postings(index.read())
 
 

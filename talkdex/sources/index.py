@@ -65,7 +65,7 @@ class TermIndex:
         Only hashes are compared. ``fetch`` then gives the episodes of some ids, texts included.
         """
         if not self.exists():
-            return episodes.withColumn("replaces", F.lit(None)).repartition("episode_id")
+            return episodes.withColumn("replaces", F.lit(None))
         indexed = self.read().where(F.col("term") == EPISODE_TERM).select(
             "episode_id", F.col("text_hash").alias("indexed_hash"), F.col("batch").alias("replaces")
         )
@@ -96,8 +96,8 @@ class SearchIndex(TermIndex):
 
     def follow(self, catalog: Catalog) -> IndexUpdate:
         """``update`` for a whole catalog, whose patches are joined in by their hashes too."""
-        hashes = catalog.transcript_hashes()
-        return self._index(self._changed(catalog.read(), hashes, catalog.read_some))
+        episodes, hashes = catalog.read().repartition("episode_id"), catalog.transcript_hashes()
+        return self._index(self._changed(episodes, hashes, catalog.read_some))
 
     def _index(self, changed: DataFrame) -> IndexUpdate:
         before = self.read()
