@@ -10,6 +10,9 @@ Up to three passes choose the tiles, so that a huge group of copies costs no mor
 2. Similar sets share one of their rarest tokens (Xiao et al., 2008). Where such a token is held by
    sets that are still apart, the first blocks of their families meet.
 3. Where that is still so, all blocks that hold the token meet. This leaves out no link.
+
+``similar_groups`` needs only enough links to connect each group. ``similar_pairs`` lists them all,
+by the third pass alone, after equal sets have been folded into one.
 """
 
 from __future__ import annotations
@@ -17,18 +20,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkdex.llm.arrays import offsets_of, piece_numbers
-from talkdex.llm.batches import Columns, map_slices
+from talkdex.llm.arrays import offsets_of, piece_numbers, ranges
+from talkdex.llm.batches import Columns, fold_slices, map_slices
 from talkdex.llm.columns import doc_id
 from talkdex.llm.components import connected_components
 from talkdex.llm.shingles import count_shingles
-from talkdex.operators.keyed import measured
+from talkdex.operators.keyed import first_per_key, look_up, measured
 from talkdex.session import saved
 
 # However small a set is, it weighs this many tokens, which bounds the number of sets in a block.
@@ -53,6 +57,17 @@ class Similarity:
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator())
 
 
+class Pairs(NamedTuple):
+    """A self-join in which the least id of all equal sets, their ``class_id``, stands for them.
+
+    ``members`` holds ``doc_id`` and ``class_id``. ``links`` holds ``class_id``, the greater
+    ``other_class_id``, ``n_shared``, ``n_union`` and their ratio ``jaccard``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
@@ -61,9 +76,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     Other columns are ignored, and an empty table gives no rows. A similarity of exactly the
     threshold links. Shingles are compared by 56-bit hashes.
     """
-    sizes, sets = count_shingles(docs, similarity.width, similarity.threshold)
-    # Sets whose bands are not neighbours differ too much in size to link.
-    sets = sets.withColumn("band", F.floor(F.log(1.01 / similarity.threshold, "n_shingles")))
+    sizes, sets = _banded_sets(docs, similarity)
     links = _compare(_anchor_tiles(sets, similarity), similarity.threshold)
     components, holders = connected_components(links), _prefixes(sets, similarity.threshold)
     for is_seated in (F.col("part") == 0, F.lit(True)):
@@ -72,13 +85,43 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
             break
         members = _members(holders, similarity)
         seats = _seats(holders.join(members.where(is_seated), list(_SET_KEY)))
-        links = _compare(sets.join(measured(seats, 40), list(_SET_KEY)), similarity.threshold)
+        links = _compare(sets.join(measured(seats, 48), list(_SET_KEY)), similarity.threshold)
         components = connected_components(components.union(links))
         if members.where(~is_seated).isEmpty():
             break
     return _with_component(sizes, components).withColumnRenamed("component", "component_id")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Pairs:
+    """Every link between different sets, once, and the class of every document.
+
+    Exact copies cost one row each. Near copies cost one row per pair, spread over bounded tiles,
+    so where they come in huge groups, ``similar_groups`` is far cheaper.
+
+    A document without words is a class of its own, and rows with a null id take no part. Repeated
+    rows count once. An id with several texts belongs to the class of each that has a copy, and
+    between two ids the most similar texts count. Other columns are ignored, and an empty table
+    gives no rows.
+    """
+    sizes, sets = _banded_sets(docs, similarity)
+    # A set lists only its shared tokens. One that has others too equals no other document's set.
+    sole_holder = F.when(F.size("tokens") < F.col("n_shingles"), F.col("doc_id"))
+    sets = sets.withColumn("content", F.xxhash64("n_shingles", "tokens", sole_holder))
+    leaders = saved(first_per_key(sets, ["content"], ["doc_id"]), "distinct-sets")
+    classes = leaders.select("content", F.col("doc_id").alias("class_id"))
+    classed = look_up(sets.select("doc_id", "content"), classes, ["content"], "doc_id")
+    members = sizes.select("doc_id").dropna().distinct().join(classed.distinct(), "doc_id", "left")
+    members = members.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+    prefixes = _prefixes(leaders, similarity.threshold)
+    holders = _of_open_tokens(prefixes.withColumn("component", F.col("doc_id")))
+    seats = _seats(holders.join(_members(holders, similarity), list(_SET_KEY)))
+    found = _measure(leaders.join(measured(seats, 48), list(_SET_KEY)), similarity.threshold)
+    found = found.withColumn("jaccard", F.col("n_shared") / F.col("n_union"))
+    links = first_per_key(found, ["class_id", "other_class_id"], [-F.col("jaccard"), "n_union"])
+    return Pairs(members.distinct(), links)
+
+
 def one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, columns unchanged, that have the least id of their group.
 
@@ -113,6 +156,12 @@ def overlap_bounds(
     return np.minimum((lengths[one] + lengths[others] - differing) // 2, shorter)
 
 
+def _banded_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """``count_shingles``. Sets whose ``band`` differs by more than 1 are too unequal to link."""
+    sizes, sets = count_shingles(docs, similarity.width, similarity.threshold)
+    return sizes, sets.withColumn("band", F.floor(F.log(1.01 / similarity.threshold, "n_shingles")))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     known = rows.join(measured(components.toDF("doc_id", "component"), 16), "doc_id", "left")
     return known.withColumn("component", F.coalesce("component", "doc_id"))
@@ -153,11 +202,15 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _still_apart(holders: DataFrame, components: DataFrame) -> DataFrame:
-    """The holders of the tokens that could link two components, each with its ``component``.
+    return _of_open_tokens(_with_component(holders.drop("component"), components))
+
+
+def _of_open_tokens(labelled: DataFrame) -> DataFrame:
+    """The holders of the tokens that could link one ``component`` with another.
 
     Tokens with the same holders would bring about the same meetings, so one stands for them all.
     """
-    labelled, holder = _with_component(holders.drop("component"), components), (*_SET_KEY, "early")
+    holder = (*_SET_KEY, "early")
     is_open = F.bool_or("early") & (F.min("component") != F.max("component"))
     held_by = F.struct(F.bit_xor(F.xxhash64(*holder)), F.sum(F.hash(*holder))).alias("held_by")
     tokens = labelled.groupBy("token").agg(is_open.alias("is_open"), held_by).where("is_open")
@@ -194,38 +247,89 @@ def _seats(holders: DataFrame) -> DataFrame:
     our_block = F.xxhash64(ours["family"], ours["band"], "part")
     their_block = F.xxhash64(theirs["family"], theirs["band"], "their_part")
     tile = F.xxhash64(F.least(our_block, their_block), F.greatest(our_block, their_block))
-    seats = holders.join(meetings, ["token", "ours"]).withColumn("tile", tile)
-    return saved(seats.select(*_SET_KEY, "component", "tile").distinct(), "seats")
+    seats = holders.join(meetings, ["token", "ours"]).withColumns(dict(block=our_block, tile=tile))
+    return saved(seats.select(*_SET_KEY, "component", "block", "tile").distinct(), "seats")
+
+
+def _tiles(placed: DataFrame, *labels: str) -> DataFrame:
+    """One row per ``tile``, with its ``sets`` and their ``labels``."""
+    sets = F.collect_list(F.struct(*labels, "n_shingles", "tokens")).alias("sets")
+    return placed.groupBy("tile").agg(sets).where(F.size("sets") > 1).drop("tile")
 
 
 def _compare(placed: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between components: enough to connect all that are linked within some ``tile``."""
-    members = F.collect_list(F.struct("component", "n_shingles", "tokens")).alias("sets")
-    tiles = placed.groupBy("tile").agg(members).where(F.size("sets") > 1).drop("tile")
 
     def compare(batch: pa.RecordBatch) -> Columns:
-        links = [link for tile in batch["sets"] for link in _tile_links(tile.values, threshold)]
+        tiles = (_Tile(sets.values, threshold) for sets in batch["sets"])
+        links = [link for tile in tiles for link in tile.connecting_links()]
         return np.array(links, np.int64).reshape(-1, 2).T
 
-    return map_slices(tiles, compare, "node BIGINT, other BIGINT", by="sets")
-
-
-def _tile_links(sets: pa.StructArray, threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pairs that are already connected are skipped, so ``n`` copies take ``n - 1`` comparisons."""
-    labels, sizes = sets.field("component").to_numpy().copy(), sets.field("n_shingles").to_numpy()
-    tokens = sets.field("tokens").flatten().to_numpy()
-    lengths = sets.field("tokens").value_lengths().to_numpy()
-    arrays, signatures = np.split(tokens, offsets_of(lengths)[1:-1]), bitmaps(tokens, lengths)
-    numerator, denominator = threshold.as_integer_ratio()
-    for one, ours in enumerate(arrays[:-1]):
-        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
-        needed = -(-numerator * (sizes[one] + sizes[others]) // (numerator + denominator))
-        possible = overlap_bounds(signatures, lengths, one, others) >= needed
-        for other, overlap in zip(others[possible], needed[possible]):
-            if labels[other] != labels[one] and _intersection_size(ours, arrays[other]) >= overlap:
-                yield labels[one], labels[other]
-                labels[labels == labels[other]] = labels[one]
-
-
-def _intersection_size(ours: np.ndarray, theirs: np.ndarray) -> int:
-    return np.count_nonzero(theirs[theirs[:-1].searchsorted(ours)] == ours)
+    return map_slices(_tiles(placed, "component"), compare, "node BIGINT, other BIGINT", by="sets")
+
+
+def _measure(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every link within some ``tile``, with its overlap."""
+
+    def measure(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices:
+            for sets in batch["sets"]:
+                if links := list(_Tile(sets.values, threshold).all_links()):
+                    yield np.hstack(links)
+
+    schema = "class_id BIGINT, other_class_id BIGINT, n_shared BIGINT, n_union BIGINT"
+    return fold_slices(_tiles(placed, "doc_id", "block"), measure, schema, by="sets")
+
+
+class _Tile:
+    """The sets of one tile, as sorted arrays of tokens with their bitmaps."""
+
+    def __init__(self, sets: pa.StructArray, threshold: Fraction):
+        self._sets, self._threshold = sets, threshold
+        self._sizes = sets.field("n_shingles").to_numpy()
+        self._tokens = sets.field("tokens").flatten().to_numpy()
+        self._lengths = sets.field("tokens").value_lengths().to_numpy()
+        self._offsets = offsets_of(self._lengths)
+        self._signatures = bitmaps(self._tokens, self._lengths)
+
+    def connecting_links(self) -> Iterator[tuple[int, int]]:
+        """Pairs that are already connected are skipped, so ``n`` copies take ``n - 1`` steps."""
+        labels = self._sets.field("component").to_numpy().copy()
+        for one in range(len(labels) - 1):
+            for other, needed in zip(*self._candidates(one, labels != labels[one])):
+                if labels[other] != labels[one] and self._overlap(one, other) >= needed:
+                    yield labels[one], labels[other]
+                    labels[labels == labels[other]] = labels[one]
+
+    def all_links(self) -> Iterator[np.ndarray]:
+        """Ids, overlaps and unions. Sets of one block meet only in that block's own tile."""
+        ids, blocks = (self._sets.field(name).to_numpy() for name in ("doc_id", "block"))
+        is_own_tile = (blocks == blocks[0]).all()
+        for one in range(len(ids) - 1):
+            meets = (ids != ids[one]) & (is_own_tile | (blocks != blocks[one]))
+            others, needed = self._candidates(one, meets)
+            lengths = self._lengths[others]
+            is_held = self._holds(one, self._tokens[ranges(self._offsets[others], lengths)])
+            shared = np.add.reduceat(is_held, offsets_of(lengths)[:-1], dtype=np.int64)
+            if (linked := shared >= needed).any():
+                others, shared = others[linked], shared[linked]
+                ends = np.minimum(ids[one], ids[others]), np.maximum(ids[one], ids[others])
+                yield np.array([*ends, shared, self._sizes[one] + self._sizes[others] - shared])
+
+    def _candidates(self, one: int, meets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The later sets that the bitmaps cannot rule out, and the overlap that each needs."""
+        others = one + 1 + np.flatnonzero(meets[one + 1 :])
+        part, whole = self._threshold.as_integer_ratio()
+        needed = -(-part * (self._sizes[one] + self._sizes[others]) // (part + whole))
+        possible = overlap_bounds(self._signatures, self._lengths, one, others) >= needed
+        return others[possible], needed[possible]
+
+    def _overlap(self, one: int, other: int) -> int:
+        return np.count_nonzero(self._holds(one, self._array(other)))
+
+    def _holds(self, one: int, tokens: np.ndarray) -> np.ndarray:
+        ours = self._array(one)
+        return ours[ours[:-1].searchsorted(tokens)] == tokens
+
+    def _array(self, one: int) -> np.ndarray:
+        return self._tokens[self._offsets[one] : self._offsets[one + 1]]
