@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkdex.llm.totals import as_fraction, section_of, with_total_before
+from talkdex.llm.totals import as_fraction, in_sections, section_of, with_total_before
+from talkdex.session import task_count
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -18,6 +19,9 @@ _HALF = 0xFFFFFFFF
 # A key jumps about ln(n) times. Even among 2**31 shards, under one key in 10**50 jumps more often.
 _MAX_JUMPS = 128
 
+# A section of no more rows than this is never worth splitting.
+SMALL_SECTION_ROWS = 100_000
+
 
 def jump_hash(key: Column, n_shards: int) -> Column:
     """The shard, from 0, of a 64-bit ``key``; the same as other implementations give."""
@@ -45,8 +49,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Slots follow the hash of the key, which shuffles each shard repeatably, and no task holds a
     whole shard. Rows with equal or null keys share a shard and take consecutive slots, ordered by
-    their content. Columns already named ``shard`` or ``slot`` are replaced, others are kept as
-    they are, and an empty table stays empty.
+    their content; if they are many, several tasks number them. Columns already named ``shard`` or
+    ``slot`` are replaced, others are kept as they are, and an empty table stays empty.
     """
     key_hash = F.xxhash64(key)
     placed = rows.drop("shard", "slot").select(
@@ -56,6 +60,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
         key_hash.alias("key_hash"),
     )
     order = ["key_hash", F.xxhash64(F.col("row").cast("string"))]
+    if _has_crowded_section(placed):
+        placed = in_sections(placed, ["shard", *order])
     slotted = with_total_before(placed, ["shard"], order, F.lit(1))
     return slotted.select("row.*", "shard", F.col("before").alias("slot"))
 
@@ -66,6 +72,13 @@ def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id")
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _has_crowded_section(placed: DataFrame) -> bool:
+    """Ranges of hashes are even unless keys repeat. This reads only the keys."""
+    largest, total = placed.groupBy("section").count().agg(F.max("count"), F.sum("count")).first()
+    fair_share = (total or 0) / task_count(placed.sparkSession)
+    return (largest or 0) > max(SMALL_SECTION_ROWS, 2 * fair_share)
+
+
 def _next_state(high: Column, low: Column, shard: Column) -> Column:
     """Step the generator in 32-bit halves, since Spark's longs raise rather than wrap around."""
     upper = (_MULTIPLIER + (1 << 31)) >> 32

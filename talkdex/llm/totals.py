@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talkdex.session import task_count
+from talkdex.session import saved, task_count
 
 
 def with_total_before(
@@ -30,6 +30,17 @@ def section_of(spark: SparkSession, fraction: Column) -> Column:
     return F.floor(fraction * task_count(spark)).alias("section")
 
 
+def in_sections(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut ``rows`` along ``order`` into one ``section`` per task, however uneven its values are.
+
+    Rows that tie are split by the partition that they come from. Spark draws the cuts anew each
+    time that it runs a plan, so the result is saved.
+    """
+    origins = rows.withColumn("section", F.spark_partition_id())
+    ranged = origins.repartitionByRange(task_count(rows.sparkSession), *order, "section")
+    return saved(ranged.withColumn("section", F.spark_partition_id()), "sections")
+
+
 def as_fraction(hash_value: Column) -> Column:
     """A 64-bit hash as a number strictly between 0 and 1 that never falls as the hash rises."""
     return (F.shiftright(hash_value, 12) + 2.0**51 + 0.5) / 2.0**52

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from talkdex.llm import queries
+from talkdex.llm import queries, sharding
 from talkdex.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
 from tests.llm.corpus import documents, numbered, odd_documents, with_clashing_columns
 from tests.support import assert_same_rows, by_key, read_table, records
@@ -55,6 +55,22 @@ def test_odd_rows_get_gapless_slots_however_they_are_partitioned(spark):
     assert_same_rows(sharded, assign_shards(docs.repartition(7), 4))
 
 
+def test_a_hot_key_is_numbered_by_several_tasks_with_the_same_slots(spark, many_tasks, monkeypatch):
+    section_sizes, add_totals = [], sharding.with_total_before
+
+    def counted(placed, *how):
+        section_sizes.extend(size for _, size in placed.groupBy("section").count().collect())
+        return add_totals(placed, *how)
+
+    rows = spark.range(0, 6_000, 1, 12).selectExpr("if(id % 3 = 0, 7, id) AS doc_id", "'same' text")
+    unsplit = records(assign_shards(rows, 4))
+    monkeypatch.setattr(sharding, "SMALL_SECTION_ROWS", 100)
+    monkeypatch.setattr(sharding, "with_total_before", counted)
+    assert_same_rows(assign_shards(rows, 4), unsplit)
+    assert_gapless(unsplit)
+    assert max(section_sizes) < 2 * 6_000 / many_tasks
+
+
 def test_shards_are_written_as_folders_in_slot_order(spark, tmp_path):
     write_shards(spark.range(500), str(tmp_path / "shards"), 3, key="id")
     assert_gapless(records(spark.read.parquet(str(tmp_path / "shards"))))
