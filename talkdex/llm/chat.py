@@ -3,6 +3,7 @@
 A conversation is handled in parts of a bounded number of turns, so none has to fit one task. Where
 there are several parts, each reports its cheapest repair between every two states. A second
 dynamic program over those tables picks the states at the seams, which keeps the whole optimal.
+Where the tables are too many for one task, runs of them are reduced in the same way.
 """
 
 from __future__ import annotations
@@ -10,13 +11,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkdex.llm.columns import whole_text
+from talkdex.llm.totals import in_sections, with_total_before
 from talkdex.llm.turns import START, Edit, Repair, TurnRules
+from talkdex.operators.keyed import measured
 from talkdex.operators.tasks import Step, expand_rows
+from talkdex.session import saved, task_count
 
 # Other names under which chat logs keep the same roles.
 ROLE_ALIASES = {
@@ -33,7 +39,7 @@ _FORMATTED = (
     "n_turns INT, roles ARRAY<STRING>, n_merged INT, n_relabelled INT, n_inserted INT, "
     "cost BIGINT, text STRING, loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
 )
-_UNNUMBERED_PART = (1 << 63) - 1
+_PRICE = "entry STRING, state STRING, cost BIGINT"
 _REMEMBERED_SEQUENCES = 256
 
 
@@ -58,32 +64,31 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     part_turns: int = 4096,
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part``, which covers ``part_turns`` turn numbers.
+    """One row per ``conv_id`` and ``part``, counted from 0, of at most ``part_turns`` turns.
 
     A row has the rendered ``text``, the ``roles`` of the messages that open in it, its repairs and
     their ``cost``, and ``loss_spans``: the code points of the trained role's turns. The texts of a
     conversation's parts, in order, make up its whole text.
 
     No text is dropped or cut, and a null one is empty. Fully repeated rows count once. Turns with
-    equal numbers are ordered by role and text, and unnumbered ones form a last part. Roles are read
+    equal numbers are ordered by role and text, and unnumbered ones come last. Roles are read
     without regard to case or padding. A row with a null ``conv_id`` is a conversation of its own.
     Other columns are ignored, and an empty table gives no rows.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
     number = F.col("turn").cast("long")
     aliases = F.create_map(*(F.lit(name) for pair in ROLE_ALIASES.items() for name in pair))
     role = F.lower(F.trim("role"))
     defused = F.replace(whole_text(), F.lit(template.marker), F.lit(template.defused_marker))
     stray = F.when(F.isnull("conv_id"), F.xxhash64("turn", "role", "text")).alias("stray")
-    clean = turns.select(
-        F.struct("conv_id", stray).alias("chat"),
-        F.coalesce(F.floor(number / part_turns), F.lit(_UNNUMBERED_PART)).alias("part"),
-        number.alias("turn"),
+    turn = F.struct(
+        number.isNull().alias("is_unnumbered"),
+        number.alias("number"),
         F.coalesce(F.try_element_at(aliases, role), role).alias("role"),
         defused.alias("text"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
-    parts = clean.groupBy("chat", "part").agg(in_order)
-    parts = parts.selectExpr("chat", "part", "turns.role AS given", "turns.text AS texts")
+    clean = turns.select(F.struct("conv_id", stray).alias("chat"), turn.alias("turn"))
 
     def make_renderer() -> Step:
         repairs = _remembered(rules)
@@ -108,7 +113,7 @@ def format_chats(
         return render
 
     reads = ["given", "texts", "entry", "seam"]
-    planned = parts.join(_seams(parts, rules), ["chat", "part"], "left")
+    planned = _planned_parts(clean, rules, part_turns)
     formatted = expand_rows(planned, make_renderer, reads, _FORMATTED, drops=reads)
     return formatted.select("chat.conv_id", *formatted.drop("chat").columns)
 
@@ -122,11 +127,41 @@ def _cheapest_ending(costs: dict[str, int], rules: TurnRules) -> str:
     return min(costs, key=lambda last: costs[last] + rules.insert_cost * len(rules.closing(last)))
 
 
-def _seams(parts: DataFrame, rules: TurnRules) -> DataFrame:
-    """For conversations of several parts, the state before each part and after it.
+def _planned_parts(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
+    """Each part of each ``chat``, with the states before and after it: ``entry`` and ``seam``.
 
-    ``entry`` is null for the first part, and ``seam`` for the last.
+    Only the chats that outgrow one part pay for having their turns ranked and their parts priced.
     """
+    counts = turns.groupBy("chat").count()
+    long = saved(counts.where(F.col("count") > part_turns).select("chat"), "long-chats")
+    if long.isEmpty():
+        return _single_parts(turns)
+    long = measured(long, F.octet_length(F.col("chat").cast("string")))
+    sections = in_sections(turns.join(long, "chat", "semi").distinct(), ["chat", "turn"])
+    ranked = with_total_before(sections, ["chat"], ["turn"], F.lit(1))
+    ranked = ranked.withColumn("part", F.floor(F.col("before") / part_turns))
+    parts = saved(_gathered(ranked), "chat-parts")
+    seams = _seams(_prices(parts, rules), rules, max(part_turns, 2))
+    short = _single_parts(turns.join(long, "chat", "anti"))
+    return short.unionByName(parts.join(seams, ["chat", "part"]))
+
+
+def _single_parts(turns: DataFrame) -> DataFrame:
+    return _without_seams(_gathered(turns.withColumn("part", F.lit(0).cast("long"))))
+
+
+def _without_seams(parts: DataFrame) -> DataFrame:
+    """``entry`` is null for a chat's first part, and ``seam`` for its last."""
+    return parts.withColumns(dict.fromkeys(("entry", "seam"), F.lit(None).cast("string")))
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    parts = turns.groupBy("chat", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    return parts.selectExpr("chat", "part", "turns.role AS given", "turns.text AS texts")
+
+
+def _prices(parts: DataFrame, rules: TurnRules) -> DataFrame:
+    """The least ``cost`` at which each part leads from each ``entry`` to each ``state``."""
 
     def make_pricer() -> Step:
         repairs = _remembered(rules)
@@ -138,33 +173,56 @@ def _seams(parts: DataFrame, rules: TurnRules) -> DataFrame:
 
         return price
 
-    def choose(prices: list[dict]) -> Iterator[tuple]:
-        best, reached, part = {}, {START: (0, None)}, None
+    shapes = parts.drop("texts").repartition(task_count(parts.sparkSession), "chat", "part")
+    return expand_rows(shapes, make_pricer, ["given"], _PRICE, drops=["given"])
+
+
+def _seams(prices: DataFrame, rules: TurnRules, run_parts: int) -> DataFrame:
+    """Each part's ``entry`` and ``seam`` on the cheapest way through its whole chat.
+
+    A task sees a run of ``run_parts`` parts. If a chat has several runs, each is priced as one
+    part, and the seams between the runs are settled first.
+    """
+
+    def price_run(table: list[dict]) -> Iterator[tuple]:
+        for entry in rules.follows:
+            for state, (cost, _) in _ways_through(table, entry).items():
+                yield entry, state, cost
+
+    def choose(table: list[dict], entry: str | None, seam: str | None) -> Iterator[tuple]:
+        ways = _ways_through(table, entry or START)
+        costs = {state: cost for state, (cost, _) in ways.items()}
+        _, trail = ways[seam or _cheapest_ending(costs, rules)]
+        while trail:
+            part, before, trail = trail
+            yield part, before if trail else entry, seam
+            seam = before
+
+    table = F.sort_array(F.collect_list(F.struct("part", "entry", "state", "cost")))
+    runs = prices.groupBy("chat", F.floor(F.col("part") / run_parts)).agg(table)
+    runs = saved(runs.toDF("chat", "part", "table"), "chat-prices")
+    if runs.where("part > 0").isEmpty():
+        runs = _without_seams(runs)
+    else:
+        run_prices = expand_rows(runs, lambda: price_run, ["table"], _PRICE, drops=["table"])
+        runs = runs.join(_seams(run_prices, rules, run_parts), ["chat", "part"])
+    adds = "part BIGINT, entry STRING, seam STRING"
+    return expand_rows(runs, lambda: choose, ["table", "entry", "seam"], adds, drops=["table"])
+
+
+def _ways_through(table: list[dict], entry: str) -> dict[str, tuple[int, tuple]]:
+    """For each state after some priced parts, the least cost from ``entry`` and the way back."""
+    best = {entry: (0, None)}
+    for part, prices in groupby(table, itemgetter("part")):
+        reached = {}
         for price in prices:
-            if price["part"] != part:
-                best, reached, part = reached, {}, price["part"]
             if price["entry"] in best:
                 so_far, trail = best[price["entry"]]
                 cost = so_far + price["cost"]
                 if price["state"] not in reached or cost < reached[price["state"]][0]:
                     reached[price["state"]] = cost, (part, price["entry"], trail)
-        last = _cheapest_ending({state: cost for state, (cost, _) in reached.items()}, rules)
-        seam, trail = None, reached[last][1]
-        while trail:
-            part, entry, trail = trail
-            yield part, entry if trail else None, seam
-            seam = entry
-
-    long = parts.groupBy("chat").count().where("count > 1")
-    shapes = parts.drop("texts").join(long, "chat", "left_semi")
-    prices = expand_rows(
-        shapes, make_pricer, ["given"], "entry STRING, state STRING, cost BIGINT", drops=["given"]
-    )
-    tables = prices.groupBy("chat").agg(
-        F.sort_array(F.collect_list(F.struct("part", "entry", "state", "cost"))).alias("prices")
-    )
-    adds = "part BIGINT, entry STRING, seam STRING"
-    return expand_rows(tables, lambda: choose, ["prices"], adds, drops=["prices"])
+        best = reached
+    return best
 
 
 def _render(

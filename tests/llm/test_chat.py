@@ -100,6 +100,19 @@ def test_odd_rows_have_a_defined_place(spark):
     }
 
 
+def test_a_huge_chat_is_split_even_if_its_turn_numbers_repeat(spark, many_tasks):
+    rng = random.Random(1)
+    turns = [(1, rng.choice([0, 0, 5, None]), rng.choice(ROLES), f"t{n}") for n in range(900)]
+    turns = turns_of(spark, *turns, *turns[:50], (2, 0, "user", "hi"), (2, 10**12, "ai", "yes"))
+    formatted = format_chats(turns, part_turns=20)
+    sizes = sorted(formatted.select("conv_id", "part", "n_turns").collect())
+    assert sizes == [*((1, part, 20) for part in range(45)), (2, 0, 2)]
+    in_parts, whole = whole_chats(formatted), whole_chats(format_chats(turns))
+    for (text, cost), (whole_text, least_cost) in ((in_parts[key], whole[key]) for key in (1, 2)):
+        assert_legal(text)
+        assert cost == least_cost and re.findall(r"t\d+", text) == re.findall(r"t\d+", whole_text)
+
+
 def test_an_empty_table_gives_no_chats(spark):
     assert format_chats(turns_of(spark)).count() == 0
 
