@@ -3,7 +3,7 @@
 Rather than merging word by word, a task lays the distinct pieces of its texts end to end and maps
 every adjacent pair to all its positions. It takes the ranks that occur in ascending order, merges
 each at all its positions at once, and files the pairs that this creates. Nothing is shuffled, and
-a large partition is indexed in slices of bounded size.
+a large partition is indexed in slices of bounded size, less the words already encoded.
 """
 
 from __future__ import annotations
@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkdex.llm.arrays import as_lists, offsets_of, ranges, runs
-from talkdex.llm.batches import Columns, map_slices
+from talkdex.llm.batches import Columns, fold_slices
 from talkdex.llm.columns import doc_id, whole_text
 from talkdex.llm.vocabulary import Vocabulary
 from talkdex.llm.words import flat_bytes
 
 _NOTHING = -1
 
+# A task keeps the ids of the first distinct words that it meets, which include the commonest.
+REMEMBERED_BYTES = 4 << 20
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: ``doc_id`` and the token ``ids`` of its whole text.
@@ -34,10 +37,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows.
     """
 
-    def step(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], _encode_texts(batch["text"], vocabulary)
+    def task(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        encoder = _Encoder(vocabulary)
+        for batch in slices:
+            yield batch["doc_id"], encoder.encode(batch["text"])
 
-    return map_slices(docs.select(doc_id(), whole_text()), step, "doc_id BIGINT, ids ARRAY<INT>")
+    return fold_slices(docs.select(doc_id(), whole_text()), task, "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -93,16 +98,28 @@ class _PairIndex:
                 yield rank, positions
 
 
-def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """Each distinct word is cut into pieces once, and each distinct piece is merged once."""
-    words = pc.ascii_split_whitespace(texts)
-    word_codes = words.flatten().dictionary_encode()
-    pieces = map(vocabulary.pieces, word_codes.dictionary.to_pylist())
-    pieces = pa.array(pieces, pa.list_(pa.string()))
-    piece_codes = pieces.flatten().dictionary_encode()
-    piece_ids = _encode_pieces(piece_codes.dictionary, vocabulary)
-    word_ids = _joined(piece_ids.take(piece_codes.indices), pieces)
-    return _joined(word_ids.take(word_codes.indices), words)
+class _Encoder:
+    """Encodes the slices of one partition, each distinct word once while there is room for it."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        codes = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        new_ids = _encode_words(codes.dictionary[n_known:], self._vocabulary)
+        ids = pa.concat_arrays([self._ids, new_ids])
+        if codes.dictionary.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = codes.dictionary, ids
+        return _joined(ids.take(codes.indices[n_known:]), words)
+
+
+def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of each word. Each distinct piece is merged once."""
+    pieces = vocabulary.pieces(words)
+    codes = pieces.flatten().dictionary_encode()
+    return _joined(_encode_pieces(codes.dictionary, vocabulary).take(codes.indices), pieces)
 
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

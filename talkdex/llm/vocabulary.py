@@ -8,10 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from talkdex.llm.arrays import find
+from talkdex.llm.arrays import as_lists, find
 
 # The text preparation of the supported tokenizer files.
 _NORMALIZERS = [
@@ -31,6 +32,9 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Text in the Latin blocks is already composed, and no version of Unicode treats it differently.
 _BEYOND_LATIN = "[^\x00-\u024f]"
 
+# Most words are letters that need no Unicode table to be lower-cased, and so a single piece.
+_PLAIN_WORD = "^[A-Za-z\u00df-\u00f6\u00f8-\u00ff]+$"
+
 
 class Vocabulary:
     """Tokens and ranked merges, read from a file in the ``tokenizers`` JSON format.
@@ -70,11 +74,16 @@ class Vocabulary:
         """The rank of the merge of each pair of ids; -1 where there is none."""
         return find(self._pairs, self._ranks, lefts << 32 | rights, -1)
 
-    def pieces(self, word: str) -> list[str]:
-        """The special tokens and normalized pieces of a word. No merge crosses a piece's end.
+    def pieces(self, words: pa.Array) -> pa.ListArray:
+        """The special tokens and normalized pieces of each word. No merge crosses a piece's end."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        whole = as_lists(pc.ascii_lower(words.take(plain)), np.ones_like(plain))
+        cut = pa.array(map(self._cut, words.take(others).to_pylist()), whole.type)
+        return pa.concat_arrays([whole, cut]).take(np.append(plain, others).argsort(kind="stable"))
 
-        Scripts beyond Latin go through the ``tokenizers`` package's own Unicode tables.
-        """
+    def _cut(self, word: str) -> list[str]:
+        """Scripts beyond Latin go through the ``tokenizers`` package's own Unicode tables."""
         if not self._unusual.search(word):
             return self._piece.findall(word.lower())
         pieces = []

@@ -7,13 +7,14 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from talkdex.llm import queries
+from talkdex.llm import bpe, queries
 from talkdex.llm.bpe import decode, encode
 from talkdex.llm.vocabulary import Vocabulary
-from tests.llm.corpus import documents, numbered, odd_documents, with_clashing_columns
+from tests.llm.corpus import documents, numbered, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, by_key, read_table
 
 
@@ -53,6 +54,16 @@ def test_every_code_point_of_the_first_two_planes(spark, vocabulary):
     assert_like_the_library(spark, vocabulary, numbered(texts))
 
 
+@pytest.mark.parametrize("room", [0, 9_000, bpe.REMEMBERED_BYTES])
+def test_words_remembered_from_earlier_slices_keep_their_ids(vocabulary, monkeypatch, room):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", room)
+    rng, encoder = random.Random(2), bpe._Encoder(vocabulary)
+    texts = [f"{prose(rng, 200, lang).title()}, ok " for lang in ("aa", "bb", "cc") * 4]
+    texts += ["", *texts]
+    encoded = [ids for text in texts for ids in encoder.encode(pa.array([text])).to_pylist()]
+    assert encoded == [row["ids"] for row in library_results(numbered(texts))]
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, vocabulary, texts):
     assert_like_the_library(spark, vocabulary, numbered(texts))
