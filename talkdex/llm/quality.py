@@ -69,7 +69,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     language, fold = label_key("lang"), F.xxhash64("text") < 0
     teaching = docs.select(F.xxhash64(language, fold).alias("model"), whole_text())
     texts = docs.select(_key(), F.xxhash64(language, ~fold).alias("model"), whole_text())
-    scores = KneserNey.count(teaching, rules.order).score(texts)
+    # Scores are saved and shuffled afresh, so that Spark can split the join of a much-repeated row.
+    scores = saved(KneserNey.count(teaching, rules.order).score(texts), "scores").hint("merge")
     stats = map_slices(
         texts,
         lambda batch: (batch["key"], batch["model"], *text_stats(batch["text"])),
