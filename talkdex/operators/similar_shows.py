@@ -1,83 +1,137 @@
 """For each show, the shows whose talk is most like its own: cosines of TF-IDF vectors.
 
-Comparing all pairs of shows would grow with the square of their number. Instead each term keeps a
-champion list of the shows in which it weighs most, a show's weightiest terms nominate their
-champions, and only a short list of those nominees is compared with it over the whole vectors.
+The shows are dealt into blocks by hash, and every two blocks meet once, as a tile. A task works out
+all cosines of its tile and passes on only each show's best. The arithmetic grows with the square of
+the number of shows, but a tile's size does not, however many shows share a subject.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkdex.operators.advertising import feed_term_scores
-from talkdex.operators.keyed import look_up, top_per_key
-from talkdex.session import saved
+from talkdex.operators.keyed import top_per_key
+from talkdex.session import saved, task_count
 
 NEIGHBOURS = 5
 
+# Cosines are rounded so that equal ones tie, in whatever order their tiles summed them.
+_DECIMALS = 12
+# A term that this share of a tile's pairs have in common is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 512
+_TERMS_PER_PRODUCT = 1_024
+
 
 def similar_shows(
     episodes: DataFrame,
     k: int = NEIGHBOURS,
-    nominating_terms: int = 96,
-    champions_per_neighbour: int = 8,
-    short_list_per_neighbour: int = 4,
+    block_feeds: int = 2_048,
+    block_weights: int = 500_000,
 ) -> DataFrame:
-    """Per feed and ``rank`` up to ``k``: a ``similar_feed_url`` and its exact ``similarity``.
+    """Per feed and ``rank`` up to ``k``: the nearest ``similar_feed_url`` and its ``similarity``.
 
-    The choice of neighbours is approximate, and the last three arguments trade work for it. A feed
-    that shares a telling term with ``k`` others or more always gets ``k``, and otherwise all.
+    A feed that shares a telling term with ``k`` others or more gets ``k``, and otherwise all. Ties
+    go to the least URL. The last two arguments bound a block's mean size and never change results.
     """
-    weights = _unit_vectors(episodes)
-    heaviest = top_per_key(weights, "feed_url", [F.desc("weight"), "term"], nominating_terms)
-    short_list = k * short_list_per_neighbour
-    champions = saved(_champions(weights, k * champions_per_neighbour + 1), "champions")
-    pairs = saved(_nominees(heaviest, champions, short_list), "nominees")
-    served = pairs.groupBy("feed_url").count().where(F.col("count") >= k)
-    by_any_term = _nominees(weights.join(served, "feed_url", "left_anti"), champions, short_list)
-    cosines = _cosines(pairs.union(by_any_term), weights)
+    vectors, tasks = _unit_vectors(episodes), task_count(episodes.sparkSession)
+    n_feeds, n_weights = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    needed = max(n_feeds / block_feeds, (n_weights or 0) / block_weights, math.sqrt(2 * tasks))
+    tiles = _tiles(vectors, math.ceil(needed)).repartition(tasks, "low", "high")
+
+    def nearest(tile: pa.Table) -> pa.Table:
+        return _nearest_in_tile(tile, k)
+
+    schema = "feed_url STRING, similar_feed_url STRING, similarity DOUBLE"
+    cosines = tiles.groupBy("low", "high").applyInArrow(nearest, schema)
     best = top_per_key(cosines, "feed_url", [F.desc("similarity"), "similar_feed_url"], k)
     return best.select("feed_url", "rank", "similar_feed_url", "similarity")
 
 
 def _unit_vectors(episodes: DataFrame) -> DataFrame:
-    """The ``weight`` of each term that a feed shares with another, in its vector of length 1."""
-    scores = saved(feed_term_scores(episodes).where(F.col("score") > 0), "term-scores")
-    lengths = scores.groupBy("feed_url").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
-    shared = look_up(scores.where(F.col("reaches") > 1), lengths, ["feed_url"], spread_by="term")
-    weight = (F.col("score") / F.col("length")).alias("weight")
-    return saved(shared.select("feed_url", "term", weight), "unit-vectors")
-
-
-def _champions(weights: DataFrame, per_term: int) -> DataFrame:
-    best = top_per_key(weights, "term", [F.desc("weight"), "feed_url"], per_term)
-    return _as_other(best.drop("rank"))
-
-
-def _as_other(weights: DataFrame) -> DataFrame:
-    return weights.withColumnsRenamed({"feed_url": "other", "weight": "other_weight"})
-
-
-def _products(meetings: DataFrame) -> DataFrame:
-    product = F.sum(F.col("weight") * F.col("other_weight")).alias("similarity")
-    return meetings.groupBy("feed_url", "other").agg(product)
-
-
-def _nominees(terms: DataFrame, champions: DataFrame, per_feed: int) -> DataFrame:
-    partial = _products(terms.join(champions, "term").where(F.col("feed_url") != F.col("other")))
-    best = top_per_key(partial, "feed_url", [F.desc("similarity"), "other"], per_feed)
-    return best.select("feed_url", "other")
-
-
-def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each pair's cosine, in both directions. Only the shorter vector of a pair is walked."""
-    size = F.struct(F.count("*").alias("n"), "feed_url").alias("size")
-    sizes = saved(weights.groupBy("feed_url").agg(size), "vector-sizes")
-    sized = pairs.join(sizes.toDF("feed_url", "a"), "feed_url")
-    sized = sized.join(sizes.toDF("other", "b"), "other")
-    ordered = sized.select(F.least("a", "b")["feed_url"], F.greatest("a", "b")["feed_url"])
-    walked = saved(ordered.toDF("feed_url", "other").distinct(), "pairs").join(weights, "feed_url")
-    cosines = _products(walked.join(_as_other(weights), ["other", "term"]))
-    both_ways = F.stack(F.lit(2), "feed_url", "other", "other", "feed_url")
-    return cosines.select(both_ways.alias("feed_url", "similar_feed_url"), "similarity")
+    """Per feed, the terms that it shares with another, weighted as in its vector of length 1."""
+    scores = feed_term_scores(episodes).where(F.col("score") > 0)
+    feeds = scores.groupBy("feed_url").agg(
+        F.sqrt(F.sum(F.col("score") ** 2)).alias("length"),
+        F.collect_list(F.when(F.col("reaches") > 1, F.struct("term", "score"))).alias("shared"),
+    )
+    vector = F.transform(
+        "shared", lambda each: each.withField("score", each["score"] / F.col("length"))
+    )
+    vectors = feeds.where(F.size("shared") > 0).select("feed_url", vector.alias("vector"))
+    return saved(vectors, "unit-vectors")
+
+
+def _tiles(vectors: DataFrame, n_blocks: int) -> DataFrame:
+    """Each vector once for every pair of blocks, ``low`` and ``high``, that includes its own."""
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("feed_url"), F.lit(n_blocks)))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return met.withColumns(pair).drop("other")
+
+
+def _nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
+    low, high = tile["low"][0], tile["high"][0]
+    left, right = (tile.filter(pc.field("block") == n).sort_by("feed_url") for n in (low, high))
+    cosines = _cosines(left["vector"].combine_chunks(), right["vector"].combine_chunks())
+    if low == high:
+        np.fill_diagonal(cosines, 0)
+        return _best(cosines, left, right, k)
+    return pa.concat_tables([_best(cosines, left, right, k), _best(cosines.T, right, left, k)])
+
+
+def _best(cosines: np.ndarray, feeds: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """The ``k`` highest positive cosines of each row. Ties go to the earlier column."""
+    rounded = np.where(cosines > 0, cosines.round(_DECIMALS), -1)
+    best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+    rows, ranks = np.nonzero(np.take_along_axis(rounded, best, axis=1) >= 0)
+    columns = best[rows, ranks]
+    found = [feeds["feed_url"].take(rows), others["feed_url"].take(columns), rounded[rows, columns]]
+    return pa.table(found, names=["feed_url", "similar_feed_url", "similarity"])
+
+
+class _Postings:
+    """A block's vectors by term, for the given ``terms``, which are numbered by their place."""
+
+    def __init__(self, vectors: pa.ListArray, terms: pa.Array):
+        entries = vectors.flatten()
+        numbers = pc.index_in(entries.field("term"), terms).fill_null(len(terms)).to_numpy()
+        order = numbers.argsort(kind="stable")
+        self._n_feeds = len(vectors)
+        self._feeds = vectors.value_parent_indices().to_numpy()[order]
+        self._weights = entries.field("score").to_numpy()[order]
+        self._starts = numbers[order].searchsorted(np.arange(len(terms) + 1))
+        self.counts = np.diff(self._starts)
+
+    def of(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """The feeds that hold a term, and its weight in each."""
+        run = slice(self._starts[term], self._starts[term + 1])
+        return self._feeds[run], self._weights[run]
+
+    def matrix(self, terms: np.ndarray) -> np.ndarray:
+        """The weights with a row for each of ``terms`` and a column for each feed."""
+        matrix = np.zeros((len(terms), self._n_feeds))
+        for row, (feeds, weights) in enumerate(map(self.of, terms)):
+            matrix[row, feeds] = weights
+        return matrix
+
+
+def _cosines(vectors: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """The dot product of every vector with every other, over all their terms."""
+    terms = vectors.flatten().field("term").unique()
+    left, right = _Postings(vectors, terms), _Postings(others, terms)
+    cosines, n_pairs = np.zeros((len(vectors), len(others))), left.counts * right.counts
+    is_common = n_pairs > _DENSE_SHARE * cosines.size
+    common = np.flatnonzero(is_common)
+    for start in range(0, len(common), _TERMS_PER_PRODUCT):
+        some = common[start : start + _TERMS_PER_PRODUCT]
+        cosines += left.matrix(some).T @ right.matrix(some)
+    for term in np.flatnonzero((n_pairs > 0) & ~is_common):
+        (rows, weights), (columns, other_weights) = left.of(term), right.of(term)
+        cosines[rows[:, None], columns] += weights[:, None] * other_weights
+    return cosines
