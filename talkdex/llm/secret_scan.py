@@ -57,6 +57,7 @@ class ScanRules:
 
     classes: tuple[CharacterClass, ...] = (
         CharacterClass("[A-Za-z0-9+/_-]", window=20, bits=3.8),  # base 64
+        CharacterClass("[a-z0-9]", window=20, bits=3.4),  # base 36, and base 32 in lower case
         CharacterClass("[A-Z2-7]", window=20, bits=3.5),  # base 32
         CharacterClass("[0-9A-Fa-f]", window=20, bits=3.0),  # base 16
     )
