@@ -6,20 +6,26 @@ hash, and each is scored by the model of the other, so no text can vouch for its
 
 The models count every text, so they also learn to expect common kinds of junk, byte by byte.
 Perplexity is therefore taken per spelled word: junk around the words costs bits and adds none.
+
+A rare label has too few texts to outvote its junk. Such a text is judged among its peers only if
+they predict it better than any common language does, and better than its own byte frequencies.
+Otherwise it is judged as a text of the common language that predicts it best.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkdex.llm.batches import map_slices
+from talkdex.llm.batches import Columns, map_slices
 from talkdex.llm.columns import ROW_KEY, label_key, row_key, whole_text
 from talkdex.llm.kneser_ney import KneserNey
 from talkdex.llm.text_stats import STATS, text_stats
-from talkdex.operators.keyed import measured
+from talkdex.operators.keyed import first_per_key, measured
 from talkdex.session import saved
 
 _BAND_DECIMALS = 3
@@ -32,7 +38,8 @@ class QualityRules:
 
     Each model's band lies around the quartiles of the bits per word of all distinct texts that it
     scored and that pass the plain rules. It reaches beyond them by their own ratio to the power
-    ``fence``, and at least by the factor ``min_reach``. Under ``min_band_texts`` there is no band.
+    ``fence``, and at least by the factor ``min_reach``. Under ``min_band_texts`` a label is rare in
+    its fold. Only a fold in which all labels are rare has nothing to judge by, and gets no bands.
     """
 
     min_words: int = 50
@@ -68,13 +75,15 @@ def _key() -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     language, fold = label_key("lang"), F.xxhash64("text") < 0
     teaching = docs.select(F.xxhash64(language, fold).alias("model"), whole_text())
-    texts = docs.select(_key(), F.xxhash64(language, ~fold).alias("model"), whole_text())
+    model = F.xxhash64(language, ~fold).alias("model")
+    texts = docs.select(_key(), model, fold.alias("fold"), whole_text())
+    models = KneserNey.count(teaching, rules.order)
     # Scores are saved and shuffled afresh, so that Spark can split the join of a much-repeated row.
-    scores = saved(KneserNey.count(teaching, rules.order).score(texts), "scores").hint("merge")
+    scores = saved(models.score(texts), "scores").hint("merge")
     stats = map_slices(
         texts,
-        lambda batch: (batch["key"], batch["model"], *text_stats(batch["text"])),
-        f"key {ROW_KEY}, model BIGINT, {STATS}",
+        lambda batch: (batch["key"], batch["model"], batch["fold"], *text_stats(batch["text"])),
+        f"key {ROW_KEY}, model BIGINT, fold BOOLEAN, {STATS}",
     )
     n_words, bits = F.col("n_words"), F.col("bits_per_word")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -82,11 +91,28 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     per_word = F.col("bits") / F.greatest("n_spelled_words", F.lit(1))
     scored = stats.join(scores, "key", "left").withColumn("bits_per_word", per_word)
     scored = saved(scored, "quality")
-    bands = measured(_bands(scored, rules), 24)
+    bands = _bands(scored, rules)
+    common = bands.where(F.col("n_texts") >= rules.min_band_texts)
+    folds = [row.fold for row in common.select("fold").distinct().collect()]
+    bands = bands.where(F.col("fold").isin(folds))
+    rare = bands.where(F.col("n_texts") < rules.min_band_texts).select("model")
+    if not rare.isEmpty():
+        doubtful = scored.where(~F.col("base_failed")).join(measured(rare, 8), "model", "semi")
+        fits = _best_fits(doubtful, texts, models, common)
+        peers = doubtful.join(fits.select("key", "model"), ["key", "model"], "semi")
+        bands = common.union(_bands(peers, rules))
+        refit = {
+            "model": F.coalesce("best_model", "model"),
+            "bits": F.coalesce("best_bits", "bits"),
+        }
+        fits = measured(fits.toDF("key", "best_model", "best_bits"), 40)
+        scored = scored.join(fits, "key", "left").withColumns(refit)
+        scored = scored.withColumn("bits_per_word", per_word)
+    bands = measured(bands.select("model", "low", "high"), 24)
     in_band = F.coalesce(bits.between(F.col("low"), F.col("high")), F.lit(True))
     return scored.join(bands, "model", "left").select(
         "key.doc_id",
-        *stats.drop("key", "model").columns,
+        *stats.drop("key", "model", "fold").columns,
         (~F.col("base_failed") & in_band).alias("kept"),
         _perplexity("bits_per_word").alias("perplexity"),
         _perplexity("low").alias("min_perplexity"),
@@ -95,6 +121,35 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _best_fits(
+    scored: DataFrame, texts: DataFrame, models: KneserNey, common: DataFrame
+) -> DataFrame:
+    """Per ``key`` of ``scored``: the best ``model``, its own or a common one, and its ``bits``."""
+    own = saved(scored.select("key", "bits").distinct(), "rare")
+    own = saved(texts.join(measured(own, 32), "key"), "rare-texts")
+    # Copies under other ids are scored once.
+    contents = own.withColumn("key", F.col("key.content")).dropDuplicates(["key"])
+
+    def with_plain_bits(batch: pa.RecordBatch) -> Columns:
+        plain = [_plain_bits(text) for text in batch["text"].to_pylist()]
+        return batch["key"], batch["model"], batch["bits"], plain
+
+    schema = "content BIGINT, model BIGINT, bits DOUBLE, plain DOUBLE"
+    by_peers = map_slices(contents, with_plain_bits, schema).where("bits < plain").drop("plain")
+    trials = contents.drop("model").join(measured(common.select("fold", "model"), 16), "fold")
+    trials = trials.withColumn("key", F.struct(F.col("key").alias("content"), "model"))
+    fits = models.score(trials).select("key.*", "bits").union(by_peers)
+    best = first_per_key(fits, ["content"], ["bits", "model"])
+    keys = own.select("key", "key.content").distinct()
+    return saved(keys.join(best, "content").select("key", "model", "bits"), "fits")
+
+
+def _plain_bits(text: str) -> float:
+    """The bits of a text under its own byte frequencies. No model expects to beat that on noise."""
+    _, counts = np.unique(np.frombuffer(text.encode(), np.uint8), return_counts=True)
+    return float(counts @ np.log2(counts.sum() / counts))
+
+
 def _perplexity(bits: str) -> Column:
     """For display, so it stays finite even if a text is one endless word."""
     return F.pow(2, F.when(F.col(bits) > _MAX_EXPONENT, _MAX_EXPONENT).otherwise(F.col(bits)))
@@ -103,15 +158,15 @@ def _perplexity(bits: str) -> Column:
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """``low`` and ``high`` per model, from a histogram of some thousand logarithmic steps."""
     step = F.round(F.log("bits_per_word"), _BAND_DECIMALS).alias("step")
-    passing = scored.where(~F.col("base_failed")).select("model", "key.content", step).dropna()
-    histogram = passing.distinct().groupBy("model", "step").count()
+    passing = scored.where(~F.col("base_failed")).select("model", "fold", "key.content", step)
+    histogram = passing.dropna().distinct().groupBy("model", "fold", "step").count()
     model = Window.partitionBy("model")
     share = F.sum("count").over(model.orderBy("step")) / F.sum("count").over(model)
     lower, upper = (F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (0.25, 0.75))
     reach = F.greatest(rules.fence * (upper - lower), F.log(F.lit(rules.min_reach)))
-    bands = histogram.withColumn("share", share).groupBy("model").agg(
+    bands = histogram.withColumn("share", share).groupBy("model", "fold").agg(
         F.exp(lower - reach).alias("low"),
         F.exp(upper + reach).alias("high"),
         F.sum("count").alias("n_texts"),
     )
-    return saved(bands.where(F.col("n_texts") >= rules.min_band_texts).drop("n_texts"), "bands")
+    return saved(bands, "bands")

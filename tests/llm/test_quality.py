@@ -105,6 +105,25 @@ def test_each_language_keeps_its_prose_and_rejects_both_extremes(spark):
     assert verdicts[200]["min_perplexity"] > verdicts[0]["max_perplexity"]
 
 
+def test_rare_labels_lose_their_junk_and_keep_their_prose(spark):
+    rng = random.Random(3)
+    rows = numbered([prose(rng, rng.randint(50, 300), "aa") for _ in range(150)])
+    rows += numbered([prose(rng, 150, "bb") for _ in range(8)], 200, lang="bb")
+    rows += numbered([prose(rng, 150, "aa")], 300, lang=None)
+    # Made-up junk: random letters and near-constant words, alone, copied, or beside real prose.
+    noise = [
+        " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(90))
+        for _ in range(8)
+    ]
+    junk = numbered([noise[0]] * 30, 1_000, lang=None) + numbered([noise[1]], 1_100, lang="bb")
+    junk += numbered(noise[2:], 1_200, lang="xx")
+    junk += numbered([" ".join("z" * length for length in range(20, 90))], 1_300, lang="zz")
+    verdicts = records(judge_quality(documents(spark, rows + junk)))
+    assert len(verdicts) == len(rows + junk) and not any(row["base_failed"] for row in verdicts)
+    kept = Counter("junk" if row["doc_id"] >= 1_000 else "prose" for row in verdicts if row["kept"])
+    assert (kept["junk"], kept["prose"]) == (0, len(rows))
+
+
 def test_odd_rows_are_counted_and_filtered_with_all_their_columns(spark):
     half_repeats = " ".join([*map(str, range(30)), *["la"] * 30])
     rows = odd_documents() + numbered([half_repeats, half_repeats + " la", "a #*$ %&|<>"])
