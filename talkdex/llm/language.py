@@ -7,6 +7,7 @@ text, the number of phrases estimates the cross entropy, and the lowest estimate
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from itertools import chain, zip_longest
@@ -130,10 +131,16 @@ def _as_lanes(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _passages_in_turn(texts: pa.Array) -> bytes:
-    """The distinct passages of the texts, one from each in turn, so that no text dominates."""
+    """The distinct passages of the texts, one from each in turn, so that no text dominates.
+
+    A text gives its passages in the order of their hashes, so its end counts as much as its start.
+    Each text seeds the hash anew, or a passage that many texts share could come first in all.
+    """
     data, lengths = _letters(texts)
     by_text = [
         [bytes(text[start : start + PASSAGE_BYTES]) for start in range(0, len(text), PASSAGE_BYTES)]
         for text in np.split(data, np.cumsum(lengths)[:-1])
     ]
+    for number, passages in enumerate(by_text):
+        passages.sort(key=lambda passage: hashlib.sha256(b"%d" % number + passage).digest())
     return b"".join(dict.fromkeys(chain.from_iterable(zip_longest(*by_text, fillvalue=b""))))

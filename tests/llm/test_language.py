@@ -72,6 +72,20 @@ def test_the_whole_text_decides(spark, languages):
     assert identify_languages(documents(spark, rows), languages).first().lang_pred == "cc"
 
 
+def test_the_bodies_behind_varying_headers_are_learned(spark):
+    rng = random.Random(4)
+    rows = [
+        document(0, f"{prose(rng, 60, 'cc')} {prose(rng, 300, lang)}", lang)
+        for lang in ("aa", "bb")
+        for _ in range(600)
+    ]
+    truth = rng.choices(["aa", "bb"], k=100)
+    unseen = documents(spark, numbered([prose(rng, 20, lang) for lang in truth]))
+    predicted = records(identify_languages(unseen, learn_languages(documents(spark, rows))))
+    n_right = sum(row["lang_pred"] == truth[row["doc_id"]] for row in predicted)
+    assert n_right == 100
+
+
 def test_the_sample_is_bounded_and_independent_of_partitioning(labelled, languages):
     assert learn_languages(labelled.coalesce(1)) == languages
     small = learn_languages(labelled, sample_rows=5, sample_bytes=500)
