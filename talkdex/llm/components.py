@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 from talkdex.session import saved
 
-TASK_LINKS = 1_000_000
 
-
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 0) -> DataFrame:
     """For each ``node`` in the two long columns of ``links``, the least node of its ``component``.
 
     Every node merges into the neighbour with the lowest hash, which shrinks any graph by a constant
-    factor in expectation (Bögeholz, Brand and Todor, 2020). Once at most ``task_links`` links are
-    left, a task finishes them in memory.
+    factor in expectation (Bögeholz, Brand and Todor, 2020), until no link is left. A caller may save
+    the last steps by letting one task finish the last ``task_links`` links in memory.
     """
     links, history = links.toDF("node", "other"), []
     for step in count():
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         links = saved(links.where("node != other").select(*ends).distinct(), "links")
-        if links.count() <= task_links:
+        if (n_links := links.count()) <= task_links:
             break
         lowest = F.least(_priority("node", step), _priority("other", step)).alias("offer")
         offers = links.select(F.explode(F.array("node", "other")).alias("node"), lowest)
@@ -33,11 +31,14 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
         links = _follow(_follow(links, "node", merges), "other", merges)
         history.append(merges)
 
-    rest = links.groupBy(F.lit(True)).applyInArrow(_finish, "node BIGINT, into BIGINT")
-    roots = saved(rest, "roots")
+    is_contracted = bool(history)
+    if n_links:
+        rest = links.groupBy(F.lit(True)).applyInArrow(_finish, "node BIGINT, into BIGINT")
+        history.append(saved(rest, "roots"))
+    roots = history.pop() if history else links.toDF("node", "into")
     for merges in reversed(history):
         roots = saved(_follow(merges, "into", roots), "roots")
-    if history:
+    if is_contracted:
         roots = _follow(roots, "into", saved(roots.groupBy("into").agg(F.min("node")), "least"))
     return roots.select("node", F.col("into").alias("component"))
 
