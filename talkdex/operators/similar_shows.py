@@ -1,13 +1,15 @@
 """For each show, the shows whose talk is most like its own: cosines of TF-IDF vectors.
 
 The shows are dealt into blocks by hash, and every two blocks meet once, as a tile. A task works out
-all cosines of its tile and passes on only each show's best. The arithmetic grows with the square of
-the number of shows, but a tile's size does not, however many shows share a subject.
+all cosines of a tile and passes on only each show's best. The arithmetic grows with the square of
+the number of shows, but a tile's size does not, however many shows share a subject. Each block is
+saved once and read by the tasks that need it, so no vector is copied to disk for each of its tiles.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from talkdex.operators.advertising import feed_term_scores
 from talkdex.operators.keyed import top_per_key
-from talkdex.session import saved, task_count
+from talkdex.session import saved
 
 NEIGHBOURS = 5
 
@@ -26,6 +28,14 @@ _DECIMALS = 12
 # A term that this share of a tile's pairs have in common is cheaper in a matrix product.
 _DENSE_SHARE = 1 / 512
 _TERMS_PER_PRODUCT = 1_024
+# A task keeps about this many blocks in memory while as many others pass by.
+_BLOCKS_PER_TASK = 16
+
+# Each term has a run of ``counts`` entries in ``feeds`` and ``weights``, all three NumPy buffers.
+_BLOCK = (
+    "number BIGINT, urls ARRAY<STRING>, terms ARRAY<STRING>, "
+    "counts BINARY, feeds BINARY, weights BINARY"
+)
 
 
 def similar_shows(
@@ -39,99 +49,126 @@ def similar_shows(
     A feed that shares a telling term with ``k`` others or more gets ``k``, and otherwise all. Ties
     go to the least URL. The last two arguments bound a block's mean size and never change results.
     """
-    vectors, tasks = _unit_vectors(episodes), task_count(episodes.sparkSession)
-    n_feeds, n_weights = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    needed = max(n_feeds / block_feeds, (n_weights or 0) / block_weights, math.sqrt(2 * tasks))
-    tiles = _tiles(vectors, math.ceil(needed)).repartition(tasks, "low", "high")
+    scores = feed_term_scores(episodes).where(F.col("score") > 0)
+    n_feeds, n_weights = scores.agg(F.count_distinct("feed_url"), F.count("*")).first()
+    for_all_cores = 2 * math.sqrt(episodes.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = math.ceil(max(n_feeds / block_feeds, n_weights / block_weights, for_all_cores))
+    n_groups = math.ceil(max(n_blocks / _BLOCKS_PER_TASK, for_all_cores))
+    tiles = _tiles(_blocks(scores, n_blocks).coalesce(n_groups))
 
-    def nearest(tile: pa.Table) -> pa.Table:
-        return _nearest_in_tile(tile, k)
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in zip(batch["low"], batch["high"]):
+                yield from _nearest_in_tile(_Block(low), _Block(high), k)
 
     schema = "feed_url STRING, similar_feed_url STRING, similarity DOUBLE"
-    cosines = tiles.groupBy("low", "high").applyInArrow(nearest, schema)
+    cosines = tiles.mapInArrow(nearest, schema)
     best = top_per_key(cosines, "feed_url", [F.desc("similarity"), "similar_feed_url"], k)
     return best.select("feed_url", "rank", "similar_feed_url", "similarity")
 
 
-def _unit_vectors(episodes: DataFrame) -> DataFrame:
-    """Per feed, the terms that it shares with another, weighted as in its vector of length 1."""
-    scores = feed_term_scores(episodes).where(F.col("score") > 0)
-    feeds = scores.groupBy("feed_url").agg(
-        F.sqrt(F.sum(F.col("score") ** 2)).alias("length"),
-        F.collect_list(F.when(F.col("reaches") > 1, F.struct("term", "score"))).alias("shared"),
-    )
-    vector = F.transform(
-        "shared", lambda each: each.withField("score", each["score"] / F.col("length"))
+def _blocks(scores: DataFrame, n_blocks: int) -> DataFrame:
+    """One saved row for each block of feeds."""
+    block = F.pmod(F.xxhash64("feed_url"), F.lit(n_blocks)).cast("int").alias("block")
+    shared = (F.col("reaches") > 1).alias("shared")
+    dealt = scores.select(block, "feed_url", "term", "score", shared)
+    return saved(dealt.repartitionById(n_blocks, "block").mapInArrow(_pack, _BLOCK), "unit-vectors")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By term, the weights in a block's vectors of length 1, for the terms that feeds share."""
+    if not (held := list(batches)):
+        return
+    rows = pa.Table.from_batches(held)
+    urls = rows["feed_url"].unique().sort()
+    feeds, scores = pc.index_in(rows["feed_url"], urls).to_numpy(), rows["score"].to_numpy()
+    weights = scores / np.sqrt(np.bincount(feeds, scores**2))[feeds]
+    shared = np.flatnonzero(rows["shared"].to_numpy())
+    terms = rows["term"].take(shared).combine_chunks().dictionary_encode()
+    numbers = terms.indices.to_numpy()
+    by_term = shared[numbers.argsort(kind="stable")]
+    yield pa.record_batch(
+        {
+            "number": [rows["block"][0].as_py()],
+            "urls": pa.ListArray.from_arrays([0, len(urls)], urls),
+            "terms": pa.ListArray.from_arrays([0, len(terms.dictionary)], terms.dictionary),
+            "counts": [np.bincount(numbers).astype("<i8").tobytes()],
+            "feeds": [feeds[by_term].astype("<i4").tobytes()],
+            "weights": [weights[by_term].astype("<f8").tobytes()],
+        }
     )
-    vectors = feeds.where(F.size("shared") > 0).select("feed_url", vector.alias("vector"))
-    return saved(vectors, "unit-vectors")
 
 
-def _tiles(vectors: DataFrame, n_blocks: int) -> DataFrame:
-    """Each vector once for every pair of blocks, ``low`` and ``high``, that includes its own."""
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("feed_url"), F.lit(n_blocks)))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return met.withColumns(pair).drop("other")
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Every pair of blocks, ``low`` and ``high``, with neither a shuffle nor a broadcast."""
+    low, high = (blocks.select(F.struct("*").alias(side)) for side in ("low", "high"))
+    return low.join(high.hint("shuffle_replicate_nl"), F.col("low.number") <= F.col("high.number"))
 
 
-def _nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
-    low, high = tile["low"][0], tile["high"][0]
-    left, right = (tile.filter(pc.field("block") == n).sort_by("feed_url") for n in (low, high))
-    cosines = _cosines(left["vector"].combine_chunks(), right["vector"].combine_chunks())
-    if low == high:
-        np.fill_diagonal(cosines, 0)
-        return _best(cosines, left, right, k)
-    return pa.concat_tables([_best(cosines, left, right, k), _best(cosines.T, right, left, k)])
+class _Block:
+    """A block's vectors by term. Terms and feeds are numbered by place, the feeds in URL order."""
 
+    def __init__(self, packed: pa.StructScalar):
+        self.number = packed["number"].as_py()
+        self.urls, self.terms = packed["urls"].values, packed["terms"].values
+        self.counts = np.frombuffer(packed["counts"].as_py(), "<i8")
+        self._feeds = np.frombuffer(packed["feeds"].as_py(), "<i4").astype(np.intp)
+        self._weights = np.frombuffer(packed["weights"].as_py(), "<f8")
+        self._ends = self.counts.cumsum()
 
-def _best(cosines: np.ndarray, feeds: pa.Table, others: pa.Table, k: int) -> pa.Table:
-    """The ``k`` highest positive cosines of each row. Ties go to the earlier column."""
-    rounded = np.where(cosines > 0, cosines.round(_DECIMALS), -1)
-    best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-    rows, ranks = np.nonzero(np.take_along_axis(rounded, best, axis=1) >= 0)
-    columns = best[rows, ranks]
-    found = [feeds["feed_url"].take(rows), others["feed_url"].take(columns), rounded[rows, columns]]
-    return pa.table(found, names=["feed_url", "similar_feed_url", "similarity"])
-
-
-class _Postings:
-    """A block's vectors by term, for the given ``terms``, which are numbered by their place."""
-
-    def __init__(self, vectors: pa.ListArray, terms: pa.Array):
-        entries = vectors.flatten()
-        numbers = pc.index_in(entries.field("term"), terms).fill_null(len(terms)).to_numpy()
-        order = numbers.argsort(kind="stable")
-        self._n_feeds = len(vectors)
-        self._feeds = vectors.value_parent_indices().to_numpy()[order]
-        self._weights = entries.field("score").to_numpy()[order]
-        self._starts = numbers[order].searchsorted(np.arange(len(terms) + 1))
-        self.counts = np.diff(self._starts)
-
-    def of(self, term: int) -> tuple[np.ndarray, np.ndarray]:
-        """The feeds that hold a term, and its weight in each."""
-        run = slice(self._starts[term], self._starts[term + 1])
-        return self._feeds[run], self._weights[run]
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Term after term: the feeds that hold it, and its weight in each."""
+        counts = self.counts[terms]
+        entries = (self._ends[terms] - counts.cumsum()).repeat(counts)
+        entries += np.arange(len(entries))
+        return self._feeds.take(entries), self._weights.take(entries)
 
     def matrix(self, terms: np.ndarray) -> np.ndarray:
         """The weights with a row for each of ``terms`` and a column for each feed."""
-        matrix = np.zeros((len(terms), self._n_feeds))
-        for row, (feeds, weights) in enumerate(map(self.of, terms)):
-            matrix[row, feeds] = weights
+        matrix, (feeds, weights) = np.zeros((len(terms), len(self.urls))), self.of(terms)
+        matrix[np.arange(len(terms)).repeat(self.counts[terms]), feeds] = weights
         return matrix
 
 
-def _cosines(vectors: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+def _nearest_in_tile(low: _Block, high: _Block, k: int) -> Iterator[pa.RecordBatch]:
+    cosines = _cosines(low, high)
+    rounded = np.where(cosines > 0, cosines.round(_DECIMALS), -1)
+    if low.number == high.number:
+        np.fill_diagonal(rounded, -1)
+    else:
+        yield from _take_best(rounded.T.copy(), high.urls, low.urls, k)
+    yield from _take_best(rounded, low.urls, high.urls, k)
+
+
+def _take_best(
+    cosines: np.ndarray, urls: pa.Array, others: pa.Array, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Take the ``k`` highest cosines out of each row; -1 is none. Ties go to the earlier column."""
+    for _ in range(min(k, len(others))):
+        best = cosines.argmax(axis=1)
+        rows = np.flatnonzero(cosines[np.arange(len(urls)), best] >= 0)
+        columns = best[rows]
+        found = [urls.take(rows), others.take(columns), cosines[rows, columns]]
+        yield pa.record_batch(found, names=["feed_url", "similar_feed_url", "similarity"])
+        cosines[rows, columns] = -1
+
+
+def _cosines(left: _Block, right: _Block) -> np.ndarray:
     """The dot product of every vector with every other, over all their terms."""
-    terms = vectors.flatten().field("term").unique()
-    left, right = _Postings(vectors, terms), _Postings(others, terms)
-    cosines, n_pairs = np.zeros((len(vectors), len(others))), left.counts * right.counts
-    is_common = n_pairs > _DENSE_SHARE * cosines.size
-    common = np.flatnonzero(is_common)
-    for start in range(0, len(common), _TERMS_PER_PRODUCT):
-        some = common[start : start + _TERMS_PER_PRODUCT]
-        cosines += left.matrix(some).T @ right.matrix(some)
-    for term in np.flatnonzero((n_pairs > 0) & ~is_common):
-        (rows, weights), (columns, other_weights) = left.of(term), right.of(term)
-        cosines[rows[:, None], columns] += weights[:, None] * other_weights
+    cosines = np.zeros((len(left.urls), len(right.urls)))
+    on_right = pc.index_in(left.terms, right.terms).fill_null(-1).to_numpy()
+    terms = np.flatnonzero(on_right >= 0)
+    is_common = left.counts[terms] * right.counts[on_right[terms]] > _DENSE_SHARE * cosines.size
+    for some in _portions(terms[is_common]):
+        cosines += left.matrix(some).T @ right.matrix(on_right[some])
+    for some in _portions(terms[~is_common]):
+        met = on_right[some].repeat(left.counts[some])
+        (rows, weights), (cells, products) = left.of(some), right.of(met)
+        cells += (rows * len(right.urls)).repeat(right.counts[met])
+        products *= weights.repeat(right.counts[met])
+        np.add.at(cosines.reshape(-1), cells, products)
     return cosines
+
+
+def _portions(terms: np.ndarray) -> list[np.ndarray]:
+    return [terms[at : at + _TERMS_PER_PRODUCT] for at in range(0, len(terms), _TERMS_PER_PRODUCT)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -49,3 +51,17 @@ def test_ties_go_to_the_least_urls_and_strangers_are_no_neighbours(spark):
         for rank, other in enumerate([n for n in range(6) if n != feed][:5], 1)
     }
     assert found == expected | {(60, 1, 61): 1, (61, 1, 60): 1}
+
+
+def test_blocks_meet_without_a_shuffled_copy_for_each_tile(spark, capsys):
+    texts = [f"a{n % 7} b{n % 11} b{n % 11} c{n % 3} own{n}" for n in range(90)]
+    rows = [episode(str(n), feed_url=f"{n:05}", transcription=text) for n, text in enumerate(texts)]
+    episodes = frame(spark, rows, schemas.EPISODES)
+    in_many_blocks = similar_shows(episodes, block_feeds=3)
+    in_many_blocks.explain("formatted")
+    moved = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", columns) for columns in moved] == [
+        ["feed_url", "similar_feed_url", "similarity"]
+    ]
+    found = sorted(in_many_blocks.collect())
+    assert len(found) == 450 and found == sorted(similar_shows(episodes).collect())
