@@ -46,6 +46,11 @@ def transcript_hash() -> Column:
     return F.xxhash64(F.coalesce(finished_transcript(), F.lit("")))
 
 
+def transcript_bytes() -> Column:
+    """The size of what is said, as ``text_bytes``."""
+    return F.octet_length(F.coalesce(finished_transcript(), F.lit(""))).alias("text_bytes")
+
+
 def audio_host() -> Column:
     """The lower-case host of the audio URL, or an empty text if it names none."""
     return F.coalesce(F.lower(F.regexp_extract("audio_url", "://([^/:?#]*)", 1)), F.lit(""))

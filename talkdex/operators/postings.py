@@ -6,6 +6,7 @@ rows carry the corpus statistics, so a search gets them by the same filter that
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,21 @@ from talkdex.functions.text import terms_of
 EPISODE_TERM = ""
 POSTING_COLUMNS = ("term", "episode_id", "tf", "doc_len")
 
+# The terms of this much text are sorted or counted in memory, where they take 20 times the room.
+TEXT_BYTES_PER_TASK = 8 << 20
+# Less text is not worth a task, or a file, of its own.
+_LEAST_BYTES_PER_TASK = 128 << 10
+# The ids of this many episodes fill half of a Parquet dictionary. A file whose ids overflow it
+# spells out the id in every posting.
+_TEXTS_PER_TASK = 8_192
+
+
+def text_tasks(sizes: DataFrame) -> int:
+    """How many tasks give each a bounded share of the texts whose ``text_bytes`` are listed."""
+    n_texts, n_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("text_bytes"), F.lit(0))).first()
+    cores = min(sizes.sparkSession.sparkContext.defaultParallelism, n_bytes / _LEAST_BYTES_PER_TASK)
+    return math.ceil(max(1, cores, n_bytes / TEXT_BYTES_PER_TASK, n_texts / _TEXTS_PER_TASK))
+
 
 def with_terms(episodes: DataFrame) -> DataFrame:
     """The transcribed episodes, with the array ``terms`` and its ``doc_len`` instead of text."""

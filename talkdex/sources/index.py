@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkdex.functions.episodes import finished_transcript, transcript_hash
+from talkdex.functions.episodes import finished_transcript, transcript_bytes, transcript_hash
 from talkdex.operators.field_search import field_postings, field_texts
 from talkdex.operators.keyed import Transform, keep_keys
-from talkdex.operators.postings import EPISODE_TERM, build_postings, posting_changes
+from talkdex.operators.postings import EPISODE_TERM, build_postings, posting_changes, text_tasks
 from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.tables import SavedTable
@@ -30,6 +30,9 @@ class IndexUpdate:
 class TermIndex:
     """Postings in Parquet files that are sorted by term, so that a search skips most pages.
 
+    Each new file holds a bounded share of the episodes, so that it is sorted in memory and names
+    each of them once, however large the catalog is.
+
     An update appends the postings of changed episodes only. Each episode's ``EPISODE_TERM`` row
     notes the hash of its text and the batch that it replaces; reads leave replaced postings out.
     """
@@ -63,17 +66,18 @@ class TermIndex:
         """The episodes with a new ``text_hash``, each with the batch that it ``replaces``.
 
         Only hashes are compared. ``fetch`` then gives the episodes of some ids, texts included.
+        They are dealt to tasks by the ``text_bytes`` that come with the hashes.
         """
         if not self.exists():
-            return episodes.withColumn("replaces", F.lit(None))
+            return _in_shares(episodes.withColumn("replaces", F.lit(None)), hashes)
         indexed = self.read().where(F.col("term") == EPISODE_TERM).select(
             "episode_id", F.col("text_hash").alias("indexed_hash"), F.col("batch").alias("replaces")
         )
         differs = F.col("text_hash") != F.coalesce("indexed_hash", F.xxhash64(F.lit("")))
         stale = hashes.join(indexed, "episode_id", "left").where(differs)
-        stale = checkpoint(stale.select("episode_id", "replaces"))
+        stale = checkpoint(stale.drop("text_hash", "indexed_hash"))
         changed = episodes.limit(0) if stale.isEmpty() else fetch(stale)
-        return changed.repartition("episode_id").join(stale, "episode_id")
+        return _in_shares(changed.join(stale, "episode_id"), stale)
 
     def _add(self, postings: DataFrame) -> DataFrame:
         return self._table.append(_in_term_order(postings))
@@ -90,7 +94,9 @@ class SearchIndex(TermIndex):
 
         Texts that are indexed already are neither split nor shuffled, so a rerun changes nothing.
         """
-        hashes = episodes.select("episode_id", transcript_hash().alias("text_hash"))
+        hashes = episodes.select(
+            "episode_id", transcript_hash().alias("text_hash"), transcript_bytes()
+        )
         fetch = partial(keep_keys, episodes, key="episode_id")
         return self._index(self._changed(episodes, hashes, fetch))
 
@@ -124,6 +130,12 @@ class FieldIndex(TermIndex):
         return _episodes_of(self._add(field_postings(changed.select("*", text_hash), _NOTES)))
 
 
+def _in_shares(episodes: DataFrame, sizes: DataFrame) -> DataFrame:
+    if "text_bytes" not in sizes.columns:
+        return episodes
+    return episodes.repartition(text_tasks(sizes), "episode_id")
+
+
 def _in_term_order(postings: DataFrame) -> DataFrame:
     """Sort each file by its terms' first bytes. As one number, they sort several times faster."""
     first_bytes = F.rpad(F.col("term").cast("binary"), 7, F.lit(b"\0"))
