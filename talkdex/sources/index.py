@@ -125,8 +125,9 @@ class FieldIndex(TermIndex):
     def update(self, episodes: DataFrame) -> DataFrame:
         """Index those of ``episodes`` that are new or changed, and return their ids."""
         text_hash = F.xxhash64(*field_texts().values()).alias("text_hash")
-        fetch = partial(keep_keys, episodes, key="episode_id")
-        changed = self._changed(episodes, episodes.select("episode_id", text_hash), fetch)
+        text_bytes = sum(F.octet_length(text).cast("long") for text in field_texts().values())
+        hashes = episodes.select("episode_id", text_hash, text_bytes.alias("text_bytes"))
+        changed = self._changed(episodes, hashes, partial(keep_keys, episodes, key="episode_id"))
         return _episodes_of(self._add(field_postings(changed.select("*", text_hash), _NOTES)))
 
 

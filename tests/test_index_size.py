@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from talkdex.operators.postings import word_postings
-from talkdex.sources.index import SearchIndex
+from talkdex.sources.index import FieldIndex, SearchIndex
 
 N_EPISODES = 40_000
 
@@ -39,3 +39,11 @@ def test_long_transcripts_are_sorted_in_bounded_shares(spark, tmp_path):
     SearchIndex(spark, str(tmp_path)).update(episodes)
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sum(sizes) == 800 and max(sizes) < 250
+
+
+def test_a_large_field_index_does_not_spell_out_the_id_in_every_posting(spark, tmp_path):
+    fields = dict.fromkeys(("title", "author", "message"), F.lit("brew"))
+    index = FieldIndex(spark, str(tmp_path))
+    index.update(many_episodes(spark).withColumns(fields))
+    assert index.read().where(F.col("term") == "brew").count() == 3 * N_EPISODES
+    assert bytes_per_posting(tmp_path) < 12
