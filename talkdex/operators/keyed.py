@@ -73,19 +73,37 @@ def keep_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.transform(key_filter(wanted, key))
 
 
+def drop_matches(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a long ``table`` that equal no ``unwanted`` row in all of that row's columns.
+
+    If those are few, it shuffles nothing. Otherwise it shuffles what passes a sieve on ``key``.
+    """
+    if fits_broadcast(unwanted, F.octet_length(key)):
+        return table.join(F.broadcast(unwanted), unwanted.columns, "left_anti")
+    bitmap, is_set = _bitmap(unwanted, key)
+    suspects, others = (table.join(bitmap, is_set, how) for how in ("left_semi", "left_anti"))
+    return suspects.join(unwanted.hint("merge"), unwanted.columns, "left_anti").unionByName(others)
+
+
 def _filter_steps(wanted: DataFrame, key: str) -> tuple[Transform, Transform]:
     """Keys that are too many to broadcast are sent as one bit each, in a bitmap of fixed size."""
     keys = wanted.select(key)
     if fits_broadcast(keys, F.octet_length(key)):
         return lambda table: table.join(F.broadcast(keys), key, "left_semi"), lambda table: table
+    bitmap, is_set = _bitmap(keys, key)
+    return (
+        lambda table: table.join(bitmap, is_set, "left_semi"),
+        lambda table: table.join(keys.hint("merge"), key, "left_semi"),
+    )
+
+
+def _bitmap(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A broadcast with a bit set for each key, and the join condition that a row's bit is set."""
     word = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
     bitmap = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
     is_set = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
-    return (
-        lambda table: table.join(F.broadcast(bitmap), is_set, "left_semi"),
-        lambda table: table.join(keys.hint("merge"), key, "left_semi"),
-    )
+    return F.broadcast(bitmap), is_set
 
 
 def look_up(

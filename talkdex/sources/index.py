@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from talkdex.functions.episodes import finished_transcript, transcript_bytes, transcript_hash
 from talkdex.operators.field_search import field_postings, field_texts
-from talkdex.operators.keyed import Transform, keep_keys
+from talkdex.operators.keyed import Transform, drop_matches, keep_keys
 from talkdex.operators.postings import EPISODE_TERM, build_postings, posting_changes, text_tasks
 from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
@@ -50,8 +50,7 @@ class TermIndex:
         postings, built = self._table.read(), max(self._table.base_version(), 1)
         if self._table.version() <= built:
             return postings
-        updates = self._table.read(after=built)
-        return postings.join(_replaced_by(updates), ["episode_id", "batch"], "left_anti")
+        return drop_matches(postings, _replaced_by(self._table.read(after=built)), "episode_id")
 
     def compact(self) -> None:
         """Rewrite the index without replaced postings, each file holding one range of terms."""
@@ -102,7 +101,7 @@ class SearchIndex(TermIndex):
 
     def follow(self, catalog: Catalog) -> IndexUpdate:
         """``update`` for a whole catalog, whose patches are joined in by their hashes too."""
-        episodes, hashes = catalog.read().repartition("episode_id"), catalog.transcript_hashes()
+        episodes, hashes = catalog.read(), catalog.transcript_hashes()
         return self._index(self._changed(episodes, hashes, catalog.read_some))
 
     def _index(self, changed: DataFrame) -> IndexUpdate:
@@ -132,8 +131,6 @@ class FieldIndex(TermIndex):
 
 
 def _in_shares(episodes: DataFrame, sizes: DataFrame) -> DataFrame:
-    if "text_bytes" not in sizes.columns:
-        return episodes
     return episodes.repartition(text_tasks(sizes), "episode_id")
 
 

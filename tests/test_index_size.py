@@ -5,8 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from talkdex.operators import keyed
 from talkdex.operators.postings import word_postings
 from talkdex.sources.index import FieldIndex, SearchIndex
 
@@ -47,3 +49,35 @@ def test_a_large_field_index_does_not_spell_out_the_id_in_every_posting(spark, t
     index.update(many_episodes(spark).withColumns(fields))
     assert index.read().where(F.col("term") == "brew").count() == 3 * N_EPISODES
     assert bytes_per_posting(tmp_path) < 12
+
+
+def shuffled_rows(rows) -> int:
+    """Run a plan, and count the rows that its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture(params=[keyed.BROADCAST_LIMIT_BYTES, -1])
+def revised(spark, tmp_path, no_broadcasts, monkeypatch, request):
+    """An index of 1,000 episodes, and the update that replaced a word in five of them."""
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", request.param)
+    index = SearchIndex(spark, str(tmp_path))
+    index.update(many_episodes(spark).limit(1_000))
+    return index, index.update(many_episodes(spark, "tea and cake").limit(5))
+
+
+def test_reading_an_updated_index_leaves_current_postings_where_they_are(revised):
+    index, _ = revised
+    terms = [row.term for row in index.read().collect()]
+    assert [terms.count(term) for term in ("tea", "coffee", "cake")] == [1_000, 995, 5]
+    assert shuffled_rows(index.read()) < 200
