@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from talkdex.functions.episodes import finished_transcript, transcript_bytes, transcript_hash
 from talkdex.operators.field_search import field_postings, field_texts
-from talkdex.operators.keyed import Transform, drop_matches, keep_keys
+from talkdex.operators.keyed import Transform, drop_matches, keep_keys, sieve
 from talkdex.operators.postings import EPISODE_TERM, build_postings, posting_changes, text_tasks
 from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
@@ -105,13 +105,15 @@ class SearchIndex(TermIndex):
         return self._index(self._changed(episodes, hashes, catalog.read_some))
 
     def _index(self, changed: DataFrame) -> IndexUpdate:
-        before = self.read()
+        before, was_built = self._table.read(), self.exists()
         text = F.coalesce(finished_transcript(), F.lit(""))
         texts = changed.where((text != "") | F.col("replaces").isNotNull()).withColumns(
             {"transcription": text, "text_hash": transcript_hash()}
         )
         added = self._add(build_postings(texts, notes=_NOTES))
-        removed = before.join(_replaced_by(added), ["episode_id", "batch"], "left_semi")
+        replaced = _replaced_by(added)
+        touched = sieve(before, replaced, "episode_id") if was_built else before
+        removed = touched.join(replaced, ["episode_id", "batch"], "left_semi")
         return IndexUpdate(_episodes_of(added), posting_changes(removed, added))
 
 

@@ -81,3 +81,10 @@ def test_reading_an_updated_index_leaves_current_postings_where_they_are(revised
     terms = [row.term for row in index.read().collect()]
     assert [terms.count(term) for term in ("tea", "coffee", "cake")] == [1_000, 995, 5]
     assert shuffled_rows(index.read()) < 200
+
+
+def test_listing_an_updates_changes_shuffles_only_the_changed_episodes(revised):
+    _, update = revised
+    changes = sorted(update.changes.select("term", "action").collect())
+    assert changes == [("cake", "insert")] * 5 + [("coffee", "delete")] * 5
+    assert 0 < shuffled_rows(update.changes) < 300
