@@ -13,6 +13,7 @@ from talkdex.operators import feeds, postings, search, search_log
 from talkdex.operators.field_search import FIELDS, match_fields
 from talkdex.plans import service, updates
 from talkdex.queries.dataset import NOW, STAND_IN, DataSet
+from talkdex.session import checkpoint
 from talkdex.sources.index import FieldIndex
 
 
@@ -91,5 +92,6 @@ def feeds_to_search(spark: SparkSession, data_dir: str, query: str = "w3 w7 w11"
     catalog, index = data.catalog(), data.index()
     registry, snapshots = feeds.registry(data.table("feed_lines")), data.output("snapshots")
     service.refresh(registry, snapshots, catalog, data.store(), index, data.web(), STAND_IN, NOW)
-    hits = search.score_postings(index.read(), query).join(catalog.read_marking_new(), "episode_id")
+    scores = checkpoint(search.score_postings(index.read(), query))
+    hits = scores.join(catalog.read_marking_new(scores), "episode_id")
     return hits.select("episode_id", "score", "feed_url", "title", "transcription", "is_new")

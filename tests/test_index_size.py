@@ -8,9 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from talkdex import schemas
 from talkdex.operators import keyed
 from talkdex.operators.postings import word_postings
+from talkdex.plans.service import sync_index
+from talkdex.sources.catalog import Catalog
 from talkdex.sources.index import FieldIndex, SearchIndex
+from tests.support import catalog_of, episode, frame, patch
 
 N_EPISODES = 40_000
 
@@ -88,3 +92,22 @@ def test_listing_an_updates_changes_shuffles_only_the_changed_episodes(revised):
     changes = sorted(update.changes.select("term", "action").collect())
     assert changes == [("cake", "insert")] * 5 + [("coffee", "delete")] * 5
     assert 0 < shuffled_rows(update.changes) < 300
+
+
+def test_the_index_of_a_large_catalog_does_not_spell_out_the_id_in_every_posting(spark, tmp_path):
+    many_episodes(spark).write.parquet(str(tmp_path / "seed"))
+    catalog = Catalog.adopt(spark, str(tmp_path / "catalog"), str(tmp_path / "seed"))
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    assert sync_index(catalog, index).rows.count() == N_EPISODES
+    assert bytes_per_posting(tmp_path / "index") < 12
+
+
+def test_showing_hits_shuffles_no_other_episode(spark, tmp_path, no_broadcasts):
+    catalog = catalog_of(spark, tmp_path, *(episode(str(n)) for n in range(1_000)))
+    catalog.insert_new(frame(spark, [episode("new")], schemas.EPISODES))
+    sent = frame(spark, [patch(1, "7", transcription="tea")], schemas.TRANSCRIPT_PATCHES)
+    catalog.patch("transcription", sent)
+    hits = frame(spark, [episode("7"), episode("new")], "episode_id STRING")
+    shown = catalog.read_marking_new(hits).select("episode_id", "transcription", "is_new")
+    assert shuffled_rows(shown) < 20
+    assert sorted(shown.collect()) == [("7", "tea", False), ("new", None, True)]
