@@ -152,10 +152,16 @@ class AudioStore:
 
 
 def _set_aside(objects: DataFrame, n_shares: int) -> Iterator[DataFrame]:
-    """Write ``objects`` into one folder per share, and give each share as read from its folder."""
+    """Write ``objects`` into one folder per share, and give each share as read from its folder.
+
+    A task sorts what it writes, so it gets only one task's part of one share. Spark would size the
+    tasks by compressed bytes, which say little about audio in memory.
+    """
     spark, folder = objects.sparkSession, new_work_folder(objects.sparkSession, "audio")
     dealt = objects.withColumn("share", F.pmod(F.xxhash64("audio_id"), F.lit(n_shares)))
-    recordings_writer(dealt.hint("rebalance", "share")).partitionBy("share").parquet(folder)
+    n_parts = n_shares * task_count(spark)
+    part = F.pmod(F.xxhash64("audio_id"), F.lit(n_parts)).cast("int")
+    recordings_writer(dealt.repartitionById(n_parts, part)).partitionBy("share").parquet(folder)
     shares = spark.read.schema(dealt.schema).parquet(folder)
     return (shares.where(F.col("share") == number).drop("share") for number in range(n_shares))
 

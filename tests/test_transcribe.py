@@ -90,6 +90,16 @@ def test_packed_audio_is_read_once_however_many_batches(spark, tmp_path, batch_b
     assert scans.counts() == dict.fromkeys(in_table, 1)
 
 
+def test_no_task_sets_a_whole_batch_of_audio_aside(spark, tmp_path):
+    packed = packed_objects(spark, tmp_path, {f"e{n}": WORDS["w1"] for n in range(400)})
+    store = AudioStore(spark, str(tmp_path / "store"), packed)
+    batches = list(store.read_in_batches(packed.select("audio_id"), 2))
+    files = {file for batch in batches for file in batch.inputFiles()}
+    writer = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    written = [row["count"] for row in spark.read.parquet(*files).groupBy(writer).count().collect()]
+    assert sum(written) == sum(batch.count() for batch in batches) == 400 and max(written) < 130
+
+
 def test_a_pass_lists_the_store_once(spark, tmp_path, monkeypatch):
     listings = Mock(wraps=list_folder)
     monkeypatch.setattr("talkdex.sources.store.list_folder", listings)
