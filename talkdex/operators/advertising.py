@@ -7,14 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talkdex.functions.episodes import is_pending
 from talkdex.functions.text import may_hold_any, phrase_starts, split_query
 from talkdex.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_time
-from talkdex.operators.keyed import look_up, top_per_key
-from talkdex.operators.postings import with_terms
-from talkdex.session import checkpoint
+from talkdex.operators.keyed import fits_broadcast, top_per_key
+from talkdex.operators.postings import TEXT_BYTES_PER_TASK, text_tasks, with_terms
+from talkdex.session import checkpoint, task_count
 
 KEYWORDS_PER_FEED = 10
 
+# A feed with more text is counted in parts, several of which fit into a task.
+_PART_BYTES = TEXT_BYTES_PER_TASK // 4
+# The counts of a term that reaches more feeds would crowd one task.
+_HOT_REACH = 50_000
+
 
 def brand_mentions(episodes: DataFrame, brands: Sequence[str]) -> DataFrame:
     """Per brand and feed: how often it is named word for word, in how many episodes, and when."""
@@ -47,12 +53,48 @@ def feed_term_scores(episodes: DataFrame) -> DataFrame:
 
     Each feed is taken as one document.
     """
-    spoken = with_terms(episodes).select("feed_url", F.explode("terms").alias("term"))
-    counts = checkpoint(spoken.groupBy("feed_url", "term").agg(F.count("*").alias("n")))
+    counts, tasks = _term_counts(episodes)
     n_feeds = counts.agg(F.count_distinct("feed_url")).scalar()
     reach = counts.groupBy("term").agg(F.count("*").alias("reaches"))
-    score = F.col("n") * F.log(n_feeds / F.col("reaches"))
-    return look_up(counts, reach, ["term"], spread_by="feed_url").withColumn("score", score)
+    reach = checkpoint(reach.withColumn("rarity", F.log(n_feeds / F.col("reaches"))))
+    joined = _join_reach(counts, reach, tasks)
+    return joined.withColumn("score", F.col("n") * F.col("rarity")).drop("rarity")
+
+
+def _join_reach(counts: DataFrame, reach: DataFrame, tasks: int) -> DataFrame:
+    """The vocabulary is broadcast if it fits. If not, only its few hot terms are."""
+    if fits_broadcast(reach, F.octet_length("term") + 16):
+        return counts.join(F.broadcast(reach), "term")
+    hot = F.broadcast(reach.where(F.col("reaches") > _HOT_REACH))
+    tasks = max(tasks, task_count(counts.sparkSession))
+    others = counts.join(hot, "term", "left_anti").repartition(tasks, "term")
+    merged = others.join(reach.repartition(tasks, "term").hint("merge"), "term")
+    return merged.unionByName(counts.join(hot, "term"))
+
+
+def _term_counts(episodes: DataFrame) -> tuple[DataFrame, int]:
+    """Per feed and term, its count ``n``; and how many tasks give each a bounded share of those.
+
+    Texts are far smaller than their counts, so they are what moves: to the task of their feed, or
+    of their part of a large feed. Only the counts of large feeds are shuffled, to add the parts up.
+    """
+    texts = episodes.where(~is_pending()).withColumn("feed", F.xxhash64("feed_url"))
+    text_bytes = F.sum(F.octet_length("transcription")).alias("text_bytes")
+    sizes = checkpoint(texts.groupBy("feed").agg(text_bytes))
+    tasks, is_large = text_tasks(sizes), F.col("parts") > 1
+    large = sizes.select("feed", F.ceil(F.col("text_bytes") / _PART_BYTES).alias("parts"))
+    texts = texts.join(F.broadcast(large.where(is_large)), "feed", "left").fillna(1, "parts")
+
+    def dealt(rows: DataFrame, by: str) -> DataFrame:
+        parted = rows.withColumn("part", F.pmod(F.xxhash64(by), "parts"))
+        return parted.repartition(tasks, "feed_url", "part")
+
+    spoken = with_terms(dealt(texts, "episode_id")).withColumn("term", F.explode("terms"))
+    counts = spoken.groupBy("feed_url", "parts", "part", "term").agg(F.count("*").alias("n"))
+    counts = checkpoint(counts.drop("part"))
+    parts = dealt(counts.where(is_large), "term").groupBy("feed_url", "part", "term")
+    added_up = checkpoint(parts.agg(F.sum("n").alias("n")).drop("part"))
+    return counts.where(~is_large).drop("parts").unionByName(added_up), tasks
 
 
 def feed_keywords(episodes: DataFrame, k: int = KEYWORDS_PER_FEED) -> DataFrame:
