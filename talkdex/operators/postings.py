@@ -26,6 +26,9 @@ _LEAST_BYTES_PER_TASK = 128 << 10
 # The ids of this many episodes fill half of a Parquet dictionary. A file whose ids overflow it
 # spells out the id in every posting.
 _TEXTS_PER_TASK = 8_192
+# Looking up a term reads a whole page of every file, so pages are small. The first must still
+# repeat some ids, or Parquet gives up the dictionary for the rest of the file.
+POSTINGS_PER_PAGE = _TEXTS_PER_TASK * 5 // 4
 
 
 def text_tasks(sizes: DataFrame) -> int:

@@ -21,9 +21,12 @@ def stored_objects(files: DataFrame, root: str) -> DataFrame:
     return files.where(is_object & (F.col("length") > 0)).select(name.alias("audio_id"), "*")
 
 
-def download_backlog(episodes: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The episodes that have an audio URL but no stored object, whatever their flag says."""
-    wanted = episodes.where(F.col("audio_url").isNotNull())
+def download_backlog(episodes: DataFrame, inventory: DataFrame, need_url: bool = True) -> DataFrame:
+    """The episodes that have an audio URL but no stored object, whatever their flag says.
+
+    Without ``need_url``, those that have neither are listed too.
+    """
+    wanted = episodes.where(F.col("audio_url").isNotNull()) if need_url else episodes
     return wanted.join(object_lengths(inventory), "episode_id", "left_anti")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talkdex.operators import storage
 from talkdex.plans.results import StageResult
 from talkdex.plans.updates import set_now
+from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.store import AudioStore
 from talkdex.sources.tables import SavedTable
@@ -50,13 +51,15 @@ def _request_audio(wanted: DataFrame, web: Web) -> DataFrame:
 def download_missing(catalog: Catalog, store: AudioStore, web: Web) -> StageResult:
     """Fetch the audio that the store lacks, and flag each attempted episode by how it went.
 
-    The store's listing decides what is missing, so a restart fetches nothing twice.
+    The store's listing decides what is missing, so a restart fetches nothing twice. The catalog is
+    read once, for both the URLs and the present flags of the episodes without audio.
     """
-    episodes = catalog.progress()
-    backlog = storage.download_backlog(episodes, store.inventory())
+    episodes = catalog.progress().select("episode_id", "audio_url", "downloaded")
+    missing = checkpoint(storage.download_backlog(episodes, store.inventory(), need_url=False))
+    backlog = missing.where(F.col("audio_url").isNotNull())
     result = copy_audio(backlog, web, store, catalog.log_path("downloads"))
     flags = result.rows.select("episode_id", "downloaded")
-    set_now(catalog, "downloaded", flags.join(episodes, ["episode_id", "downloaded"], "left_anti"))
+    set_now(catalog, "downloaded", flags.join(missing, ["episode_id", "downloaded"], "left_anti"))
     return result
 
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from talkdex.functions.episodes import finished_transcript, transcript_bytes, transcript_hash
 from talkdex.operators.field_search import field_postings, field_texts
 from talkdex.operators.keyed import Transform, drop_matches, keep_keys, sieve
-from talkdex.operators.postings import EPISODE_TERM, build_postings, posting_changes, text_tasks
+from talkdex.operators.postings import (
+    EPISODE_TERM,
+    POSTINGS_PER_PAGE,
+    build_postings,
+    posting_changes,
+    text_tasks,
+)
 from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.tables import SavedTable
@@ -39,7 +45,8 @@ class TermIndex:
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         schema = f"term STRING, episode_id STRING, {columns}, text_hash BIGINT, replaces BIGINT"
-        self._table = SavedTable(spark, path, schema)
+        small_pages = {"parquet.page.row.count.limit": POSTINGS_PER_PAGE}
+        self._table = SavedTable(spark, path, schema, write_options=small_pages)
 
     def exists(self) -> bool:
         """Whether the index has been built."""

@@ -16,11 +16,13 @@ from talkdex import schemas
 from talkdex.operators.keyed import Transform, key_filter
 from talkdex.operators.storage import OBJECT_NAME, stored_objects
 from talkdex.operators.tasks import describe, expand_rows
-from talkdex.session import new_work_folder, saved, task_count
+from talkdex.session import checkpoint, new_work_folder, saved, task_count
 from talkdex.sources.files import list_folder, recordings_writer
 from talkdex.sources.filesystem import Location, open_in_task, write_whole
 from talkdex.sources.tables import no_rows
 
+_LISTED = ("audio_id", "path", "length", "modified_at")
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -48,8 +50,9 @@ class AudioStore:
         """This store for one pass of a job: listed now, and then only told what the pass stores."""
         if self._listing is not None:
             return self
-        store, listing = copy.copy(self), self._files()
-        store._listing = saved(listing, "listing") if self._location.exists() else listing
+        store, files = copy.copy(self), self._files()
+        listing = self._with_packed(saved(files, "listing") if self._location.exists() else files)
+        store._listing = checkpoint(listing) if self._has_packed else listing
         return store
 
     def note_stored(self, results: DataFrame) -> None:
@@ -60,14 +63,15 @@ class AudioStore:
                 F.concat(F.lit(f"{self.folder}/"), "audio_id").alias("path"),
                 F.current_timestamp().alias("modified_at"),
                 F.col("n_bytes").alias("length"),
+                F.lit(False).alias("is_packed"),
             )
-            self._listing = self._listing.join(stored, "audio_id", "left_anti").unionByName(stored)
+            untouched = self._listing.join(stored, "audio_id", "left_anti")
+            self._listing = checkpoint(untouched.unionByName(stored))
 
     def inventory(self) -> DataFrame:
         """Every object's ``audio_id``, path, length and time, without reading any audio."""
-        files = self._files()
-        packed = self._packed.drop("content").join(files, "audio_id", "left_anti")
-        return files.unionByName(packed).select("audio_id", "path", "length", "modified_at")
+        listing = self._with_packed(self._files()) if self._listing is None else self._listing
+        return listing.select(*_LISTED)
 
     def read(self, ids: DataFrame, examine: Transform = _unchanged) -> DataFrame:
         """Per ``audio_id``: its ``content``, and the ``outcome`` read, missing or archived.
@@ -120,14 +124,29 @@ class AudioStore:
 
     def _files(self) -> DataFrame:
         if self._listing is not None:
-            return self._listing
+            return self._listing.where(~F.col("is_packed"))
         return stored_objects(list_folder(self.spark, self.folder), self.folder)
 
+    def _with_packed(self, files: DataFrame) -> DataFrame:
+        """``files`` and the packed objects that none of them replaces, marked by ``is_packed``."""
+        packed = self._packed.join(files, "audio_id", "left_anti")
+        loose = files.select(*_LISTED, F.lit(False).alias("is_packed"))
+        return loose.unionByName(packed.select(*_LISTED, F.lit(True).alias("is_packed")))
+
     def _locate(self, ids: DataFrame, examine: Transform) -> tuple[DataFrame, DataFrame]:
-        """The wanted objects that are packed, and the ids of the rest."""
+        """The wanted objects that are packed, and the ids of the rest.
+
+        The listing of a pass tells where each object lies, so one join with it finds both.
+        """
         ids = ids.select("audio_id")
         if not self._has_packed:
             return examine(self._read_packed()), ids
+        if self._listing is not None:
+            packed_ids = self._listing.where("is_packed").select("audio_id", "is_packed")
+            located = checkpoint(ids.join(packed_ids, "audio_id", "left"))
+            only_wanted = key_filter(located.where("is_packed"), "audio_id", examine)
+            loose_ids = located.where(F.isnull("is_packed")).select("audio_id")
+            return only_wanted(self._read_packed()), loose_ids
         files = self._files().select("audio_id")
         only_wanted = key_filter(ids.join(files, "audio_id", "left_anti"), "audio_id", examine)
         packed_ids = self._packed.select("audio_id").join(files, "audio_id", "left_anti")

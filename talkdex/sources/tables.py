@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +35,22 @@ class LandedTable:
 
     Appended rows lie in exactly one file each, so streams and other tools can read the folder too.
     ``seed`` names an existing Parquet table that supplies the first rows. It is read where it lies
-    and never changed.
+    and never changed. ``write_options`` go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, seed: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        seed: str | None = None,
+        write_options: Mapping[str, str | int] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._seed = seed
+        self._write_options = write_options or {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -88,6 +96,7 @@ class LandedTable:
         folder = f"{self.path}/batch-{batch:06d}{suffix}"
         typed = [f"CAST({' AS '.join(column.split())})" for column in self._schema.split(",")]
         writer = rows.selectExpr(*typed, "batch" if keep_batch else f"{batch}L AS batch").write
+        writer = writer.options(**self._write_options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
         return folder
 

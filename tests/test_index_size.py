@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from talkdex import schemas
 from talkdex.operators import keyed
-from talkdex.operators.postings import word_postings
+from talkdex.operators.postings import EPISODE_TERM, word_postings
 from talkdex.plans.service import sync_index
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.index import FieldIndex, SearchIndex
@@ -55,6 +55,17 @@ def test_a_large_field_index_does_not_spell_out_the_id_in_every_posting(spark, t
     assert bytes_per_posting(tmp_path) < 12
 
 
+def test_full_shares_have_small_pages_and_still_name_each_id_once(spark, tmp_path):
+    index = SearchIndex(spark, str(tmp_path))
+    index.update(many_episodes(spark))
+    episodes = index.read().where(F.col("term") == EPISODE_TERM).select("doc_len")
+    assert len(episodes.collect()) == N_EPISODES
+    scan = episodes._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1.5 * N_EPISODES
+    for file in tmp_path.rglob("*.parquet"):
+        assert pq.read_metadata(file).row_group(0).column(1).has_dictionary_page
+
+
 def shuffled_rows(rows) -> int:
     """Run a plan, and count the rows that its shuffles wrote."""
 
