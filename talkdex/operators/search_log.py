search_top_k: stop walking whole term profiles again and again

Symptom: Ranking a log of searches took 1,011 CPU seconds a GB, and finding episodes with equal term profiles cost more than splitting all the transcripts.
Evidence: the profiler on 0.05 GB: JVM 981, Python 0, GC 26 s a GB. The two stages that sort by the profile took 27 of 73 raw JVM seconds, as Spark normalizes the floats of both lists in every comparison. Scoring then scanned the profile per term for 883,143 pairs.
Fix: Equal profiles are matched by a digest that is computed once. Scoring reuses the leading term's saturation, and looks up the weaker terms only while the episode can still reach the top ten.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 950 -> 667 s, shuffle 0.98 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4361 -> 2363 s, shuffle 5.47 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 79 -> 47 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 965 -> 635 s, shuffle 0.98 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -84,7 +84,8 @@ def _with_bounds(words: DataFrame) -> DataFrame:
 
     Some k episodes reach ``bar`` on one term alone. An episode whose strongest term is this one
     earns at most the weaker terms' ceilings on top of it, so this term must make up the rest. A
-    common word next to a rarer one thus gets a cutoff that none of its postings meets.
+    common word next to a rarer one thus gets a cutoff that none of its postings meets. ``rest`` is
+    the most that the terms below the next weaker one can add.
     """
     search = Window.partitionBy("search")
     ceiling = F.col("weight") * F.col("best")
@@ -95,16 +96,18 @@ def _with_bounds(words: DataFrame) -> DataFrame:
         {
             "bar": bar,
             "cutoff": (bar - weaker) / F.col("weight"),
+            "rest": F.lag(weaker, default=0.0).over(weakest_first),
             "place": F.row_number().over(weakest_first) - 1,
         }
     )
 
 
 def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame:
-    """The score of every episode whose strongest term of the search meets its cutoff.
+    """The score of every episode that its strongest term of the search can lead to the ``bar``.
 
     Each is computed within one row, from the episode's map of what its terms have ``earned``. If
-    the searches fit a broadcast, no pair of search and episode is ever shuffled.
+    the searches fit a broadcast, no pair of search and episode is ever shuffled. Looking up a term
+    scans that map, so the next weaker term is tried first, and the rest only if they still matter.
     """
     in_order = F.sort_array(F.collect_list(F.struct("place", "term", "weight")))
     searches = words.groupBy("search", "bar").agg(
@@ -112,7 +115,7 @@ def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame
     )
     bands = F.sequence(_band(F.greatest("cutoff", F.lit(0.0))), _band(F.col("best")))
     probes = words.where(F.col("cutoff") <= F.col("best")).select(
-        "search", "term", "place", "cutoff", F.explode(bands).alias("band")
+        "search", "term", "place", "cutoff", "rest", F.explode(bands).alias("band")
     )
     profiles = _profiles(earnings, k)
     leads = profiles.select("*", F.explode("earned").alias("term", "saturation"))
@@ -127,23 +130,33 @@ def _score_promising(words: DataFrame, earnings: DataFrame, k: int) -> DataFrame
     def earned(term: Column, place: Column) -> Column:
         return F.get("weights", place) * F.coalesce(F.try_element_at("earned", term), F.lit(0.0))
 
-    stronger = F.slice("terms", F.col("place") + 2, F.size("terms"))
+    place = F.col("place")
+    lead = F.get("weights", place) * F.col("saturation")
+    second = F.when(place > 0, earned(F.get("terms", place - 1), place - 1)).otherwise(0.0)
+    in_reach = lead + second + F.col("rest") >= F.col("bar")
+    stronger = F.slice("terms", place + 2, F.size("terms"))
     is_strongest = ~F.arrays_overlap(stronger, F.map_keys("earned"))
-    parts = F.transform(F.slice("terms", 1, F.col("place") + 1), earned)
-    score = once(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)).alias("score")
-    promising = pairs.where((F.col("saturation") >= F.col("cutoff")) & is_strongest)
-    return promising.select("search", "bar", "episode_id", score)
+    promising = pairs.where((F.col("saturation") >= F.col("cutoff")) & in_reach & is_strongest)
+
+    parts = F.transform(F.slice("terms", 1, F.greatest(place - 1, F.lit(0))), earned)
+    others = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+    score = once(others + F.col("second") + F.col("lead")).alias("score")
+    known = promising.withColumns({"lead": lead, "second": second})
+    return known.select("search", "bar", "episode_id", score)
 
 
 def _profiles(earnings: DataFrame, k: int) -> DataFrame:
     """Per episode, the map ``earned`` from term to saturation.
 
     Episodes that earn alike tie in every search, so only the first k of them can ever be shown.
+    They are matched by a digest: to sort by the entries themselves, Spark would rebuild both lists
+    with normalized floats in every comparison.
     """
-    earned = F.sort_array(F.collect_list(F.struct("term", "saturation"))).alias("earned")
-    showable = top_per_key(earnings.groupBy("episode_id").agg(earned), "earned", ["episode_id"], k)
-    profiles = showable.select("episode_id", F.map_from_entries("earned").alias("earned"))
-    return profiles.repartition(task_count(earnings.sparkSession), "episode_id")
+    entries = F.sort_array(F.collect_list(F.struct("term", "saturation")))
+    profiles = earnings.groupBy("episode_id").agg(F.map_from_entries(entries).alias("earned"))
+    keyed = profiles.withColumn("likeness", digest(F.col("earned").cast("string")))
+    showable = top_per_key(keyed, "likeness", ["episode_id"], k).select("episode_id", "earned")
+    return showable.repartition(task_count(earnings.sparkSession), "episode_id")
 
 
 def _band(saturation: Column) -> Column:

@@ -8,7 +8,7 @@ import pytest
 
 from talkdex import schemas
 from talkdex.functions.text import split_query
-from talkdex.operators import keyed, postings, search
+from talkdex.operators import keyed, postings, search, search_log
 from talkdex.operators.field_search import match_fields
 from talkdex.queries import search as queries
 from talkdex.queries import search_sql
@@ -84,6 +84,37 @@ def test_batch_search_stays_exact_with_hot_terms_and_copies(
     assert_same_rows(queries.search_hit_counts(spark, tmp_path), run_sql(tmp_path, counts))
 
 
+def ranked(spark, texts: list[tuple], searches: list[str | None], k: int):
+    rows = [episode(name, transcription=text) for name, text in texts]
+    index = postings.build_postings(frame(spark, rows, schemas.EPISODES))
+    return search_log.top_hits(frame(spark, [{"q": q} for q in searches], "q STRING"), index, k)
+
+
+def test_copies_are_found_without_sorting_by_lists_of_floats(spark, capsys):
+    hits = ranked(spark, [(name, "tea time") for name in "dcba"], ["tea time"], k=2)
+    hits.explain()
+    assert "knownfloatingpointnormalized(transform(" not in capsys.readouterr().out
+    assert sorted(hits.select("rank", "episode_id").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_the_weakest_term_can_still_decide_the_best_hit(spark):
+    texts = [("rare", "a x"), ("rare and common", "a c"), ("x1", "b x"), ("x2", "b x")]
+    texts += [("x3", "b c"), ("x4", "c x"), ("x5", "c x"), ("x6", "b x"), ("x7", "c x")]
+    hits = ranked(spark, [*texts, ("rare twice", "a a")], ["a b c"], k=1)
+    assert [hit.episode_id for hit in hits.collect()] == ["rare and common"]
+
+
+def test_batch_search_bears_nulls_blanks_and_repeats(spark):
+    texts = [("a", "tea"), ("a", "time"), (None, "tea"), ("b", None), ("c", ""), ("d", "null")]
+    hits = ranked(spark, texts, ["tea time", "tea time", "TEA", "null", "?!", "", None], k=10)
+    assert sorted(hits.collect()) == [
+        ("TEA", 1, None, 0.213638),
+        ("TEA", 2, "a", 0.213638),
+        ("tea time", 1, "a", 0.659469),
+        ("tea time", 2, None, 0.213638),
+    ]
+
+
 def test_an_updated_index_equals_a_fresh_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("talkdex.sources.tables._FOLDERS_PER_MERGE", 2)
     index, texts = SearchIndex(spark, str(tmp_path)), {}
