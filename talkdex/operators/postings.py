stream_search_index: look up each batch's texts and hashes once

Symptom: Every batch scanned the catalog 3 times, the saved patches 5 times and the index up to 4 times.
Evidence: the profiler on 0.06 GB, with its event log: 13,616,010 rows read, 42 file scans, 91 stages, 139 MB shuffled. The winning texts were computed once to compare and again to index, the list of replaced batches was read twice per lookup, and a list of changes was planned that the stream never uses.
Fix: A batch's winning texts are computed once and reused. One scan takes each episode's indexed hash from its newest batch, sizing the tasks also tells whether anything changed, and changes are listed only when asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 805 -> 817 s, shuffle 1.27 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 137 -> 134 MB; at 6 GB of input CPU 3206 -> 3113 s, shuffle 7.56 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 23.92 -> 16.58 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 1 GB of input CPU 873 -> 845 s, shuffle 1.28 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 137 -> 134 MB.

@@ -31,11 +31,11 @@ _TEXTS_PER_TASK = 8_192
 POSTINGS_PER_PAGE = _TEXTS_PER_TASK * 5 // 4
 
 
-def text_tasks(sizes: DataFrame) -> int:
+def text_tasks(sizes: DataFrame, least: int = 1) -> int:
     """How many tasks give each a bounded share of the texts whose ``text_bytes`` are listed."""
     n_texts, n_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("text_bytes"), F.lit(0))).first()
     cores = min(sizes.sparkSession.sparkContext.defaultParallelism, n_bytes / _LEAST_BYTES_PER_TASK)
-    return math.ceil(max(1, cores, n_bytes / TEXT_BYTES_PER_TASK, n_texts / _TEXTS_PER_TASK))
+    return math.ceil(max(least, cores, n_bytes / TEXT_BYTES_PER_TASK, n_texts / _TEXTS_PER_TASK))
 
 
 def with_terms(episodes: DataFrame) -> DataFrame:

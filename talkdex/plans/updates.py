@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talkdex.operators.patches import patch_statuses
 from talkdex.plans.results import StageResult
+from talkdex.session import checkpoint
 from talkdex.sources.catalog import Catalog
 from talkdex.sources.index import IndexUpdate, SearchIndex
 from talkdex.sources.tables import KeyedTable
@@ -39,5 +40,7 @@ def index_transcripts(catalog: Catalog, index: SearchIndex, patches: DataFrame)
     """Write a batch of transcripts into the catalog and the index.
 
     The index follows the catalog rather than the patches, so a late, older patch changes neither.
+    The batch's winning texts are looked up once, both to compare them and to index them.
     """
-    return index.update(catalog.read_some(catalog.patch("transcription", patches)))
+    patched = catalog.read_some(catalog.patch("transcription", patches))
+    return index.update(checkpoint(patched.select("episode_id", "transcription")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkdex.functions.episodes import finished_transcript, transcript_bytes, transcript_hash
@@ -30,7 +31,12 @@ class IndexUpdate:
     """The ids of the ``episodes`` that were indexed, and the ``changes`` to their postings."""
 
     episodes: DataFrame
-    changes: DataFrame
+    _list_changes: Callable[[], DataFrame]
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        """Planning these already reads the index, so it waits until they are asked for."""
+        return self._list_changes()
 
 
 class TermIndex:
@@ -75,15 +81,23 @@ class TermIndex:
         They are dealt to tasks by the ``text_bytes`` that come with the hashes.
         """
         if not self.exists():
-            return _in_shares(episodes.withColumn("replaces", F.lit(None)), hashes)
-        indexed = self.read().where(F.col("term") == EPISODE_TERM).select(
-            "episode_id", F.col("text_hash").alias("indexed_hash"), F.col("batch").alias("replaces")
-        )
+            return _in_shares(episodes.withColumn("replaces", F.lit(None)), text_tasks(hashes))
         differs = F.col("text_hash") != F.coalesce("indexed_hash", F.xxhash64(F.lit("")))
-        stale = hashes.join(indexed, "episode_id", "left").where(differs)
+        stale = hashes.join(self._indexed_hashes(), "episode_id", "left").where(differs)
         stale = checkpoint(stale.drop("text_hash", "indexed_hash"))
-        changed = episodes.limit(0) if stale.isEmpty() else fetch(stale)
-        return _in_shares(changed.join(stale, "episode_id"), stale)
+        n_shares = text_tasks(stale, least=0)
+        changed = fetch(stale) if n_shares else episodes.limit(0)
+        return _in_shares(changed.join(stale, "episode_id"), n_shares)
+
+    def _indexed_hashes(self) -> DataFrame:
+        """Each episode's ``indexed_hash``, and the batch that a new text ``replaces``.
+
+        That is the episode's newest batch, so one scan finds it, without the list of replaced ones.
+        """
+        notes = self._table.read().where(F.col("term") == EPISODE_TERM)
+        newest = F.max("batch").over(Window.partitionBy("episode_id"))
+        current = notes.withColumn("replaces", newest).where(F.col("batch") == F.col("replaces"))
+        return current.select("episode_id", F.col("text_hash").alias("indexed_hash"), "replaces")
 
     def _add(self, postings: DataFrame) -> DataFrame:
         return self._table.append(_in_term_order(postings))
@@ -118,10 +132,14 @@ class SearchIndex(TermIndex):
             {"transcription": text, "text_hash": transcript_hash()}
         )
         added = self._add(build_postings(texts, notes=_NOTES))
-        replaced = _replaced_by(added)
-        touched = sieve(before, replaced, "episode_id") if was_built else before
-        removed = touched.join(replaced, ["episode_id", "batch"], "left_semi")
-        return IndexUpdate(_episodes_of(added), posting_changes(removed, added))
+
+        def list_changes() -> DataFrame:
+            replaced = _replaced_by(added)
+            touched = sieve(before, replaced, "episode_id") if was_built else before
+            removed = touched.join(replaced, ["episode_id", "batch"], "left_semi")
+            return posting_changes(removed, added)
+
+        return IndexUpdate(_episodes_of(added), list_changes)
 
 
 class FieldIndex(TermIndex):
@@ -139,8 +157,8 @@ class FieldIndex(TermIndex):
         return _episodes_of(self._add(field_postings(changed.select("*", text_hash), _NOTES)))
 
 
-def _in_shares(episodes: DataFrame, sizes: DataFrame) -> DataFrame:
-    return episodes.repartition(text_tasks(sizes), "episode_id")
+def _in_shares(episodes: DataFrame, n_shares: int) -> DataFrame:
+    return episodes.repartition(max(n_shares, 1), "episode_id")
 
 
 def _in_term_order(postings: DataFrame) -> DataFrame:
